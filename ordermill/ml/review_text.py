@@ -1,0 +1,96 @@
+"""Learn from the words of reviews: who is unhappy, and what people write about."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.analytics.reviews import is_low
+from ordermill.functions.text import terms
+from ordermill.functions.times import parse_timestamp
+from ordermill.ml.common import apply_classifier, fit_classifier
+from ordermill.operators.cleaning import position_column
+from ordermill.scratch import materialize
+
+HASHED_SLOTS = 2**16
+
+TOPIC_VOCABULARY = 20_000
+TOPIC_LABEL_TERMS = 6
+
+# Terms in fewer messages than the first say nothing general; those above the share are filler.
+MIN_TERM_MESSAGES, MAX_TERM_SHARE = 3, 0.2
+
+
+def worded_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews that have a message: `source_index`, `created_at`, `is_low` and all their `terms`."""
+    return reviews.where("review_message IS NOT NULL").select(
+        F.col(position_column(reviews)).alias("source_index"),
+        parse_timestamp("review_creation_date").alias("created_at"),
+        is_low().alias("is_low"),
+        terms(F.concat_ws(" ", "review_title", "review_message")).alias("terms"),
+    )
+
+
+def fit_sentiment(worded: DataFrame, model_path: str) -> None:
+    """Fit and store a logistic model of `is_low` on which terms occur in a review."""
+    stages = [
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_SLOTS, binary=True),
+        LogisticRegression(regParam=0.003, standardization=False, maxIter=30),
+    ]
+    fit_classifier(stages, worded, "is_low", model_path)
+
+
+def predict_sentiment(worded: DataFrame, model_path: str) -> DataFrame:
+    """Score reviews with the stored model: `source_index`, `is_low` and `low_probability`."""
+    scored = apply_classifier(model_path, worded)
+    return scored.selectExpr("source_index", "is_low", "chance AS low_probability")
+
+
+def review_topics(reviews: DataFrame, topics: int = 8, iterations: int = 15) -> DataFrame:
+    """Tag each review that has a message with its main subject, by latent Dirichlet allocation.
+
+    `topic` counts from 1, `topic_share` is its share of the message, and `topic_terms` are its
+    leading words. All three are null for a message without a word of the vocabulary.
+    """
+    messages = materialize(
+        reviews.where("review_message IS NOT NULL").select(
+            F.col(position_column(reviews)).alias("source_index"),
+            "review_id",
+            "review_score",
+            terms("review_message").alias("terms"),
+        )
+    )
+    untagged = messages.drop("terms").selectExpr(
+        "*", "int(NULL) AS topic", "double(NULL) AS topic_share", "string(NULL) AS topic_terms"
+    )
+    most = max(MAX_TERM_SHARE * messages.count(), MIN_TERM_MESSAGES)
+    counter = CountVectorizer(
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=TOPIC_VOCABULARY,
+        minDF=MIN_TERM_MESSAGES,
+        maxDF=most,
+        binary=True,
+    ).fit(messages)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return untagged
+
+    counted = counter.transform(messages)
+    model = LDA(
+        k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=1
+    ).fit(counted)
+    labels = [
+        " ".join(vocabulary[term] for term in topic.termIndices)
+        for topic in sorted(model.describeTopics(TOPIC_LABEL_TERMS).collect())
+    ]
+    return (
+        model.transform(counted)
+        .withColumn("shares", vector_to_array("topicDistribution"))
+        .withColumn("topic_share", F.expr("nullif(array_max(shares), 0)"))
+        .withColumn("topic", F.expr("int(array_position(shares, topic_share))"))
+        .withColumn("topic_terms", F.element_at(F.lit(labels), F.col("topic")))
+        .select(*untagged.columns)
+    )

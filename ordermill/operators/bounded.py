@@ -1,0 +1,23 @@
+"""Move model-sized tables between Spark and Python, with the size checked."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of `df`; raises rather than fetching, or silently cutting, more than `limit`."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"Found more than {limit:,} {what}")
+    return rows
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow spares the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
