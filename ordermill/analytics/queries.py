@@ -1,4 +1,4 @@
-"""The business reports, each computed from a folder of Parquet exports."""
+"""The business reports, each computed from a folder of exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from ordermill.operators.cleaning import amounts_as_doubles
 from ordermill.plans import metrics
 from ordermill.plans.sales import SALES_SOURCES, sales
 from ordermill.plans.star import FACT_SOURCES
-from ordermill.sources.folder import read_parquet_sources, read_tables
+from ordermill.sources.folder import read_sources, read_tables
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,26 +35,26 @@ def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders by every combination of month, customer state and category."""
-    sources = read_parquet_sources(spark, data_dir, *FACT_SOURCES)
+    sources = read_sources(spark, data_dir, *FACT_SOURCES)
     return amounts_as_doubles(revenue.revenue_cube(sources))
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue without gaps, with its growth and a year-to-date total."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     monthly = metrics.monthly_revenue(sales(sources, [], ["year_month"]))
     return amounts_as_doubles(revenue.monthly_revenue_growth(monthly))
 
 
 def category_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue with trailing 7-day and 28-day totals."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return amounts_as_doubles(revenue.category_rolling_revenue(sources))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category, with their share of its revenue."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return amounts_as_doubles(products.top_products_per_category(sources))
 
 
@@ -88,12 +88,12 @@ def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact delivery-time percentiles and late items from seller state to customer state."""
-    return geography.delivery_by_route(read_parquet_sources(spark, data_dir, *ROUTE_SOURCES))
+    return geography.delivery_by_route(read_sources(spark, data_dir, *ROUTE_SOURCES))
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight cost and delivery time by the distance between seller and customer."""
-    return geography.freight_by_distance(read_parquet_sources(spark, data_dir, *SHIPMENT_SOURCES))
+    return geography.freight_by_distance(read_sources(spark, data_dir, *SHIPMENT_SOURCES))
 
 
 def seller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

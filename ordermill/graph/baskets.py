@@ -23,26 +23,51 @@ def basket_members(items: DataFrame) -> DataFrame:
     return materialize(enrich(members, sizes, "order_id", "inner"))
 
 
-def product_baskets(members: DataFrame) -> DataFrame:
-    """Each product's number of `baskets`, and its `largest`: a struct of size and order id."""
-    return members.groupBy("product_id").agg(
+def with_largest_basket(members: DataFrame) -> DataFrame:
+    """The members of shared baskets, stored with their product's number of `baskets`.
+
+    `largest` is that product's largest basket, as a struct of its size and its order id.
+    """
+    products = members.groupBy("product_id").agg(
         F.count("*").alias("baskets"), F.max(F.struct("basket_size", "order_id")).alias("largest")
     )
+    return materialize(enrich(members.where("basket_size > 1"), products, "product_id", "inner"))
 
 
-def basket_mates(left: DataFrame, right: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair the members `a` of `left` with the other members `b` of `right` in the same basket.
 
-    Both are structs of their side's columns. The join key is a tile of the basket, so the work on
-    one key is bounded and a large basket spreads over many tasks.
+    Both are structs of their side's columns. A wide basket is cut into a grid of tiles, which
+    join the key, so that the work on one key is bounded and the basket spreads over many tasks.
     """
-    tiles = f"ceil(basket_size / {tile_size})"
-    own, every = f"pmod(xxhash64(product_id), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    rows = left.selectExpr("struct(*) AS a", "order_id", f"{own} AS down", f"{every} AS across")
-    columns = right.selectExpr("struct(*) AS b", "order_id", f"{own} AS across", f"{every} AS down")
+
+    def tiles(side: DataFrame, axis: str) -> DataFrame:
+        return side.groupBy("order_id").agg(F.ceil(F.count("*") / TILE_SIZE).alias(f"{axis}_tiles"))
+
+    def spread(side: DataFrame, own: str, every: str) -> DataFrame:
+        tiled = enrich(side.selectExpr("struct(*) AS member", "order_id"), grid, "order_id", "inner")
+        return tiled.selectExpr(
+            "member",
+            "order_id",
+            f"pmod(xxhash64(member.product_id), {own}_tiles) AS {own}",
+            f"explode(sequence(0, {every}_tiles - 1)) AS {every}",
+        )
+
+    wide_left, wide_right = (side.where(F.col("basket_size") > TILE_SIZE) for side in (left, right))
+    grid = tiles(wide_left, "down").join(tiles(wide_right, "across"), "order_id")
+    rows, columns = spread(wide_left, "down", "across"), spread(wide_right, "across", "down")
     # Spark's size estimates overlook the explosion, so a broadcast must be ruled out.
-    paired = rows.join(columns.hint("merge"), ["order_id", "down", "across"])
-    return paired.where("a.product_id != b.product_id").select("a", "b")
+    wide = _paired(rows, columns.hint("merge"), ["order_id", "down", "across"])
+    return narrow_basket_mates(left, right).union(wide)
+
+
+def narrow_basket_mates(left: DataFrame, right: DataFrame, limit: int = TILE_SIZE) -> DataFrame:
+    """The `basket_mates` in baskets of at most `limit` products."""
+    sides = (
+        side.where(F.col("basket_size").between(2, limit)).selectExpr("struct(*) AS member", "order_id")
+        for side in (left, right)
+    )
+    return _paired(*sides, ["order_id"])
 
 
 def products_bought_together(items: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -54,9 +79,7 @@ def products_bought_together(items: DataFrame, min_baskets: int = 2) -> DataFram
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2")
     members = basket_members(items)
-    lesser = enrich(
-        members.where("basket_size > 1"), product_baskets(members), "product_id", "inner"
-    ).where("order_id != largest.order_id")
+    lesser = with_largest_basket(members).where("order_id != largest.order_id")
     candidates = (
         basket_mates(lesser, lesser)
         .where("a.product_id < b.product_id")
@@ -81,21 +104,26 @@ def products_bought_together(items: DataFrame, min_baskets: int = 2) -> DataFram
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """Each product's number of different basket mates, among `members` of shared baskets.
+    """The number of different basket mates of each product that has any.
 
     That is everyone in its largest basket, plus the mates from other baskets who are not in it.
     """
-    products = materialize(product_baskets(members))
-    lesser = enrich(members, products, "product_id", "inner").where("order_id != largest.order_id")
+    ranked = with_largest_basket(members)
     mates = (
-        basket_mates(lesser, members)
+        basket_mates(ranked.where("order_id != largest.order_id"), members)
         .selectExpr("a.product_id AS owner", "a.largest.order_id", "b.product_id")
         .distinct()
     )
     further = enrich(mates, members, ["order_id", "product_id"], "anti")
     return (
-        products.selectExpr("product_id", "largest.basket_size - 1 AS mates")
+        ranked.where("order_id = largest.order_id")
+        .selectExpr("product_id", "basket_size - 1 AS mates")
         .union(further.selectExpr("owner", "1"))
         .groupBy("product_id")
         .agg(F.sum("mates").alias("neighbour_count"))
     )
+
+
+def _paired(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    paired = left.withColumnRenamed("member", "a").join(right.withColumnRenamed("member", "b"), keys)
+    return paired.where("a.product_id != b.product_id").select("a", "b")

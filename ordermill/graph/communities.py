@@ -8,7 +8,7 @@ are whole numbers and all chance comes from hashes, so every run gives the same
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.graph.baskets import basket_mates, basket_members
+from ordermill.graph.baskets import basket_members, narrow_basket_mates
 from ordermill.operators.components import relabel_edges
 from ordermill.operators.joins import enrich
 from ordermill.plans import star
@@ -44,8 +44,7 @@ def purchase_links(members: DataFrame, wide_basket: int = WIDE_BASKET) -> DataFr
     A wide basket becomes a node of its own, tied to each of its products with the weight of all
     that product's links in it. Every product keeps its total weight, at linear cost.
     """
-    narrow = members.where(F.col("basket_size").between(2, wide_basket))
-    pairs = basket_mates(narrow, narrow).selectExpr(
+    pairs = narrow_basket_mates(members, members, wide_basket).selectExpr(
         "'p' || a.product_id AS a", "'p' || b.product_id AS b", "1L AS weight"
     )
     spokes = members.where(F.col("basket_size") > wide_basket).selectExpr(

@@ -1,4 +1,4 @@
-"""The network analyses, each run on a folder of Parquet exports."""
+"""The network analyses, each run on a folder of exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 

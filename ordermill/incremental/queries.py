@@ -1,4 +1,4 @@
-"""The incremental jobs, each run once on a folder of Parquet exports and their change log."""
+"""The incremental jobs, each run once on a folder of exports and their change log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ordermill.incremental.order_table import OrderTable
 from ordermill.operators.cleaning import amounts_as_doubles
 from ordermill.plans.star import FACT_SOURCES
 from ordermill.sinks.tables import write_parquet
-from ordermill.sources.folder import read_parquet_sources, read_tables
+from ordermill.sources.folder import read_sources, read_tables
 
 CATCH_UP_BATCHES = 3
 
@@ -35,7 +35,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, refresh it from the change log, and compare before with after."""
-    sources = read_parquet_sources(spark, data_dir, *FACT_SOURCES, "order_changes")
+    sources = read_sources(spark, data_dir, *FACT_SOURCES, "order_changes")
     store = FactStore(spark, scratch.new_folder(spark, "fact"))
     store.build(sources)
     return amounts_as_doubles(store.refresh(sources, sources["order_changes"]))

@@ -15,7 +15,7 @@ from ordermill.plans import star
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import CATEGORY, EXPORTS
 
-LISTING_ATTRIBUTES = tuple(EXPORTS["products"].numbers)
+LISTING_ATTRIBUTES = tuple(EXPORTS["products"].types)
 ATTRIBUTES = (*LISTING_ATTRIBUTES, "price")
 MAX_CATEGORIES = 100_000
 

@@ -1,4 +1,4 @@
-"""The models, each trained and applied on a folder of Parquet exports."""
+"""The models, each trained and applied on a folder of exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from ordermill.ml import (
 from ordermill.ml.common import DEFAULT_CUTOFF, before
 from ordermill.operators.cleaning import amounts_as_doubles
 from ordermill.scratch import materialize, new_folder
-from ordermill.sources.folder import read_parquet_sources, read_tables
+from ordermill.sources.folder import read_sources, read_tables
 from ordermill.sources.schemas import PURCHASED_AT
 
 
@@ -59,7 +59,7 @@ def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freight tariff per destination state: a base fee plus rates for weight and distance."""
-    sources = read_parquet_sources(spark, data_dir, *SHIPMENT_SOURCES, "products")
+    sources = read_sources(spark, data_dir, *SHIPMENT_SOURCES, "products")
     return freight.fit_tariffs(freight.freight_observations(sources))
 
 
@@ -89,12 +89,12 @@ def delivery_hub_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders, ranked by how unusual their prices, freight, basket and payments are."""
     names = ("order_headers", "order_items", "order_pymts", "products")
-    signals = anomalies.order_signals(read_parquet_sources(spark, data_dir, *names))
+    signals = anomalies.order_signals(read_sources(spark, data_dir, *names))
     return amounts_as_doubles(anomalies.rank_anomalies(signals))
 
 
 def _orders_around_cutoff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sources = read_parquet_sources(spark, data_dir, *SHIPMENT_SOURCES)
+    sources = read_sources(spark, data_dir, *SHIPMENT_SOURCES)
     return _split(delivery.order_features(sources), PURCHASED_AT)
 
 

@@ -1,4 +1,4 @@
-"""The batch job's results, each computed from a folder of Parquet exports."""
+"""The batch job's results, each computed from a folder of exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from ordermill.plans.sales import SALES_SOURCES, sales, sales_by_category
 from ordermill.plans.transform import TRANSFORM_SOURCES, summarize, transform
 from ordermill.sinks.csv import export_csv, read_export
 from ordermill.sinks.tables import scratch_warehouse
-from ordermill.sources.folder import read_parquet_sources, read_tables
+from ordermill.sources.folder import read_sources, read_tables
 from ordermill.sources.schemas import DELIVERED_AT, PURCHASED_AT
 
 
@@ -33,31 +33,31 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit sold, with its total, its order, its customer's place and its category."""
-    sources = read_parquet_sources(spark, data_dir, *star.FACT_SOURCES)
+    sources = read_sources(spark, data_dir, *star.FACT_SOURCES)
     return amounts_as_doubles(star.fact_order_items(sources))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, freight included, by purchase month."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return amounts_as_doubles(metrics.monthly_revenue(sales(sources, [], ["year_month"])))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of every category."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return amounts_as_doubles(metrics.category_revenue(sales_by_category(sources)))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the most revenue."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return amounts_as_doubles(metrics.top_categories(sales_by_category(sources)))
 
 
 def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery days per item by purchase month, without outliers."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return metrics.delivery_metrics(sales(sources, [], ["year_month", PURCHASED_AT, DELIVERED_AT]))
 
 
@@ -68,19 +68,19 @@ def reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight results in one call, and summarise each of them."""
-    results = transform(read_parquet_sources(spark, data_dir, *TRANSFORM_SOURCES))
+    results = transform(read_sources(spark, data_dir, *TRANSFORM_SOURCES))
     return summarize(results).drop("column_count")
 
 
 def etl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality report on the sources and results, and return it as stored."""
-    sources = read_parquet_sources(spark, data_dir)
+    sources = read_sources(spark, data_dir)
     return write_report(sources, transform(sources), scratch.new_folder(spark, "report"))
 
 
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the eight results as CSV, and return the fact as read back from its files."""
-    results = transform(read_parquet_sources(spark, data_dir, *TRANSFORM_SOURCES))
+    results = transform(read_sources(spark, data_dir, *TRANSFORM_SOURCES))
     folder = scratch.new_folder(spark, "csv")
     export_csv(spark, results, folder)
     fact = read_export(spark, f"{folder}/fact_order_items", results["fact_order_items"].schema)
@@ -89,7 +89,7 @@ def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight results as SQL tables, replace them once, and describe their columns."""
-    sources = read_parquet_sources(spark, data_dir, *TRANSFORM_SOURCES)
+    sources = read_sources(spark, data_dir, *TRANSFORM_SOURCES)
     warehouse = scratch_warehouse(spark)
     transform(sources, store=warehouse.publish_all)
     replaced = transform(sources, store=warehouse.publish_all)

@@ -18,7 +18,7 @@ from ordermill.plans import metrics, queries, report, star
 from ordermill.plans.sales import SALES_SOURCES, sales
 from ordermill.sinks.csv import read_export, write_csv
 from ordermill.sinks.tables import scratch_warehouse
-from ordermill.sources.folder import read_parquet_sources, read_tables
+from ordermill.sources.folder import read_sources, read_tables
 from ordermill.sources.schemas import CATEGORY, DELIVERED_AT, PURCHASED_AT
 
 
@@ -86,7 +86,7 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension narrowed to the columns that the fact takes from it."""
-    sources = read_parquet_sources(spark, data_dir, "products", "category_translation")
+    sources = read_sources(spark, data_dir, "products", "category_translation")
     return star.product_side(sources)
 
 
@@ -114,7 +114,7 @@ def join_items_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headers with their customer's city and state; those of unknown customers stay."""
-    return star.order_side(read_parquet_sources(spark, data_dir, "order_headers", "customers"))
+    return star.order_side(read_sources(spark, data_dir, "order_headers", "customers"))
 
 
 def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def sort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's item count and revenue, written the way the report shows figures."""
-    monthly = sales(read_parquet_sources(spark, data_dir, *SALES_SOURCES), [], ["year_month"])
+    monthly = sales(read_sources(spark, data_dir, *SALES_SOURCES), [], ["year_month"])
     return monthly.groupBy("year_month").agg(
         numbers.format_figure(F.sum("item_rows")).alias("item_rows"),
         numbers.format_figure(F.sum("item_total"), 2).alias("revenue"),
@@ -172,7 +172,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's headline revenue."""
     months = metrics.monthly_revenue(
-        sales(read_parquet_sources(spark, data_dir, *SALES_SOURCES), [], ["year_month"])
+        sales(read_sources(spark, data_dir, *SALES_SOURCES), [], ["year_month"])
     )
     return amounts_as_doubles(months.agg(report.total_revenue().alias("total_revenue")))
 
@@ -214,4 +214,4 @@ def _priced(items: DataFrame) -> DataFrame:
 
 
 def _source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_tables(report.as_reported(read_parquet_sources(spark, data_dir)))
+    return profile_tables(report.as_reported(read_sources(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""The audits, each run on a folder of Parquet exports."""
+"""The audits, each run on a folder of exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +8,17 @@ from ordermill.operators.cleaning import amounts_as_doubles, position_column
 from ordermill.operators.dedup import distinct_rows
 from ordermill.plans.sales import SALES_SOURCES
 from ordermill.quality import links, profiles, quarantine, revenue, values
-from ordermill.sources.folder import read_parquet_sources, read_tables
+from ordermill.sources.folder import read_sources, read_tables
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every date and time column of every export, and count the values lost."""
-    return profiles.timestamp_losses(read_parquet_sources(spark, data_dir))
+    return profiles.timestamp_losses(read_sources(spark, data_dir))
 
 
 def missing_values_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's missing-value totals, broken down by column."""
-    return profiles.missing_values_by_column(read_parquet_sources(spark, data_dir))
+    return profiles.missing_values_by_column(read_sources(spark, data_dir))
 
 
 def dedup_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,24 +28,24 @@ def dedup_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows deduplication would remove from each export, by whole row and by key."""
-    return profiles.duplicate_counts(read_parquet_sources(spark, data_dir))
+    return profiles.duplicate_counts(read_sources(spark, data_dir))
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where keeping an id's first row throws information away."""
-    sources = read_parquet_sources(spark, data_dir, *profiles.DIMENSION_KEYS)
+    sources = read_sources(spark, data_dir, *profiles.DIMENSION_KEYS)
     return profiles.dimension_conflicts(sources)
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, dangling and unused keys for every link between the exports."""
-    return links.referential_integrity(read_parquet_sources(spark, data_dir))
+    return links.referential_integrity(read_sources(spark, data_dir))
 
 
 def validate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the items into valid rows and a quarantine, and list the quarantined ones."""
     names = ("order_items", "order_headers", "products", "sellers")
-    sources = read_parquet_sources(spark, data_dir, *names)
+    sources = read_sources(spark, data_dir, *names)
     failed = quarantine.split_items(sources, scratch.new_folder(spark, "items")).quarantined
     position = F.col(position_column(failed)).alias("source_index")
     return failed.select(position, "order_id", "reasons")
@@ -59,13 +59,13 @@ def csv_parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much revenue each join and filter loses or doubles on the way to the ranking."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return amounts_as_doubles(revenue.revenue_bridge(sources))
 
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that miss the ranking for lack of an English name, with their revenue."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     return amounts_as_doubles(revenue.untranslated_categories(sources))
 
 
@@ -82,4 +82,4 @@ def delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's spellings across customers, sellers and address points, unified."""
-    return values.city_spellings(read_parquet_sources(spark, data_dir, *values.ADDRESS_COLUMNS))
+    return values.city_spellings(read_sources(spark, data_dir, *values.ADDRESS_COLUMNS))

@@ -1,4 +1,4 @@
-"""The estimates and samples, each taken from a folder of Parquet exports."""
+"""The estimates and samples, each taken from a folder of exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,17 +7,17 @@ from ordermill.plans import star
 from ordermill.plans.sales import SALES_SOURCES
 from ordermill.sinks.tables import write_parquet
 from ordermill.sketches import estimates, sampling
-from ordermill.sources.folder import read_parquet_sources
+from ordermill.sources.folder import read_sources
 
 
 def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different values in every column of every export."""
-    return estimates.source_cardinality(read_parquet_sources(spark, data_dir))
+    return estimates.source_cardinality(read_sources(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly customer sketches, and estimate buyers per category and period from them."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     folder = scratch.new_folder(spark, "customer-sketches")
     stored = write_parquet(estimates.monthly_customer_sketches(sources), folder)
     return estimates.customers_by_period(stored)
@@ -25,7 +25,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and slow tail of delivery time per purchase month."""
-    sources = read_parquet_sources(spark, data_dir, *SALES_SOURCES)
+    sources = read_sources(spark, data_dir, *SALES_SOURCES)
     headers = star.dated_headers(sources["order_headers"])
     fact = star.assemble_fact(sources["order_items"], headers, star.product_side(sources))
     return estimates.delivery_quantiles(fact)
@@ -33,11 +33,11 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, sellers, customers and zip prefixes that hold 1% of their table or more."""
-    return estimates.hot_keys(read_parquet_sources(spark, data_dir, *estimates.SKEW_PRONE_COLUMNS))
+    return estimates.hot_keys(read_sources(spark, data_dir, *estimates.SKEW_PRONE_COLUMNS))
 
 
 def order_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a repeatable 10% sample of whole orders, and count each order's rows in it."""
-    sources = read_parquet_sources(spark, data_dir, *sampling.ORDER_TABLES)
+    sources = read_sources(spark, data_dir, *sampling.ORDER_TABLES)
     sample = sampling.write_order_sample(sources, scratch.new_folder(spark, "sample"))
     return sampling.rows_per_order(sample)

@@ -31,8 +31,7 @@ INTEGER = r"^ *[+-]?\d+ *\z"
 FLOAT = r"(?i)^ *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d+)?|inf|infinity) *\z"
 SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
-# Appended to a record as one more field, to show where the record's own fields end.
-_END_OF_RECORD = "\uffffend\uffff"
+FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def read_csv(
@@ -109,17 +108,19 @@ def parse_records(records: DataFrame, text: str, fields: Sequence[str]) -> DataF
     """Split a column that holds one whole CSV record per row into the text columns `fields`.
 
     Null and empty records are skipped and short ones are padded with nulls. `too_long` marks the
-    records with surplus fields, even empty ones. A malformed record never affects another.
+    records with surplus fields, even empty ones. `from_csv` would not do: it cannot tell a long
+    record from a short one, and one odd character makes it spill a record into the next row.
     """
-    schema = ", ".join(f"{quoted(name)} string" for name in [*fields, "_surplus"])
-    closed = F.concat(column(text), F.lit("," + _END_OF_RECORD))
-    split = records.where(column(text) != "").withColumn(
-        "_fields", F.from_csv(closed, schema, DIALECT)
-    )
-    ends = F.array_position(F.array("_fields.*"), _END_OF_RECORD)
-    parsed = split.select("*", "_fields.*", (ends == 0).alias("too_long"))
-    parsed = parsed.drop("_fields", "_surplus")
-    return _without_tokens(parsed, fields, [*NULL_TOKENS, _END_OF_RECORD])
+    raw = F.regexp_extract_all(F.concat(column(text), F.lit(",")), F.lit(FIELD_AND_COMMA))
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inside).otherwise(field)
+
+    split = records.where(column(text) != "").withColumn("_fields", F.transform(raw, unquoted))
+    values = {name: F.get("_fields", offset) for offset, name in enumerate(fields)}
+    parsed = split.withColumns({**values, "too_long": F.size("_fields") > len(fields)})
+    return _without_tokens(parsed.drop("_fields"), fields, NULL_TOKENS)
 
 
 def _without_tokens(text: DataFrame, names: Sequence[str], tokens: Collection[str]) -> DataFrame:

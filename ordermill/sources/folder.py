@@ -1,6 +1,6 @@
-"""Load exports by name from one folder."""
+"""Load exports by name from one folder. Each may be a single file or a folder of part files."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +9,20 @@ from ordermill import files
 from ordermill.operators.cleaning import EXPORT_INDEX, FILE_POSITION
 from ordermill.session import concurrently
 from ordermill.sources.csv import read_csv
-from ordermill.sources.schemas import EXPORTS, Export, check_sources
+from ordermill.sources.schemas import EXPORTS, check_sources, describe
 
+Reader = Callable[[str, str], DataFrame]
 
-def read_parquet_sources(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    """Open `<folder>/<name>.parquet` for each name; without names, the nine exports."""
-    return _read_all(spark, folder, names, "parquet", lambda _, path: spark.read.parquet(path))
+
+def read_sources(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Open `<name>.parquet`, or else `<name>.csv`, for each name; by default the nine exports."""
+    readers = {".parquet": lambda _, path: spark.read.parquet(path), ".csv": _csv_reader(spark)}
+    return _read_all(spark, folder, names or EXPORTS, readers)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Like `read_parquet_sources`, but as a list in the order of `names`."""
-    return list(read_parquet_sources(spark, folder, *names).values())
+    """Like `read_sources`, but as a list in the order of `names`."""
+    return list(read_sources(spark, folder, *names).values())
 
 
 def read_csv_sources(
@@ -29,35 +32,37 @@ def read_csv_sources(
     typed: bool = True,
     single_line: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """Open `<folder>/<name>.csv` for each name; without names, the nine exports.
+    """Open `<name>.csv`, or a CSV folder `<name>`, for each name; by default the nine exports.
 
     With `typed=False` the data columns stay text, ready for type inference. The exports named in
     `single_line` have no line breaks inside fields, which lets Spark split even one huge file.
     """
+    reader = _csv_reader(spark, typed, single_line)
+    return _read_all(spark, folder, names or EXPORTS, {".csv": reader, "": reader})
+
 
+def _csv_reader(
+    spark: SparkSession, typed: bool = True, single_line: Collection[str] = ()
+) -> Reader:
     def read(name: str, path: str) -> DataFrame:
-        numbers = EXPORTS.get(name, Export()).numbers if typed else {}
-        types = {EXPORT_INDEX: "bigint", **numbers}
+        types = {EXPORT_INDEX: "bigint", **(describe(name).types if typed else {})}
         return read_csv(spark, path, types, multiline=name not in single_line)
 
-    return _read_all(spark, folder, names, "csv", read)
+    return read
 
 
 def _read_all(
-    spark: SparkSession,
-    folder: str,
-    names: Iterable[str],
-    extension: str,
-    read: Callable[[str, str], DataFrame],
+    spark: SparkSession, folder: str, names: Iterable[str], readers: Mapping[str, Reader]
 ) -> dict[str, DataFrame]:
     def open_source(name: str) -> DataFrame | None:
-        for file_name in (name, *EXPORTS.get(name, Export()).other_names):
-            for path in (f"{folder}/{file_name}.{extension}", f"{folder}/{file_name}"):
+        for file_name in (name, *describe(name).other_names):
+            for extension, read in readers.items():
+                path = f"{folder}/{file_name}{extension}"
                 if files.exists(spark, path):
                     return _with_position(read(name, path))
         return None
 
-    opened = concurrently(spark, open_source, names or EXPORTS)
+    opened = concurrently(spark, open_source, names)
     sources = {name: df for name, df in opened.items() if df is not None}
     check_sources(sources, opened)
     return sources

@@ -26,22 +26,22 @@ class SourceError(ValueError):
 class Export:
     """One export.
 
-    `required` columns must be present. `numbers` types the numeric CSV columns; the others, ids
-    and zip prefixes among them, stay text. `other_names` are further accepted file names.
+    `required` columns must be present. `types` are applied to CSV columns; the others, ids and
+    zip prefixes among them, stay text. `other_names` are further accepted file names.
     """
 
     required: tuple[str, ...] = ()
-    numbers: Mapping[str, str] = field(default_factory=dict)
+    types: Mapping[str, str] = field(default_factory=dict)
     other_names: tuple[str, ...] = ()
 
 
 EXPORTS = {
     "customers": Export(required=("customer_id", "customer_city", "customer_state")),
     "order_headers": Export(required=("order_id", "customer_id"), other_names=("orders",)),
-    "geoloc": Export(numbers={"geo_lat": "double", "geo_lng": "double"}),
+    "geoloc": Export(types={"geo_lat": "double", "geo_lng": "double"}),
     "products": Export(
         required=("product_id", CATEGORY),
-        numbers={
+        types={
             "product_name_length": "bigint",
             "product_description_length": "bigint",
             "product_photos_qty": "bigint",
@@ -55,20 +55,34 @@ EXPORTS = {
     "category_translation": Export(required=(CATEGORY,), other_names=("translation",)),
     "order_items": Export(
         required=("order_id", "product_id", "price"),
-        numbers={"item_number": "bigint", "price": MONEY, "freight_value": MONEY},
+        types={"item_number": "bigint", "price": MONEY, "freight_value": MONEY},
     ),
     "order_pymts": Export(
-        numbers={
+        types={
             "payment_sequential": "bigint",
             "payment_installments": "bigint",
             "payment_value": MONEY,
         }
     ),
     "order_reviews": Export(
-        required=("order_id", "review_score"), numbers={"review_score": "bigint"}
+        required=("order_id", "review_score"), types={"review_score": "bigint"}
     ),
 }
 
+# Feeds that accompany the nine exports.
+FEEDS = {
+    "order_changes": Export(
+        required=("change_id", "change_type", "changed_at", "order_id"),
+        types={"change_id": "bigint", "changed_at": "timestamp_ntz", "received_at": "timestamp_ntz"},
+    ),
+    "review_csv": Export(required=("record_no", "csv_text"), types={"record_no": "bigint"}),
+}
+
+
+def describe(name: str) -> Export:
+    """What is known about a source; nothing is assumed about one with an unknown name."""
+    return EXPORTS.get(name) or FEEDS.get(name) or Export()
+
 
 def check_sources(sources: Sources, names: Iterable[str]) -> None:
     """Raise a `SourceError` that names every absent source and required column among `names`."""
@@ -77,7 +91,7 @@ def check_sources(sources: Sources, names: Iterable[str]) -> None:
         if name not in sources:
             problems.append(f"source '{name}' is missing")
             continue
-        for required in EXPORTS.get(name, Export()).required:
+        for required in describe(name).required:
             if required not in sources[name].columns:
                 problems.append(f"source '{name}' lacks the column '{required}'")
     if problems:

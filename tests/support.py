@@ -1,14 +1,18 @@
 """Helpers for comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.sinks.versioned import VersionedTable
+
 # DuckDB's name for each type that a query may return.
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -67,6 +71,34 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(df, connection.sql(sql).fetchall())
 
 
+def read_parts(folder: Path) -> list[list[str]]:
+    """The records of a CSV folder, without headers, as the standard library reads them."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += list(csv.reader(lines))[1:]
+    return records
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; once `df` has been collected, the plan that really ran."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def failing_commit(table: str) -> Iterator[None]:
+    """Stop a job just before it writes to the versioned table whose folder has this name."""
+    commit = VersionedTable.commit
+
+    def commit_or_stop(self, *arguments, **options):
+        if Path(self.location).name == table:
+            raise InterruptedError(f"stopped before writing {table}")
+        return commit(self, *arguments, **options)
+
+    with patch.object(VersionedTable, "commit", commit_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
