@@ -20,9 +20,10 @@ MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "moneta
 def customer_values(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Each customer's `recency_days` before anyone's last purchase, `frequency` and `monetary`."""
     billed = star.priced_items(items).groupBy("order_id").agg(F.sum("item_total").alias("billed"))
-    orders = with_keys(star.orders(headers, "customer_id", PURCHASED_AT), "customer_id", PURCHASED_AT)
+    orders = star.orders(headers, "customer_id", PURCHASED_AT)
     customers = materialize(
-        orders.join(billed, "order_id", "left")
+        with_keys(orders, "customer_id", PURCHASED_AT)
+        .join(billed, "order_id", "left")
         .groupBy("customer_id")
         .agg(
             F.max(PURCHASED_AT).cast("date").alias("last_purchase"),

@@ -2,7 +2,9 @@ WITH known AS (
     SELECT try_strptime(year_month, '%Y-%m') AS start, revenue FROM revenue_by_month
 ), series AS (
     SELECT start, coalesce(revenue, 0) AS amount
-    FROM (SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM known)
+    FROM (
+        SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM known
+    )
     LEFT JOIN known USING (start)
 )
 SELECT

@@ -20,6 +20,11 @@ def zero_if_missing(number: ColumnOrName) -> Column:
     return F.coalesce(column(number), F.lit(0))
 
 
+def is_positive(number: ColumnOrName) -> Column:
+    """Whether a number is above 0 and finite. A plain `> 0` would let NaN through."""
+    return (column(number) > 0) & (column(number) < float("inf"))
+
+
 def add_amounts(*amounts: ColumnOrName) -> Column:
     """Add amounts, counting each missing one as 0."""
     return reduce(operator.add, map(zero_if_missing, amounts))

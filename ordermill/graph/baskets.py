@@ -45,8 +45,7 @@ def basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
         return side.groupBy("order_id").agg(F.ceil(F.count("*") / TILE_SIZE).alias(f"{axis}_tiles"))
 
     def spread(side: DataFrame, own: str, every: str) -> DataFrame:
-        tiled = enrich(side.selectExpr("struct(*) AS member", "order_id"), grid, "order_id", "inner")
-        return tiled.selectExpr(
+        return enrich(_packed(side), grid, "order_id", "inner").selectExpr(
             "member",
             "order_id",
             f"pmod(xxhash64(member.product_id), {own}_tiles) AS {own}",
@@ -63,11 +62,8 @@ def basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def narrow_basket_mates(left: DataFrame, right: DataFrame, limit: int = TILE_SIZE) -> DataFrame:
     """The `basket_mates` in baskets of at most `limit` products."""
-    sides = (
-        side.where(F.col("basket_size").between(2, limit)).selectExpr("struct(*) AS member", "order_id")
-        for side in (left, right)
-    )
-    return _paired(*sides, ["order_id"])
+    narrow = F.col("basket_size").between(2, limit)
+    return _paired(_packed(left.where(narrow)), _packed(right.where(narrow)), ["order_id"])
 
 
 def products_bought_together(items: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -124,6 +120,10 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     )
 
 
+def _packed(side: DataFrame) -> DataFrame:
+    return side.selectExpr("struct(*) AS member", "order_id")
+
+
 def _paired(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    paired = left.withColumnRenamed("member", "a").join(right.withColumnRenamed("member", "b"), keys)
-    return paired.where("a.product_id != b.product_id").select("a", "b")
+    left, right = left.withColumnRenamed("member", "a"), right.withColumnRenamed("member", "b")
+    return left.join(right, keys).where("a.product_id != b.product_id").select("a", "b")

@@ -55,16 +55,15 @@ def purchase_links(members: DataFrame, wide_basket: int = WIDE_BASKET) -> DataFr
 
 def louvain(edges: DataFrame) -> DataFrame:
     """A stored `community` for each `node` of weighted edges that are listed in both directions."""
-    graph = materialize(edges)
-    total_weight, modularity = _quality(graph)
-    levels = []
+    graph, levels, modularity = materialize(edges), [], -1.0
     while True:
-        levels.append(_improve(graph, total_weight, level=len(levels)))
+        nodes = _single_communities(graph)
+        previous, (total_weight, modularity) = modularity, _quality(nodes)
+        if levels and modularity - previous < MIN_MODULARITY_GAIN:
+            break
+        levels.append(_improve(graph, nodes, total_weight, level=len(levels)))
         finer, graph = graph, materialize(_summed(relabel_edges(graph, levels[-1], "community")))
         release(finer)
-        previous, (_, modularity) = modularity, _quality(graph)
-        if modularity - previous < MIN_MODULARITY_GAIN:
-            break
 
     labels = levels[-1].select("node", "community")
     for level in reversed(levels[:-1]):
@@ -79,48 +78,49 @@ def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def _quality(graph: DataFrame) -> tuple[int, float]:
-    """The graph's total weight, and its modularity with every node as a community of its own."""
-    nodes = graph.groupBy("a").agg(
+def _single_communities(graph: DataFrame) -> DataFrame:
+    """Every node as a community of its own, with its `degree` and the weight `inside` it."""
+    nodes = graph.groupBy(F.col("a").alias("node")).agg(
         F.expr("sum(weight) AS degree"), F.expr("sum(if(a = b, weight, 0)) AS inside")
     )
+    return nodes.withColumn("community", F.col("node"))
+
+
+def _quality(nodes: DataFrame) -> tuple[int, float]:
+    """The total weight and the modularity of `_single_communities`, from exact sums."""
     total, inside, squares = nodes.selectExpr(
-        "sum(degree)", "sum(inside)", "sum(cast(degree AS decimal(18,0)) * degree)"
+        "sum(degree)", "sum(inside)", "sum(cast(degree AS decimal(19,0)) * degree)"
     ).first()
     return (total, inside / total - int(squares) / total**2) if total else (1, 0.0)
 
 
-def _improve(graph: DataFrame, total_weight: int, level: int) -> DataFrame:
-    """Start with one community per node and sweep; returns `node`, `degree` and `community`."""
-    nodes = graph.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = nodes.withColumn("community", F.col("node"))
+def _improve(graph: DataFrame, nodes: DataFrame, total_weight: int, level: int) -> DataFrame:
+    """Sweep over one level's nodes; returns each `node` with its `degree` and `community`."""
+    links = graph.where("a != b").withColumnRenamed("a", "node")
+    links = materialize(enrich(links, nodes.select("node", "degree"), "node", "inner"))
     for sweep in range(SWEEPS_PER_LEVEL):
         seed = level * SWEEPS_PER_LEVEL + sweep
-        earlier, nodes = nodes, materialize(_sweep(graph, nodes, total_weight, seed))
+        earlier, nodes = nodes, materialize(_sweep(links, nodes, total_weight, seed))
         release(earlier)
+    release(links)
     return nodes
 
 
-def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
+def _sweep(links: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Let the chosen nodes weigh their own community against those of their neighbours."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    pulls = enrich(graph.where("a != b"), nodes.selectExpr("node AS b", "community"), "b", "inner")
+    placed = enrich(nodes, volumes, "community", "inner")
+    movers = links.where(f"pmod(xxhash64({seed}, node), 100) < {MOVING_PERCENT}")
+    option = ["node", "degree", "community", "volume"]
     options = (
-        pulls.selectExpr("a AS node", "community", "weight")
-        .union(nodes.selectExpr("node", "community", "0L"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("pull"))
+        enrich(movers, placed.selectExpr("node AS b", "community", "volume"), "b", "inner")
+        .selectExpr(*option, "weight", "false AS is_home")
+        .union(placed.selectExpr(*option, "0L", "true"))
+        .groupBy(*option)
+        .agg(F.sum("weight").alias("pull"), F.bool_or("is_home").alias("is_home"))
     )
-    options = enrich(options, volumes, "community", "inner")
-    options = enrich(options, nodes.withColumnRenamed("community", "home"), "node", "inner")
-    others = "(volume - if(community = home, degree, 0))"
-    preference = f"""struct(
-        pull - degree * ({others} / {total_weight}),
-        community = home,
-        xxhash64(community, {seed}),
-        community
-    )"""
-    return (
-        options.where(f"community = home OR pmod(xxhash64({seed}, node), 100) < {MOVING_PERCENT}")
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max_by(community, {preference}) AS community"))
+    gain = f"pull - degree * ((volume - if(is_home, degree, 0)) / {total_weight})"
+    preference = f"struct({gain}, is_home, xxhash64(community, {seed}), community)"
+    return options.groupBy("node", "degree").agg(
+        F.expr(f"max_by(community, {preference}) AS community")
     )

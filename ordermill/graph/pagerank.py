@@ -15,7 +15,7 @@ from ordermill.graph.baskets import basket_members, neighbour_counts
 from ordermill.operators.joins import enrich
 from ordermill.scratch import materialize, release
 
-STEPS_PER_CHECK = 6
+STEPS_PER_CHECK = 3
 
 
 def product_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
@@ -23,18 +23,20 @@ def product_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
 
     Iterates until every score is proven to lie within the relative `tolerance` of the solution.
     """
-    if not 0 < damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
+    if not 0 < damping < 1 or tolerance < 1e-9:
+        raise ValueError("damping must lie between 0 and 1, and tolerance must be at least 1e-9")
     members = basket_members(items).where("basket_size > 1")
     products = materialize(
-        members.groupBy("product_id").agg(
-            F.count("*").alias("baskets"), F.expr("sum(basket_size - 1) AS strength")
-        )
+        members.groupBy("product_id")
+        .agg(F.count("*").alias("baskets"), F.expr("sum(basket_size - 1) AS strength"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    routes = materialize(_routes(members, products))
-    size = max(products.count(), 1)
-    restart = (1 - damping) / size
-    state = products.selectExpr("product_id", f"1D / {size} AS score", "0D AS previous")
+    routes = _routes(members, products)
+    size, all_strength = products.selectExpr("count(*)", "sum(strength)").first()
+    restart = (1 - damping) / (size or 1)
+    # In a well-mixed network, scores are nearly proportional to strength.
+    guess = restart + F.col("strength") * (damping / (all_strength or 1))
+    state = products.select("node", guess.alias("score"), guess.alias("previous"))
     boosts = _chebyshev_weights(damping)
     while True:
         stored = state
@@ -42,25 +44,31 @@ def product_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
             state = _step(state, routes, damping, restart, boost)
         state = materialize(state)
         release(stored)
-        if _error_bound(state.join(products, "product_id"), damping, restart) <= tolerance:
+        if _error_bound(state, damping, restart) <= tolerance:
             break
-    release(routes, products)
-    scores = state.selectExpr("product_id", "plain AS score")
+    release(routes)
+    scores = products.join(state, "node").selectExpr("product_id", "plain AS score")
     return neighbour_counts(members).join(scores, "product_id")
 
 
 def _routes(members: DataFrame, products: DataFrame) -> DataFrame:
-    """The hops between products and baskets.
+    """The stored hops between each product's `node` and its baskets, all as numbers.
 
-    Every product also has a private basket. It takes back the score that real baskets return to
-    their own sender, and it carries the product's state, so a step reads that state only once.
+    Every product also has a private basket, with a negative number. It takes back the score that
+    real baskets return to their own sender, and it carries the product's state through the step,
+    so that a step reads that state only once and steps can be chained in one plan.
     """
-    shared = enrich(members, products, "product_id", "inner").selectExpr(
-        "product_id", "order_id AS basket", "false AS private", "strength", "1L AS returns"
+    baskets = materialize(
+        members.select("order_id").distinct().withColumn("basket", F.monotonically_increasing_id())
     )
-    return shared.union(
-        products.selectExpr("product_id", "product_id", "true", "strength", "-baskets")
+    shared = enrich(enrich(members, products, "product_id", "inner"), baskets, "order_id", "inner")
+    routes = materialize(
+        shared.selectExpr("node", "basket", "strength", "1L AS returns").union(
+            products.selectExpr("node", "-1 - node", "strength", "-baskets")
+        )
     )
+    release(baskets)
+    return routes
 
 
 def _step(
@@ -68,28 +76,28 @@ def _step(
 ) -> DataFrame:
     """One power iteration, giving `plain`, and its extrapolation, the next `score`."""
     baskets = (
-        enrich(routes, state, "product_id", "inner")
-        .groupBy("basket", "private")
+        enrich(routes, state.select("node", "score", "previous"), "node", "inner")
+        .groupBy("basket")
         .agg(
             F.expr("sum(score / strength) AS flow"),
-            F.expr("sum(score) FILTER (WHERE private) AS score"),
-            F.expr("sum(previous) FILTER (WHERE private) AS previous"),
+            F.expr("sum(score) FILTER (WHERE basket < 0) AS score"),
+            F.expr("sum(previous) FILTER (WHERE basket < 0) AS previous"),
         )
     )
-    plain = f"{restart!r}D + {damping!r}D * sum(returns * flow)"
+    plain = restart + damping * F.expr("sum(returns * flow)")
     return (
-        enrich(routes, baskets, ["basket", "private"], "inner")
-        .groupBy("product_id")
+        enrich(routes, baskets, "basket", "inner")
+        .groupBy("node", "strength")
         .agg(
-            F.expr(f"{plain} AS plain"),
-            F.expr(f"sum(previous) + {boost!r}D * ({plain} - sum(previous)) AS score"),
-            F.expr("sum(score) AS previous"),
+            plain.alias("plain"),
+            (boost * plain + (1 - boost) * F.sum("previous")).alias("score"),
+            F.sum("score").alias("previous"),
         )
     )
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """Extrapolation weights that cut the steps to under a third (Golub and Varga, 1961).
+    """Extrapolation weights that cut the steps to about a third (Golub and Varga, 1961).
 
     They apply because the links are undirected, which makes all eigenvalues of a step real.
     """
@@ -103,10 +111,10 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 def _error_bound(state: DataFrame, damping: float, restart: float) -> float:
     """A bound on the relative error of every `plain` score, from how far the last step moved it.
 
-    Moves of at most e times the restart share prove an error of at most e times the solution, and
-    moves of at most e times the strength prove one of at most e / (1 - damping) times that.
+    Carried through all later steps, a move of `restart` everywhere adds up to the solution itself,
+    and a move of `(1 - damping) * strength` to the strength, of which `lowest` times never exceeds
+    a score. So if every move is within e times the sum of the two, the errors are within 2e.
     """
-    moved = "abs(plain - previous)"
-    by_restart = f"max({moved}) / {restart!r}D"
-    by_strength = f"max({moved} / strength) / {1 - damping!r}D / min(abs(plain) / strength)"
-    return state.selectExpr(f"least({by_restart}, {by_strength})").first()[0] or 0.0
+    lowest = state.selectExpr("min(abs(plain) / strength)").scalar()
+    allowance = restart + (1 - damping) * lowest * F.col("strength")
+    return state.agg(2 * F.max(F.expr("abs(plain - previous)") / allowance)).first()[0] or 0.0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
 from ordermill.incremental.changes import deciding_changes, is_delete
-from ordermill.operators.cleaning import data_columns, drop_export_index
+from ordermill.operators.cleaning import drop_export_index
 from ordermill.operators.joins import lookup
 from ordermill.operators.profile import stack
 from ordermill.plans import metrics, star
@@ -62,16 +62,14 @@ class FactStore:
         refresh is harmless. `received_after`, an ISO time, skips orders with no news since then.
         """
         if received_after is not None:
-            news = F.col("received_at") > F.lit(received_after).cast("timestamp_ntz")
-            changes = lookup(changes, changes.where(news).select("order_id").distinct(), "order_id", "semi")
+            news = changes.where(F.col("received_at") > F.lit(received_after).cast("timestamp_ntz"))
+            changes = lookup(changes, news.select("order_id").distinct(), "order_id", "semi")
         decided = materialize(deciding_changes(changes))
         changed = decided.select("order_id")
         rebuilt = materialize(_fact_rows(sources, decided.where(~is_delete())))
         outdated = lookup(self.fact(), changed, "order_id", "semi")
-        touched = [
-            row.year_month
-            for row in stack(df.select("year_month") for df in (outdated, rebuilt)).distinct().collect()
-        ]
+        months = outdated.unionByName(rebuilt).select("year_month").distinct()
+        touched = [row.year_month for row in months.collect()]
         is_touched = F.col("year_month").isin(touched)
         before = self._months.latest()
         unchanged = lookup(self.fact(touched), changed, "order_id", "anti")
@@ -101,12 +99,9 @@ def _fact_rows(sources: Sources, upserts: DataFrame) -> DataFrame:
     """The fact rows of the orders whose new headers are `upserts`."""
     exported = drop_export_index(sources["order_headers"])
     headers = exported.limit(0).unionByName(upserts, allowMissingColumns=True)
-    changed_sources = {
-        **sources,
-        "order_headers": headers.select(*map(quoted, data_columns(exported))),
-        "order_items": lookup(sources["order_items"], upserts.select("order_id"), "order_id", "semi"),
-    }
-    return star.fact_order_items(changed_sources)
+    headers = headers.select(*map(quoted, exported.columns))
+    items = lookup(sources["order_items"], upserts.select("order_id"), "order_id", "semi")
+    return star.fact_order_items({**sources, "order_headers": headers, "order_items": items})
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
-from ordermill.incremental.changes import CHANGE_ORDER, deciding_changes, is_delete
+from ordermill.incremental.changes import deciding_changes, is_delete
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.joins import with_keys
 from ordermill.sinks.versioned import KeyedTable
 
 
 class OrderTable:
-    """A stored table of orders that absorbs batches of changes, in any order and any number of times.
+    """A stored table of orders that absorbs batches of changes, in any order and repeatedly.
 
     Each row remembers the change that wrote it, and a deleted order stays behind as a hidden row.
     So an older change that arrives later can neither undo a newer one nor revive an order.
@@ -43,5 +43,5 @@ class OrderTable:
 
     def read(self) -> DataFrame:
         """The remaining orders with their `last_change_id`, which is null for untouched ones."""
-        current = self._table.read().where("NOT deleted")
-        return current.withColumn("last_change_id", F.col("change_id")).drop("deleted", *CHANGE_ORDER)
+        current = self._table.read().where("NOT deleted").drop("deleted", "changed_at")
+        return current.withColumnRenamed("change_id", "last_change_id")

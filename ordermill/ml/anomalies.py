@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import is_positive
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import with_rank
 from ordermill.plans import star
@@ -67,10 +68,11 @@ def order_signals(sources: Sources) -> DataFrame:
     `price_gap` is how far the order's oddest price lies from that product's usual one.
     """
     items = star.priced_items(sources["order_items"]).withColumn("level", F.asinh("price"))
+    weights = star.entities(sources["products"], "product_id", "product_weight_g")
     catalogue = (
         items.groupBy("product_id")
         .agg(F.expr("avg(level) FILTER (WHERE price > 0) AS usual_level"))
-        .join(star.entities(sources["products"], "product_id", "product_weight_g"), "product_id", "left")
+        .join(weights.where(is_positive("product_weight_g")), "product_id", "left")
     )
     baskets = (
         lookup(items, catalogue, "product_id")
@@ -79,7 +81,7 @@ def order_signals(sources: Sources) -> DataFrame:
             F.expr("count(*) AS item_rows"),
             F.expr("sum(item_total) AS billed"),
             F.expr("avg(double(freight_value)) AS freight"),
-            F.expr("avg(product_weight_g) FILTER (WHERE product_weight_g < 1e9) / 1000 AS kg"),
+            F.expr("avg(product_weight_g) / 1000 AS kg"),
             F.expr("max(abs(level - usual_level)) AS price_gap"),
         )
     )

@@ -5,11 +5,14 @@ scored, so every prediction is one that a model trained without that product's c
 Attributes are whole numbers, which makes the subtraction exact.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import is_positive
 from ordermill.operators.bounded import collect_at_most
 from ordermill.plans import star
 from ordermill.scratch import materialize
@@ -43,10 +46,10 @@ def suggest_categories(products: DataFrame, items: DataFrame) -> DataFrame:
 
 def _log_scale(name: str) -> Column:
     """Hundredths of the logarithm of a positive, finite measure; otherwise null."""
-    return F.expr(f"if({name} > 0 AND {name} < double('inf'), floor(100 * ln({name})), NULL)")
+    return F.when(is_positive(name), F.floor(100 * F.ln(name)))
 
 
-def _predictor(sums: list):
+def _predictor(sums: list[Row]) -> Callable[..., Column]:
     """A vectorised function of a product's own category and attributes, closed over the model."""
     overall = sum((np.array(row[2], float) for row in sums), np.zeros((len(ATTRIBUTES), 3)))
     # Every category gets one imaginary product with the moments of the whole catalogue, in which

@@ -53,11 +53,11 @@ def order_features(sources: Sources) -> DataFrame:
     baskets = items.groupBy("order_id").agg(
         F.count("*").alias("item_rows"), F.min_by("seller_id", sequence).alias("seller_id")
     )
-    origins = lookup(baskets, shipments.parties(sources["sellers"], "seller", locations), "seller_id")
+    sellers = shipments.parties(sources["sellers"], "seller", locations)
     promised = elapsed_days(PURCHASED_AT, PROMISED_AT)
     return (
         shipments.destinations(sources, locations)
-        .join(origins, "order_id", "left")
+        .join(lookup(baskets, sellers, "seller_id"), "order_id", "left")
         .withColumn("km", great_circle_km("seller_location", "customer_location"))
         .withColumn("promised_days", F.when(promised.between(0, MAX_DELIVERY_DAYS), promised))
         .select(
@@ -81,7 +81,7 @@ def fit_delivery_days(orders: DataFrame, model_path: str) -> None:
     if cap is None:
         stages = [constant_stage("prediction", 0)]
     else:
-        stages = [_hasher(), LinearRegression(solver="l-bfgs", regParam=0.01, maxIter=40)]
+        stages = [_hasher(), LinearRegression(solver="l-bfgs", regParam=0.01, maxIter=20)]
     fit_and_store(stages, known.withColumn("label", F.least("actual_days", F.lit(cap))), model_path)
 
 
@@ -94,7 +94,7 @@ def predict_delivery_days(orders: DataFrame, model_path: str) -> DataFrame:
 
 def fit_late_risk(orders: DataFrame, model_path: str) -> None:
     """Fit and store a logistic model of `is_late`."""
-    stages = [_hasher(), LogisticRegression(regParam=0.003, maxIter=40)]
+    stages = [_hasher(), LogisticRegression(regParam=0.003, maxIter=20)]
     fit_classifier(stages, orders, "is_late", model_path)
 
 

@@ -17,7 +17,8 @@ WEEKDAY_PRIOR_UNITS = 20
 
 def daily_units(items: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """The `units` sold per category and purchase `day`."""
-    categorised = lookup(items, star.entities(products, "product_id", CATEGORY), "product_id", "inner")
+    categories = star.entities(products, "product_id", CATEGORY)
+    categorised = lookup(items, categories, "product_id", "inner")
     dated = lookup(categorised, star.orders(headers, PURCHASED_AT), "order_id", "inner")
     return (
         with_keys(dated, CATEGORY, PURCHASED_AT)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.analytics.shipments import measured_items
+from ordermill.functions.numbers import is_positive
 from ordermill.operators.joins import lookup, with_keys
 from ordermill.plans import star
 from ordermill.sources.schemas import Sources
@@ -18,9 +19,7 @@ def freight_observations(sources: Sources) -> DataFrame:
     rows = lookup(measured_items(sources), weights, "product_id", "inner").selectExpr(
         "customer_state", "km", "product_weight_g / 1000 AS kg", "double(freight_value) AS freight"
     )
-    return with_keys(rows, "customer_state", "km").where(
-        "freight > 0 AND kg > 0 AND kg < double('inf')"
-    )
+    return with_keys(rows, "customer_state", "km").where(is_positive("freight") & is_positive("kg"))
 
 
 def fit_tariffs(observations: DataFrame, min_rows: int = 30) -> DataFrame:

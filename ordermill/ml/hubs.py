@@ -1,7 +1,6 @@
 """Place delivery hubs among the address points."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.functions.geo import on_earth
 from ordermill.operators import kmeans

@@ -12,8 +12,9 @@ from ordermill.ml import (
     freight,
     hubs,
     recommendations,
-    review_text,
     segments,
+    sentiment,
+    topics,
 )
 from ordermill.ml.common import DEFAULT_CUTOFF, before
 from ordermill.operators.cleaning import amounts_as_doubles
@@ -40,16 +41,16 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier reviews' words who is unhappy, and score the later reviews."""
-    worded = review_text.worded_reviews(*read_tables(spark, data_dir, "order_reviews"))
+    worded = sentiment.worded_reviews(*read_tables(spark, data_dir, "order_reviews"))
     earlier, later = _split(worded, "created_at")
     model_path = new_folder(spark, "sentiment-model")
-    review_text.fit_sentiment(earlier, model_path)
-    return review_text.predict_sentiment(later, model_path)
+    sentiment.fit_sentiment(earlier, model_path)
+    return sentiment.predict_sentiment(later, model_path)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review message, tagged with its main subject."""
-    return review_text.review_topics(*read_tables(spark, data_dir, "order_reviews"))
+    return topics.review_topics(*read_tables(spark, data_dir, "order_reviews"))
 
 
 def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,5 +97,6 @@ def _ranked_lists(histories: DataFrame) -> DataFrame:
         OrderedRows.of(entries, [F.desc("evidence"), "product_id"], ["list"])
         .running_sums(place=F.lit(1), seen="count")
         .rows()
-        .selectExpr("list", "product_id", "place", f"evidence / (seen_total + {SHRINKAGE}) AS score")
+        .withColumn("score", F.col("evidence") / (F.col("seen_total") + SHRINKAGE))
+        .select("list", "product_id", "place", "score")
     )

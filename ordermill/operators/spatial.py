@@ -44,7 +44,7 @@ def count_and_nearest(points: DataFrame, key: str, sites: DataFrame, radius_km:
     for level in range(1, depth + 1):
         frontier = _descend(frontier, key, cells.where(f"level = {level}"), chord_km(radius_km))
 
-    leaves = sites.select(_cell(str(depth)).alias("cell"), F.col("location").alias("site"), "weight")
+    leaves = sites.select(_cell(str(depth)), "location", "weight").toDF("cell", "site", "weight")
     measured = enrich(frontier, leaves, "cell", "inner")
     return (
         measured.withColumn("km", great_circle_km("location", "site"))
@@ -90,7 +90,7 @@ def _descend(frontier: DataFrame, key: str, children: DataFrame, chord: float) -
     )
     point = Window.partitionBy(key)
     covered = F.expr(f"if(undecided AND farthest <= {chord}D, weight, 0)")
-    judged = opened.withColumns(
+    settled = opened.withColumns(
         {
             "cell": F.col("child"),
             "within": F.col("within") + F.sum(covered).over(point),
@@ -98,4 +98,4 @@ def _descend(frontier: DataFrame, key: str, children: DataFrame, chord: float) -
             "nearest_bound": F.min("farthest").over(point),
         }
     )
-    return judged.where("undecided OR closest <= nearest_bound").select(*frontier.columns)
+    return settled.where("undecided OR closest <= nearest_bound").select(*frontier.columns)

@@ -79,6 +79,7 @@ def split_review_records(records: DataFrame, folder: str) -> Split:
     number becomes null, and dates stay text.
     """
     score = F.nullif(F.regexp_extract("review_score", WHOLE_NUMBER, 1), F.lit("")).cast("bigint")
+    records = records.select("record_no", "csv_text")
     with cached(parse_records(records, "csv_text", REVIEW_FIELDS)) as parsed:
         reviews = parsed.where("NOT too_long").select("record_no", *REVIEW_FIELDS)
         rejected = parsed.where("too_long").select("record_no", "csv_text")

@@ -3,7 +3,8 @@ WITH records(table_name, key_value, index, record) AS (
     UNION ALL SELECT 'sellers', seller_id, index, to_json(t) FROM sellers t
     UNION ALL SELECT 'products', product_id, index, to_json(t) FROM parsed_products t
 ), cells AS (
-    SELECT *, first(value) OVER (PARTITION BY table_name, key_value, column_name ORDER BY index) kept
+    SELECT *,
+        first(value) OVER (PARTITION BY table_name, key_value, column_name ORDER BY index) AS kept
     FROM (
         SELECT table_name, key_value, index,
             unnest(json_keys(record)) AS column_name, unnest(record ->> '$.*') AS value

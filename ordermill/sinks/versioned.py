@@ -124,7 +124,7 @@ class KeyedTable:
         return winners
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version. Untouched rows pass straight through."""
+        """The table as it is, or as it was before a version. Only touched keys are resolved."""
         base, batches = self._parts(before, self.schema())
         if not self._bases.versions(before):
             return self.resolve(batches)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 
 from ordermill.functions.columns import column, quoted
 from ordermill.operators.bounded import small_table
+from ordermill.operators.cleaning import drop_export_index
 from ordermill.operators.profile import filled_count, profile_columns
 
 # Whole fields that mean "no value" in CSV exports, compared case-sensitively.
@@ -95,7 +96,7 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def with_inferred_types(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Return text tables with their inferred types applied, and the `infer_types` report."""
-    report = infer_types(tables)
+    report = infer_types({name: drop_export_index(df) for name, df in tables.items()})
     choices = report.collect()
     types = {name: {} for name in tables}
     for choice in choices:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import files
-from ordermill.operators.cleaning import EXPORT_INDEX, FILE_POSITION
+from ordermill.operators.cleaning import EXPORT_INDEX, FILE_POSITION, drop_export_index
+from ordermill.operators.profile import null_count, profile_columns, text_length
 from ordermill.session import concurrently
-from ordermill.sources.csv import read_csv
-from ordermill.sources.schemas import EXPORTS, check_sources, describe
+from ordermill.sources.csv import read_csv, with_inferred_types
+from ordermill.sources.schemas import EXPORTS, Sources, check_sources, describe
 
 Reader = Callable[[str, str], DataFrame]
 
@@ -26,21 +27,35 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def read_csv_sources(
-    spark: SparkSession,
-    folder: str,
-    *names: str,
-    typed: bool = True,
-    single_line: Collection[str] = (),
+    spark: SparkSession, folder: str, *names: str, single_line: Collection[str] = ()
 ) -> dict[str, DataFrame]:
     """Open `<name>.csv`, or a CSV folder `<name>`, for each name; by default the nine exports.
 
-    With `typed=False` the data columns stay text, ready for type inference. The exports named in
-    `single_line` have no line breaks inside fields, which lets Spark split even one huge file.
+    The exports named in `single_line` have no line breaks inside fields, which lets Spark split
+    even one huge file.
     """
-    reader = _csv_reader(spark, typed, single_line)
+    reader = _csv_reader(spark, single_line=single_line)
     return _read_all(spark, folder, names or EXPORTS, {".csv": reader, "": reader})
 
 
+def infer_csv_sources(
+    spark: SparkSession, folder: str, *names: str
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Like `read_csv_sources`, but with types chosen from the text, at the cost of one more scan.
+
+    Returns the typed sources and a table of the type chosen for each data column.
+    """
+    reader = _csv_reader(spark, typed=False)
+    texts = _read_all(spark, folder, names or EXPORTS, {".csv": reader, "": reader})
+    return with_inferred_types(texts)
+
+
+def describe_sources(sources: Sources) -> DataFrame:
+    """Each data column's rows, nulls and length of text, to compare with the exporting system."""
+    loaded = {name: drop_export_index(df) for name, df in sources.items()}
+    return profile_columns(loaded, null_count=null_count, text_length=text_length)
+
+
 def _csv_reader(
     spark: SparkSession, typed: bool = True, single_line: Collection[str] = ()
 ) -> Reader:

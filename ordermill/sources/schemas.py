@@ -73,7 +73,11 @@ EXPORTS = {
 FEEDS = {
     "order_changes": Export(
         required=("change_id", "change_type", "changed_at", "order_id"),
-        types={"change_id": "bigint", "changed_at": "timestamp_ntz", "received_at": "timestamp_ntz"},
+        types={
+            "change_id": "bigint",
+            "changed_at": "timestamp_ntz",
+            "received_at": "timestamp_ntz",
+        },
     ),
     "review_csv": Export(required=("record_no", "csv_text"), types={"record_no": "bigint"}),
 }

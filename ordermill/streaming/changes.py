@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordermill.functions.columns import quoted
 from ordermill.functions.times import as_instant, hour_start, parse_timestamp, year_month
 from ordermill.incremental.changes import CHANGE_ORDER, deciding_changes, is_delete
 from ordermill.operators.joins import enrich
@@ -54,7 +55,7 @@ class HourlyActivity(StreamingJob):
     """Count changes per clock hour of `changed_at`, each once, and set late ones aside.
 
     The feed must come in `received_at` order, give or take `reordering`. The watermark follows
-    that column and only serves to forget change ids. Lateness is a property of the change itself,
+    that column and only serves to forget old changes. Lateness is a property of the change itself,
     so the counts do not depend on batch boundaries and the last hours need no closing event.
     """
 
@@ -72,13 +73,17 @@ class HourlyActivity(StreamingJob):
         self._late = VersionedTable(spark, f"{location}/late_changes")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Unlike `dropDuplicates`, an aggregation merges a flood of copies before the shuffle.
+        batch_time = F.current_timestamp()
         first_deliveries = (
-            stream.withColumn("_received", as_instant("received_at"))
+            stream.withColumns({"_received": as_instant("received_at"), "_batch": batch_time})
             .withWatermark("_received", self.reordering)
-            .dropDuplicatesWithinWatermark(["change_id"])
-            .drop("_received")
+            .groupBy("_received", F.struct(*map(quoted, stream.columns)).alias("change"))
+            .agg(F.min("_batch").alias("first_batch"))
+            .where(F.col("first_batch") == batch_time)
+            .select("change.*")
         )
-        return first_deliveries.writeStream.foreachBatch(self.absorb)
+        return first_deliveries.writeStream.outputMode("update").foreachBatch(self.absorb)
 
     def absorb(self, changes: DataFrame, batch_id: int) -> None:
         """Count the punctual changes of one batch and store its late ones."""
@@ -141,7 +146,8 @@ class OverdueShipments(StreamingJob):
         watched = updated.select("order_id", "shipped_at", deadline, "closed_at").where(
             "shipped_at IS NOT NULL AND (closed_at IS NULL OR closed_at > deadline)"
         )
-        others = enrich(self._watchlist.latest(batch_id, watched.schema), updated, "order_id", "anti")
+        previous = self._watchlist.latest(batch_id, watched.schema)
+        others = enrich(previous, updated, "order_id", "anti")
         overdue = F.col("deadline") < clock.scalar()
         self._watchlist.commit(batch_id, others.union(watched).withColumn("overdue", overdue))
         release(updated)

@@ -29,7 +29,7 @@ class StreamingJob(ABC):
         self.location = location
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take a batch `every` interval, such as `1 minute`, or else stop once the inbox is done."""
+        """Take a batch `every` interval, such as `1 minute`, or else stop when all is stored."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.location}/checkpoint")
         return writer.trigger(**trigger).start()

@@ -125,7 +125,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
             columns = {"index": WHOLE, **columns}
             records = [{"index": 2**33 + 3 * n, **record} for n, record in enumerate(records)]
         random.Random(0).shuffle(records)
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

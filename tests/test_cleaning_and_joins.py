@@ -20,7 +20,9 @@ def test_time_columns_are_picked_by_name_with_overrides(spark):
     )
     day = datetime(2020, 1, 2)
     assert rows(cleaning.coerce_timestamps(df)) == [(day, "2020-01-02", None, 5, "02.01.2020")]
-    corrected = cleaning.coerce_timestamps(df, ["approved_at"], ["updated_by"], {"due": "dd.MM.yyyy"})
+    corrected = cleaning.coerce_timestamps(
+        df, include=["approved_at"], exclude=["updated_by"], patterns={"due": "dd.MM.yyyy"}
+    )
     assert rows(corrected) == [(day, day, "ann", 5, day)]
 
 
@@ -73,7 +75,7 @@ def test_in_a_lookup_null_matches_nothing(sides):
 
 
 def test_awkward_column_names_pass_through_every_operator(spark):
-    df = spark.createDataFrame([(0, "k", "2020-01-02", NAN)]).toDF("index", "a b", "due.date", "x`y")
+    df = spark.createDataFrame([(0, "k", "2020-01-02", NAN)], ["index", "a b", "due.date", "x`y"])
     cleaned = cleaning.clean(dedup.first_rows(df, "a b"))
     joined = joins.enrich(cleaned, cleaned, "a b")
     assert joined.columns == ["a b", "due.date_x", "x`y_x", "due.date_y", "x`y_y"]

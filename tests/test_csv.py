@@ -16,7 +16,7 @@ from ordermill.sources.csv import NULL_TOKENS, read_csv, with_inferred_types
 from ordermill.sources.folder import read_csv_sources
 from tests.support import assert_same_rows, read_parts, rows, settings
 
-AWKWARD = ["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", " padded ", "back\\", '\\"', "#x", "é😀"]
+AWKWARD = ["a,b", 'say "hi"', '"', "a\nb", "cr\r\nlf", " padded ", "back\\", '\\"', "#x", "é😀"]
 
 
 def as_record(fields, quoting=csv.QUOTE_MINIMAL):
@@ -41,7 +41,8 @@ def test_fields_arrive_unchanged_and_tokens_become_null(spark, tmp_path, quoting
 
 def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
     records = [("\ufeffzip", "count"), ("01037", "4.0"), ("7",), ("8", "many")]
-    df = read_csv(spark, write_file(tmp_path / "t.csv", records, line_end="\r\n"), {"count": "bigint"})
+    path = write_file(tmp_path / "t.csv", records, line_end="\r\n")
+    df = read_csv(spark, path, {"count": "bigint"})
     assert df.columns == ["zip", "count"]
     assert rows(df) == [("01037", 4), ("7", None), ("8", None)]
 
@@ -103,7 +104,8 @@ def parse_plainly(records):
 
 def test_records_parse_as_the_standard_library_parses_them(spark, tmp_path):
     rng = random.Random(4)
-    pool = [*AWKWARD, "", "", "NA", "4", "4.0", "-3", "4.5", "9" * 19, "\uffff", "\0", '""' * 20_000]
+    scores = ["4", "4.0", "-3", "4.5", "9" * 19]
+    pool = [*AWKWARD, "", "", "NA", *scores, "\uffff", "\0", '""' * 20_000]
     quotings = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
     texts = [
         as_record(rng.choices(pool, k=rng.randint(1, 9)), rng.choice(quotings)) for _ in range(300)

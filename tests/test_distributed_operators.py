@@ -46,7 +46,8 @@ def test_ranks_have_no_gaps(spark, spread_out):
 
 
 def test_weighted_quantiles_are_exact(spark, spread_out, records):
-    weighted = [(kind, step**1.5, amount or 3) for kind, step, amount in records] + [("one", 4.0, 1)]
+    weighted = [(kind, step**1.5, amount or 3) for kind, step, amount in records]
+    weighted.append(("one", 4.0, 1))
     df = spark.createDataFrame(weighted, "kind string, value double, copies int")
     shares = {"lowest": 0.0, "median": 0.5, "p90": 0.9, "highest": 1.0}
     expected = []

@@ -138,19 +138,21 @@ def test_the_command_line_runs_the_job_and_writes_the_report(spark, exports, tmp
     assert "total_revenue" in capsys.readouterr().out
     assert_complete(spark, tmp_path, database)
 
-    report = {(table, metric): shown for _, table, metric, _, shown in read_parts(tmp_path / "report")}
+    lines = read_parts(tmp_path / "report")
+    report = {(table, metric): shown for _, table, metric, _, shown in lines}
     assert len(report) == 38
     assert report["monthly_revenue", "total_revenue"] == "271.50"
     assert report["top_categories", "top_category"] == "books"
     assert report["delivery_metrics", "mean_delivery_days"] == "183.0"
-    missing = {t: int(n) for (t, metric), n in report.items() if metric == "missing_values" and n != "0"}
+    missing = {table: int(n) for (table, metric), n in report.items() if metric == "missing_values"}
+    missing = {table: count for table, count in missing.items() if count}
     assert missing == {"order_headers": 3, "products": 1, "order_items": 9, "order_reviews": 2}
 
 
 def test_the_command_line_lists_queries_and_runs_one_on_csv(spark, exports, tmp_path, capsys):
     assert main(["list"]) == 0
     assert queries.top_categories.__doc__ in capsys.readouterr().out
-    assert main(["run", "top_categories", exports, "--output", str(tmp_path), "--format", "csv"]) == 0
+    assert main(["run", "top_categories", exports, f"--output={tmp_path}", "--format=csv"]) == 0
     assert read_parts(tmp_path) == [["books", "117.5"], ["games", "55.0"]]
 
 

@@ -79,7 +79,8 @@ def test_amounts_add_exactly_and_missing_ones_count_as_zero(spark):
 
 
 def test_a_ratio_to_zero_is_null(spark):
-    assert evaluate(spark, numbers.ratio(F.lit(1), "value"), [0, 4, None], "int") == [None, 0.25, None]
+    inverse = numbers.ratio(F.lit(1), "value")
+    assert evaluate(spark, inverse, [0, 4, None], "int") == [None, 0.25, None]
 
 
 def test_figures_have_separators_and_halves_go_to_even(spark):
@@ -104,5 +105,6 @@ def test_spelling_keys_lose_accents_and_spacing_but_keep_punctuation(spark):
 def test_great_circle_distances(spark):
     origin = F.struct(F.lit(0.0).alias("lat"), F.lit(179.5).alias("lng"))
     places = [(0.0, 179.5), (0.0, -179.5), (0.0, -0.5), None]
-    km = evaluate(spark, geo.great_circle_km(origin, "value"), places, "struct<lat:double,lng:double>")
+    distance = geo.great_circle_km(origin, "value")
+    km = evaluate(spark, distance, places, "struct<lat:double,lng:double>")
     assert km == [0.0, pytest.approx(111.194927), pytest.approx(20015.086796), None]

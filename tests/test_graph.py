@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -95,9 +95,8 @@ def test_communities_beat_the_catalogues_categories(spark, folder):
     found = rows(queries.product_communities(spark, folder))
     weights, listed = link_weights(item_pairs(folder)), categories(folder)
     members = grouped((community, product) for product, _, community, _ in found)
-    assert_same_rows(
-        found, [(p, listed.get(p), min(group), len(group)) for group in members.values() for p in group]
-    )
+    described = [(p, listed.get(p), min(ids), len(ids)) for ids in members.values() for p in ids]
+    assert_same_rows(found, described)
     assert sorted(row[0] for row in found) == sorted({a for a, _ in weights})
     assert modularity(weights, {row[0]: row[2] for row in found}) >= modularity(weights, listed)
 

@@ -18,8 +18,9 @@ from ordermill.ml import (
     freight,
     queries,
     recommendations,
-    review_text,
     segments,
+    sentiment,
+    topics,
 )
 from ordermill.ml.common import DEFAULT_CUTOFF, before
 from ordermill.scratch import materialize
@@ -72,7 +73,8 @@ def test_delivery_inputs_ignore_outcomes_and_odd_orders_still_get_scores(spark,
     days = rows(delivery.predict_delivery_days(unknown, str(tmp_path / "days")))
     assert len(days) == features.count() and all(0 <= row[2] <= 365 for row in days)
     delivery.fit_late_risk(unknown, str(tmp_path / "risk"))
-    assert {row[2] for row in rows(delivery.predict_late_risk(unknown, str(tmp_path / "risk")))} == {0.5}
+    risks = rows(delivery.predict_late_risk(unknown, str(tmp_path / "risk")))
+    assert {row[2] for row in risks} == {0.5}
 
 
 def test_unhappy_reviews_get_higher_probabilities(spark, typical):
@@ -81,9 +83,9 @@ def test_unhappy_reviews_get_higher_probabilities(spark, typical):
     assert area_under_roc(scored) >= 0.8
 
 
-def made_up_reviews(spark, scored_messages):
+def made_up_reviews(spark, messages):
     return spark.createDataFrame(
-        [(n, f"r{n}", score, None, text, "2024-01-01") for n, (score, text) in enumerate(scored_messages)],
+        [(n, f"r{n}", score, None, text, "2024-01-01") for n, (score, text) in enumerate(messages)],
         """index long, review_id string, review_score long, review_title string,
         review_message string, review_creation_date string""",
     )
@@ -91,10 +93,11 @@ def made_up_reviews(spark, scored_messages):
 
 def test_sentiment_ignores_case_and_form_and_reads_to_the_end(spark, tmp_path):
     training = made_up_reviews(spark, [(1, "péssimo"), (5, "ótimo"), (10, "péssimo")] * 10)
-    review_text.fit_sentiment(review_text.worded_reviews(training), str(tmp_path))
-    texts = ["péssimo", unicodedata.normalize("NFD", "PÉSSIMO"), "a " * 40_000 + "péssimo", "", "novo"]
-    new = review_text.worded_reviews(made_up_reviews(spark, [(5, text) for text in texts]))
-    chances = [row[2] for row in sorted(rows(review_text.predict_sentiment(new, str(tmp_path))))]
+    sentiment.fit_sentiment(sentiment.worded_reviews(training), str(tmp_path))
+    decomposed = unicodedata.normalize("NFD", "PÉSSIMO")
+    texts = ["péssimo", decomposed, "a " * 40_000 + "péssimo", "", "novo"]
+    new = sentiment.worded_reviews(made_up_reviews(spark, [(5, text) for text in texts]))
+    chances = [row[2] for row in sorted(rows(sentiment.predict_sentiment(new, str(tmp_path))))]
     assert chances[0] == chances[1] == chances[2] > 0.8
     assert chances[3] == chances[4] == pytest.approx(0.5, abs=0.05)
 
@@ -104,7 +107,7 @@ def test_topics_separate_planted_subjects(spark):
     subjects = [[letter * 3 + ending for ending in "abcdefghijklmnopqrst"] for letter in "wxyz"]
     messages = [(n % 4, " ".join(rng.sample(subjects[n % 4], 8))) for n in range(400)]
     reviews = made_up_reviews(spark, [*messages, (9, "?!"), (9, None)])
-    tagged = review_text.review_topics(reviews, topics=8).collect()
+    tagged = topics.review_topics(reviews).collect()
     assert [row.topic for row in tagged if row.review_score == 9] == [None]
     fitting = [
         row
@@ -142,7 +145,7 @@ def test_tariffs_are_least_squares_fits_or_null(spark):
         "too few": (kg[:29], km),
     }
     observations = spark.createDataFrame(
-        [(state, *map(float, row)) for state, columns in states.items() for row in zip(*columns, paid)],
+        [(state, *map(float, row)) for state in states for row in zip(*states[state], paid)],
         "customer_state string, kg double, km double, freight double",
     )
     solution, squares, *_ = np.linalg.lstsq(np.column_stack([np.ones(40), kg, km]), paid)
@@ -203,7 +206,7 @@ def test_recommendations_beat_the_best_sellers(spark, large):
 
 
 def test_a_customer_who_owns_nearly_everything_gets_all_that_is_left(spark):
-    owned = {"reseller": range(2500), "collector": range(2497), "late": range(2490, 2504), "new": [0]}
+    owned = {"reseller": range(2500), "fan": range(2497), "late": range(2490, 2504), "new": [0]}
     purchases = spark.createDataFrame(
         [(c, f"p{n}", datetime(2024, 1, 1)) for c, numbers in owned.items() for n in numbers],
         "customer_id string, product_id string, bought_at timestamp_ntz",
@@ -248,7 +251,8 @@ def test_hubs_make_ten_kmeans_moves(spark, request, tables):
         nearest = ((points[:, None] - hubs) ** 2).sum(axis=2).argmin(axis=1)
         for hub in set(nearest):
             hubs[hub] = points[nearest == hub].mean(axis=0)
-    expected = [(str(name), *hubs[n].tolist(), int(sum(nearest == n))) for n, name in enumerate(names)]
+    sizes = np.bincount(nearest, minlength=len(names)).tolist()
+    expected = zip(map(str, names), *hubs.T.tolist(), sizes)
     assert_same_rows(queries.delivery_hub_clusters(spark, folder), expected)
 
 

@@ -35,7 +35,7 @@ def hot_and_even(spark):
     return hot, spark.range(60_000).selectExpr("id AS index", "id AS key", "id % 5 AS kind")
 
 
-def test_a_hot_key_is_split_between_a_deduplication_and_a_grouping(tiny_skew_threshold, hot_and_even):
+def test_a_hot_key_is_split_between_deduplication_and_grouping(tiny_skew_threshold, hot_and_even):
     hot, even = hot_and_even
     joined = lookup(hot, first_rows(even, "key"), "key")
     grouped = joined.groupBy("key").agg(F.max("payload"), F.max("kind"))

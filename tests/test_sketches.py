@@ -58,14 +58,15 @@ def test_delivery_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
     for month, count, *quantiles in found:
         for share, value in zip(estimates.DELIVERY_QUANTILES.values(), quantiles):
             below, up_to = bisect_left(days[month], value), bisect_right(days[month], value)
-            assert below < up_to and below / count <= share + 0.005 and up_to / count >= share - 0.005
+            assert below < up_to
+            assert below / count <= share + 0.005 and up_to / count >= share - 0.005
 
 
 def test_hot_keys_miss_no_frequent_value_and_report_no_rare_one(spark, folder):
     connection, found = duckdb_over(folder), rows(queries.approx_hot_keys(spark, folder))
     for table, columns in estimates.SKEW_PRONE_COLUMNS.items():
         for column in columns:
-            sql = f"SELECT {column} AS key, count(*) FROM {table} WHERE key IS NOT NULL GROUP BY ALL"
+            sql = f"SELECT {column} AS key, count(*) FROM {table} WHERE key IS NOT NULL GROUP BY 1"
             exact = dict(connection.sql(sql).fetchall())
             cells = sum(exact.values())
             reported = {row[2]: row[3:] for row in found if row[:2] == (table, column)}

@@ -17,8 +17,9 @@ from ordermill.streaming.star import CustomerDimension, FactAppender, MonthlyRev
 from tests.support import assert_same_rows, failing_commit, rows
 
 START = datetime(2018, 11, 4)
-CHANGES = """change_id long, change_type string, changed_at timestamp_ntz, received_at timestamp_ntz,
-    order_id string, order_status string, order_purchase_timestamp string"""
+CHANGES = """change_id long, change_type string, changed_at timestamp_ntz,
+    received_at timestamp_ntz, order_id string, order_status string,
+    order_purchase_timestamp string"""
 
 
 class Feed:
@@ -132,12 +133,12 @@ def test_alerts_follow_the_feeds_clock_and_are_withdrawn_by_late_changes(spark,
 
     deadline = START + timedelta(14)
     alerts = feed.changes(change(4, "c", "delete", days=15), stop_before="watchlist")
-    closed_late = ("c", START, deadline, START + timedelta(15))
-    assert_same_rows(alerts, [("a", START, deadline, None), ("b", START, deadline, None), closed_late])
+    lasting = [("b", START, deadline, None), ("c", START, deadline, START + timedelta(15))]
+    assert_same_rows(alerts, [("a", START, deadline, None), *lasting])
 
     feed.forget_last_commit()
     alerts = feed.changes(change(5, "a", "delivered", days=14, delay_hours=900))
-    assert_same_rows(alerts, [("b", START, deadline, None), closed_late])
+    assert_same_rows(alerts, lasting)
 
 
 def test_each_pair_is_stored_once_whichever_side_comes_first(spark, tmp_path):
@@ -149,8 +150,8 @@ def test_each_pair_is_stored_once_whichever_side_comes_first(spark, tmp_path):
         reviews = spark.createDataFrame(
             reviews, f"{common}, review_answer_timestamp string, review_score long"
         )
-        events = orders_and_reviews(feed.stream(headers, "headers"), feed.stream(reviews, "reviews"))
-        return feed.run(events, stop_before)
+        streams = feed.stream(headers, "headers"), feed.stream(reviews, "reviews")
+        return feed.run(orders_and_reviews(*streams), stop_before)
 
     deliver(
         [(0, "a", "2018-10-20"), (1, None, "2018-10-20")],
