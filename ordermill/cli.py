@@ -15,7 +15,7 @@ from ordermill.session import build_session
 from ordermill.sinks.csv import write_csv
 from ordermill.sinks.tables import write_jdbc, write_parquet
 from ordermill.sources.folder import read_sources
-from ordermill.sources.schemas import EXPORTS, SourceError
+from ordermill.sources.schemas import SourceError
 from ordermill.streaming.changes import HourlyActivity, OrderStatusCounts, OverdueShipments
 from ordermill.streaming.job import read_arrivals
 from ordermill.streaming.reviews import ReviewMatcher, orders_and_reviews
@@ -57,14 +57,6 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("output", help="folder for the tables, the CSV files and the report")
     etl.add_argument("--database", default="ordermill", help="catalog database for the tables")
     etl.add_argument("--jdbc-url", help="also replace the tables in this external database")
-    etl.add_argument(
-        "--single-line",
-        nargs="*",
-        default=(),
-        choices=EXPORTS,
-        metavar="EXPORT",
-        help="exports without line breaks inside fields, which can be read in parallel",
-    )
     etl.set_defaults(command=_etl)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
@@ -86,9 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _etl(arguments: argparse.Namespace) -> None:
-    output = run_etl(
-        _session(), arguments.input, arguments.output, arguments.database, arguments.single_line
-    )
+    output = run_etl(_session(), arguments.input, arguments.output, arguments.database)
     if arguments.jdbc_url:
         write_jdbc(output.tables, arguments.jdbc_url)
     output.report.drop("value").show(100, truncate=False)

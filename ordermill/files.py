@@ -16,6 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def sizes(spark: SparkSession, path: str) -> list[int]:
+    """The size in bytes of a file, or of each file in a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return [entry.getLen() for entry in file_system.listStatus(hadoop_path)]
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How many bytes of a splittable file Spark gives to one task, at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Name the subfolders in which a Spark write has completed."""
     file_system, markers = locate(spark, f"{folder}/*/_SUCCESS")

@@ -6,6 +6,7 @@ Attributes are whole numbers, which makes the subtraction exact.
 """
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -13,21 +14,22 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import is_positive
-from ordermill.operators.bounded import collect_at_most
+from ordermill.operators.joins import with_keys
 from ordermill.plans import star
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, release
 from ordermill.sources.schemas import CATEGORY, EXPORTS
 
 LISTING_ATTRIBUTES = tuple(EXPORTS["products"].types)
 ATTRIBUTES = (*LISTING_ATTRIBUTES, "price")
-MAX_CATEGORIES = 100_000
 
 
-def suggest_categories(products: DataFrame, items: DataFrame) -> DataFrame:
+def suggest_categories(
+    products: DataFrame, items: DataFrame, categories_per_pass: int = 10_000
+) -> DataFrame:
     """Each product with its listed category and a `predicted_category`.
 
     Missing attributes are simply left out. The prediction is null only if no other product has a
-    category.
+    category. Tasks get the model in pieces of `categories_per_pass`, keeping the best fit so far.
     """
     prices = items.groupBy("product_id").agg(F.floor(F.avg(_log_scale("price"))).alias("price"))
     described = materialize(
@@ -35,13 +37,18 @@ def suggest_categories(products: DataFrame, items: DataFrame) -> DataFrame:
         .withColumns({name: _log_scale(name) for name in LISTING_ATTRIBUTES})
         .join(prices, "product_id", "left")
     )
-    moments = ", ".join(
-        f"array(count({n}), coalesce(sum({n}), 0), coalesce(sum({n} * {n}), 0))" for n in ATTRIBUTES
-    )
-    sums = described.groupBy(CATEGORY).agg(F.count("*"), F.expr(f"array({moments})"))
-    predict = _predictor(collect_at_most(sums, MAX_CATEGORIES, "product categories"))
-    predicted = predict(CATEGORY, F.struct(*ATTRIBUTES)).alias("predicted_category")
-    return described.select("product_id", CATEGORY, predicted)
+    moments = F.array(*[F.expr(f"array(count({n}), sum({n}), sum({n} * {n}))") for n in ATTRIBUTES])
+    overall = described.agg(moments).first()[0]
+    sums = with_keys(described, CATEGORY).groupBy(CATEGORY).agg(F.count("*"), moments)
+    remaining = sums.toLocalIterator()
+
+    scored = described.withColumn("best", F.lit(None).cast("struct<misfit:double,name:string>"))
+    while piece := list(islice(remaining, categories_per_pass)):
+        best_of_piece = _best_fit(piece, overall)(CATEGORY, F.struct(*ATTRIBUTES))
+        earlier, scored = scored, scored.withColumn("best", F.least("best", best_of_piece))
+        scored = materialize(scored)
+        release(earlier)
+    return scored.selectExpr("product_id", CATEGORY, "best.name AS predicted_category")
 
 
 def _log_scale(name: str) -> Column:
@@ -49,32 +56,35 @@ def _log_scale(name: str) -> Column:
     return F.when(is_positive(name), F.floor(100 * F.ln(name)))
 
 
-def _predictor(sums: list[Row]) -> Callable[..., Column]:
-    """A vectorised function of a product's own category and attributes, closed over the model."""
-    overall = sum((np.array(row[2], float) for row in sums), np.zeros((len(ATTRIBUTES), 3)))
+def _as_matrix(moments: list) -> np.ndarray:
+    """Rows of counts, sums and sums of squares, with one column per attribute."""
+    return np.nan_to_num(np.array(moments, float)).T
+
+
+def _best_fit(sums: list[Row], overall: list) -> Callable[..., Column]:
+    """A vectorised function from a product's own category and attributes to its best category."""
     # Every category gets one imaginary product with the moments of the whole catalogue, in which
     # no label plays a part. That keeps variances positive and tames tiny categories.
-    prior_mean, prior_square = (overall[:, 1:] / np.maximum(overall[:, :1], 1)).T
-    model = sorted(
-        (name, size, np.array(moments, float).T) for name, size, moments in sums if name is not None
-    )
+    known_overall, *sums_overall = _as_matrix(overall)
+    prior_mean, prior_square = sums_overall / np.maximum(known_overall, 1)
+    model = [(name, size, _as_matrix(moments)) for name, size, moments in sorted(sums)]
 
-    @F.pandas_udf("string")
-    def predict(listed: pd.Series, attributes: pd.DataFrame) -> pd.Series:
+    @F.pandas_udf("misfit double, name string")
+    def best_fit(listed: pd.Series, attributes: pd.DataFrame) -> pd.DataFrame:
         values = attributes.to_numpy(float, na_value=np.nan)
         known, values = ~np.isnan(values), np.nan_to_num(values)
-        best = np.full(len(values), -np.inf)
+        lowest = np.full(len(values), np.inf)
         choice = np.full(len(values), None, object)
         for name, size, (count, total, squares) in model:
             own = (listed == name).to_numpy(bool, na_value=False)[:, None]
             seen = count - own * known + 1
             mean = (total - own * values + prior_mean) / seen
             variance = (squares - own * values**2 + prior_square) / seen - mean**2 + 1
-            misfit = known * (np.log(variance) + (values - mean) ** 2 / variance)
+            surprise = known * (np.log(variance) + (values - mean) ** 2 / variance)
             with np.errstate(divide="ignore"):
-                score = np.log(size - own[:, 0]) - misfit.sum(axis=1) / 2
-            choice[score > best] = name
-            best = np.maximum(best, score)
-        return pd.Series(choice)
+                misfit = surprise.sum(axis=1) / 2 - np.log(size - own[:, 0])
+            choice[misfit < lowest] = name
+            lowest = np.minimum(lowest, misfit)
+        return pd.DataFrame({"misfit": lowest, "name": choice})
 
-    return predict
+    return best_fit

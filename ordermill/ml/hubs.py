@@ -1,27 +1,58 @@
 """Place delivery hubs among the address points."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions.geo import on_earth
 from ordermill.operators import kmeans
-from ordermill.operators.bounded import collect_at_most, small_table
-from ordermill.scratch import cached
+from ordermill.operators.spatial import nearest_on_map
+from ordermill.scratch import cached, materialize
+from ordermill.session import small_table
 
-AXES = ("geo_lat", "geo_lng")
+AXES = ("lat", "lng")
 
 
-def place_hubs(geoloc: DataFrame, iterations: int = 10) -> DataFrame:
+def place_hubs(
+    geoloc: DataFrame, iterations: int = 10, max_inline: int = kmeans.MAX_CENTRES
+) -> DataFrame:
     """Start one hub at the mean of each state's points, then move the hubs by k-means.
 
-    A hub keeps its state's name. `point_count` is what it was assigned in the last iteration.
+    A hub keeps its state's name. `point_count` is what it was assigned in the last iteration. Up
+    to `max_inline` hubs are written into the plan; more stay a table and are searched by joins.
     """
-    addresses = geoloc.where(on_earth(*AXES))
-    states = addresses.where("geo_state IS NOT NULL").groupBy("geo_state").avg(*AXES)
-    start = sorted(collect_at_most(states, kmeans.MAX_CENTRES, "states to start hubs in"))
+    addresses = geoloc.where(on_earth("geo_lat", "geo_lng"))
+    addresses = addresses.select("geo_state", "geo_lat", "geo_lng").toDF("hub", *AXES)
+    hubs = addresses.where("hub IS NOT NULL").groupBy("hub").avg(*AXES).toDF("hub", *AXES)
+    start = sorted(hubs.take(max_inline + 1))
+    if len(start) > max_inline:
+        return _move_many_hubs(addresses, hubs, iterations)
     with cached(addresses.select(*AXES)) as points:
-        centres, sizes = kmeans.lloyd(points, AXES, [state[1:] for state in start], iterations)
+        centres, sizes = kmeans.lloyd(points, AXES, [hub[1:] for hub in start], iterations)
     return small_table(
         geoloc.sparkSession,
-        [(state[0], *centre, size) for state, centre, size in zip(start, centres, sizes)],
+        [(row.hub, *centre, size) for row, centre, size in zip(start, centres, sizes)],
         "hub string, lat double, lng double, point_count bigint",
     )
+
+
+def _move_many_hubs(addresses: DataFrame, hubs: DataFrame, iterations: int) -> DataFrame:
+    location = F.struct(*AXES).alias("location")
+    distinct = addresses.groupBy(*AXES).count()
+    points = materialize(distinct.select(F.struct("*").alias("point"), location))
+    for _ in range(iterations):
+        served = (
+            nearest_on_map(points, "point", hubs.select("hub", location), "hub")
+            .groupBy("hub")
+            .agg(
+                F.sum("point.count").alias("served"),
+                *[F.expr(f"sum(point.{axis} * point.count) AS {axis}_sum") for axis in AXES],
+            )
+        )
+        hubs = materialize(
+            hubs.join(served, "hub", "left").selectExpr(
+                "hub",
+                *[f"coalesce({axis}_sum / served, {axis}) AS {axis}" for axis in AXES],
+                "coalesce(served, 0) AS point_count",
+            )
+        )
+    return hubs

@@ -1,4 +1,4 @@
-"""Exact radius counts and nearest distances between two sets of places, without pairing them all.
+"""Exact radius counts and nearest sites for many points, without pairing all points and sites.
 
 The sites are summarised in nested cubic cells, each with its bounding box and total weight. Every
 point descends the cells level by level, one equi-join each. A cell that lies wholly within the
@@ -6,21 +6,25 @@ radius is counted at once, and a cell is opened only if the radius cuts it or if
 nearest site. So crowded areas and remote points are both cheap.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.geo import EARTH_RADIUS_KM, chord_km, great_circle_km, space_coordinates
+from ordermill.functions.geo import chord_km, great_circle_km, space_coordinates
 from ordermill.operators.joins import enrich
 from ordermill.scratch import materialize
 
 AXES = ("x", "y", "z")
-ROOT_CELL_KM = 16_384
+
+# The outermost cell is centred on 0 and holds the Earth in kilometres as well as a map in degrees.
+ROOT_EDGE = 16_384
 CUTS_PER_AXIS = 4
-DEEPEST_LEVEL = 14
+DEEPEST_LEVEL = 16
 SITES_PER_LEAF = 64
 
 # Shields the decisions made on boxes from floating-point error; sites are then measured exactly.
-MARGIN_KM = 1e-6
+MARGIN = 1e-6
 
 
 def count_and_nearest(points: DataFrame, key: str, sites: DataFrame, radius_km: float) -> DataFrame:
@@ -29,11 +33,39 @@ def count_and_nearest(points: DataFrame, key: str, sites: DataFrame, radius_km:
     `points` has a unique `key` and a `location`; `sites` has a `location` and a whole `weight`.
     Distances are great-circle. Without any site the result is empty.
     """
-    coordinates = space_coordinates("location")
-    sites = materialize(
-        sites.groupBy("location").agg(F.sum("weight").alias("weight")).withColumns(coordinates)
+    spots = sites.groupBy("location").agg(F.sum("weight").alias("weight"))
+    pairs = _candidates(points, key, spots, space_coordinates("location"), chord_km(radius_km))
+    return (
+        pairs.withColumn("km", great_circle_km("location", "site"))
+        .groupBy(key)
+        .agg(
+            F.expr(f"max(within) + sum(if(undecided AND km <= {radius_km}D, weight, 0)) AS within"),
+            F.min("km").alias("nearest_km"),
+        )
     )
-    cells = materialize(_summarise_cells(sites))
+
+
+def nearest_on_map(points: DataFrame, key: str, sites: DataFrame, name: str) -> DataFrame:
+    """For each point, the `name` of the nearest site by plane distance in degrees.
+
+    Ties go to the smaller name. Both tables have a `location`, and `points` a unique `key`.
+    """
+    spots = sites.groupBy("location").agg(F.min(name).alias(name), F.count("*").alias("weight"))
+    flat = {"x": F.col("location.lat"), "y": F.col("location.lng"), "z": F.lit(0.0)}
+    north, east = (F.col(f"location.{axis}") - F.col(f"site.{axis}") for axis in ("lat", "lng"))
+    nearest = F.min_by(name, F.struct(north * north + east * east, name))
+    return _candidates(points, key, spots, flat, radius=-1).groupBy(key).agg(nearest.alias(name))
+
+
+def _candidates(
+    points: DataFrame, key: str, spots: DataFrame, coordinates: Mapping[str, Column], radius: float
+) -> DataFrame:
+    """Each point beside every `site` that may be its nearest or is `undecided` about the radius.
+
+    `within` is the weight of the sites that are known to be inside the radius.
+    """
+    spots = materialize(spots.withColumns(coordinates))
+    cells = materialize(_summarise_cells(spots))
     crowded = cells.where(F.col("site_count") > SITES_PER_LEAF).agg(F.max("level")).first()[0]
     depth = min((crowded or 0) + 1, DEEPEST_LEVEL)
 
@@ -42,30 +74,21 @@ def count_and_nearest(points: DataFrame, key: str, sites: DataFrame, radius_km:
         {"cell": _cell("0"), "undecided": F.lit(True), "within": F.lit(0).cast("bigint")}
     )
     for level in range(1, depth + 1):
-        frontier = _descend(frontier, key, cells.where(f"level = {level}"), chord_km(radius_km))
-
-    leaves = sites.select(_cell(str(depth)), "location", "weight").toDF("cell", "site", "weight")
-    measured = enrich(frontier, leaves, "cell", "inner")
-    return (
-        measured.withColumn("km", great_circle_km("location", "site"))
-        .groupBy(key)
-        .agg(
-            F.expr(f"max(within) + sum(if(undecided AND km <= {radius_km}D, weight, 0)) AS within"),
-            F.min("km").alias("nearest_km"),
-        )
-    )
+        frontier = _descend(frontier, key, cells.where(f"level = {level}"), radius)
+    leaves = spots.withColumn("cell", _cell(str(depth))).withColumnRenamed("location", "site")
+    return enrich(frontier, leaves.drop(*AXES), "cell", "inner")
 
 
 def _cell(level: str) -> Column:
     """The cell that holds the row's coordinates at a level, given as SQL."""
-    edge = f"{ROOT_CELL_KM} / power({CUTS_PER_AXIS}, {level})"
-    indexes = (f"floor(({axis} + {EARTH_RADIUS_KM}) / ({edge})) AS {axis}" for axis in AXES)
+    edge = f"{ROOT_EDGE} / power({CUTS_PER_AXIS}, {level})"
+    indexes = (f"floor(({axis} + {ROOT_EDGE // 2}) / ({edge})) AS {axis}" for axis in AXES)
     return F.expr(f"struct({', '.join(indexes)})")
 
 
-def _summarise_cells(sites: DataFrame) -> DataFrame:
+def _summarise_cells(spots: DataFrame) -> DataFrame:
     return (
-        sites.withColumn("level", F.expr(f"explode(sequence(1, {DEEPEST_LEVEL}))"))
+        spots.withColumn("level", F.expr(f"explode(sequence(1, {DEEPEST_LEVEL}))"))
         .groupBy("level", _cell("level - 1").alias("cell"), _cell("level").alias("child"))
         .agg(
             F.sum("weight").alias("weight"),
@@ -76,7 +99,7 @@ def _summarise_cells(sites: DataFrame) -> DataFrame:
     )
 
 
-def _descend(frontier: DataFrame, key: str, children: DataFrame, chord: float) -> DataFrame:
+def _descend(frontier: DataFrame, key: str, children: DataFrame, radius: float) -> DataFrame:
     """Replace each point's open cells by those of their children that still matter."""
 
     def box_distance(gap: str) -> Column:
@@ -84,17 +107,17 @@ def _descend(frontier: DataFrame, key: str, children: DataFrame, chord: float) -
 
     opened = enrich(frontier, children, "cell", "inner").withColumns(
         {
-            "closest": box_distance("greatest(low_{0} - {0}, {0} - high_{0}, 0)") - MARGIN_KM,
-            "farthest": box_distance("greatest({0} - low_{0}, high_{0} - {0})") + MARGIN_KM,
+            "closest": box_distance("greatest(low_{0} - {0}, {0} - high_{0}, 0)") - MARGIN,
+            "farthest": box_distance("greatest({0} - low_{0}, high_{0} - {0})") + MARGIN,
         }
     )
     point = Window.partitionBy(key)
-    covered = F.expr(f"if(undecided AND farthest <= {chord}D, weight, 0)")
+    covered = F.expr(f"if(undecided AND farthest <= {radius}D, weight, 0)")
     settled = opened.withColumns(
         {
             "cell": F.col("child"),
             "within": F.col("within") + F.sum(covered).over(point),
-            "undecided": F.expr(f"undecided AND closest <= {chord}D AND farthest > {chord}D"),
+            "undecided": F.expr(f"undecided AND closest <= {radius}D AND farthest > {radius}D"),
             "nearest_bound": F.min("farthest").over(point),
         }
     )

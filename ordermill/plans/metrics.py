@@ -4,6 +4,8 @@ Those based on sales accept either fact rows or the summaries of `ordermill.plan
 `item_rows` says how many fact rows each row stands for.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from ordermill.sources.schemas import CATEGORY, DELIVERED_AT, ENGLISH_CATEGORY,
 TOP_CATEGORIES = 10
 MIN_DELIVERY_DAYS, MAX_DELIVERY_DAYS = 0, 365
 
+# The columns of the dated headers on which the metrics depend.
+ORDER_COLUMNS = ("year_month", PURCHASED_AT, DELIVERED_AT)
+
 
 def delivery_days() -> Column:
     """Fractional days from purchase to delivery."""
@@ -39,6 +44,21 @@ def category_column(df: DataFrame) -> str:
     return ENGLISH_CATEGORY if ENGLISH_CATEGORY in df.columns else CATEGORY
 
 
+def totals(fact: DataFrame, keys: Sequence[str], days: Column | None = None) -> DataFrame:
+    """Sums per `keys` from which the metrics follow, and which can be added up further.
+
+    They are `item_rows` and `item_total` and, if the fact has both times, `delivery_days` and the
+    `delivered_rows` that have any. `days` replaces the usual `plausible_delivery_days`.
+    """
+    rows = F.col("item_rows") if "item_rows" in fact.columns else F.lit(1)
+    measures = {"item_rows": rows, "item_total": F.col("item_total")}
+    if {PURCHASED_AT, DELIVERED_AT} <= set(fact.columns):
+        fact = fact.withColumn("_days", plausible_delivery_days() if days is None else days)
+        measures["delivery_days"] = rows * F.col("_days")
+        measures["delivered_rows"] = F.when(F.isnotnull("_days"), rows)
+    return fact.groupBy(*keys).agg(*[F.sum(value).alias(name) for name, value in measures.items()])
+
+
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, freight included, by purchase month and whatever the order's status."""
     return in_month_order(fact.groupBy("year_month").agg(F.sum("item_total").alias("revenue")))
@@ -63,12 +83,13 @@ def delivery_metrics(
     fact: DataFrame, min_days: float = MIN_DELIVERY_DAYS, max_days: float = MAX_DELIVERY_DAYS
 ) -> DataFrame:
     """Mean delivery days per item, not per order, by purchase month and without outliers."""
-    rows = F.col("item_rows") if "item_rows" in fact.columns else F.lit(1)
-    days = plausible_delivery_days(min_days, max_days)
-    mean = ratio(F.sum(days * rows), F.sum(F.when(days.isNotNull(), rows)))
-    months = fact.where(F.col(DELIVERED_AT).isNotNull()).groupBy("year_month")
-    means = months.agg(mean.alias("avg_delivery_days"))
-    return in_month_order(means.where("avg_delivery_days IS NOT NULL"))
+    return delivery_means(totals(fact, ["year_month"], plausible_delivery_days(min_days, max_days)))
+
+
+def delivery_means(summed: DataFrame) -> DataFrame:
+    """The `delivery_metrics` that follow from `totals` by month, or by anything finer."""
+    mean = ratio(F.sum("delivery_days"), F.sum("delivered_rows")).alias("avg_delivery_days")
+    return in_month_order(summed.where("delivered_rows > 0").groupBy("year_month").agg(mean))
 
 
 def reviews_monthly(reviews: DataFrame, headers: DataFrame) -> DataFrame:
@@ -77,8 +98,10 @@ def reviews_monthly(reviews: DataFrame, headers: DataFrame) -> DataFrame:
     A review counts once per header row of its order, and once under the unknown month if there is
     none. Both tables are reduced to counts per order before they meet.
     """
-    scores = nan_to_null(reviews.select("order_id", "review_score")).groupBy("order_id").agg(
-        F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_count")
+    scores = (
+        nan_to_null(reviews.select("order_id", "review_score"))
+        .groupBy("order_id")
+        .agg(F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_count"))
     )
     months = star.dated_headers(headers).groupBy("order_id", "year_month").count()
     mean = ratio(F.expr("sum(score_sum * count)"), F.expr("sum(score_count * count)"))

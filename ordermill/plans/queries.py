@@ -13,7 +13,7 @@ from ordermill.plans.transform import TRANSFORM_SOURCES, summarize, transform
 from ordermill.sinks.csv import export_csv, read_export
 from ordermill.sinks.tables import scratch_warehouse
 from ordermill.sources.folder import read_sources, read_tables
-from ordermill.sources.schemas import DELIVERED_AT, PURCHASED_AT
+from ordermill.sources.schemas import DELIVERED_AT
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery days per item by purchase month, without outliers."""
     sources = read_sources(spark, data_dir, *SALES_SOURCES)
-    return metrics.delivery_metrics(sales(sources, [], ["year_month", PURCHASED_AT, DELIVERED_AT]))
+    return metrics.delivery_metrics(sales(sources, [], metrics.ORDER_COLUMNS))
 
 
 def reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

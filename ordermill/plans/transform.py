@@ -1,6 +1,6 @@
 """From named sources to the eight named results."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from ordermill.functions.numbers import total
 from ordermill.operators.profile import labelled, profile_table, stack
 from ordermill.plans import metrics, star
 from ordermill.plans.sales import sales
-from ordermill.sources.schemas import DELIVERED_AT, PURCHASED_AT, Sources, check_sources
+from ordermill.scratch import materialize
+from ordermill.sources.schemas import Sources, check_sources
 
 Results = Mapping[str, DataFrame]
 Store = Callable[[Results], Results]
@@ -32,9 +33,9 @@ def transform(sources: Sources, store: Store | None = None) -> dict[str, DataFra
     Without a purchase time there are no monthly tables, and without a delivery time there are no
     delivery metrics. A missing required column raises a `SourceError` before anything runs.
 
-    By default each result is a lazy plan of its own that reads only what it needs. A job that
-    keeps all results passes `store`, which is handed one layer at a time and returns the stored
-    tables; the next layer then reads those, so that no join runs twice.
+    By default the dimensions and the fact stay lazy, and the metrics are summed without them. A
+    job that keeps all results passes `store`, which is handed one layer at a time and returns the
+    stored tables; the next layer then reads those, so that no join runs twice.
     """
     check_sources(sources, TRANSFORM_SOURCES)
     dimensions = {
@@ -43,8 +44,10 @@ def transform(sources: Sources, store: Store | None = None) -> dict[str, DataFra
         "dim_products": star.dim_products(sources["products"], sources["category_translation"]),
     }
     if store is None:
-        measured = _metric_tables(sources, lambda *columns: sales(sources, *columns))
-        return {**dimensions, "fact_order_items": star.fact_order_items(sources), **measured}
+        fact = star.fact_order_items(sources)
+        order_columns = [name for name in metrics.ORDER_COLUMNS if name in fact.columns]
+        summary = sales(sources, [metrics.category_column(fact)], order_columns)
+        return {**dimensions, "fact_order_items": fact, **_metric_tables(sources, summary)}
 
     dimensions = store(dimensions)
     fact = star.assemble_fact(
@@ -53,7 +56,7 @@ def transform(sources: Sources, store: Store | None = None) -> dict[str, DataFra
         star.product_categories(dimensions["dim_products"]),
     )
     facts = store({"fact_order_items": fact})
-    measured = store(_metric_tables(sources, lambda *_: facts["fact_order_items"]))
+    measured = store(_metric_tables(sources, facts["fact_order_items"]))
     return {**dimensions, **facts, **measured}
 
 
@@ -93,20 +96,16 @@ def figures(results: Results) -> DataFrame:
     return stack(labelled(listed(name, df), result_name=name) for name, df in results.items())
 
 
-def _metric_tables(
-    sources: Sources, fact_with: Callable[[Sequence[str], Sequence[str]], DataFrame]
-) -> dict[str, DataFrame]:
-    """`fact_with` returns fact rows, or sums of them, with the given item and order columns."""
-    headers = sources["order_headers"]
-    has_months = PURCHASED_AT in headers.columns
-    category = metrics.category_column(sources["category_translation"])
-    tables = {}
-    if has_months:
-        tables["monthly_revenue"] = metrics.monthly_revenue(fact_with([], ["year_month"]))
-    tables["top_categories"] = metrics.top_categories(fact_with([category], []))
-    if has_months and DELIVERED_AT in headers.columns:
-        deliveries = fact_with([], ["year_month", PURCHASED_AT, DELIVERED_AT])
-        tables["delivery_metrics"] = metrics.delivery_metrics(deliveries)
-    if has_months:
-        tables["reviews_monthly"] = metrics.reviews_monthly(sources["order_reviews"], headers)
-    return tables
+def _metric_tables(sources: Sources, fact: DataFrame) -> dict[str, DataFrame]:
+    """One pass sums the fact, or its `sales`, by month and category; three metrics share that."""
+    months = ["year_month"] if "year_month" in fact.columns else []
+    summed = materialize(metrics.totals(fact, [*months, metrics.category_column(fact)]))
+    tables = {"top_categories": metrics.top_categories(summed)}
+    if months:
+        tables["monthly_revenue"] = metrics.monthly_revenue(summed)
+        tables["reviews_monthly"] = metrics.reviews_monthly(
+            sources["order_reviews"], sources["order_headers"]
+        )
+    if "delivery_days" in summed.columns:
+        tables["delivery_metrics"] = metrics.delivery_means(summed)
+    return {name: tables[name] for name in METRIC_TABLES if name in tables}

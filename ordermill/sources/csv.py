@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from ordermill.functions.columns import column, quoted
-from ordermill.operators.bounded import small_table
 from ordermill.operators.cleaning import drop_export_index
 from ordermill.operators.profile import filled_count, profile_columns
+from ordermill.session import small_table
 
 # Whole fields that mean "no value" in CSV exports, compared case-sensitively.
 NULL_TOKENS = (
@@ -46,9 +46,9 @@ def read_csv(
     """Read a CSV file, or a folder of part files, whose header names the columns.
 
     Columns listed in `types` are cast, values that do not fit becoming null; the rest stay text.
-    A file whose fields may hold line breaks cannot be split between tasks, so deliver a large
-    export as many files, or pass `multiline=False` if it has none. By default short records are
-    padded and long ones cut; `mode="FAILFAST"` rejects both.
+    Each file is read by one task unless `multiline=False` rules out line breaks inside fields;
+    `ordermill.sources.large_csv` lifts that limit. By default short records are padded and long
+    ones cut; `mode="FAILFAST"` rejects both.
     """
     text = spark.read.options(**DIALECT).csv(
         path, header=True, enforceSchema=False, multiLine=multiline, mode=mode

@@ -1,6 +1,6 @@
 """Load exports by name from one folder. Each may be a single file or a folder of part files."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from ordermill import files
 from ordermill.operators.cleaning import EXPORT_INDEX, FILE_POSITION, drop_export_index
 from ordermill.operators.profile import null_count, profile_columns, text_length
 from ordermill.session import concurrently
-from ordermill.sources.csv import read_csv, with_inferred_types
+from ordermill.sources.csv import cast_columns, with_inferred_types
+from ordermill.sources.large_csv import read_csv_in_parallel
 from ordermill.sources.schemas import EXPORTS, Sources, check_sources, describe
 
 Reader = Callable[[str, str], DataFrame]
@@ -26,15 +27,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return list(read_sources(spark, folder, *names).values())
 
 
-def read_csv_sources(
-    spark: SparkSession, folder: str, *names: str, single_line: Collection[str] = ()
-) -> dict[str, DataFrame]:
-    """Open `<name>.csv`, or a CSV folder `<name>`, for each name; by default the nine exports.
-
-    The exports named in `single_line` have no line breaks inside fields, which lets Spark split
-    even one huge file.
-    """
-    reader = _csv_reader(spark, single_line=single_line)
+def read_csv_sources(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Open `<name>.csv`, or a CSV folder `<name>`, for each name; by default the nine exports."""
+    reader = _csv_reader(spark)
     return _read_all(spark, folder, names or EXPORTS, {".csv": reader, "": reader})
 
 
@@ -56,12 +51,10 @@ def describe_sources(sources: Sources) -> DataFrame:
     return profile_columns(loaded, null_count=null_count, text_length=text_length)
 
 
-def _csv_reader(
-    spark: SparkSession, typed: bool = True, single_line: Collection[str] = ()
-) -> Reader:
+def _csv_reader(spark: SparkSession, typed: bool = True) -> Reader:
     def read(name: str, path: str) -> DataFrame:
         types = {EXPORT_INDEX: "bigint", **(describe(name).types if typed else {})}
-        return read_csv(spark, path, types, multiline=name not in single_line)
+        return cast_columns(read_csv_in_parallel(spark, path), types)
 
     return read
 
@@ -86,6 +79,8 @@ def _read_all(
 def _with_position(scan: DataFrame) -> DataFrame:
     """Record file order at the scan for an export that does not number its rows."""
     if EXPORT_INDEX in scan.columns:
+        return scan.drop(FILE_POSITION)
+    if FILE_POSITION in scan.columns:
         return scan
     in_split = F.monotonically_increasing_id().alias("row")
     return scan.withColumn(

@@ -1,0 +1,75 @@
+"""Read one huge CSV file with many tasks, even if its fields hold line breaks.
+
+Spark gives such a file to a single task, because a line in the middle of it does not show whether
+it starts inside a quoted field. The number of quotes before it does, and that is a running sum.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermill import files
+from ordermill.operators.cleaning import FILE_POSITION
+from ordermill.operators.ordered import OrderedRows
+from ordermill.scratch import materialize, release
+from ordermill.sources.csv import parse_records, read_csv
+
+# Any number of whole fields, and then a quoted field that is still open.
+ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
+
+# Splitting costs a few passes, so it pays only for a file worth more than this many tasks.
+MIN_TASKS = 4
+
+
+def read_csv_in_parallel(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV as `read_csv` does, as text, but let no single file hold up the cluster.
+
+    Rows that had to be reassembled from lines carry their file position.
+    """
+    whole_files = read_csv(spark, path)
+    if not _has_oversized_file(spark, path):
+        return whole_files
+    lines = spark.read.text(path, lineSep="\n")
+    if lines.where(_ends_inside_quotes(F.col("value"))).isEmpty():
+        return read_csv(spark, path, multiline=False)
+    records = _records(lines)
+    if records is None:
+        return whole_files
+    return parse_records(records, "_record", whole_files.columns).drop("_record", "too_long")
+
+
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    sizes = files.sizes(spark, path)
+    fair_share = max(files.split_bytes(spark), sum(sizes) / spark.sparkContext.defaultParallelism)
+    return max(sizes, default=0) > MIN_TASKS * fair_share
+
+
+def _ends_inside_quotes(text: Column) -> Column:
+    return text.contains('"') & text.rlike(ENDS_INSIDE_QUOTES)
+
+
+def _records(lines: DataFrame) -> DataFrame | None:
+    """Whole records without the headers, or None if stray quotes make counting them unreliable."""
+    toggles = F.regexp_count("value", F.lit('"')) % 2
+    ordered = OrderedRows.in_file_order(lines.withColumn("toggles", toggles))
+    counted = materialize(ordered.running_sums(line=F.lit(1), toggled="toggles").rows())
+    release(ordered.sliced)
+    starts_inside, ends_inside = F.expr("(toggled - toggles) % 2 = 1"), F.expr("toggled % 2 = 1")
+    in_context = F.concat(F.when(starts_inside, '"').otherwise(""), "value")
+    miscounted = (_ends_inside_quotes(in_context) != ends_inside) | F.expr("toggled_total % 2 = 1")
+    if not counted.where(miscounted).isEmpty():
+        release(counted)
+        return None
+
+    # Only the first and the last line of a broken record toggle, which numbers those records.
+    is_fragment = starts_inside | ends_inside
+    joined = (
+        counted.where(is_fragment)
+        .groupBy("file", F.expr("(toggled + 1) DIV 2"))
+        .agg(F.sort_array(F.collect_list(F.struct("line", "value"))).alias("parts"))
+        .select("file", F.col("parts.line")[0], F.array_join("parts.value", "\n"))
+    )
+    records = counted.where(~is_fragment).select("file", "line", "value").union(joined)
+    return records.where("line > 1").select(
+        F.struct("file", "line").alias(FILE_POSITION),
+        F.regexp_replace("value", r"\r\z", "").alias("_record"),
+    )

@@ -15,6 +15,14 @@ from ordermill.sinks.versioned import KeyedTable, VersionedTable
 from ordermill.sources.schemas import PURCHASED_AT
 from ordermill.streaming.job import StreamingJob
 
+# State that grows with the feed belongs in RocksDB rather than on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class OrderStatusCounts(StreamingJob):
     """Count orders by purchase month and current status.
@@ -59,6 +67,8 @@ class HourlyActivity(StreamingJob):
     so the counts do not depend on batch boundaries and the last hours need no closing event.
     """
 
+    SETTINGS = {**STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -88,21 +98,20 @@ class HourlyActivity(StreamingJob):
     def absorb(self, changes: DataFrame, batch_id: int) -> None:
         """Count the punctual changes of one batch and store its late ones."""
         changes = materialize(changes, self.spark)
-        if batch_id == 0 or not changes.isEmpty():
-            late = F.col("received_at") > F.col("changed_at") + F.lit(self.late_after)
-            status = F.when(~is_delete(), F.col("order_status"))
-            hours = (
-                changes.where(~late)
-                .groupBy(hour_start("changed_at").alias("window_start"))
-                .agg(
-                    F.count("*").alias("change_count"),
-                    F.count_if(is_delete()).alias("delete_count"),
-                    F.count_if(status == "created").alias("created_count"),
-                    F.count_if(status == "delivered").alias("delivered_count"),
-                )
+        late = F.col("received_at") > F.col("changed_at") + F.lit(self.late_after)
+        status = F.when(~is_delete(), F.col("order_status"))
+        hours = (
+            changes.where(~late)
+            .groupBy(hour_start("changed_at").alias("window_start"))
+            .agg(
+                F.count("*").alias("change_count"),
+                F.count_if(is_delete()).alias("delete_count"),
+                F.count_if(status == "created").alias("created_count"),
+                F.count_if(status == "delivered").alias("delivered_count"),
             )
-            self._late.commit(batch_id, changes.where(late))
-            self._counts.add_totals(batch_id, hours, ["window_start"])
+        )
+        self._late.commit(batch_id, changes.where(late))
+        self._counts.add_totals(batch_id, hours, ["window_start"])
         release(changes)
 
     def result(self) -> DataFrame:
@@ -121,6 +130,8 @@ class OverdueShipments(StreamingJob):
     batch checks against the feed's clock; so an alert needs no further change of its own order.
     """
 
+    SETTINGS = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, location: str, allowed: timedelta = timedelta(days=14)):
         super().__init__(spark, location)
         self.allowed = allowed

@@ -1,11 +1,14 @@
 """What all streaming jobs share: an inbox of arriving files, a checkpoint and a stored result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ordermill.session import changed_settings
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int | None = None
@@ -24,19 +27,29 @@ class StreamingJob(ABC):
     A job created on the folder of an earlier one resumes where that one stopped.
     """
 
+    SETTINGS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take a batch `every` interval, such as `1 minute`, or else stop when all is stored."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Take a batch `every` interval, such as `1 minute`, or else stop when all is stored.
+
+        `partitions` replaces the session's shuffle partitions. For a job with state, the number
+        is fixed at the first start, and each one costs a file per batch; aim for one per core.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.location}/checkpoint")
-        return writer.trigger(**trigger).start()
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with changed_settings(self.spark, {**self.SETTINGS, **sizing}):
+            return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, and return when it is stored."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -49,9 +49,8 @@ class MonthlyRevenue(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str, static: Sources):
         super().__init__(spark, location)
-        days = metrics.plausible_delivery_days().alias("days")
         headers = star.dated_headers(static["order_headers"])
-        self._copies = materialize(header_copies(headers, ["year_month", days]))
+        self._copies = materialize(header_copies(headers, metrics.ORDER_COLUMNS))
         self._listings = materialize(product_listings(static))
         self._totals = VersionedTable(spark, f"{location}/monthly_revenue")
 
@@ -60,22 +59,13 @@ class MonthlyRevenue(StreamingJob):
 
     def absorb(self, items: DataFrame, batch_id: int) -> None:
         """Add one batch of items to the totals."""
-        increments = (
-            sum_items(items, self._listings, self._copies)
-            .groupBy("year_month")
-            .agg(
-                F.expr("sum(item_rows) AS item_rows"),
-                F.expr("sum(item_total) AS revenue"),
-                F.expr("sum(item_rows * days) AS delivery_days"),
-                F.expr("sum(item_rows) FILTER (WHERE days IS NOT NULL) AS delivered_rows"),
-            )
-        )
+        increments = metrics.totals(sum_items(items, self._listings, self._copies), ["year_month"])
         self._totals.add_totals(batch_id, increments, ["year_month"])
 
     def result(self) -> DataFrame:
         mean = ratio("delivery_days", "delivered_rows").alias("avg_delivery_days")
-        months = self._totals.latest().select("year_month", "item_rows", "revenue", mean)
-        return metrics.in_month_order(months)
+        months = self._totals.latest().withColumnRenamed("item_total", "revenue")
+        return metrics.in_month_order(months.select("year_month", "item_rows", "revenue", mean))
 
 
 class CustomerDimension(StreamingJob):

@@ -2,9 +2,9 @@
 
 import pytest
 
-from ordermill.session import build_session
+from ordermill.session import build_session, changed_settings
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import data_folder, settings
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +34,7 @@ def spread_out(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, changed):
+    with changed_settings(spark, changed):
         yield
 
 

@@ -8,13 +8,16 @@ from decimal import Decimal
 
 import pytest
 
+from ordermill.operators.cleaning import FILE_POSITION, drop_export_index
 from ordermill.operators.dedup import first_rows
 from ordermill.quality.quarantine import split_review_records
 from ordermill.quality.queries import csv_parse_records
+from ordermill.session import changed_settings
 from ordermill.sinks.csv import read_export, write_csv
 from ordermill.sources.csv import NULL_TOKENS, read_csv, with_inferred_types
 from ordermill.sources.folder import read_csv_sources
-from tests.support import assert_same_rows, read_parts, rows, settings
+from ordermill.sources.large_csv import read_csv_in_parallel
+from tests.support import assert_same_rows, read_parts, rows
 
 AWKWARD = ["a,b", 'say "hi"', '"', "a\nb", "cr\r\nlf", " padded ", "back\\", '\\"', "#x", "é😀"]
 
@@ -47,12 +50,42 @@ def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
     assert rows(df) == [("01037", 4), ("7", None), ("8", None)]
 
 
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    """Make a file of a few kilobytes count as huge, however few cores there are."""
+    monkeypatch.setattr("ordermill.sources.large_csv.MIN_TASKS", 0.5)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        yield
+
+
+@pytest.mark.usefixtures("tiny_splits")
 def test_file_order_decides_the_first_row_of_an_export_without_an_index(spark, tmp_path):
     write_file(tmp_path / "sellers.csv", [("seller_id", "n"), *((n % 7, n) for n in range(5000))])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        sources = read_csv_sources(spark, str(tmp_path), "sellers", single_line=["sellers"])
-        assert sources["sellers"].rdd.getNumPartitions() > 10
-        assert_same_rows(first_rows(sources["sellers"], "seller_id"), zip("0123456", "0123456"))
+    sellers = read_csv_sources(spark, str(tmp_path), "sellers")["sellers"]
+    assert sellers.rdd.getNumPartitions() > 10
+    assert_same_rows(first_rows(sellers, "seller_id"), zip("0123456", "0123456"))
+
+
+@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    rng = random.Random(9)
+    pool = [*AWKWARD, "\n\n", 'x",y\n"z', "NA"]
+    records = [(str(n % 7), *rng.choices(pool, k=2)) for n in range(3000)]
+    records[1000] = ("0", "longer than a split\n" * 300, "end")
+    write_file(tmp_path / "sellers.csv", [("seller_id", "a", "b.c"), *records], line_end=line_end)
+    sellers = read_csv_sources(spark, str(tmp_path), "sellers")["sellers"]
+    assert sellers.rdd.getNumPartitions() > 1
+    in_order = drop_export_index(sellers.orderBy(FILE_POSITION))
+    assert in_order.columns == ["seller_id", "a", "b.c"]
+    assert rows(in_order) == [tuple(None if f == "NA" else f for f in row) for row in records]
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_stray_quotes_in_a_large_file_do_not_merge_records(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n,text\n" + '1,5" nail\n2,plain\n3,"a\nb"\n' * 500)
+    found = rows(read_csv_in_parallel(spark, str(tmp_path / "t.csv")))
+    assert found == [("1", '5" nail'), ("2", "plain"), ("3", "a\nb")] * 500
 
 
 def test_types_are_inferred_from_every_value(spark, tmp_path):

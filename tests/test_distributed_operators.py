@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import kmeans
-from ordermill.operators.bounded import collect_at_most
 from ordermill.operators.components import connected_components
 from ordermill.operators.ordered import OrderedRows, exact_quantiles, with_rank
 from ordermill.operators.spatial import count_and_nearest
@@ -107,9 +106,3 @@ def test_kmeans_breaks_ties_towards_the_earlier_centre_and_keeps_empty_ones(spar
     points = spark.createDataFrame([(-1.0,), (0.0,), (1.0,)], "x double")
     result = kmeans.lloyd(points, ["x"], [(-1.0,), (1.0,), (1e9,)], iterations=1)
     assert result == ([(-0.5,), (1.0,), (1e9,)], [2, 1, 0])
-
-
-def test_a_bounded_fetch_raises_instead_of_cutting(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 3 things"):
-        collect_at_most(spark.range(4), 3, "things")

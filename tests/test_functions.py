@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions import geo, numbers, text, times
-from tests.support import settings
+from ordermill.session import changed_settings
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -55,7 +55,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark, zone):
         times.parse_timestamp(F.lit(value))
         for value in ("2018-11-03 00:30:00", "2018-11-04 00:30:00", "1994-12-31 12:00:00")
     )
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         row = spark.range(1).select(
             times.elapsed_days(start, end),
             times.calendar_days(start, end),

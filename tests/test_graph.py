@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.graph import baskets, communities, pagerank, queries
-from tests.support import assert_same_rows, duckdb_over, rows, settings
+from ordermill.session import changed_settings
+from tests.support import assert_same_rows, duckdb_over, rows
 
 
 @pytest.fixture(params=["odd", "typical"])
@@ -111,7 +112,7 @@ def test_planted_communities_are_found_under_any_partitioning(spark):
     products = labels.where(F.col("node").startswith("p"))
     found = grouped((community, node[1:]) for node, community in rows(products))
     assert sorted(map(sorted, found.values())) == groups
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(communities.louvain(links), rows(labels))
 
 

@@ -16,6 +16,7 @@ from ordermill.ml import (
     delivery,
     demand,
     freight,
+    hubs,
     queries,
     recommendations,
     segments,
@@ -128,6 +129,8 @@ def test_a_products_own_category_never_influences_its_suggestion(spark, odd):
     products, items = read_tables(spark, odd, "products", "order_items")
     original = {row[0]: row[2] for row in rows(categories.suggest_categories(products, items))}
     assert None not in original.values()
+    in_pieces = categories.suggest_categories(products, items, categories_per_pass=5)
+    assert {row[0]: row[2] for row in rows(in_pieces)} == original
     for product_id, label in zip(sorted(original), ["only here", None, "k0", "k3"]):
         relabelled = F.when(F.col("product_id") == product_id, label).otherwise(F.col(CATEGORY))
         found = categories.suggest_categories(products.withColumn(CATEGORY, relabelled), items)
@@ -256,6 +259,13 @@ def test_hubs_make_ten_kmeans_moves(spark, request, tables):
     assert_same_rows(queries.delivery_hub_clusters(spark, folder), expected)
 
 
+def test_hubs_that_are_too_many_for_the_plan_move_the_same_way(spark, typical):
+    (geoloc,) = read_tables(spark, typical, "geoloc")
+    one_per_prefix = geoloc.withColumn("geo_state", F.col("geo_zip_prefix"))
+    joined = hubs.place_hubs(one_per_prefix, iterations=2, max_inline=10)
+    assert_same_rows(joined, rows(hubs.place_hubs(one_per_prefix, iterations=2)))
+
+
 def test_planted_anomalies_lead_the_ranking(spark, tmp_path):
     rng, tables = random.Random(8), defaultdict(list)
     planted = {"price_gap": (10, 1, 1), "basket_size": (1, 60, 1), "payment_gap": (1, 1, 20)}

@@ -9,9 +9,10 @@ from ordermill.operators.dedup import first_rows
 from ordermill.operators.joins import enrich_from_repeats, lookup
 from ordermill.plans import metrics, queries
 from ordermill.plans.sales import sales
+from ordermill.session import changed_settings
 from ordermill.sources.folder import read_sources
 from ordermill.sources.schemas import PURCHASED_AT
-from tests.support import physical_plan, rows, settings
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def tiny_skew_threshold(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "64",
     }
-    with settings(spark, changed):
+    with changed_settings(spark, changed):
         yield
 
 
@@ -64,7 +65,7 @@ def test_metrics_do_not_pair_up_null_ids(spark, empty):
 
 
 def test_monthly_revenue_reads_only_the_columns_it_needs(spark, typical):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(queries.monthly_revenue(spark, typical))
     scans = {tuple(re.findall(r"(\w+):", found)) for found in re.findall(r"struct<(.*)>", plan)}
     assert scans == {
