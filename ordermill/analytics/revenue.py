@@ -9,6 +9,8 @@ from ordermill.plans import star
 from ordermill.plans.sales import header_copies, product_listings, sum_items, translated_sales
 from ordermill.sources.schemas import ENGLISH_CATEGORY, PURCHASED_AT, Sources
 
+CUBE_DIMENSIONS = ("year_month", "customer_state", "product_category")
+SUBSETS = range(2 ** len(CUBE_DIMENSIONS))
 TRAILING_DAYS = (7, 28)
 
 
@@ -17,6 +19,9 @@ def revenue_cube(sources: Sources) -> DataFrame:
 
     `rolled_up` adds 4, 2 and 1 for the month, the state and the category being summed over, which
     tells a subtotal from a group whose value is null.
+
+    A distinct count under a cube would shuffle every order eight times. Marking the one row that
+    counts an order makes the counts additive, so only the small table of finest totals is cubed.
     """
     cells = sum_items(
         sources["order_items"],
@@ -24,14 +29,23 @@ def revenue_cube(sources: Sources) -> DataFrame:
         header_copies(star.order_side(sources), ["year_month", "customer_state"]),
         [ENGLISH_CATEGORY],
     ).withColumnRenamed(ENGLISH_CATEGORY, "product_category")
-    dimensions = ["year_month", "customer_state", "product_category"]
-    cube = cells.cube(*dimensions).agg(
+    finest = (
+        _with_order_marks(cells)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(
+            F.sum("item_total").alias("revenue"),
+            F.sum("item_rows").alias("item_rows"),
+            F.array(*[F.expr(f"count_if(counts_in[{n}])") for n in SUBSETS]).alias("order_counts"),
+        )
+    )
+    order_counts = F.array(*[F.expr(f"sum(order_counts[{n}])") for n in SUBSETS])
+    cube = finest.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("item_total").alias("revenue"),
+        F.sum("revenue").alias("revenue"),
         F.sum("item_rows").alias("item_rows"),
-        F.count_distinct("order_id").alias("order_count"),
+        order_counts[F.grouping_id()].alias("order_count"),
     )
-    return cube.select("rolled_up", *dimensions, "revenue", "item_rows", "order_count")
+    return cube.select("rolled_up", *CUBE_DIMENSIONS, "revenue", "item_rows", "order_count")
 
 
 def monthly_revenue_growth(monthly_revenue: DataFrame) -> DataFrame:
@@ -84,3 +98,33 @@ def category_rolling_revenue(sources: Sources) -> DataFrame:
             for days in TRAILING_DAYS
         }
     )
+
+
+def _with_order_marks(cells: DataFrame) -> DataFrame:
+    """Add `counts_in`: for each value of `rolled_up`, whether this row counts its order there.
+
+    An order's rows combine each of its months and states with each of its categories, so there are
+    few even for a huge order. Of those that a subtotal merges, the one that sorts first counts.
+    """
+
+    def leads(merged: list[str], kept: list[str]) -> Column:
+        value = F.struct(*merged)
+        return value == F.min(value).over(Window.partitionBy("order_id", *kept))
+
+    month, state, category = CUBE_DIMENSIONS
+    leaders = {
+        "over_none": F.lit(True),
+        "over_states": leads([state], [month]),
+        "over_months": leads([month], [state]),
+        "over_both": leads([month, state], []),
+    }
+    marks = (
+        f"order_id IS NOT NULL AND {place} AND {kind}"
+        for place in leaders
+        for kind in ("true", "over_categories")
+    )
+    return (
+        cells.repartition("order_id")
+        .withColumns({**leaders, "over_categories": leads([category], [])})
+        .withColumn("counts_in", F.expr(f"array({', '.join(marks)})"))
+    )

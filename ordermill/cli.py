@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("output", help="folder for the tables, the CSV files and the report")
     etl.add_argument("--database", default="ordermill", help="catalog database for the tables")
     etl.add_argument("--jdbc-url", help="also replace the tables in this external database")
+    etl.add_argument("--infer-types", action="store_true", help="detect further numeric columns")
     etl.set_defaults(command=_etl)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
@@ -78,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _etl(arguments: argparse.Namespace) -> None:
-    output = run_etl(_session(), arguments.input, arguments.output, arguments.database)
+    output = run_etl(
+        _session(), arguments.input, arguments.output, arguments.database, arguments.infer_types
+    )
     if arguments.jdbc_url:
         write_jdbc(output.tables, arguments.jdbc_url)
     output.report.drop("value").show(100, truncate=False)

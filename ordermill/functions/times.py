@@ -28,6 +28,7 @@ def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
     """
     text = column(text)
     if pattern is not None:
+        # Only the JSON and CSV readers parse a pattern leniently without a time zone.
         options = {"timestampNTZFormat": pattern}
         record = F.to_json(F.struct(F.trim(text).alias("time")))
         return F.from_json(record, "time timestamp_ntz", options)["time"]

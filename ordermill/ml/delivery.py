@@ -76,6 +76,7 @@ def fit_delivery_days(orders: DataFrame, model_path: str) -> None:
     The target is capped, so that a few parcels lost for months do not bend the fit.
     """
     known = orders.where("actual_days IS NOT NULL")
+    # Whole days take few values, which keeps their exact percentile cheap at any size.
     whole_days = F.ceil("actual_days")
     cap = known.agg(F.percentile(whole_days, TARGET_CAP_QUANTILE)).first()[0]
     if cap is None:

@@ -43,19 +43,20 @@ def run_etl(
     input_folder: str,
     output_folder: str,
     database: str = "ordermill",
+    infer_types: bool = False,
     on_stored: Callable[[str, str], None] = log_progress,
 ) -> EtlOutput:
     """Turn the nine CSV exports in `input_folder` into SQL tables, CSV files and a report.
 
     The outputs go to `tables/`, `csv/` and `report/` in `output_folder`, and the tables are
     registered in `database`. `on_stored` hears of each one, with the sink (`table` or `csv`) and
-    the result's name.
+    the result's name. With `infer_types`, further columns that hold numbers are stored as such.
 
     A missing export or required column fails before anything is written. Every output depends on
     this run's input alone and replaces its predecessor, so a run that stopped at any point is
     repaired by starting it again. The report is written last: a new report means a complete run.
     """
-    sources = read_csv_sources(spark, input_folder)
+    sources = read_csv_sources(spark, input_folder, infer_others=infer_types)
     warehouse = Warehouse(spark, database, f"{output_folder}/tables")
     csv_folder = f"{output_folder}/csv"
 

@@ -17,19 +17,19 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 class Warehouse:
-    """A catalog database whose tables lie under one shared folder."""
+    """A catalog database, created if absent, whose tables lie under one shared folder."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
         self.location = location
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location",
+            args={"location": location},
+        )
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table `name`, whatever its columns were, and return it as SQL sees it."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :location",
-            args={"location": self.location},
-        )
         df.write.saveAsTable(self._full_name(name), "parquet", "overwrite", path=self.path(name))
         return self.table(name)
 

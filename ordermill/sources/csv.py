@@ -94,13 +94,18 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def with_inferred_types(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Return text tables with their inferred types applied, and the `infer_types` report."""
+def with_inferred_types(
+    tables: Mapping[str, DataFrame], declared: Mapping[str, Mapping[str, str]] | None = None
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Return text tables with their types applied, and the `infer_types` report.
+
+    A type `declared` for a table's column goes before the inferred one.
+    """
     report = infer_types({name: drop_export_index(df) for name, df in tables.items()})
     choices = report.collect()
-    types = {name: {} for name in tables}
+    types = {name: dict((declared or {}).get(name, {})) for name in tables}
     for choice in choices:
-        types[choice.table_name][choice.column_name] = SPARK_TYPES[choice.inferred_type]
+        types[choice.table_name].setdefault(choice.column_name, SPARK_TYPES[choice.inferred_type])
     typed = {name: cast_columns(text, types[name]) for name, text in tables.items()}
     return typed, small_table(report.sparkSession, choices, report.schema)
 

@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import files
-from ordermill.operators.cleaning import EXPORT_INDEX, FILE_POSITION, drop_export_index
+from ordermill.operators.cleaning import (
+    EXPORT_INDEX,
+    FILE_POSITION,
+    drop_export_index,
+    time_columns,
+)
 from ordermill.operators.profile import null_count, profile_columns, text_length
 from ordermill.session import concurrently
 from ordermill.sources.csv import cast_columns, with_inferred_types
 from ordermill.sources.large_csv import read_csv_in_parallel
-from ordermill.sources.schemas import EXPORTS, Sources, check_sources, describe
+from ordermill.sources.schemas import ENGLISH_CATEGORY, EXPORTS, Sources, check_sources, describe
 
 Reader = Callable[[str, str], DataFrame]
 
 
 def read_sources(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Open `<name>.parquet`, or else `<name>.csv`, for each name; by default the nine exports."""
-    readers = {".parquet": lambda _, path: spark.read.parquet(path), ".csv": _csv_reader(spark)}
+
+    def read_typed_csv(name: str, path: str) -> DataFrame:
+        text = read_csv_in_parallel(spark, path)
+        return cast_columns(text, _declared_types(name, text))
+
+    readers = {".parquet": lambda _, path: spark.read.parquet(path), ".csv": read_typed_csv}
     return _read_all(spark, folder, names or EXPORTS, readers)
 
 
@@ -27,22 +37,30 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return list(read_sources(spark, folder, *names).values())
 
 
-def read_csv_sources(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    """Open `<name>.csv`, or a CSV folder `<name>`, for each name; by default the nine exports."""
-    reader = _csv_reader(spark)
-    return _read_all(spark, folder, names or EXPORTS, {".csv": reader, "": reader})
+def read_csv_sources(
+    spark: SparkSession, folder: str, *names: str, infer_others: bool = False
+) -> dict[str, DataFrame]:
+    """Open `<name>.csv`, or a CSV folder `<name>`, for each name; by default the nine exports.
+
+    Columns that the jobs know nothing about stay text, unless `infer_others` spends one more scan
+    on finding the numeric ones. Zip prefixes then lose their leading zeros.
+    """
+    texts = _read_csv_texts(spark, folder, names)
+    declared = {name: _declared_types(name, text) for name, text in texts.items()}
+    if infer_others:
+        return with_inferred_types(texts, declared)[0]
+    return {name: cast_columns(text, declared[name]) for name, text in texts.items()}
 
 
 def infer_csv_sources(
     spark: SparkSession, folder: str, *names: str
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Like `read_csv_sources`, but with types chosen from the text, at the cost of one more scan.
+    """Like `read_csv_sources`, but with every data column's type chosen from its text alone.
 
     Returns the typed sources and a table of the type chosen for each data column.
     """
-    reader = _csv_reader(spark, typed=False)
-    texts = _read_all(spark, folder, names or EXPORTS, {".csv": reader, "": reader})
-    return with_inferred_types(texts)
+    texts = _read_csv_texts(spark, folder, names)
+    return with_inferred_types(texts, dict.fromkeys(texts, {EXPORT_INDEX: "bigint"}))
 
 
 def describe_sources(sources: Sources) -> DataFrame:
@@ -51,12 +69,16 @@ def describe_sources(sources: Sources) -> DataFrame:
     return profile_columns(loaded, null_count=null_count, text_length=text_length)
 
 
-def _csv_reader(spark: SparkSession, typed: bool = True) -> Reader:
-    def read(name: str, path: str) -> DataFrame:
-        types = {EXPORT_INDEX: "bigint", **(describe(name).types if typed else {})}
-        return cast_columns(read_csv_in_parallel(spark, path), types)
+def _read_csv_texts(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    readers = dict.fromkeys([".csv", ""], lambda _, path: read_csv_in_parallel(spark, path))
+    return _read_all(spark, folder, names or EXPORTS, readers)
+
 
-    return read
+def _declared_types(name: str, text: DataFrame) -> dict[str, str]:
+    """The types of the columns that the jobs compute with. Times are parsed later."""
+    export = describe(name)
+    textual = [*export.required, ENGLISH_CATEGORY, *time_columns(text)]
+    return {**dict.fromkeys(textual, "string"), **export.types, EXPORT_INDEX: "bigint"}
 
 
 def _read_all(

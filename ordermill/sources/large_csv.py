@@ -16,8 +16,10 @@ from ordermill.sources.csv import parse_records, read_csv
 # Any number of whole fields, and then a quoted field that is still open.
 ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 
-# Splitting costs a few passes, so it pays only for a file worth more than this many tasks.
-MIN_TASKS = 4
+# How many cores a file must be able to keep busy before it pays to look for line breaks in its
+# fields, which takes one more scan, and to reassemble its records, which takes a shuffle.
+MIN_CORES_TO_SPLIT = 3
+MIN_CORES_TO_REASSEMBLE = 16
 
 
 def read_csv_in_parallel(spark: SparkSession, path: str) -> DataFrame:
@@ -25,22 +27,22 @@ def read_csv_in_parallel(spark: SparkSession, path: str) -> DataFrame:
 
     Rows that had to be reassembled from lines carry their file position.
     """
-    whole_files = read_csv(spark, path)
-    if not _has_oversized_file(spark, path):
+    whole_files, cores = read_csv(spark, path), _cores_for_largest_file(spark, path)
+    if cores < MIN_CORES_TO_SPLIT:
         return whole_files
     lines = spark.read.text(path, lineSep="\n")
     if lines.where(_ends_inside_quotes(F.col("value"))).isEmpty():
         return read_csv(spark, path, multiline=False)
-    records = _records(lines)
+    records = _records(lines) if cores >= MIN_CORES_TO_REASSEMBLE else None
     if records is None:
         return whole_files
     return parse_records(records, "_record", whole_files.columns).drop("_record", "too_long")
 
 
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+def _cores_for_largest_file(spark: SparkSession, path: str) -> float:
     sizes = files.sizes(spark, path)
     fair_share = max(files.split_bytes(spark), sum(sizes) / spark.sparkContext.defaultParallelism)
-    return max(sizes, default=0) > MIN_TASKS * fair_share
+    return max(sizes, default=0) / fair_share
 
 
 def _ends_inside_quotes(text: Column) -> Column:

@@ -52,8 +52,8 @@ def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
 
 @pytest.fixture
 def tiny_splits(spark, monkeypatch):
-    """Make a file of a few kilobytes count as huge, however few cores there are."""
-    monkeypatch.setattr("ordermill.sources.large_csv.MIN_TASKS", 0.5)
+    """Make a file of a few kilobytes count as huge, on what seems to be a large cluster."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1000)
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         yield
 
@@ -83,9 +83,9 @@ def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path,
 
 @pytest.mark.usefixtures("tiny_splits")
 def test_stray_quotes_in_a_large_file_do_not_merge_records(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("n,text\n" + '1,5" nail\n2,plain\n3,"a\nb"\n' * 500)
+    (tmp_path / "t.csv").write_text("n,text\n" + '1,5" nail\n2,plain\n3,"a\nb"\n' * 2000)
     found = rows(read_csv_in_parallel(spark, str(tmp_path / "t.csv")))
-    assert found == [("1", '5" nail'), ("2", "plain"), ("3", "a\nb")] * 500
+    assert found == [("1", '5" nail'), ("2", "plain"), ("3", "a\nb")] * 2000
 
 
 def test_types_are_inferred_from_every_value(spark, tmp_path):

@@ -126,6 +126,16 @@ def test_an_optional_column_may_be_absent(sources, table, column, omitted, leade
     assert rows(results["top_categories"])[0] == leader
 
 
+def test_further_columns_stay_text_unless_their_types_are_inferred(spark, exports, sources):
+    inferred = read_csv_sources(spark, exports, infer_others=True)
+    changed = {
+        column: kind
+        for name, df in inferred.items()
+        for column, kind in set(df.dtypes) - set(sources[name].dtypes)
+    }
+    assert changed == {"amount": "double", "zip": "bigint"}
+
+
 def test_a_tie_for_tenth_place_goes_to_the_smaller_name(spark):
     revenues = [(name, Decimal(1 if name in "aB" else 2)) for name in "aBcdefghijk"]
     fact = spark.createDataFrame(revenues, f"{ENGLISH_CATEGORY} string, item_total decimal(18,2)")
