@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics import shipments
 from ordermill.functions.geo import great_circle_km
+from ordermill.functions.numbers import total
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import exact_quantiles
 from ordermill.operators.spatial import count_and_nearest
@@ -28,12 +29,14 @@ def zip_centroids(geoloc: DataFrame, stray_km: float = 50) -> DataFrame:
 def delivery_by_route(sources: Sources) -> DataFrame:
     """Exact delivery-time percentiles and late items from each seller state to each customer's."""
     route = ["seller_state", "customer_state"]
+    parcels = sources["order_items"].groupBy("order_id", "seller_id").count()
+    late = F.when(shipments.days_late() > 0, F.col("count"))
     durations = (
-        shipments.routed_items(sources)
+        shipments.routed_items({**sources, "order_items": parcels})
         .withColumn("days", plausible_delivery_days())
         .where("days IS NOT NULL")
         .groupBy(*route, "days")
-        .agg(F.count("*").alias("items"), F.count_if(shipments.days_late() > 0).alias("late"))
+        .agg(F.sum("count").alias("items"), total(late).alias("late"))
     )
     totals = [
         F.expr("sum(items) AS item_rows"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
@@ -10,7 +10,7 @@ from ordermill.functions.times import UNKNOWN_MONTH
 from ordermill.operators.cleaning import drop_export_index, nan_to_null
 from ordermill.operators.profile import filled_count, labelled, profile_columns, stack
 from ordermill.plans.metrics import plausible_delivery_days
-from ordermill.plans.sales import translated_sales
+from ordermill.plans.sales import sales, translated_sales
 from ordermill.sources.schemas import Sources
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
@@ -18,8 +18,9 @@ HLL_PRECISION = 14
 
 DELIVERY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
+# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY + 0.5 / SKETCH_POINTS, or 0.11%.
 QUANTILE_ACCURACY = 10_000
+SKETCH_POINTS = 500
 
 # A frequency is off by at most about 3 / TRACKED_VALUES of the column's cells.
 TRACKED_VALUES = 10_000
@@ -75,20 +76,44 @@ def customers_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def delivery_quantiles(fact: DataFrame) -> DataFrame:
-    """The median and slow tail of each month's delivery days; each is a value that occurred."""
-    estimates = F.percentile_approx("days", list(DELIVERY_QUANTILES.values()), QUANTILE_ACCURACY)
+def weighted_quantiles(
+    df: DataFrame, group: str, value: str, weight: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per group, the total of a whole, positive `weight` and estimated quantiles of `value`.
+
+    Spark's sketch takes no weights, and repeating a row could mean billions of copies. So a row
+    enters one sketch for each binary digit of its weight that is 1. Evenly spaced points of these
+    few sketches, weighted by their digit, then stand for the whole group.
+    """
+    digits = f"filter(sequence(0, length(bin({weight})) - 1), n -> getbit({weight}, n) = 1)"
+    spacing = ", ".join(f"{(n + 0.5) / SKETCH_POINTS}D" for n in range(SKETCH_POINTS))
+    points = (
+        df.withColumn("digit", F.explode(F.expr(digits)))
+        .groupBy(group, "digit")
+        .agg(
+            F.expr("shiftleft(count(*), digit) AS mass"),
+            F.expr(f"percentile_approx({value}, array({spacing}), {QUANTILE_ACCURACY}) AS points"),
+        )
+        .selectExpr(group, "mass", "posexplode(points) AS (offset, point)")
+    )
+    whole, mass = Window.partitionBy(group), F.sum(F.col("mass").cast("double"))
     return (
-        fact.withColumn("days", plausible_delivery_days())
-        .groupBy("year_month")
+        points.withColumn("share", mass.over(whole.orderBy("point")) / mass.over(whole))
+        .groupBy(group)
         .agg(
-            F.count("days").alias("item_rows"),
-            *[estimates[offset].alias(name) for offset, name in enumerate(DELIVERY_QUANTILES)],
+            F.expr(f"sum(mass) FILTER (WHERE offset = 0) AS {weight}"),
+            *[F.expr(f"min(point) FILTER (WHERE share >= {p}) {n}") for n, p in quantiles.items()],
         )
-        .where("item_rows > 0")
     )
 
 
+def delivery_quantiles(sources: Sources) -> DataFrame:
+    """The median and slow tail of each month's delivery days; each is a value that occurred."""
+    days = plausible_delivery_days().alias("days")
+    delivered = sales(sources, [], ["year_month", days]).where("days IS NOT NULL")
+    return weighted_quantiles(delivered, "year_month", "days", "item_rows", DELIVERY_QUANTILES)
+
+
 def frequent_values(df: DataFrame, name: str, share: float = 0.01) -> DataFrame:
     """Every value in at least `share` of a column's filled cells, and none in under half of that.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import scratch
-from ordermill.plans import star
 from ordermill.plans.sales import SALES_SOURCES
 from ordermill.sinks.tables import write_parquet
 from ordermill.sketches import estimates, sampling
@@ -25,10 +24,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and slow tail of delivery time per purchase month."""
-    sources = read_sources(spark, data_dir, *SALES_SOURCES)
-    headers = star.dated_headers(sources["order_headers"])
-    fact = star.assemble_fact(sources["order_items"], headers, star.product_side(sources))
-    return estimates.delivery_quantiles(fact)
+    return estimates.delivery_quantiles(read_sources(spark, data_dir, *SALES_SOURCES))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ def test_delivery_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
             assert below / count <= share + 0.005 and up_to / count >= share - 0.005
 
 
+def test_huge_weights_cost_no_more_than_small_ones(spark):
+    weighted = spark.range(1, 1001).selectExpr("'all' AS kind", "id", "id * 1000003 AS copies")
+    found = estimates.weighted_quantiles(weighted, "kind", "id", "copies", {"a": 0.25, "b": 0.81})
+    near = partial(pytest.approx, abs=2)
+    assert rows(found) == [("all", 500_500 * 1_000_003, near(500), near(900))]
+
+
 def test_hot_keys_miss_no_frequent_value_and_report_no_rare_one(spark, folder):
     connection, found = duckdb_over(folder), rows(queries.approx_hot_keys(spark, folder))
     for table, columns in estimates.SKEW_PRONE_COLUMNS.items():
