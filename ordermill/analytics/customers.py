@@ -7,6 +7,7 @@ from ordermill.functions.numbers import ratio, total
 from ordermill.functions.times import year_month
 from ordermill.operators.joins import lookup, with_keys
 from ordermill.operators.ordered import OrderedRows
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import PURCHASED_AT
@@ -71,8 +72,9 @@ def cohort_retention(headers: DataFrame, customers: DataFrame) -> DataFrame:
 
     Orders are reduced to one row per person and month first, which bounds both windows.
     """
+    orders = star.orders(headers, "customer_id", PURCHASED_AT)
     purchases = lookup(
-        star.orders(headers, "customer_id", PURCHASED_AT),
+        salt_hot_keys(orders, "customer_id", counted_in=headers),
         star.entities(customers, "customer_id", "customer_unique_id"),
         "customer_id",
         "inner",

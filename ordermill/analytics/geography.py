@@ -8,6 +8,7 @@ from ordermill.functions.geo import great_circle_km
 from ordermill.functions.numbers import total
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import exact_quantiles
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.operators.spatial import count_and_nearest
 from ordermill.plans import star
 from ordermill.plans.metrics import plausible_delivery_days
@@ -19,8 +20,9 @@ def zip_centroids(geoloc: DataFrame, stray_km: float = 50) -> DataFrame:
     """One robust location per zip prefix, with its number of points and of stray points."""
     points = materialize(shipments.zip_points(geoloc))
     is_stray = great_circle_km(F.struct("lat", "lng"), "location") > stray_km
+    locations = shipments.zip_locations(points)
     return (
-        lookup(points, shipments.zip_locations(points), "zip_prefix", "inner")
+        lookup(salt_hot_keys(points, "zip_prefix"), locations, "zip_prefix", "inner")
         .groupBy("zip_prefix", "location.lat", "location.lng")
         .agg(F.count("*").alias("point_count"), F.count_if(is_stray).alias("stray_count"))
     )
@@ -32,7 +34,7 @@ def delivery_by_route(sources: Sources) -> DataFrame:
     parcels = sources["order_items"].groupBy("order_id", "seller_id").count()
     late = F.when(shipments.days_late() > 0, F.col("count"))
     durations = (
-        shipments.routed_items({**sources, "order_items": parcels})
+        shipments.routed_items(parcels, sources)
         .withColumn("days", plausible_delivery_days())
         .where("days IS NOT NULL")
         .groupBy(*route, "days")
@@ -53,7 +55,7 @@ def freight_by_distance(sources: Sources, band_km: int = 250) -> DataFrame:
     """Mean freight and delivery time by band of distance; unknown distances are the null band."""
     band = (F.floor(F.col("km") / band_km) * band_km).cast("int")
     return (
-        shipments.measured_items(sources)
+        shipments.measured_items(sources["order_items"], sources)
         .groupBy(band.alias("band_km"))
         .agg(
             F.count("*").alias("item_rows"),

@@ -7,6 +7,7 @@ from ordermill.analytics.shipments import days_late
 from ordermill.functions.numbers import ratio, share_true
 from ordermill.functions.text import terms
 from ordermill.operators.joins import lookup, with_keys
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.sources.schemas import CATEGORY, DELIVERED_AT, ENGLISH_CATEGORY, PROMISED_AT
 
@@ -45,7 +46,7 @@ def category_review_scores(
     names = with_keys(translation.select(CATEGORY, ENGLISH_CATEGORY), ENGLISH_CATEGORY).distinct()
     categories = lookup(star.entities(products, "product_id", CATEGORY), names, CATEGORY, "inner")
     order_categories = (
-        lookup(items, categories, "product_id", "inner")
+        lookup(salt_hot_keys(items, "product_id"), categories, "product_id", "inner")
         .select("order_id", F.col(ENGLISH_CATEGORY).alias("product_category"))
         .distinct()
     )

@@ -7,6 +7,7 @@ from ordermill.functions.geo import great_circle_km, on_earth
 from ordermill.functions.times import calendar_days
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import exact_quantiles
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, Sources
@@ -57,20 +58,23 @@ def parties(source: DataFrame, role: str, locations: DataFrame | None = None) ->
 
 def destinations(sources: Sources, locations: DataFrame | None = None) -> DataFrame:
     """Each order with its purchase, delivery and promised times and its customer's place."""
-    orders = star.orders(
-        sources["order_headers"], "customer_id", PURCHASED_AT, DELIVERED_AT, PROMISED_AT
-    )
+    headers = sources["order_headers"]
+    orders = star.orders(headers, "customer_id", PURCHASED_AT, DELIVERED_AT, PROMISED_AT)
+    orders = salt_hot_keys(orders, "customer_id", counted_in=headers)
     return lookup(orders, parties(sources["customers"], "customer", locations), "customer_id")
 
 
-def routed_items(sources: Sources, locations: DataFrame | None = None) -> DataFrame:
-    """Every item row, once, with its seller's place and its order's `destinations` columns."""
+def routed_items(
+    items: DataFrame, sources: Sources, locations: DataFrame | None = None
+) -> DataFrame:
+    """Item rows, or sums of them, with their seller's place and their order's `destinations`."""
+    items = salt_hot_keys(items, "seller_id", "order_id", counted_in=sources["order_items"])
     sellers = parties(sources["sellers"], "seller", locations)
-    sold = lookup(sources["order_items"], sellers, "seller_id")
+    sold = lookup(items, sellers, "seller_id")
     return lookup(sold, destinations(sources, locations), "order_id")
 
 
-def measured_items(sources: Sources) -> DataFrame:
+def measured_items(items: DataFrame, sources: Sources) -> DataFrame:
     """`routed_items` with the `km` from seller to customer, null if either place is unknown."""
-    routed = routed_items(sources, zip_locations(zip_points(sources["geoloc"])))
+    routed = routed_items(items, sources, zip_locations(zip_points(sources["geoloc"])))
     return routed.withColumn("km", great_circle_km("seller_location", "customer_location"))

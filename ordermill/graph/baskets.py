@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import enrich, with_keys
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import materialize
 
 # The pairing that remains is cut into tiles of about this many products a side.
@@ -20,7 +21,8 @@ def basket_members(items: DataFrame) -> DataFrame:
     """One stored row per `order_id` and `product_id`, with the `basket_size`."""
     members = with_keys(items.select("order_id", "product_id"), "order_id", "product_id").distinct()
     sizes = members.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-    return materialize(enrich(members, sizes, "order_id", "inner"))
+    salted = salt_hot_keys(members, "order_id", counted_in=items)
+    return materialize(enrich(salted, sizes, "order_id", "inner"))
 
 
 def with_largest_basket(members: DataFrame) -> DataFrame:
@@ -31,7 +33,8 @@ def with_largest_basket(members: DataFrame) -> DataFrame:
     products = members.groupBy("product_id").agg(
         F.count("*").alias("baskets"), F.max(F.struct("basket_size", "order_id")).alias("largest")
     )
-    return materialize(enrich(members.where("basket_size > 1"), products, "product_id", "inner"))
+    shared = salt_hot_keys(members.where("basket_size > 1"), "product_id")
+    return materialize(enrich(shared, products, "product_id", "inner"))
 
 
 def basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.graph.baskets import basket_members, narrow_basket_mates
 from ordermill.operators.components import relabel_edges
 from ordermill.operators.joins import enrich
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize, release
 from ordermill.sources.schemas import CATEGORY
@@ -96,13 +97,14 @@ def _quality(nodes: DataFrame) -> tuple[int, float]:
 
 def _improve(graph: DataFrame, nodes: DataFrame, total_weight: int, level: int) -> DataFrame:
     """Sweep over one level's nodes; returns each `node` with its `degree` and `community`."""
-    links = graph.where("a != b").withColumnRenamed("a", "node")
-    links = materialize(enrich(links, nodes.select("node", "degree"), "node", "inner"))
+    outward = salt_hot_keys(graph.where("a != b").withColumnRenamed("a", "node"), "node")
+    stored_links = materialize(enrich(outward, nodes.select("node", "degree"), "node", "inner"))
+    links = salt_hot_keys(stored_links, "b")
     for sweep in range(SWEEPS_PER_LEVEL):
         seed = level * SWEEPS_PER_LEVEL + sweep
         earlier, nodes = nodes, materialize(_sweep(links, nodes, total_weight, seed))
         release(earlier)
-    release(links)
+    release(stored_links)
     return nodes
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import enrich, with_keys
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import materialize, release
 
 
@@ -15,11 +16,13 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     anchor, and a person id is counted for the group that holds its anchor.
     """
     accounts = with_keys(customers, "customer_id")
-    claims = with_keys(accounts, "customer_unique_id").select("customer_unique_id", "customer_id")
+    claims = with_keys(accounts, "customer_unique_id")
     anchors = materialize(
         claims.groupBy("customer_unique_id").agg(F.min("customer_id").alias("anchor"))
     )
-    links = enrich(claims, anchors, "customer_unique_id", "inner")
+    links = enrich(
+        salt_hot_keys(claims, "customer_unique_id"), anchors, "customer_unique_id", "inner"
+    )
     components = connected_components(links.selectExpr("customer_id AS a", "anchor AS b"))
     members = materialize(
         accounts.selectExpr("customer_id AS node", "0 AS person_ids")
@@ -35,4 +38,5 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
         F.count("*").alias("account_count"),
         F.sum("person_ids").alias("person_id_count"),
     )
-    return enrich(members, groups, "component", "inner").drop("component", "person_ids")
+    described = enrich(salt_hot_keys(members, "component"), groups, "component", "inner")
+    return described.drop("component", "person_ids")

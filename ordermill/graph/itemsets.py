@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup, with_keys
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import CATEGORY
@@ -21,8 +22,9 @@ def category_itemsets(
     A basket holds each category once, so even a huge order is no larger than the category list.
     """
     categories = with_keys(star.entities(products, "product_id", CATEGORY), CATEGORY)
+    items = salt_hot_keys(with_keys(items, "order_id"), "product_id")
     baskets = materialize(
-        lookup(with_keys(items, "order_id"), categories, "product_id", "inner")
+        lookup(items, categories, "product_id", "inner")
         .groupBy("order_id")
         .agg(F.collect_set(CATEGORY).alias("items"))
         .select("items")

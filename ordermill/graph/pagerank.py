@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.graph.baskets import basket_members, neighbour_counts
 from ordermill.operators.joins import enrich
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import materialize, release
 
 STEPS_PER_CHECK = 3
@@ -31,7 +32,8 @@ def product_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
         .agg(F.count("*").alias("baskets"), F.expr("sum(basket_size - 1) AS strength"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    routes = _routes(members, products)
+    stored_routes = _routes(members, products)
+    routes = salt_hot_keys(stored_routes, "node", "basket")
     size, all_strength = products.selectExpr("count(*)", "sum(strength)").first()
     restart = (1 - damping) / (size or 1)
     # In a well-mixed network, scores are nearly proportional to strength.
@@ -46,7 +48,7 @@ def product_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
         release(stored)
         if _error_bound(state, damping, restart) <= tolerance:
             break
-    release(routes)
+    release(stored_routes)
     scores = products.join(state, "node").selectExpr("product_id", "plain AS score")
     return neighbour_counts(members).join(scores, "product_id")
 
@@ -61,7 +63,8 @@ def _routes(members: DataFrame, products: DataFrame) -> DataFrame:
     baskets = materialize(
         members.select("order_id").distinct().withColumn("basket", F.monotonically_increasing_id())
     )
-    shared = enrich(enrich(members, products, "product_id", "inner"), baskets, "order_id", "inner")
+    salted = salt_hot_keys(members, "product_id", "order_id")
+    shared = enrich(enrich(salted, products, "product_id", "inner"), baskets, "order_id", "inner")
     routes = materialize(
         shared.selectExpr("node", "basket", "strength", "1L AS returns").union(
             products.selectExpr("node", "-1 - node", "strength", "-baskets")

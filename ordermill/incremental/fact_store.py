@@ -11,6 +11,7 @@ from ordermill.incremental.changes import deciding_changes, is_delete
 from ordermill.operators.cleaning import drop_export_index
 from ordermill.operators.joins import lookup
 from ordermill.operators.profile import stack
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import metrics, star
 from ordermill.scratch import materialize, release
 from ordermill.sinks.versioned import VersionedTable
@@ -66,7 +67,7 @@ class FactStore:
             changes = lookup(changes, news.select("order_id").distinct(), "order_id", "semi")
         decided = materialize(deciding_changes(changes))
         changed = decided.select("order_id")
-        rebuilt = materialize(_fact_rows(sources, decided.where(~is_delete())))
+        rebuilt = _fact_rows(sources, decided.where(~is_delete()))
         outdated = lookup(self.fact(), changed, "order_id", "semi")
         months = outdated.unionByName(rebuilt).select("year_month").distinct()
         touched = [row.year_month for row in months.collect()]
@@ -96,12 +97,16 @@ class FactStore:
 
 
 def _fact_rows(sources: Sources, upserts: DataFrame) -> DataFrame:
-    """The fact rows of the orders whose new headers are `upserts`."""
+    """The stored fact rows of the orders whose new headers are `upserts`."""
     exported = drop_export_index(sources["order_headers"])
     headers = exported.limit(0).unionByName(upserts, allowMissingColumns=True)
     headers = headers.select(*map(quoted, exported.columns))
-    items = lookup(sources["order_items"], upserts.select("order_id"), "order_id", "semi")
-    return star.fact_order_items({**sources, "order_headers": headers, "order_items": items})
+    items = salt_hot_keys(sources["order_items"], "order_id")
+    items = materialize(lookup(items, upserts.select("order_id"), "order_id", "semi"))
+    changed_sources = {**sources, "order_headers": headers, "order_items": items}
+    rows = materialize(star.fact_order_items(changed_sources))
+    release(items)
+    return rows
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import is_positive
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import with_rank
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import Sources
@@ -75,7 +76,7 @@ def order_signals(sources: Sources) -> DataFrame:
         .join(weights.where(is_positive("product_weight_g")), "product_id", "left")
     )
     baskets = (
-        lookup(items, catalogue, "product_id")
+        lookup(salt_hot_keys(items, "product_id"), catalogue, "product_id")
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS item_rows"),

@@ -18,6 +18,7 @@ from ordermill.ml.common import (
 )
 from ordermill.operators.cleaning import position_column
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans.metrics import MAX_DELIVERY_DAYS, MIN_DELIVERY_DAYS, plausible_delivery_days
 from ordermill.sources.schemas import PROMISED_AT, PURCHASED_AT, Sources
 
@@ -53,6 +54,7 @@ def order_features(sources: Sources) -> DataFrame:
     baskets = items.groupBy("order_id").agg(
         F.count("*").alias("item_rows"), F.min_by("seller_id", sequence).alias("seller_id")
     )
+    baskets = salt_hot_keys(baskets, "seller_id", counted_in=items)
     sellers = shipments.parties(sources["sellers"], "seller", locations)
     promised = elapsed_days(PURCHASED_AT, PROMISED_AT)
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.ml.common import DEFAULT_CUTOFF
 from ordermill.operators.joins import lookup, with_keys
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import CATEGORY, PURCHASED_AT
@@ -17,6 +18,7 @@ WEEKDAY_PRIOR_UNITS = 20
 
 def daily_units(items: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """The `units` sold per category and purchase `day`."""
+    items = salt_hot_keys(items, "product_id", "order_id")
     categories = star.entities(products, "product_id", CATEGORY)
     categorised = lookup(items, categories, "product_id", "inner")
     dated = lookup(categorised, star.orders(headers, PURCHASED_AT), "order_id", "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.analytics.shipments import measured_items
 from ordermill.functions.numbers import is_positive
 from ordermill.operators.joins import lookup, with_keys
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.sources.schemas import Sources
 
@@ -16,7 +17,8 @@ COLLINEAR_BELOW = 1e-12
 def freight_observations(sources: Sources) -> DataFrame:
     """The item rows with a `customer_state`, a distance `km`, and positive `kg` and `freight`."""
     weights = star.entities(sources["products"], "product_id", "product_weight_g")
-    rows = lookup(measured_items(sources), weights, "product_id", "inner").selectExpr(
+    items = salt_hot_keys(sources["order_items"], "product_id")
+    rows = lookup(measured_items(items, sources), weights, "product_id", "inner").selectExpr(
         "customer_state", "km", "product_weight_g / 1000 AS kg", "double(freight_value) AS freight"
     )
     return with_keys(rows, "customer_state", "km").where(is_positive("freight") & is_positive("kg"))

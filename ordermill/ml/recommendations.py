@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.ml.common import DEFAULT_CUTOFF, before
 from ordermill.operators.joins import enrich, lookup, with_keys
 from ordermill.operators.ordered import OrderedRows
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import PURCHASED_AT
@@ -32,8 +33,9 @@ def purchases_before(
 ) -> DataFrame:
     """One row per customer and product bought before `cutoff`, with the first time `bought_at`."""
     orders = star.orders(headers, "customer_id", PURCHASED_AT).where(before(PURCHASED_AT, cutoff))
+    sold = lookup(salt_hot_keys(items, "order_id"), orders, "order_id", "inner")
     return (
-        with_keys(lookup(items, orders, "order_id", "inner"), "customer_id", "product_id")
+        with_keys(sold, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.min(PURCHASED_AT).alias("bought_at"))
     )
@@ -43,7 +45,8 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """For every customer, the `count` best products that only others have bought, ranked from 1."""
     purchases = materialize(purchases)
     sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("history"))
-    histories = materialize(enrich(purchases, sizes, "customer_id", "inner"))
+    salted = salt_hot_keys(purchases, "customer_id")
+    histories = materialize(enrich(salted, sizes, "customer_id", "inner"))
     # A list is cut into blocks of doubling length, so that the join fetches only its head.
     requests = (
         histories.selectExpr("customer_id", "history", "product_id AS list")
@@ -52,7 +55,7 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     )
     lists = _ranked_lists(histories).withColumn("block", F.expr("length(bin(place))"))
     candidates = (
-        enrich(requests, materialize(lists), ["list", "block"], "inner")
+        enrich(salt_hot_keys(requests, "list"), materialize(lists), ["list", "block"], "inner")
         .where(f"place <= history + {count}")
         .selectExpr("customer_id", "product_id", "score", "false AS owned")
         .union(purchases.selectExpr("customer_id", "product_id", "NULL", "true"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import enrich
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import materialize, release
 
 
@@ -37,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def relabel_edges(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
     """Replace both ends of each edge by the column `label` of their row in `nodes`."""
+    edges = salt_hot_keys(edges, "a", "b")
     for end in ("a", "b"):
         names = nodes.select("node", label).toDF(end, "_label")
         edges = enrich(edges, names, end, "inner").withColumn(end, F.col("_label")).drop("_label")

@@ -4,6 +4,7 @@ Adaptive execution can split a skewed join only if both sides come straight from
 later step relies on the join's partitioning. A plain equi-join to a deduplicated table breaks the
 first rule, and grouping by the join key afterwards breaks the second. Comparing null-safely gives
 a join shuffle keys of its own, so every join here does, whether or not nulls are meant to match.
+A side that went through `ordermill.operators.skew.salt_hot_keys` is joined on its salt as well.
 
 Nothing is broadcast by hint. Spark broadcasts a side only if its size is below
 `spark.sql.autoBroadcastJoinThreshold`, and shuffles otherwise.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
+from ordermill.operators.skew import match_salts
 
 Keys = str | Sequence[str]
 
@@ -29,13 +31,14 @@ def enrich(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> Da
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"Unsupported join type '{how}'")
-    right_keys = {key: f"_right_{key}" for key in _names(on)}
+    left, right, salts = match_salts(left, right, _names(on), repeat_left=how == "inner")
+    right_keys = {key: f"_right_{key}" for key in [*_names(on), *salts]}
     clashing = set(left.columns) & set(right.columns) - set(right_keys)
     if clashing and how in ("left", "inner"):
         left = left.withColumnsRenamed({name: name + LEFT_SUFFIX for name in clashing})
     right = right.withColumnsRenamed(right_keys | {name: name + RIGHT_SUFFIX for name in clashing})
     matches = " AND ".join(f"{quoted(a)} <=> {quoted(b)}" for a, b in right_keys.items())
-    return left.join(right, F.expr(matches), how).drop(*right_keys.values())
+    return left.join(right, F.expr(matches), how).drop(*right_keys.values(), *salts)
 
 
 def lookup(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -46,7 +49,7 @@ def lookup(left: DataFrame, right: DataFrame, on: Keys, how: str = "left") -> Da
 def enrich_from_repeats(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """A left `enrich` for a right side that may repeat one key very often.
 
-    Spark cannot split the right side of an outer join, but it can split both sides of an inner
+    The right side of an outer join can be neither split nor salted, unlike both sides of an inner
     join, so matched and unmatched rows are found separately.
     """
     unmatched = enrich(left, right.select(*_names(on)).distinct(), on, "anti")

@@ -6,6 +6,7 @@ from ordermill import scratch
 from ordermill.operators.cleaning import amounts_as_doubles
 from ordermill.operators.joins import enrich_from_repeats
 from ordermill.operators.profile import null_count, profile_columns
+from ordermill.operators.skew import salted_columns
 from ordermill.plans import metrics, star
 from ordermill.plans.report import write_report
 from ordermill.plans.sales import SALES_SOURCES, sales, sales_by_category
@@ -99,8 +100,9 @@ def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_with_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order change (`_x`) beside the exported header that it changes (`_y`)."""
     changes, headers = read_tables(spark, data_dir, "order_changes", "order_headers")
+    compared = ["order_status", DELIVERED_AT]
     return enrich_from_repeats(
-        changes.select("change_id", "order_id", "order_status", DELIVERED_AT),
-        headers.select("order_id", "customer_id", "order_status", DELIVERED_AT),
+        salted_columns(changes, "order_id", ["change_id", "order_id", *compared]),
+        salted_columns(headers, "order_id", ["order_id", "customer_id", *compared]),
         "order_id",
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import ColumnOrName
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.joins import enrich
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.plans.metrics import category_column
 from ordermill.sources.schemas import CATEGORY, ENGLISH_CATEGORY, Sources
@@ -75,7 +76,7 @@ def sum_items(
 ) -> DataFrame:
     """The `sales` of any items, given prepared `product_listings` and `header_copies`."""
     per_order = (
-        enrich(star.priced_items(items), listings, "product_id")
+        enrich(star.priced_items(salt_hot_keys(items, "product_id")), listings, "product_id")
         .groupBy("order_id", *item_columns)
         .agg(
             F.expr("sum(coalesce(listings, 1)) AS item_rows"),

@@ -16,6 +16,7 @@ from ordermill.functions.times import year_month
 from ordermill.operators.cleaning import clean, coerce_timestamps, drop_export_index
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.joins import enrich, with_keys
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.sources.schemas import APPROVED_AT, CATEGORY, ENGLISH_CATEGORY, PURCHASED_AT, Sources
 
 FACT_SOURCES = ("order_items", "order_headers", "products", "category_translation", "customers")
@@ -74,7 +75,7 @@ def entities(source: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def located_headers(headers: DataFrame, customer_dimension: DataFrame) -> DataFrame:
-    """The order side of the fact: dated headers with their customer's city and state."""
+    """Dated headers with their customer's city and state."""
     places = customer_dimension.select("customer_id", *CUSTOMER_PLACE)
     return enrich(dated_headers(headers), places, "customer_id")
 
@@ -88,8 +89,8 @@ def product_categories(product_dimension: DataFrame) -> DataFrame:
 
 def order_side(sources: Sources) -> DataFrame:
     """`located_headers` straight from the sources, deduplicating only the columns it needs."""
-    customers = first_rows(sources["customers"], "customer_id", CUSTOMER_PLACE)
-    return located_headers(sources["order_headers"], customers)
+    headers = salt_hot_keys(sources["order_headers"], "customer_id")
+    return located_headers(headers, _customer_places(sources))
 
 
 def product_side(sources: Sources) -> DataFrame:
@@ -99,21 +100,35 @@ def product_side(sources: Sources) -> DataFrame:
 
 
 def assemble_fact(items: DataFrame, headers: DataFrame, categories: DataFrame) -> DataFrame:
-    """Join items, a table or a stream, to both sides. Items without a header are dropped.
+    """Join items, a table or a stream, to located headers and categories; orphan items drop out.
 
     Customers meet the headers and categories meet the items while those rows are still narrow, so
     the full-width row is never shuffled.
     """
-    categorised = enrich(priced_items(drop_export_index(items)), categories, "product_id")
+    items = drop_export_index(salt_hot_keys(items, "product_id", "order_id"))
+    categorised = enrich(priced_items(items), categories, "product_id")
     fact = enrich(categorised, headers, "order_id", "inner")
     last = [*CUSTOMER_PLACE, CATEGORY, ENGLISH_CATEGORY, "year_month"]
     names = [n for n in fact.columns if n not in last] + [n for n in last if n in fact.columns]
     return fact.selectExpr(*map(quoted, names))
 
 
-def fact_order_items(sources: Sources) -> DataFrame:
-    """One row per item, matching header and matching translation."""
-    return assemble_fact(sources["order_items"], order_side(sources), product_side(sources))
+def fact_order_items(sources: Sources, dimensions: Sources | None = None) -> DataFrame:
+    """One row per item, matching header and matching translation.
+
+    Stored `dimensions`, if there are any, spare deduplicating customers and products again.
+    """
+    if dimensions is None:
+        customers, categories = _customer_places(sources), product_side(sources)
+    else:
+        customers = dimensions["dim_customers"]
+        categories = product_categories(dimensions["dim_products"])
+    headers = salt_hot_keys(sources["order_headers"], "customer_id", "order_id")
+    return assemble_fact(sources["order_items"], located_headers(headers, customers), categories)
+
+
+def _customer_places(sources: Sources) -> DataFrame:
+    return first_rows(sources["customers"], "customer_id", CUSTOMER_PLACE)
 
 
 def _with_purchase_month(headers: DataFrame) -> DataFrame:

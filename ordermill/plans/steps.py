@@ -14,6 +14,7 @@ from ordermill.operators.cleaning import amounts_as_doubles, clean
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.joins import enrich, enrich_from_repeats
 from ordermill.operators.profile import profile_tables
+from ordermill.operators.skew import salt_hot_keys, salted_columns
 from ordermill.plans import metrics, queries, report, star
 from ordermill.plans.sales import SALES_SOURCES, sales
 from ordermill.sinks.csv import read_export, write_csv
@@ -107,7 +108,8 @@ def join_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_items_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items beside their headers; orphan items and empty orders drop out."""
-    items, headers = read_tables(spark, data_dir, "order_items", "order_headers")
+    tables = read_tables(spark, data_dir, "order_items", "order_headers")
+    items, headers = (salt_hot_keys(table, "order_id") for table in tables)
     joined = enrich(_priced(items), star.dated_headers(headers), "order_id", "inner")
     return amounts_as_doubles(joined)
 
@@ -120,15 +122,17 @@ def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with both category names; those of unlisted products stay."""
     (items,) = read_tables(spark, data_dir, "order_items")
+    priced = _priced(salt_hot_keys(items, "product_id"))
     categories = project_columns(spark, data_dir)
-    return amounts_as_doubles(enrich(_priced(items), categories, "product_id"))
+    return amounts_as_doubles(enrich(priced, categories, "product_id"))
 
 
 def join_reviews_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with the purchase time of their order; those without an order stay."""
     reviews, headers = read_tables(spark, data_dir, "order_reviews", "order_headers")
-    purchases = star.dated_headers(headers).select("order_id", PURCHASED_AT)
-    return enrich_from_repeats(clean(cleaning.drop_export_index(reviews)), purchases, "order_id")
+    purchases = clean(salted_columns(headers, "order_id", ["order_id", PURCHASED_AT]))
+    reviews = cleaning.drop_export_index(salt_hot_keys(reviews, "order_id"))
+    return enrich_from_repeats(clean(reviews), purchases, "order_id")
 
 
 def delivered_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,7 @@ def transform(sources: Sources, store: Store | None = None) -> dict[str, DataFra
         return {**dimensions, "fact_order_items": fact, **_metric_tables(sources, summary)}
 
     dimensions = store(dimensions)
-    fact = star.assemble_fact(
-        sources["order_items"],
-        star.located_headers(sources["order_headers"], dimensions["dim_customers"]),
-        star.product_categories(dimensions["dim_products"]),
-    )
-    facts = store({"fact_order_items": fact})
+    facts = store({"fact_order_items": star.fact_order_items(sources, dimensions)})
     measured = store(_metric_tables(sources, facts["fact_order_items"]))
     return {**dimensions, **facts, **measured}
 

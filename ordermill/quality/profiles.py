@@ -12,6 +12,7 @@ from ordermill.operators.cleaning import data_columns, nan_to_null, position_col
 from ordermill.operators.dedup import count_duplicates
 from ordermill.operators.joins import lookup, with_keys
 from ordermill.operators.profile import Measure, labelled, null_count, profile_columns, stack
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans.report import as_reported
 from ordermill.sources.schemas import Sources
 
@@ -80,7 +81,7 @@ def conflicts(source: DataFrame, key: str) -> DataFrame:
         value = column(name) + 0.0 if types[name] in ("double", "float") else column(name)
         return F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"))
 
-    cells = lookup(source, repeated, key, "semi").select(
+    cells = lookup(salt_hot_keys(source, key), repeated, key, "semi").select(
         F.col(key).alias("key_value"),
         F.col(position_column(source)).alias("position"),
         F.inline(F.array(*[cell(name) for name in data_columns(source) if name != key])),

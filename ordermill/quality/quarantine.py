@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
 from ordermill.functions.times import parse_timestamp
-from ordermill.operators.cleaning import data_columns, nan_to_null, position_column
-from ordermill.operators.joins import enrich, lookup
-from ordermill.scratch import cached
+from ordermill.operators.cleaning import FILE_POSITION, data_columns, nan_to_null, position_column
+from ordermill.operators.joins import lookup
+from ordermill.operators.skew import salt_hot_keys
+from ordermill.scratch import cached, materialize
 from ordermill.sinks.tables import write_parquet
 from ordermill.sources.csv import parse_records
 from ordermill.sources.schemas import Sources
@@ -43,13 +44,17 @@ class Split(NamedTuple):
 def check_items(sources: Sources) -> DataFrame:
     """Every item row with `reasons`: the rules it breaks, joined by commas, or empty text."""
     items = nan_to_null(sources["order_items"])
-    position, values = position_column(items), data_columns(items)
+    position = position_column(items)
+    if position == FILE_POSITION:
+        # Two scans of a file may be split differently, and would then number its rows differently.
+        items = materialize(items)
     originals = (
-        items.groupBy(*map(quoted, values))
-        .agg(F.min(position).alias("_original"), F.count("*").alias("_copies"))
-        .where("_copies > 1")
+        items.groupBy(*map(quoted, data_columns(items)))
+        .agg(F.min(position).alias(position))
+        .select(position, F.lit(True).alias("_original"))
     )
-    checked = enrich(items, originals, values)
+    ids = [key for key, _ in ITEM_PARENTS.values()]
+    checked = salt_hot_keys(items, *ids).join(originals, position, "left")
     broken = {}
     for rule, (key, parent) in ITEM_PARENTS.items():
         known = sources[parent].select(key).distinct().withColumn(f"_known_{key}", F.lit(True))
@@ -59,7 +64,7 @@ def check_items(sources: Sources) -> DataFrame:
         "bad_price": F.expr("price IS NULL OR price < 0"),
         "bad_freight": F.expr("freight_value IS NULL OR freight_value < 0"),
         "bad_date": parse_timestamp("shipping_limit_date").isNull(),
-        "repeated": F.col(position) > F.col("_original"),
+        "repeated": F.isnull("_original"),
     }
     reasons = F.concat_ws(",", *[F.when(condition, rule) for rule, condition in broken.items()])
     return checked.select(*map(quoted, items.columns), reasons.alias("reasons"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.cleaning import FILE_POSITION
 from ordermill.operators.joins import lookup
 from ordermill.operators.profile import labelled, stack
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.session import concurrently
 from ordermill.sinks.tables import write_parquet
 from ordermill.sources.schemas import Sources
@@ -42,12 +43,13 @@ def write_order_sample(sources: Sources, folder: str, fraction: float = 0.1) ->
 
     headers = write("order_headers", sources["order_headers"].where(chosen))
     ids = headers.select("order_id").distinct()
-    children = concurrently(
-        headers.sparkSession,
-        lambda name: write(name, lookup(sources[name].where(chosen), ids, "order_id", "semi")),
-        [name for name in ORDER_TABLES if name != "order_headers"],
-    )
-    return {"order_headers": headers, **children}
+
+    def write_child(name: str) -> DataFrame:
+        candidates = salt_hot_keys(sources[name].where(chosen), "order_id")
+        return write(name, lookup(candidates, ids, "order_id", "semi"))
+
+    children = [name for name in ORDER_TABLES if name != "order_headers"]
+    return {"order_headers": headers, **concurrently(headers.sparkSession, write_child, children)}
 
 
 def rows_per_order(tables: Sources) -> DataFrame:

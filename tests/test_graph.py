@@ -15,6 +15,8 @@ from tests.support import assert_same_rows, duckdb_over, rows
 
 @pytest.fixture(params=["odd", "typical"])
 def folder(request):
+    if request.param == "odd":
+        request.getfixturevalue("spread_out")
     return request.getfixturevalue(request.param)
 
 

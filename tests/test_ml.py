@@ -61,6 +61,7 @@ def test_late_orders_get_higher_risks(spark, large, orders):
     assert area_under_roc(scored) >= 0.78
 
 
+@pytest.mark.usefixtures("spread_out")
 def test_delivery_inputs_ignore_outcomes_and_odd_orders_still_get_scores(spark, odd, tmp_path):
     sources = read_sources(spark, odd)
     hidden = ["order_status", "order_approved_at", "order_delivered_carrier_date", DELIVERED_AT]
@@ -208,6 +209,7 @@ def test_recommendations_beat_the_best_sellers(spark, large):
     assert hits >= 1.3 * baseline_hits > 0
 
 
+@pytest.mark.usefixtures("spread_out")
 def test_a_customer_who_owns_nearly_everything_gets_all_that_is_left(spark):
     owned = {"reseller": range(2500), "fan": range(2497), "late": range(2490, 2504), "new": [0]}
     purchases = spark.createDataFrame(
@@ -282,6 +284,7 @@ def test_planted_anomalies_lead_the_ranking(spark, tmp_path):
     assert_same_rows(leaders, zip(planted, planted))
 
 
+@pytest.mark.usefixtures("spread_out")
 def test_odd_orders_get_finite_anomaly_scores(spark, odd):
     scores = [row.anomaly_score for row in queries.order_anomaly_scores(spark, odd).collect()]
     assert scores and np.isfinite(scores).all()

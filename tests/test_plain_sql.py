@@ -16,6 +16,8 @@ NORMALISING_TEXT = ("city_spellings", "review_terms")
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
+    if tables == "odd":
+        request.getfixturevalue("spread_out")
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, plain_sql(QUERIES[name]), folder)
 

@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.operators.cleaning import drop_export_index
 from ordermill.operators.dedup import first_rows
-from ordermill.operators.joins import enrich_from_repeats, lookup
+from ordermill.operators.joins import enrich, enrich_from_repeats, lookup
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import metrics, queries
 from ordermill.plans.sales import sales
 from ordermill.session import changed_settings
 from ordermill.sources.folder import read_sources
 from ordermill.sources.schemas import PURCHASED_AT
-from tests.support import physical_plan, rows
+from tests.support import assert_same_rows, physical_plan, rows
 
 
 @pytest.fixture
@@ -51,6 +53,37 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(tiny_skew_threshold, hot
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.fixture
+def floods(spark):
+    """Two exports: on the left a third are copies with key 0, on the right with a null key."""
+    numbered = spark.range(30_000, numPartitions=1).withColumnRenamed("id", "index")
+    return (
+        numbered.withColumn("key", F.expr("if(index % 3 = 0, 0, nullif(index, 1))")),
+        numbered.withColumn("key", F.expr("if(index % 3 = 1, NULL, index)")),
+    )
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_does_not_change_a_join(spread_out, floods, how):
+    salted = enrich(*(salt_hot_keys(side, "key") for side in floods), "key", how)
+    plain = enrich(*floods, "key", how)
+    assert salted.columns == plain.columns
+    assert_same_rows(salted, rows(plain))
+
+
+def test_salting_spreads_copies_on_either_side_evenly(spread_out, floods):
+    sides = (drop_export_index(salt_hot_keys(side, "key")) for side in floods)
+    joined = enrich(*sides, "key", "inner")
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 30_000 and max(sizes) < 8_000
+
+
+def test_a_salted_key_still_matches_one_of_another_type(spread_out, floods):
+    left, right = floods
+    narrower = right.withColumn("key", F.col("key").cast("int"))
+    assert enrich(salt_hot_keys(left, "key"), narrower, "key", "inner").count() == 30_000
+
+
 def test_metrics_do_not_pair_up_null_ids(spark, empty):
     many = spark.range(300_000).selectExpr("string(NULL) AS order_id")
     sources = {
