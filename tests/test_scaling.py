@@ -56,7 +56,7 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(tiny_skew_threshold, hot
 @pytest.fixture
 def floods(spark):
     """Two exports: on the left a third are copies with key 0, on the right with a null key."""
-    numbered = spark.range(30_000, numPartitions=1).withColumnRenamed("id", "index")
+    numbered = spark.range(30_000, numPartitions=2).withColumnRenamed("id", "index")
     return (
         numbered.withColumn("key", F.expr("if(index % 3 = 0, 0, nullif(index, 1))")),
         numbered.withColumn("key", F.expr("if(index % 3 = 1, NULL, index)")),
@@ -72,9 +72,12 @@ def test_salting_does_not_change_a_join(spread_out, floods, how):
 
 
 def test_salting_spreads_copies_on_either_side_evenly(spread_out, floods):
-    sides = (drop_export_index(salt_hot_keys(side, "key")) for side in floods)
-    joined = enrich(*sides, "key", "inner")
-    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    def task_sizes(sides):
+        joined = enrich(*map(drop_export_index, sides), "key", "inner")
+        return [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+
+    assert max(task_sizes(floods)) > 10_000
+    sizes = task_sizes(salt_hot_keys(side, "key") for side in floods)
     assert sum(sizes) == 30_000 and max(sizes) < 8_000
 
 
