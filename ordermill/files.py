@@ -10,6 +10,12 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full form of a path. The catalog would resolve a relative one against its own folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether a file or folder exists."""
     file_system, hadoop_path = locate(spark, path)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill import files
 from ordermill.functions.columns import quoted
 from ordermill.scratch import new_folder
 from ordermill.session import concurrently
@@ -22,10 +23,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
-        self.location = location
+        self.location = files.absolute(spark, location)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location",
-            args={"location": location},
+            args={"location": self.location},
         )
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from ordermill import files, scratch
 from ordermill.operators.dedup import keep_highest
 from ordermill.quality.quarantine import split_items
-from ordermill.sinks.tables import scratch_warehouse, write_jdbc, write_parquet
+from ordermill.sinks.tables import (
+    Warehouse,
+    scratch_warehouse,
+    unused_database,
+    write_jdbc,
+    write_parquet,
+)
 from ordermill.sinks.versioned import KeyedTable, NothingStored, VersionedTable
 from ordermill.sources.folder import read_sources
 from tests.support import assert_same_rows, rows
@@ -24,6 +31,12 @@ def test_publishing_replaces_a_table_whatever_its_columns_and_keeps_types(spark)
     assert rows(spark.sql(f"SELECT * FROM {warehouse.database}.t")) == typed
 
 
+def test_a_relative_location_starts_at_the_working_directory(spark, tmp_path):
+    location = os.path.relpath(tmp_path / "my tables")
+    Warehouse(spark, unused_database(), location).publish("t", spark.range(5))
+    assert spark.read.parquet(str(tmp_path / "my tables" / "t")).count() == 5
+
+
 def test_jdbc_tables_are_replaced(spark, tmp_path):
     # Spark's bundled Derby runs inside this process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
