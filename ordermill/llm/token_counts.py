@@ -32,7 +32,8 @@ BOUNDARIES = (
     re.compile(r"(?<=[^\s▁]) (?=\S)"),  # It puts one before every text anyway.
 )
 AWKWARD_TEXTS = ("It's a  test,\n\nof 12 cuts .\t", " é é ́ ΟΔΟΣ 語 ▁ ", "x ' s\r\n y")
-SPANS_A_SPACE = re.compile(r"[^\s▁ĠĊĉč][ ▁Ġ]")
+# A space after anything but white space, in the spellings that vocabularies use for both.
+SPANS_A_SPACE = re.compile(r"[^\s▁ĠĊĉč](?<!Âł)[ ▁Ġ]")
 
 
 def count_tokens(
