@@ -28,6 +28,8 @@ from ordermill.scratch import materialize, release
 
 ENDINGS = 255
 OWN_TOKENS = 3_840
+# Token ids are stored in 16 bits.
+MAX_OWN_TOKENS = 65_000
 MIN_COUNT_FOR_OWN_TOKEN = 8
 BROADCAST_WORDS = 250_000
 LONGEST_BROADCAST_WORD = 40
@@ -42,6 +44,7 @@ def score_texts(
     key: str = "doc_id",
     text: str = "text",
     seed: int = 0,
+    own_tokens: int = OWN_TOKENS,
     broadcast_words: int = BROADCAST_WORDS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
@@ -56,13 +59,15 @@ def score_texts(
     repeated or without a key, counts in training and gives one row; other columns are ignored.
     Without training rows the base score is 0 and the model is uniform.
     """
+    if not 0 <= own_tokens <= min(broadcast_words, MAX_OWN_TOKENS):
+        raise ValueError(f"own_tokens is at most broadcast_words, and at most {MAX_OWN_TOKENS}")
     texts = docs.select(
         column(key).alias("key"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(column(text), F.lit("")).alias("text"),
     )
     counts = materialize(_count_words(texts.where("NOT held_out").select("text")))
-    vocabulary = _Vocabulary.of(counts, broadcast_words)
+    vocabulary = _Vocabulary.of(counts, own_tokens, broadcast_words)
     encoded = _encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id())
     encoded = materialize(encoded)
 
@@ -105,7 +110,7 @@ class _Vocabulary:
     distinct: int
 
     @classmethod
-    def of(cls, counts: DataFrame, most_words: int) -> "_Vocabulary":
+    def of(cls, counts: DataFrame, own_tokens: int, most_words: int) -> "_Vocabulary":
         listable = F.octet_length("word").between(1, LONGEST_BROADCAST_WORD)
         levelled = counts.withColumn("level", F.when(listable, F.floor(8 * F.log2("count"))))
         # There are at most 512 levels for each ending, however many words there are.
@@ -119,7 +124,7 @@ class _Vocabulary:
         listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
 
         listed_counts = listed["count"].to_numpy()
-        own = listed_counts[listed_counts >= MIN_COUNT_FOR_OWN_TOKEN][:OWN_TOKENS] + 1
+        own = listed_counts[listed_counts >= MIN_COUNT_FOR_OWN_TOKEN][:own_tokens] + 1
         shared = np.ones(1 + ENDINGS)
         np.add.at(shared, summary["ending"], summary["words"] + summary["tokens"])
         np.subtract.at(shared, listed["ending"].to_numpy()[: len(own)], own)
