@@ -1,9 +1,11 @@
 """CSV as spreadsheets and databases write it: doubled quotes, ordinary backslashes, no trimming.
 
-Spark accepts a single null token, while exports use many. So fields are read as text, the tokens
-are made null, and only then are the columns given their types.
+One grammar reads files of every size. Records are found by `ordermill.sources.records` and split
+into text fields here; the null tokens are made null, and only then do the columns get their types.
 """
 
+import csv
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from ordermill.functions.columns import column, quoted
-from ordermill.operators.cleaning import drop_export_index
+from ordermill.operators.cleaning import EXPORT_INDEX, drop_export_index
 from ordermill.operators.profile import filled_count, profile_columns
 from ordermill.session import small_table
+from ordermill.sources.records import RECORD, read_records
 
 # Whole fields that mean "no value" in CSV exports, compared case-sensitively.
 NULL_TOKENS = (
@@ -32,7 +35,12 @@ INTEGER = r"^ *[+-]?\d+ *\z"
 FLOAT = r"(?i)^ *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d+)?|inf|infinity) *\z"
 SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
-FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
+QUOTED_AND_REST = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
+
+# The column that says what is wrong with a record, and what it may say.
+FAULT = "_fault"
+FAULTS = TOO_MANY_FIELDS, BAD_NUMBER = "too_many_fields", "bad_number"
 
 
 def read_csv(
@@ -40,33 +48,49 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     null_tokens: Collection[str] = NULL_TOKENS,
-    multiline: bool = True,
-    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Read a CSV file, or a folder of part files, whose header names the columns.
 
-    Columns listed in `types` are cast, values that do not fit becoming null; the rest stay text.
-    Each file is read by one task unless `multiline=False` rules out line breaks inside fields;
-    `ordermill.sources.large_csv` lifts that limit. By default short records are padded and long
-    ones cut; `mode="FAILFAST"` rejects both.
+    Rows carry their file position, as they come in no fixed order. Columns listed in `types` are
+    cast and the rest stay text. This reader is lenient: short records are padded, long ones are
+    cut, and values that do not fit become null. `ordermill.sources.staging` sets those aside.
     """
-    text = spark.read.options(**DIALECT).csv(
-        path, header=True, enforceSchema=False, multiLine=multiline, mode=mode
-    )
-    return cast_columns(_without_tokens(text, text.columns, null_tokens), types or {})
+    return cast_columns(read_fields(spark, path, null_tokens), types or {}).drop(FAULT, RECORD)
+
+
+def read_fields(
+    spark: SparkSession, path: str, null_tokens: Collection[str] = NULL_TOKENS
+) -> DataFrame:
+    """The fields of each record as text, then its position, its original text and its fault."""
+    header, records = read_records(spark, path)
+    given = next(csv.reader([header]), [])
+    repeats = Counter(map(str.lower, given))
+    names = [
+        name if name == EXPORT_INDEX or repeats[name.lower()] == 1 and name else f"{name}_{number}"
+        for number, name in enumerate(given)
+    ]
+    parsed = parse_records(records, RECORD, names, null_tokens)
+    return parsed.selectExpr(*map(quoted, names), *records.columns, FAULT)
 
 
 def cast_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give text columns their types. Tools that lack a null integer write `4.0`, read here as 4."""
+    """Give text columns their types. Tools that lack a null integer write `4.0`, read here as 4.
 
-    def cast(name: str) -> Column:
-        value = column(name)
+    A value that does not fit becomes null, which is noted if the table has a column for faults.
+    """
+
+    def cast(name: str) -> str:
+        value = quoted(name)
         if types[name] == "bigint":
-            value = F.regexp_replace(value, r"\.0* *\z", "")
-        return value.try_cast(types[name])
+            whole = rf"regexp_replace({value}, r'\.0* *\z', '')"
+            value = f"if(contains({value}, '.'), {whole}, {value})"
+        return f"try_cast({value} AS {types[name]})"
 
     casts = {name: cast(name) for name in text.columns if types.get(name, "string") != "string"}
-    return text.withColumns(casts) if casts else text
+    if casts and FAULT in text.columns:
+        lost = " OR ".join(f"{quoted(n)} IS NOT NULL AND {sql} IS NULL" for n, sql in casts.items())
+        casts[FAULT] = f"coalesce({FAULT}, if({lost}, '{BAD_NUMBER}', NULL))"
+    return text.withColumns({name: F.expr(sql) for name, sql in casts.items()}) if casts else text
 
 
 def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -101,7 +125,8 @@ def with_inferred_types(
 
     A type `declared` for a table's column goes before the inferred one.
     """
-    report = infer_types({name: drop_export_index(df) for name, df in tables.items()})
+    data = {name: drop_export_index(df).drop(FAULT, RECORD) for name, df in tables.items()}
+    report = infer_types(data)
     choices = report.collect()
     types = {name: dict((declared or {}).get(name, {})) for name in tables}
     for choice in choices:
@@ -110,32 +135,29 @@ def with_inferred_types(
     return typed, small_table(report.sparkSession, choices, report.schema)
 
 
-def parse_records(records: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
+def parse_records(
+    records: DataFrame, text: str, fields: Sequence[str], null_tokens: Collection[str] = NULL_TOKENS
+) -> DataFrame:
     """Split a column that holds one whole CSV record per row into the text columns `fields`.
 
-    Null and empty records are skipped and short ones are padded with nulls. `too_long` marks the
-    records with surplus fields, even empty ones. `from_csv` would not do: it cannot tell a long
-    record from a short one, and one odd character makes it spill a record into the next row.
+    Null and empty records are skipped and short ones are padded with nulls. Records with surplus
+    fields, even empty ones, get a fault. `from_csv` would not do: it cannot tell a long record
+    from a short one, and one odd character makes it spill a record into the next row.
     """
-    raw = F.regexp_extract_all(F.concat(column(text), F.lit(",")), F.lit(FIELD_AND_COMMA))
 
     def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inside).otherwise(field)
-
-    split = records.where(column(text) != "").withColumn("_fields", F.transform(raw, unquoted))
-    values = {name: F.get("_fields", offset) for offset, name in enumerate(fields)}
-    parsed = split.withColumns({**values, "too_long": F.size("_fields") > len(fields)})
-    return _without_tokens(parsed.drop("_fields"), fields, NULL_TOKENS)
-
-
-def _without_tokens(text: DataFrame, names: Sequence[str], tokens: Collection[str]) -> DataFrame:
-    if not tokens:
-        return text
-    literals = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in tokens)
-    return text.withColumns(
-        {
-            name: F.expr(f"CASE WHEN {quoted(name)} NOT IN ({literals}) THEN {quoted(name)} END")
-            for name in names
-        }
-    )
+        inside, rest = (F.regexp_extract(field, QUOTED_AND_REST, group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    record = column(text)
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA))
+    split = F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))
+    tokens = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in null_tokens)
+    values = [
+        f"if(get(_fields, {at}) IN ({tokens or 'NULL'}), NULL, get(_fields, {at})) {quoted(name)}"
+        for at, name in enumerate(fields)
+    ]
+    fault = f"if(size(_fields) > {len(fields)}, '{TOO_MANY_FIELDS}', NULL) AS {FAULT}"
+    with_fields = records.where(record != "").withColumn("_fields", split)
+    return with_fields.selectExpr(*map(quoted, records.columns), *values, fault)

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import files
+from ordermill.functions.columns import quoted
 from ordermill.operators.cleaning import (
     EXPORT_INDEX,
     FILE_POSITION,
+    data_columns,
     drop_export_index,
+    position_column,
     time_columns,
 )
+from ordermill.operators.ordered import with_rank
 from ordermill.operators.profile import null_count, profile_columns, text_length
 from ordermill.session import concurrently
-from ordermill.sources.csv import cast_columns, with_inferred_types
-from ordermill.sources.large_csv import read_csv_in_parallel
+from ordermill.sources.csv import FAULT, cast_columns, read_csv, read_fields, with_inferred_types
+from ordermill.sources.records import RECORD
 from ordermill.sources.schemas import ENGLISH_CATEGORY, EXPORTS, Sources, check_sources, describe
 
 Reader = Callable[[str, str], DataFrame]
@@ -25,7 +29,7 @@ def read_sources(spark: SparkSession, folder: str, *names: str) -> dict[str, Dat
     """Open `<name>.parquet`, or else `<name>.csv`, for each name; by default the nine exports."""
 
     def read_typed_csv(name: str, path: str) -> DataFrame:
-        text = read_csv_in_parallel(spark, path)
+        text = read_csv(spark, path)
         return cast_columns(text, _declared_types(name, text))
 
     readers = {".parquet": lambda _, path: spark.read.parquet(path), ".csv": read_typed_csv}
@@ -45,7 +49,15 @@ def read_csv_sources(
     Columns that the jobs know nothing about stay text, unless `infer_others` spends one more scan
     on finding the numeric ones. Zip prefixes then lose their leading zeros.
     """
-    texts = _read_csv_texts(spark, folder, names)
+    checked = read_checked_sources(spark, folder, *names, infer_others=infer_others)
+    return {name: df.drop(FAULT, RECORD) for name, df in checked.items()}
+
+
+def read_checked_sources(
+    spark: SparkSession, folder: str, *names: str, infer_others: bool = False
+) -> dict[str, DataFrame]:
+    """Like `read_csv_sources`, but every row also has its original text and its fault, if any."""
+    texts = _read_csv_texts(spark, folder, names, read_fields)
     declared = {name: _declared_types(name, text) for name, text in texts.items()}
     if infer_others:
         return with_inferred_types(texts, declared)[0]
@@ -59,18 +71,26 @@ def infer_csv_sources(
 
     Returns the typed sources and a table of the type chosen for each data column.
     """
-    texts = _read_csv_texts(spark, folder, names)
+    texts = _read_csv_texts(spark, folder, names, read_csv)
     return with_inferred_types(texts, dict.fromkeys(texts, {EXPORT_INDEX: "bigint"}))
 
 
+def with_record_numbers(source: DataFrame) -> DataFrame:
+    """Put `record_no` in front: each row's place in its export, from 1 without gaps."""
+    ranked = with_rank(source, "record_no", [position_column(source)])
+    return ranked.select("record_no", *map(quoted, data_columns(source)))
+
+
 def describe_sources(sources: Sources) -> DataFrame:
     """Each data column's rows, nulls and length of text, to compare with the exporting system."""
     loaded = {name: drop_export_index(df) for name, df in sources.items()}
     return profile_columns(loaded, null_count=null_count, text_length=text_length)
 
 
-def _read_csv_texts(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    readers = dict.fromkeys([".csv", ""], lambda _, path: read_csv_in_parallel(spark, path))
+def _read_csv_texts(
+    spark: SparkSession, folder: str, names: Iterable[str], read: Callable[..., DataFrame]
+) -> dict[str, DataFrame]:
+    readers = dict.fromkeys([".csv", ""], lambda _, path: read(spark, path))
     return _read_all(spark, folder, names or EXPORTS, readers)
 
 
