@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import ratio, total
 from ordermill.functions.times import UNKNOWN_MONTH, year_month
 from ordermill.plans import star
-from ordermill.plans.sales import header_copies, product_listings, sum_items, translated_sales
+from ordermill.plans.sales import product_listings, sum_items, translated_sales
 from ordermill.sources.schemas import ENGLISH_CATEGORY, PURCHASED_AT, Sources
 
 CUBE_DIMENSIONS = ("year_month", "customer_state", "product_category")
@@ -26,7 +26,7 @@ def revenue_cube(sources: Sources) -> DataFrame:
     cells = sum_items(
         sources["order_items"],
         product_listings(sources, [ENGLISH_CATEGORY]),
-        header_copies(star.order_side(sources), ["year_month", "customer_state"]),
+        star.header_copies(star.order_side(sources), ["year_month", "customer_state"]),
         [ENGLISH_CATEGORY],
     ).withColumnRenamed(ENGLISH_CATEGORY, "product_category")
     finest = (

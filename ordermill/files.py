@@ -28,6 +28,12 @@ def sizes(spark: SparkSession, path: str) -> list[int]:
     return [entry.getLen() for entry in file_system.listStatus(hadoop_path)]
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """How many Parquet files lie anywhere below a folder."""
+    listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return len(listing.format("binaryFile").load(folder).inputFiles())
+
+
 def split_bytes(spark: SparkSession) -> int:
     """How many bytes of a splittable file Spark gives to one task, at most."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -5,6 +5,9 @@ Exports hold local times without a zone, so everything here stays in `timestamp_
 an hour around daylight-saving changes; these expressions are not.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ ISO_TIME = (
     r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)? *\z"
 )
 
+# The fields of a date format. MM is the minute if it follows the hour, and else the month.
+FORMAT_FIELD = re.compile(r"(?P<minute>(?<=HH)MM|(?<=HH.)MM)|YYYY|MM|DD|HH|SS|(?P<literal>.)")
+
 
 def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
     """Parse ISO text, or text in a Spark datetime `pattern`; anything else becomes null.
@@ -35,6 +41,30 @@ def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
     return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_any_format(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """Parse ISO text, or else the first of `formats`, such as `DD/MM/YYYY HH:MM:SS`, that fits.
+
+    A format must fit the whole text but for surrounding spaces, and give a possible time.
+    """
+    as_iso = [column(text), *(_rewritten_as_iso(column(text), form) for form in formats)]
+    return F.coalesce(*map(parse_timestamp, as_iso))
+
+
+def _rewritten_as_iso(text: Column, form: str) -> Column:
+    shape, fields = "", []
+    for part in FORMAT_FIELD.finditer(form):
+        if part["literal"]:
+            shape += re.escape(part[0])
+        else:
+            fields.append(part.lastgroup or part[0])
+            shape += rf"(?<{fields[-1]}>\d{{{len(part[0])}}})"
+    if not {"YYYY", "MM", "DD"} <= set(fields) or len(set(fields)) < len(fields):
+        raise ValueError(f"A date format names YYYY, MM and DD, and no field twice; got '{form}'")
+    values = dict.fromkeys(["HH", "minute", "SS"], "00") | {name: f"${{{name}}}" for name in fields}
+    iso = "{YYYY}-{MM}-{DD} {HH}:{minute}:{SS}".format(**values)
+    return F.regexp_replace(text, rf"^ *{shape} *\z", iso)
+
+
 def year_month(time: ColumnOrName, unknown: str | None = UNKNOWN_MONTH) -> Column:
     """The calendar month as `YYYY-MM`. The label for a missing time sorts after every month."""
     month = F.substring(column(time).cast("date").cast("string"), 1, 7)

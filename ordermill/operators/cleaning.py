@@ -1,13 +1,13 @@
 """Column-wise cleaning of raw exports. Every step is one projection, chosen from the schema."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType
 
 from ordermill.functions.columns import column
-from ordermill.functions.times import parse_timestamp
+from ordermill.functions.times import parse_any_format, parse_timestamp
 
 # The row number written by the exporting system, and its stand-in for exports without one.
 EXPORT_INDEX = "index"
@@ -31,8 +31,21 @@ def position_column(df: DataFrame) -> str:
 
 def drop_export_index(df: DataFrame) -> DataFrame:
     """Drop the row position. The name must match exactly: a column `Index` is data."""
-    positions = set(df.columns) - set(data_columns(df))
-    return df.drop(*positions) if positions else df
+    kept = data_columns(df)
+    positions = set(df.columns) - set(kept)
+    if positions.isdisjoint(map(str.lower, kept)):
+        return df.drop(*positions) if positions else df
+    # Spark ignores case in names, so here the columns are picked by their place.
+    places = {f"_{place}": name for place, name in enumerate(df.columns)}
+    picked = rename_columns(df, list(places)).select(*[p for p in places if places[p] in kept])
+    return rename_columns(picked, kept)
+
+
+def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Name all columns by position, whatever they were called. Nothing else changes."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"Got {len(names)} names for the columns {df.columns}")
+    return df.toDF(*names)
 
 
 def time_columns(df: DataFrame) -> list[str]:
@@ -49,16 +62,20 @@ def coerce_timestamps(
     include: Collection[str] = (),
     exclude: Collection[str] = (),
     patterns: Mapping[str, str] | None = None,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Parse the date and time columns, picked by name; values that do not parse become null.
 
     Picking by name misses `approved_at` and catches `updated_by`, which `include` and `exclude`
-    correct. `patterns` gives a Spark datetime pattern for each column that is not ISO text.
+    correct. A value is ISO text or in one of `formats`, such as `DD/MM/YYYY`, unless `patterns`
+    gives its column a Spark datetime pattern.
     """
     patterns = patterns or {}
     wanted = {*time_columns(df), *include, *patterns} - set(exclude)
     names = [name for name in _columns_of_type(df, StringType) if name in wanted]
-    return _replace(df, {name: parse_timestamp(name, patterns.get(name)) for name in names})
+    parsed = {name: parse_any_format(name, formats) for name in names if name not in patterns}
+    parsed |= {name: parse_timestamp(name, patterns[name]) for name in names if name in patterns}
+    return _replace(df, parsed)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

@@ -41,11 +41,23 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def count_duplicates(df: DataFrame, key: str | None = None) -> DataFrame:
-    """One row with the counts before and after deduplicating by `key`, or by the whole row."""
-    compared = [key] if key else data_columns(df)
-    groups = nan_to_null(df).groupBy(*map(quoted, compared)).agg(F.count("*").alias("_copies"))
-    counts = groups.agg(total("_copies").alias("rows_before"), F.count("*").alias("rows_after"))
-    return counts.selectExpr("*", "rows_before - rows_after AS rows_removed")
+    """The row counts before and after deduplicating by the whole row (`*`), and by `key` too.
+
+    The groups of equal rows are rolled up to the key, so the table is read once.
+    """
+    groups = nan_to_null(df).groupBy(*map(quoted, data_columns(df)))
+    counted = groups.agg(F.count("*").alias("_rows"), F.lit(1).alias("_different"))
+    remaining = [F.lit("*"), total("_different")]
+    if key:
+        sums = [F.sum(name).alias(name) for name in ("_rows", "_different")]
+        counted = counted.groupBy(quoted(key)).agg(*sums)
+        remaining += [F.lit(key), F.count("*")]
+    return (
+        counted.agg(total("_rows").alias("rows_before"), F.create_map(*remaining).alias("after"))
+        .selectExpr("rows_before", "explode(after) AS (key_column, rows_after)")
+        .select("key_column", "rows_before", "rows_after")
+        .withColumn("rows_removed", F.expr("rows_before - rows_after"))
+    )
 
 
 def _keep_one(

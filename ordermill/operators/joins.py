@@ -12,7 +12,7 @@ Nothing is broadcast by hint. Spark broadcasts a side only if its size is below
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
@@ -56,6 +56,28 @@ def enrich_from_repeats(left: DataFrame, right: DataFrame, on: Keys) -> DataFram
     return enrich(left, right, on, "inner").union(enrich(unmatched, right.limit(0), on))
 
 
+def join_totals(
+    rows: DataFrame,
+    groups: Sequence[str],
+    totals: Sequence[Column],
+    right: DataFrame,
+    how: str,
+    splittable: bool,
+) -> DataFrame:
+    """Aggregate `rows` by `groups`, and `enrich` the result on the first of them.
+
+    Aggregating defuses the hot keys of `rows`. So unless the join must stay `splittable` for those
+    of `right`, both steps use one key, a struct that makes nulls equal, and share one shuffle.
+    """
+    key, *others = groups
+    if splittable or others:
+        return enrich(rows.groupBy(*groups).agg(*totals), right, key, how)
+    wrapped = F.struct(key).alias("_key")
+    summed = rows.groupBy(wrapped).agg(*totals)
+    joined = summed.join(right.select(wrapped, "*").drop(key), "_key", how)
+    return joined.select(F.col("_key")[key].alias(key), *map(quoted, joined.columns[1:]))
+
+
 def with_keys(df: DataFrame, *keys: str) -> DataFrame:
     """Keep the rows in which none of `keys` is null, as a filter that reaches the scan."""
     return df.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))

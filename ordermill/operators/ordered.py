@@ -38,16 +38,6 @@ class OrderedRows:
         ranged = df.repartitionByRange(*groups, *order)
         return cls(materialize(ranged.withColumn("_part", part)), order)
 
-    @classmethod
-    def in_file_order(cls, scan: DataFrame) -> "OrderedRows":
-        """The rows of a file scan, grouped by `file`. Its splits are slices already.
-
-        They are stored because Spark sizes splits by the executors that it has at the moment.
-        """
-        part = "struct(_metadata.file_path AS group, _metadata.file_block_start AS slice) AS _part"
-        position = ["_metadata.file_path AS file", "monotonically_increasing_id() AS _row"]
-        return cls(materialize(scan.selectExpr("*", part, *position)), ["_row"])
-
     def running_sums(self, **measures: ColumnOrName) -> "OrderedRows":
         """Add each measure's sum up to and including the row, and its group's `<name>_total`."""
         sums = [F.sum(value).alias(name) for name, value in measures.items()]

@@ -5,8 +5,10 @@ compresses so well that it passes unnoticed, so where export rows are joined, ke
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import product
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,15 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import quoted
 from ordermill.operators.cleaning import data_columns
 
-# A key is hot if it has this share of the rows, so a column has at most 100 hot keys.
+# A key is hot if it has this share of the rows, or as many as would fill one partition.
 HOT_SHARE = 0.01
-TRACKED_KEYS = 2_000
+TRACKED_PER_HOT_KEY = 20
+MAX_TRACKED_KEYS = 1_000_000
 SALTS_PER_PARTITION = 4
 
+# For each table, key column and number of partitions: the SQL that gives a key's number of salts.
+_spreads: WeakKeyDictionary[DataFrame, dict[tuple[str, int], str | None]] = WeakKeyDictionary()
+
 
 def salt_hot_keys(df: DataFrame, *keys: str, counted_in: DataFrame | None = None) -> DataFrame:
     """Prepare `df` for one join on each of `keys` with `ordermill.operators.joins`.
@@ -31,26 +37,20 @@ def salt_hot_keys(df: DataFrame, *keys: str, counted_in: DataFrame | None = None
     again sends every row to the same place.
     """
     counted_in = df if counted_in is None else counted_in
-    if df.isStreaming or _is_small(counted_in):
-        return df
-    sketch = "approx_top_k(xxhash64({}), " + f"{int(1 / HOT_SHARE)}, {TRACKED_KEYS})"
-    rows, *leaders = counted_in.selectExpr(
-        "count(*)", *[sketch.format(quoted(key)) for key in keys]
-    ).first()
-    all_salts = SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spreads = {} if df.isStreaming else _find_spreads(counted_in, keys)
     identity = [name for name in df.columns if name not in data_columns(df)] or df.columns
-    salts = []
-    for key, counts in zip(keys, leaders):
-        cases = " ".join(
-            f"WHEN {fingerprint}L THEN {math.ceil(all_salts * count / rows)}"
-            for fingerprint, count in counts
-            if count >= HOT_SHARE * rows
+    salts = [
+        F.pmod(F.hash(*map(quoted, identity)), F.expr(spread)).alias(
+            _salt_column(key), metadata={"spread": spread}
         )
-        if cases:
-            spread = f"CASE xxhash64({quoted(key)}) {cases} ELSE 1 END"
-            salt = F.pmod(F.hash(*map(quoted, identity)), F.expr(spread))
-            salts.append(salt.alias(_salt_column(key), metadata={"spread": spread}))
-    return df.select("*", *salts)
+        for key, spread in spreads.items()
+    ]
+    return df.select("*", *salts) if salts else df
+
+
+def has_hot_keys(df: DataFrame, key: str) -> bool:
+    """Whether `salt_hot_keys` would salt this column."""
+    return bool(_find_spreads(df, [key]))
 
 
 def salted_columns(export: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -85,6 +85,35 @@ def match_salts(
     return sides["left"], sides["right"], shared
 
 
+def _find_spreads(df: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """The SQL for the number of salts in each column with hot keys. A column is sketched once."""
+    if _is_small(df):
+        return {}
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = _spreads.setdefault(df, {})
+    if new := [key for key in keys if (key, partitions) not in known]:
+        most_hot = min(max(round(1 / HOT_SHARE), partitions), MAX_TRACKED_KEYS // 4)
+        tracked = min(TRACKED_PER_HOT_KEY * most_hot, MAX_TRACKED_KEYS)
+        sketches = [f"approx_top_k(xxhash64({quoted(key)}), {most_hot}, {tracked})" for key in new]
+        rows, *leaders = df.selectExpr("count(*)", *sketches).first()
+        for key, counts in zip(new, leaders):
+            shares = {value: count / rows for value, count in counts if count * most_hot >= rows}
+            known[key, partitions] = _spread_sql(key, shares, SALTS_PER_PARTITION * partitions)
+    return {key: known[key, partitions] for key in keys if known[key, partitions]}
+
+
+def _spread_sql(key: str, shares: dict[int, float], all_salts: int) -> str | None:
+    """Salts come in powers of two, so any number of hot keys takes a few set lookups."""
+    by_salts = defaultdict(list)
+    for fingerprint, share in shares.items():
+        by_salts[1 << (math.ceil(all_salts * share) - 1).bit_length()].append(f"{fingerprint}L")
+    cases = " ".join(
+        f"WHEN xxhash64({quoted(key)}) IN ({', '.join(fingerprints)}) THEN {salts}"
+        for salts, fingerprints in by_salts.items()
+    )
+    return f"CASE {cases} ELSE 1 END" if cases else None
+
+
 def _salt_column(key: str) -> str:
     return f"_salt_{key}"
 

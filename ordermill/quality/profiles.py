@@ -60,10 +60,9 @@ def timestamp_losses(sources: Sources) -> DataFrame:
 
 def duplicate_counts(sources: Sources, keys: Mapping[str, str] = INTENDED_KEYS) -> DataFrame:
     """The rows that deduplication would remove from each table: by whole row (`*`), and by key."""
-    audits = [(name, None) for name in sources] + [(n, keys[n]) for n in sources if n in keys]
     return stack(
-        labelled(count_duplicates(sources[name], key), table_name=name, key_column=key or "*")
-        for name, key in audits
+        labelled(count_duplicates(df, keys.get(name)), table_name=name)
+        for name, df in sources.items()
     )
 
 

@@ -12,7 +12,7 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import cached, materialize
 from ordermill.sinks.tables import write_parquet
-from ordermill.sources.csv import parse_records
+from ordermill.sources.csv import FAULT, parse_records
 from ordermill.sources.schemas import Sources
 
 # Each rule on an item's ids: the column, and the export in which its value must occur.
@@ -86,8 +86,8 @@ def split_review_records(records: DataFrame, folder: str) -> Split:
     score = F.nullif(F.regexp_extract("review_score", WHOLE_NUMBER, 1), F.lit("")).cast("bigint")
     records = records.select("record_no", "csv_text")
     with cached(parse_records(records, "csv_text", REVIEW_FIELDS)) as parsed:
-        reviews = parsed.where("NOT too_long").select("record_no", *REVIEW_FIELDS)
-        rejected = parsed.where("too_long").select("record_no", "csv_text")
+        reviews = parsed.where(F.isnull(FAULT)).select("record_no", *REVIEW_FIELDS)
+        rejected = parsed.where(F.isnotnull(FAULT)).select("record_no", "csv_text")
         return _store(reviews.withColumn("review_score", score), rejected, folder)
 
 

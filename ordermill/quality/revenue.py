@@ -9,7 +9,8 @@ from ordermill.functions.numbers import total
 from ordermill.operators.joins import enrich, lookup, with_keys
 from ordermill.operators.profile import stack
 from ordermill.plans import metrics, star
-from ordermill.plans.sales import header_copies, sales
+from ordermill.plans.sales import sales
+from ordermill.plans.star import header_copies
 from ordermill.scratch import materialize
 from ordermill.sources.schemas import CATEGORY, ENGLISH_CATEGORY, Sources
 

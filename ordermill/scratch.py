@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill import files
 
 _made_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +57,23 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(hadoop_path, True)
 
 
+def note_own(folder: str) -> None:
+    """Record that this process has just written the Parquet table in `folder`."""
+    _own_folders.add(folder)
+
+
+def remove_own(spark: SparkSession, *folders: str) -> None:
+    """Delete those of the tables that this process wrote; any other is left alone.
+
+    The mark of completion goes first, so that a half-deleted table is never read.
+    """
+    for folder in _own_folders.intersection(folders):
+        for path in (f"{folder}/_SUCCESS", folder):
+            file_system, hadoop_path = files.locate(spark, path)
+            file_system.delete(hadoop_path, True)
+        _own_folders.remove(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block; lost parts are recomputed."""

@@ -79,3 +79,8 @@ def concurrently(
             return {item: future.result() for item, future in zip(items, futures)}
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions `concurrently`, and return their results in order."""
+    return list(concurrently(spark, lambda action: action(), actions).values())

@@ -3,12 +3,14 @@
 import csv
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from ordermill.sinks.versioned import VersionedTable
@@ -39,6 +41,13 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def altered_copy(folder: str, target: Path, alter: Callable[[str, pa.Table], pa.Table]) -> str:
+    """Copy every table of `folder` to `target` through a function of its name and its rows."""
+    for table in Path(folder).glob("*.parquet"):
+        pq.write_table(alter(table.stem, pq.read_table(table)), target / table.name)
+    return str(target)
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """A DataFrame's rows as plain tuples, in its own order."""
     return [tuple(row) for row in df.collect()]

@@ -11,6 +11,18 @@ NAN = float("nan")
 def test_only_a_column_named_exactly_index_is_dropped(spark):
     assert cleaning.drop_export_index(spark.sql("SELECT 1 AS index, 2 AS a")).columns == ["a"]
     assert cleaning.drop_export_index(spark.sql("SELECT 1 AS Index")).columns == ["Index"]
+    both = cleaning.drop_export_index(spark.sql("SELECT 1 AS Index, 2 AS index"))
+    assert (both.columns, rows(both)) == (["Index"], [(1,)])
+
+
+def test_columns_are_renamed_by_position_alone(spark):
+    df = spark.sql("SELECT 1 AS a, 'x' AS A, NULL AS a")
+    renamed = cleaning.rename_columns(df, ["b", "a", "c.d"])
+    assert renamed.dtypes == [("b", "int"), ("a", "string"), ("c.d", "void")]
+    assert rows(renamed) == [(1, "x", None)]
+    for names in ("ab", "abcd"):
+        with pytest.raises(ValueError, match="names"):
+            cleaning.rename_columns(df, list(names))
 
 
 def test_time_columns_are_picked_by_name_with_overrides(spark):
@@ -33,7 +45,7 @@ def test_the_whole_first_row_wins_and_null_keys_are_one_group(spark, partitions)
         "index long, value string, key string",
     ).repartition(partitions)
     assert_same_rows(dedup.first_rows(df, "key"), [(None, "a"), ("y", None), ("z", "A")])
-    assert rows(dedup.count_duplicates(df, "key")) == [(5, 3, 2)]
+    assert rows(dedup.count_duplicates(df, "key")) == [("*", 5, 5, 0), ("key", 5, 3, 2)]
 
 
 def test_keeping_the_first_row_needs_a_position(spark):

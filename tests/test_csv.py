@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ordermill.operators.cleaning import FILE_POSITION, drop_export_index
 from ordermill.operators.dedup import first_rows
@@ -15,11 +16,11 @@ from ordermill.quality.queries import csv_parse_records
 from ordermill.session import changed_settings
 from ordermill.sinks.csv import read_export, write_csv
 from ordermill.sources.csv import NULL_TOKENS, read_csv, with_inferred_types
-from ordermill.sources.folder import read_csv_sources
-from ordermill.sources.large_csv import read_csv_in_parallel
+from ordermill.sources.folder import read_csv_sources, with_record_numbers
 from tests.support import assert_same_rows, read_parts, rows
 
 AWKWARD = ["a,b", 'say "hi"', '"', "a\nb", "cr\r\nlf", " padded ", "back\\", '\\"', "#x", "é😀"]
+AWKWARD += ["lone\rcr", "a\n   \nb"]
 
 
 def as_record(fields, quoting=csv.QUOTE_MINIMAL):
@@ -34,18 +35,22 @@ def write_file(path, records, quoting=csv.QUOTE_MINIMAL, line_end="\n"):
     return str(path)
 
 
+def in_file_order(df):
+    return drop_export_index(df.orderBy(FILE_POSITION))
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_fields_arrive_unchanged_and_tokens_become_null(spark, tmp_path, quoting):
     values = [*AWKWARD, "none", " NA", "x" * 100_000, *NULL_TOKENS]
     path = write_file(tmp_path / "t.csv", [("n", "value"), *enumerate(values)], quoting)
     expected = [(n, None if value in NULL_TOKENS else value) for n, value in enumerate(values)]
-    assert rows(read_csv(spark, path, {"n": "bigint"})) == expected
+    assert rows(in_file_order(read_csv(spark, path, {"n": "bigint"}))) == expected
 
 
 def test_windows_line_ends_and_a_byte_order_mark_are_accepted(spark, tmp_path):
     records = [("\ufeffzip", "count"), ("01037", "4.0"), ("7",), ("8", "many")]
     path = write_file(tmp_path / "t.csv", records, line_end="\r\n")
-    df = read_csv(spark, path, {"count": "bigint"})
+    df = in_file_order(read_csv(spark, path, {"count": "bigint"}))
     assert df.columns == ["zip", "count"]
     assert rows(df) == [("01037", 4), ("7", None), ("8", None)]
 
@@ -76,7 +81,7 @@ def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path,
     write_file(tmp_path / "sellers.csv", [("seller_id", "a", "b.c"), *records], line_end=line_end)
     sellers = read_csv_sources(spark, str(tmp_path), "sellers")["sellers"]
     assert sellers.rdd.getNumPartitions() > 1
-    in_order = drop_export_index(sellers.orderBy(FILE_POSITION))
+    in_order = in_file_order(sellers)
     assert in_order.columns == ["seller_id", "a", "b.c"]
     assert rows(in_order) == [tuple(None if f == "NA" else f for f in row) for row in records]
 
@@ -84,10 +89,46 @@ def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path,
 @pytest.mark.usefixtures("tiny_splits")
 def test_stray_quotes_in_a_large_file_do_not_merge_records(spark, tmp_path):
     (tmp_path / "t.csv").write_text("n,text\n" + '1,5" nail\n2,plain\n3,"a\nb"\n' * 2000)
-    found = rows(read_csv_in_parallel(spark, str(tmp_path / "t.csv")))
+    found = rows(in_file_order(read_csv(spark, str(tmp_path / "t.csv"))))
     assert found == [("1", '5" nail'), ("2", "plain"), ("3", "a\nb")] * 2000
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ['"a\r\nb"', '"\n  \n\n"', '"x,y\nn,a,b\n""z"",\n"']])
+def test_every_split_size_gives_the_standard_librarys_records(spark, tmp_path, line_end, breaks):
+    rng = random.Random(3)
+    fields = ['"a\rb"', '5" nail', '"half"quoted', '""""', "é😀", " ", "plain", *breaks]
+    lines = [",".join([str(n), *rng.choices(fields, k=2)]) for n in range(150)]
+    lines = [line for record in lines for line in [record, *rng.choice([[], [], [""], ["  "]])]]
+    text = line_end.join(["n,a,b", *lines, *["n,a,b"] * len(breaks)])
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    records = [record for record in csv.reader(io.StringIO(text, newline="")) if len(record) > 1]
+    expected = [(number, *record) for number, record in enumerate(records)][1:]
+    for split_bytes, tasks in [(2**27, 1), (500, 3), (61, 64)]:
+        settings = {"maxPartitionBytes": split_bytes, "minPartitionNum": tasks}
+        with changed_settings(spark, {f"spark.sql.files.{k}": str(n) for k, n in settings.items()}):
+            numbered = with_record_numbers(read_csv(spark, str(tmp_path / "t.csv")))
+        assert_same_rows(numbered, expected)
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_quote_that_is_never_closed_does_not_swallow_the_file(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('"n","two\nlines"\n0,"a\nb"\n1,"open\n' + "2,plain\n" * 3000)
+    df = in_file_order(read_csv(spark, str(tmp_path / "t.csv")))
+    assert df.columns == ["n", "two\nlines"]
+    assert rows(df) == [("0", "a\nb"), ("1", "open"), *[("2", "plain")] * 3000]
+
+
+def test_part_files_follow_each_other_by_name_and_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("k,v\n1,first\n")
+    (tmp_path / "b.csv").write_text("k,v\n" + "1,later\n" * 50)
+    (tmp_path / "c.csv").write_text("")
+    assert rows(first_rows(read_csv(spark, str(tmp_path)), "k")) == [("1", "first")]
+    (tmp_path / "c.csv").write_text("v,k\nswapped,2\n")
+    with pytest.raises(PySparkException, match="different header.*c.csv"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_types_are_inferred_from_every_value(spark, tmp_path):
     columns = {
         "whole": (["01037", " -5 ", "NA"], "integer", [1037, -5, None]),
@@ -101,7 +142,7 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
     path = write_file(tmp_path / "t.csv", [list(columns), *zip(*texts)])
     typed, report = with_inferred_types({"t": read_csv(spark, path)})
     assert [row.inferred_type for row in report.collect()] == list(kinds)
-    assert rows(typed["t"]) == list(zip(*values))
+    assert rows(in_file_order(typed["t"])) == list(zip(*values))
 
 
 def test_written_files_are_plain_csv_and_read_back_unchanged(spark, tmp_path):

@@ -108,3 +108,19 @@ def test_great_circle_distances(spark):
     distance = geo.great_circle_km(origin, "value")
     km = evaluate(spark, distance, places, "struct<lat:double,lng:double>")
     assert km == [0.0, pytest.approx(111.194927), pytest.approx(20015.086796), None]
+
+
+def test_each_value_takes_iso_or_else_the_first_format_that_fits_wholly(spark):
+    cases = {
+        "2018-11-04T00:30:00Z": "2018-11-04 00:30:00",
+        " 04/11/2018 00:30:05 ": "2018-11-04 00:30:05",
+        "01/02/2024": "2024-02-01 00:00:00",
+        "02/13/2024": "2024-02-13 00:00:00",
+        **dict.fromkeys(["31/02/2024", "01/02/2024 25:00:00", "01/02/2024 x", "", None]),
+    }
+    formats = ["DD/MM/YYYY HH:MM:SS", "DD/MM/YYYY", "MM/DD/YYYY"]
+    texts = spark.createDataFrame(zip(cases), "text string")
+    parsed = texts.select("text", times.parse_any_format("text", formats).cast("string"))
+    assert dict(parsed.collect()) == cases
+    with pytest.raises(ValueError, match="YYYY"):
+        times.parse_any_format("text", ["DD/MM"])
