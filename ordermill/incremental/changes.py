@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import quoted
 from ordermill.operators.dedup import keep_highest
+from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import OrderedRows
+from ordermill.operators.skew import salt_hot_keys
 
 # The sequence in which an order's changes happened, whenever they arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -20,6 +23,20 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return keep_highest(changes, "order_id", CHANGE_ORDER)
 
 
+def as_headers(upserts: DataFrame, headers: DataFrame) -> DataFrame:
+    """The headers that `upserts` carry, in the columns of the export `headers`."""
+    aligned = headers.limit(0).unionByName(upserts, allowMissingColumns=True)
+    return aligned.select(*map(quoted, headers.columns))
+
+
+def apply_changes(headers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The export with all rows of each changed order replaced by its latest header, or deleted."""
+    decided = deciding_changes(changes)
+    salted = salt_hot_keys(headers, "order_id")
+    untouched = lookup(salted, decided.select("order_id"), "order_id", "anti")
+    return untouched.union(as_headers(decided.where(~is_delete()), headers))
+
+
 def consecutive_batches(df: DataFrame, position: Column, count: int) -> list[DataFrame]:
     """Cut all rows into `count` batches of similar size, along a numeric, non-null `position`."""
     shares = [part / count for part in range(1, count)]

@@ -6,8 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import quoted
-from ordermill.incremental.changes import deciding_changes, is_delete
+from ordermill.incremental.changes import as_headers, deciding_changes, is_delete
 from ordermill.operators.cleaning import drop_export_index
 from ordermill.operators.joins import lookup
 from ordermill.operators.profile import stack
@@ -98,9 +97,7 @@ class FactStore:
 
 def _fact_rows(sources: Sources, upserts: DataFrame) -> DataFrame:
     """The stored fact rows of the orders whose new headers are `upserts`."""
-    exported = drop_export_index(sources["order_headers"])
-    headers = exported.limit(0).unionByName(upserts, allowMissingColumns=True)
-    headers = headers.select(*map(quoted, exported.columns))
+    headers = as_headers(upserts, drop_export_index(sources["order_headers"]))
     items = salt_hot_keys(sources["order_items"], "order_id")
     items = materialize(lookup(items, upserts.select("order_id"), "order_id", "semi"))
     changed_sources = {**sources, "order_headers": headers, "order_items": items}

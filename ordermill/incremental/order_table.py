@@ -41,6 +41,10 @@ class OrderTable:
         ]
         self._table.upsert(self._table.next_version(), marked.select(*columns))
 
+    def compact(self) -> None:
+        """Fold all batches into one set of files. Deleted orders stay behind as hidden rows."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The remaining orders with their `last_change_id`, which is null for untouched ones."""
         current = self._table.read().where("NOT deleted").drop("deleted", "changed_at")

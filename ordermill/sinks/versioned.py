@@ -2,25 +2,31 @@
 
 Each batch goes to a folder of its own, which readers see only once Spark has marked the write as
 complete. Nothing is changed in place, and a batch that is replayed finds its folder and is skipped.
-A table has one writer at a time.
+A table has one writer at a time. A superseded folder is deleted if this process wrote it; those of
+earlier runs are ignored by readers, and are left for their owner to remove.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill import files
+from ordermill import files, scratch
 from ordermill.operators.joins import enrich
 
+# A replayed batch needs the snapshot before its own, and a reader may still be on the one before.
+KEPT_SNAPSHOTS = 3
+FILE_BYTES = 128 << 20
+
 
 class NothingStored(LookupError):
     """A table was read before its first version was complete."""
 
 
 class VersionedTable:
-    """A series of numbered Parquet folders: whole snapshots, or the parts of a growing table."""
+    """A series of numbered Parquet folders: whole snapshots, or the batches of a table."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -41,30 +47,27 @@ class VersionedTable:
 
     def commit(self, version: int, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `df` as `version`, unless that version is complete, and return the stored rows."""
-        if not files.exists(self.spark, f"{self.path(version)}/_SUCCESS"):
-            (
-                df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .option("partitionOverwriteMode", "static")
-                .parquet(self.path(version), mode="overwrite", partitionBy=list(partition_by))
-            )
+        _write_once(df, self.path(version), partition_by)
         return self.read([version], df.schema)
 
+    def replace(self, version: int, snapshot: DataFrame) -> DataFrame:
+        """Commit a whole snapshot, and let the oldest ones expire."""
+        stored = self.commit(version, snapshot)
+        self.expire(self.versions()[:-KEPT_SNAPSHOTS])
+        return stored
+
+    def expire(self, versions: Sequence[int]) -> None:
+        """Delete superseded versions, as far as this process wrote them."""
+        scratch.remove_own(self.spark, *map(self.path, versions))
+
     def read(self, versions: Sequence[int], schema: StructType | None = None) -> DataFrame:
         """The rows of these versions together. Given a `schema`, no version means no rows."""
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(*map(self.path, versions))
-        if not versions:
-            raise NothingStored(f"Nothing is stored in {self.location} yet")
-        return self.spark.read.parquet(*map(self.path, versions))
+        return _read(self.spark, self.location, [self.path(number) for number in versions], schema)
 
     def latest(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
         """The newest snapshot."""
         return self.read(self.versions(before)[-1:], schema)
 
-    def appended(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
-        """The rows of every version."""
-        return self.read(self.versions(before), schema)
-
     def add_totals(self, version: int, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Commit the previous snapshot plus `increments`, summed per key.
 
@@ -78,7 +81,67 @@ class VersionedTable:
             .agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures])
             .where(" OR ".join(f"{field.name} != 0" for field in measures))
         )
-        return self.commit(version, totals)
+        return self.replace(version, totals)
+
+
+class AppendedTable:
+    """A table that grows by numbered batches, whose folders are merged as they pile up.
+
+    A merged folder is named by the range of batches that it holds, and hides every folder within
+    that range from the moment it is complete. Large folders are merged only with as much newer
+    data, so a row is rewritten a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, compact_after: int = 24):
+        self.spark = spark
+        self.location = location
+        self.compact_after = compact_after
+        self._batches = VersionedTable(spark, location)
+
+    def append(self, version: int, rows: DataFrame) -> DataFrame:
+        """Add a batch under an ascending `version`, unless it is there, and return its rows.
+
+        Only earlier batches are merged here, so the latest one can always be replayed.
+        """
+        if len(self._visible(version)) >= self.compact_after:
+            self.compact(before=version)
+        if any(version in part and len(part) > 1 for part in self._visible()):
+            return rows
+        return self._batches.commit(version, rows)
+
+    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+        """All rows, or those of the batches `before` one. Given a `schema`, there may be none."""
+        paths = [self._path(part) for part in self._visible(before)]
+        return _read(self.spark, self.location, paths, schema)
+
+    def compact(self, before: int | None = None) -> None:
+        """Merge the small folders at the table's end, and delete those that are hidden."""
+        parts, size = [], 0
+        for part in reversed(self._visible(before)):
+            own = sum(files.sizes(self.spark, self._path(part)))
+            if parts and own > max(FILE_BYTES, 2 * size):
+                break
+            parts, size = [part, *parts], size + own
+        if len(parts) > 1:
+            rows = self.spark.read.parquet(*map(self._path, parts))
+            merged = range(parts[0].start, parts[-1].stop)
+            _write_once(rows.coalesce(math.ceil(size / FILE_BYTES)), self._path(merged))
+        hidden = set(self._complete()) - set(self._visible())
+        scratch.remove_own(self.spark, *map(self._path, hidden))
+
+    def _path(self, part: range) -> str:
+        return self._batches.path(part[0]) + (f"-{part[-1]:010d}" if len(part) > 1 else "")
+
+    def _complete(self) -> list[range]:
+        names = files.finished_subfolders(self.spark, self.location)
+        return [range(int(name[1:].split("-")[0]), int(name[-10:]) + 1) for name in names]
+
+    def _visible(self, before: int | None = None) -> list[range]:
+        parts: list[range] = []
+        for part in sorted(self._complete(), key=lambda part: (part.start, -part.stop)):
+            if not parts or part.start >= parts[-1].stop:
+                parts.append(part)
+        return [part for part in parts if before is None or part.start < before]
 
 
 class KeyedTable:
@@ -118,10 +181,17 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Merge one batch under an ascending `version`, and return the batch's own winners."""
-        winners = self._batches.commit(version, self.resolve(rows))
-        if len(self._unfolded(version + 1)) >= self.compact_after:
-            self._bases.commit(version, self.read(before=version + 1))
-        return winners
+        if len(self._unfolded(version)) >= self.compact_after:
+            self.compact(before=version)
+        return self._batches.commit(version, self.resolve(rows))
+
+    def compact(self, before: int | None = None) -> None:
+        """Fold the batches, or those `before` one, into a new base, and delete what it replaces."""
+        if unfolded := self._unfolded(before):
+            self._bases.commit(unfolded[-1], self.read(before).hint("rebalance"))
+        if bases := self._bases.versions(before):
+            self._bases.expire(bases[:-1])
+            self._batches.expire(self._batches.versions(bases[-1] + 1))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a version. Only touched keys are resolved."""
@@ -146,3 +216,23 @@ class KeyedTable:
     def _parts(self, before: int | None, schema: StructType) -> tuple[DataFrame, DataFrame]:
         batches = self._batches.read(self._unfolded(before), schema)
         return self._bases.latest(before, schema), batches
+
+
+def _write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    if not files.exists(df.sparkSession, f"{path}/_SUCCESS"):
+        (
+            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("partitionOverwriteMode", "static")
+            .parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        )
+        scratch.note_own(path)
+
+
+def _read(
+    spark: SparkSession, location: str, paths: Sequence[str], schema: StructType | None
+) -> DataFrame:
+    if schema is not None:
+        return spark.read.schema(schema).parquet(*paths)
+    if not paths:
+        raise NothingStored(f"Nothing is stored in {location} yet")
+    return spark.read.parquet(*paths)

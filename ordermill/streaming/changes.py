@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.functions.columns import quoted
-from ordermill.functions.times import as_instant, hour_start, parse_timestamp, year_month
+from ordermill.functions.times import hour_start, parse_timestamp, year_month
 from ordermill.incremental.changes import CHANGE_ORDER, deciding_changes, is_delete
 from ordermill.operators.joins import enrich
 from ordermill.scratch import materialize, release
-from ordermill.sinks.versioned import KeyedTable, VersionedTable
+from ordermill.sinks.versioned import AppendedTable, KeyedTable, VersionedTable
 from ordermill.sources.schemas import PURCHASED_AT
-from ordermill.streaming.job import StreamingJob
+from ordermill.streaming.job import StreamingJob, in_time_range_of
 
 # State that grows with the feed belongs in RocksDB rather than on the executors' heaps.
 STATE_ON_DISK = {
@@ -62,42 +61,31 @@ class OrderStatusCounts(StreamingJob):
 class HourlyActivity(StreamingJob):
     """Count changes per clock hour of `changed_at`, each once, and set late ones aside.
 
-    The feed must come in `received_at` order, give or take `reordering`. The watermark follows
-    that column and only serves to forget old changes. Lateness is a property of the change itself,
-    so the counts do not depend on batch boundaries and the last hours need no closing event.
+    Files may arrive in any order and after any delay, so there is no watermark. The ids seen so far
+    are stored instead, and since a copy has the `received_at` of its original, a batch reads only
+    those within its own range of that column. Lateness is a property of the change itself, so the
+    counts do not depend on batch boundaries and the last hours need no closing event.
     """
 
-    SETTINGS = {**STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        late_after: timedelta = timedelta(hours=24),
-        reordering: str = "1 day",
+        self, spark: SparkSession, location: str, late_after: timedelta = timedelta(hours=24)
     ):
         super().__init__(spark, location)
         self.late_after = late_after
-        self.reordering = reordering
+        self._seen = AppendedTable(spark, f"{location}/seen_changes")
         self._counts = VersionedTable(spark, f"{location}/hourly_counts")
-        self._late = VersionedTable(spark, f"{location}/late_changes")
+        self._late = AppendedTable(spark, f"{location}/late_changes")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Unlike `dropDuplicates`, an aggregation merges a flood of copies before the shuffle.
-        batch_time = F.current_timestamp()
-        first_deliveries = (
-            stream.withColumns({"_received": as_instant("received_at"), "_batch": batch_time})
-            .withWatermark("_received", self.reordering)
-            .groupBy("_received", F.struct(*map(quoted, stream.columns)).alias("change"))
-            .agg(F.min("_batch").alias("first_batch"))
-            .where(F.col("first_batch") == batch_time)
-            .select("change.*")
-        )
-        return first_deliveries.writeStream.outputMode("update").foreachBatch(self.absorb)
-
-    def absorb(self, changes: DataFrame, batch_id: int) -> None:
-        """Count the punctual changes of one batch and store its late ones."""
-        changes = materialize(changes, self.spark)
+        return stream.writeStream.foreachBatch(self.absorb)
+
+    def absorb(self, delivered: DataFrame, batch_id: int) -> None:
+        """Count the new punctual changes of one batch and store its new late ones."""
+        ids = delivered.select("change_id", "received_at")
+        seen = self._seen.read(batch_id, ids.schema).where(in_time_range_of(ids, "received_at"))
+        unseen = enrich(delivered.distinct(), seen.select("change_id"), "change_id", "anti")
+        changes = materialize(unseen, self.spark)
+        self._seen.append(batch_id, changes.select(*ids.columns))
         late = F.col("received_at") > F.col("changed_at") + F.lit(self.late_after)
         status = F.when(~is_delete(), F.col("order_status"))
         hours = (
@@ -110,7 +98,7 @@ class HourlyActivity(StreamingJob):
                 F.count_if(status == "delivered").alias("delivered_count"),
             )
         )
-        self._late.commit(batch_id, changes.where(late))
+        self._late.append(batch_id, changes.where(late))
         self._counts.add_totals(batch_id, hours, ["window_start"])
         release(changes)
 
@@ -119,7 +107,7 @@ class HourlyActivity(StreamingJob):
 
     def late_changes(self) -> DataFrame:
         """The changes that were set aside, whole and each once."""
-        return self._late.appended()
+        return self._late.read()
 
 
 class OverdueShipments(StreamingJob):
@@ -152,7 +140,7 @@ class OverdueShipments(StreamingJob):
         updated = materialize(milestones, self.spark)
         times = updated.select("latest")
         times = self._clock.latest(batch_id, times.schema).union(times)
-        clock = self._clock.commit(batch_id, times.agg(F.max("latest").alias("latest")))
+        clock = self._clock.replace(batch_id, times.agg(F.max("latest").alias("latest")))
         deadline = (F.col("shipped_at") + F.lit(self.allowed)).alias("deadline")
         watched = updated.select("order_id", "shipped_at", deadline, "closed_at").where(
             "shipped_at IS NOT NULL AND (closed_at IS NULL OR closed_at > deadline)"
@@ -160,7 +148,7 @@ class OverdueShipments(StreamingJob):
         previous = self._watchlist.latest(batch_id, watched.schema)
         others = enrich(previous, updated, "order_id", "anti")
         overdue = F.col("deadline") < clock.scalar()
-        self._watchlist.commit(batch_id, others.union(watched).withColumn("overdue", overdue))
+        self._watchlist.replace(batch_id, others.union(watched).withColumn("overdue", overdue))
         release(updated)
 
     def result(self) -> DataFrame:

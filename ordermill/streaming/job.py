@@ -2,8 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,13 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**limit).parquet(inbox)
 
 
+def in_time_range_of(batch: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
+    """A filter for stored rows whose `time` is near the batch's, which lets scans skip the rest."""
+    span = batch.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+    first, last = (F.lit(text).cast("timestamp_ntz") for text in span)
+    return F.col(time).between(first - F.lit(margin), last + F.lit(margin))
+
+
 class StreamingJob(ABC):
     """A job whose checkpoint and tables all lie in the shared folder `location`.
 

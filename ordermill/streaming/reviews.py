@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.functions.times import elapsed_days, parse_timestamp, year_month
+from ordermill.functions.times import as_instant, elapsed_days, parse_timestamp, year_month
 from ordermill.operators.cleaning import EXPORT_INDEX
 from ordermill.operators.joins import enrich, with_keys
-from ordermill.sinks.versioned import VersionedTable
+from ordermill.operators.skew import salt_hot_keys
+from ordermill.sinks.versioned import AppendedTable
 from ordermill.sources.schemas import PURCHASED_AT
-from ordermill.streaming.job import StreamingJob
+from ordermill.streaming.job import StreamingJob, in_time_range_of
 
 
 def orders_and_reviews(headers: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -40,33 +41,37 @@ class ReviewMatcher(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, within: timedelta = timedelta(days=30)):
         super().__init__(spark, location)
         self.within = within
-        self._events = VersionedTable(spark, f"{location}/events")
-        self._pairs = VersionedTable(spark, f"{location}/pairs")
+        self._events = AppendedTable(spark, f"{location}/events")
+        self._pairs = AppendedTable(spark, f"{location}/pairs")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:
         """Store one batch of events and the pairs that it completes."""
-        new = self._events.commit(batch_id, events)
-        span = new.selectExpr("string(min(happened_at))", "string(max(happened_at))").first()
-        first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
-        near = F.col("happened_at").between(first - F.lit(self.within), last + F.lit(self.within))
-        old = self._events.appended(batch_id, new.schema).where(near)
-        self._pairs.commit(batch_id, self._match(new, new.union(old)).union(self._match(old, new)))
+        new = self._events.append(batch_id, events)
+        near = in_time_range_of(new, "happened_at", self.within)
+        old = self._events.read(batch_id, new.schema).where(near)
+        self._pairs.append(batch_id, self._match(new, new.union(old)).union(self._match(old, new)))
 
     def result(self) -> DataFrame:
-        return self._pairs.appended()
+        return self._pairs.read()
 
     def _match(self, order_events: DataFrame, review_events: DataFrame) -> DataFrame:
-        headers = order_events.where("NOT is_review").selectExpr(
-            f"{EXPORT_INDEX} AS header_index", "order_id", "happened_at AS bought"
+        """Join on the salted order and on a period of time, so only near events are compared."""
+        seconds = F.unix_seconds(as_instant("happened_at"))
+        period = F.floor(seconds / (self.within.total_seconds() + 1))
+        headers = salt_hot_keys(order_events.where("NOT is_review"), "order_id")
+        headers = headers.withColumn("period", F.explode(F.array(period, period + 1)))
+        headers = headers.drop("is_review", "review_score").withColumnsRenamed(
+            {EXPORT_INDEX: "header_index", "happened_at": "bought"}
         )
-        reviews = review_events.where("is_review").selectExpr(
-            f"{EXPORT_INDEX} AS review_index", "order_id", "happened_at AS answered", "review_score"
+        reviews = salt_hot_keys(review_events.where("is_review"), "order_id")
+        reviews = reviews.withColumn("period", period).withColumnsRenamed(
+            {EXPORT_INDEX: "review_index", "happened_at": "answered"}
         )
         return (
-            enrich(headers, reviews, "order_id", "inner")
+            enrich(headers, reviews, ["order_id", "period"], "inner")
             .where(F.col("answered").between(F.col("bought"), F.col("bought") + F.lit(self.within)))
             .select(
                 "header_index",

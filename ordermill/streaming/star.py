@@ -12,9 +12,9 @@ from ordermill.functions.numbers import ratio
 from ordermill.operators.cleaning import EXPORT_INDEX
 from ordermill.operators.dedup import keep_lowest
 from ordermill.plans import metrics, star
-from ordermill.plans.sales import header_copies, product_listings, sum_items
+from ordermill.plans.sales import product_listings, sum_items
 from ordermill.scratch import materialize
-from ordermill.sinks.versioned import KeyedTable, VersionedTable
+from ordermill.sinks.versioned import AppendedTable, KeyedTable, VersionedTable
 from ordermill.sources.schemas import Sources
 from ordermill.streaming.job import StreamingJob
 
@@ -22,22 +22,31 @@ from ordermill.streaming.job import StreamingJob
 class FactAppender(StreamingJob):
     """Enrich arriving items and append them to the stored fact, each with its `source_index`.
 
-    The job keeps no state, and the log of Spark's file sink makes each batch visible exactly once.
+    Each batch is joined as a batch query, with its hot products and orders salted, and is stored
+    under its number, so a replay adds nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str, static: Sources):
         super().__init__(spark, location)
-        self._headers = materialize(star.order_side(static))
+        self._headers = materialize(star.order_side(static, "order_id"))
         self._categories = materialize(star.product_side(static))
-        self._path = f"{location}/fact_order_items"
+        self.table = appended_fact(spark, location)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         items = stream.withColumnRenamed(EXPORT_INDEX, "source_index")
-        fact = star.assemble_fact(items, self._headers, self._categories)
-        return fact.writeStream.format("parquet").option("path", self._path)
+        return items.writeStream.foreachBatch(self.absorb)
+
+    def absorb(self, items: DataFrame, batch_id: int) -> None:
+        """Append the fact rows of one batch of items."""
+        self.table.append(batch_id, star.assemble_fact(items, self._headers, self._categories))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self._path)
+        return self.table.read()
+
+
+def appended_fact(spark: SparkSession, location: str) -> AppendedTable:
+    """The table of the `FactAppender` at `location`, to read or compact without its sources."""
+    return AppendedTable(spark, f"{location}/fact_order_items")
 
 
 class MonthlyRevenue(StreamingJob):
@@ -50,7 +59,7 @@ class MonthlyRevenue(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, static: Sources):
         super().__init__(spark, location)
         headers = star.dated_headers(static["order_headers"])
-        self._copies = materialize(header_copies(headers, metrics.ORDER_COLUMNS))
+        self._copies = materialize(star.header_copies(headers, metrics.ORDER_COLUMNS))
         self._listings = materialize(product_listings(static))
         self._totals = VersionedTable(spark, f"{location}/monthly_revenue")
 

@@ -18,7 +18,7 @@ from ordermill.sinks.tables import (
     write_jdbc,
     write_parquet,
 )
-from ordermill.sinks.versioned import KeyedTable, NothingStored, VersionedTable
+from ordermill.sinks.versioned import AppendedTable, KeyedTable, NothingStored, VersionedTable
 from ordermill.sources.folder import read_sources
 from tests.support import assert_same_rows, rows
 
@@ -60,7 +60,7 @@ def test_a_failed_write_stays_invisible_and_a_replayed_one_is_skipped(spark, tmp
     table.commit(1, spark.range(5, 6))
     table.commit(1, spark.range(100))
     assert rows(table.latest()) == [(5,)]
-    assert_same_rows(table.appended(), [(0,), (5,)])
+    assert_same_rows(table.read(table.versions()), [(0,), (5,)])
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
@@ -76,7 +76,34 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_pat
         for key, age in batch:
             best[key] = max(age, best.get(key, 0))
         assert_same_rows(table.read(), best.items())
-    assert VersionedTable(spark, f"{tmp_path}/base").versions() == [1, 3]
+    assert VersionedTable(spark, f"{tmp_path}/base").versions() == [3]
+    assert VersionedTable(spark, f"{tmp_path}/batches").versions() == [4]
+
+
+def test_old_snapshots_expire_but_only_those_of_this_run(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    spark.range(1).write.parquet(table.path(0))
+    for version in range(1, 6):
+        table.replace(version, spark.range(version))
+    assert table.versions() == [0, 3, 4, 5]
+
+
+def test_appended_batches_are_merged_and_replays_and_stops_change_nothing(
+    spark, tmp_path, monkeypatch
+):
+    table = AppendedTable(spark, str(tmp_path), compact_after=3)
+    for version in (0, 1, 2, 3, 3, 1, 4):
+        table.append(version, spark.range(10 * version, 10 * version + 10))
+    assert len(list(tmp_path.iterdir())) == 3
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(scratch, "remove_own", lambda *_: None)
+        table.compact()
+    assert_same_rows(table.read(), zip(range(50)))
+    table.compact()
+    table.append(4, spark.range(999))
+    assert files.count_data_files(spark, str(tmp_path)) == 1
+    assert_same_rows(table.read(), zip(range(50)))
 
 
 def test_every_item_lands_whole_in_exactly_one_output(spark, odd, tmp_path):

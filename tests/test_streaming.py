@@ -126,6 +126,39 @@ def test_hourly_counts_skip_redelivered_changes_and_set_late_ones_aside(spark, t
     assert rows(feed.new_job().late_changes()) == [late]
 
 
+def test_a_delivery_that_is_weeks_late_loses_nothing(spark, tmp_path):
+    feed = Feed(spark, tmp_path, HourlyActivity)
+    late = {week: change(-week, "b", None, days=7 * week, delay_hours=30) for week in (1, 3, 4, 2)}
+    for week in late:
+        counts = feed.changes(change(week, "a", "created", days=7 * week), late[week], late[1])
+    assert_same_rows(counts, [(START + timedelta(7 * week), 1, 0, 1, 0) for week in late])
+    assert_same_rows(feed.new_job().late_changes(), late.values())
+
+
+def largest_file_share(stored):
+    sizes = [size for _, size in rows(stored.groupBy(F.col("_metadata.file_path")).count())]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_hot_order_in_a_batch_of_items_spreads_over_tasks(spark, sources, tmp_path):
+    feed = Feed(spark, tmp_path, FactAppender, sources)
+    flood = spark.range(4_000).selectExpr(
+        "id AS index", "'o1' AS order_id", "'p0' AS product_id", "1.0 AS price"
+    )
+    assert largest_file_share(feed.run(feed.stream(flood))) < 0.35
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_the_pairs_of_a_hot_order_spread_over_tasks(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ReviewMatcher)
+    events, day = spark.range(200).selectExpr("id AS index", "'hot' AS order_id"), "'2024-01-01'"
+    headers = events.selectExpr("*", f"{day} AS order_purchase_timestamp")
+    reviews = events.selectExpr("*", f"{day} AS review_answer_timestamp", "5L AS review_score")
+    pairs = feed.run(orders_and_reviews(feed.stream(headers, "h"), feed.stream(reviews, "r")))
+    assert pairs.count() == 200 * 200 and largest_file_share(pairs) < 0.2
+
+
 def test_alerts_follow_the_feeds_clock_and_are_withdrawn_by_late_changes(spark, tmp_path):
     feed = Feed(spark, tmp_path, OverdueShipments)
     shipments = [change(number, order_id, "shipped") for number, order_id in enumerate("abc")]
