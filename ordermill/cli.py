@@ -1,4 +1,4 @@
-"""The command line: run the batch job, a query or a streaming job."""
+"""The command line: run the batch job, a query or a streaming job, and look after their output."""
 
 import argparse
 import logging
@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.catalog import QUERIES
-from ordermill.plans.etl import run_etl
+from ordermill.incremental.order_table import OrderTable
+from ordermill.plans.compare import compare_runs
+from ordermill.plans.etl import BAD_RECORD_POLICIES, reopen_tables, run_etl
 from ordermill.plans.sales import SALES_SOURCES
 from ordermill.plans.star import FACT_SOURCES
 from ordermill.session import build_session
@@ -19,9 +21,10 @@ from ordermill.sources.schemas import SourceError
 from ordermill.streaming.changes import HourlyActivity, OrderStatusCounts, OverdueShipments
 from ordermill.streaming.job import read_arrivals
 from ordermill.streaming.reviews import ReviewMatcher, orders_and_reviews
-from ordermill.streaming.star import CustomerDimension, FactAppender, MonthlyRevenue
+from ordermill.streaming.star import CustomerDimension, FactAppender, MonthlyRevenue, appended_fact
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
+GROWING_TABLES = {"fact": appended_fact, "orders": OrderTable}
 
 # Each streaming job, with the tables that arrive and those that stand still.
 STREAMS = {
@@ -58,16 +61,36 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--database", default="ordermill", help="catalog database for the tables")
     etl.add_argument("--jdbc-url", help="also replace the tables in this external database")
     etl.add_argument("--infer-types", action="store_true", help="detect further numeric columns")
+    etl.add_argument("--bad-records", choices=BAD_RECORD_POLICIES, default="quarantine")
+    etl.add_argument(
+        "--date-format", action="append", default=[], help="also accept 'DD/MM/YYYY' or the like"
+    )
     etl.set_defaults(command=_etl)
 
+    sql = commands.add_parser("sql", help="query the eight tables that a run has stored")
+    sql.add_argument("results", help="output folder of the run")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_sql)
+
+    diff = commands.add_parser("diff", help="list what differs between the results of two runs")
+    diff.add_argument("before", help="output folder of one run")
+    diff.add_argument("after", help="output folder of the other")
+    diff.set_defaults(command=_diff)
+
+    compact = commands.add_parser("compact", help="merge the small files of a growing table")
+    compact.add_argument("table", choices=GROWING_TABLES)
+    compact.add_argument("location", help="folder of the job that feeds it, which must be stopped")
+    compact.set_defaults(command=_compact)
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one query")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from 'list'")
     run.add_argument("input", help="folder that holds the exports, as Parquet or CSV")
-    run.add_argument("--output", help="replace this folder with the result instead of showing it")
-    run.add_argument("--format", choices=WRITERS, default="parquet")
     run.set_defaults(command=_run)
+    for command in (run, sql, diff):
+        command.add_argument("--output", help="replace this folder with the result, not showing it")
+        command.add_argument("--format", choices=WRITERS, default="parquet")
 
     stream = commands.add_parser("stream", help="keep a table up to date from arriving files")
     stream.add_argument("job", choices=STREAMS)
@@ -80,7 +103,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _etl(arguments: argparse.Namespace) -> None:
     output = run_etl(
-        _session(), arguments.input, arguments.output, arguments.database, arguments.infer_types
+        _session(),
+        arguments.input,
+        arguments.output,
+        arguments.database,
+        arguments.infer_types,
+        bad_records=arguments.bad_records,
+        date_formats=arguments.date_format,
     )
     if arguments.jdbc_url:
         write_jdbc(output.tables, arguments.jdbc_url)
@@ -93,7 +122,23 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.query](_session(), arguments.input)
+    _deliver(QUERIES[arguments.query](_session(), arguments.input), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    reopen_tables(_session(), arguments.results)
+    _deliver(_session().sql(arguments.statement), arguments)
+
+
+def _diff(arguments: argparse.Namespace) -> None:
+    _deliver(compare_runs(_session(), arguments.before, arguments.after), arguments)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    GROWING_TABLES[arguments.table](_session(), arguments.location).compact()
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         WRITERS[arguments.format](result, arguments.output)
     else:

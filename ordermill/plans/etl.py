@@ -1,21 +1,24 @@
 """The whole batch job behind one call."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import files
-from ordermill.plans.report import write_report
+from ordermill.plans.report import compute_report, write_report
 from ordermill.plans.transform import RESULT_TABLES, Results, in_reading_order, transform
-from ordermill.session import concurrently
+from ordermill.session import concurrently, side_by_side
 from ordermill.sinks.csv import read_export, write_csv
-from ordermill.sinks.tables import Warehouse
-from ordermill.sources.folder import read_csv_sources
+from ordermill.sinks.tables import Warehouse, write_parquet
+from ordermill.sources.schemas import SourceError
+from ordermill.sources.staging import StagedExports, stage_exports
 
 log = logging.getLogger(__name__)
 
+BAD_RECORD_POLICIES = ("quarantine", "fail")
+
 
 @dataclass(frozen=True)
 class EtlOutput:
@@ -24,6 +27,8 @@ class EtlOutput:
     tables: Results
     csv_folder: str
     report: DataFrame
+    quarantine: DataFrame
+    exports: StagedExports
 
     def csv_tables(self) -> Results:
         """The results as read back from their CSV files."""
@@ -45,18 +50,29 @@ def run_etl(
     database: str = "ordermill",
     infer_types: bool = False,
     on_stored: Callable[[str, str], None] = log_progress,
+    bad_records: str = "quarantine",
+    date_formats: Sequence[str] = (),
 ) -> EtlOutput:
     """Turn the nine CSV exports in `input_folder` into SQL tables, CSV files and a report.
 
     The outputs go to `tables/`, `csv/` and `report/` in `output_folder`, and the tables are
     registered in `database`. `on_stored` hears of each one, with the sink (`table` or `csv`) and
     the result's name. With `infer_types`, further columns that hold numbers are stored as such.
+    Times are ISO text or in one of `date_formats`, such as `DD/MM/YYYY HH:MM:SS`.
+
+    A record with too many fields or an unreadable number reaches no result. It goes to
+    `quarantine/` with its source and reason, or with `bad_records="fail"` it stops the job.
 
-    A missing export or required column fails before anything is written. Every output depends on
+    Whatever is wrong with the exports fails before anything is replaced. Every output depends on
     this run's input alone and replaces its predecessor, so a run that stopped at any point is
     repaired by starting it again. The report is written last: a new report means a complete run.
     """
-    sources = read_csv_sources(spark, input_folder, infer_others=infer_types)
+    if bad_records not in BAD_RECORD_POLICIES:
+        raise ValueError(f"bad_records is one of {BAD_RECORD_POLICIES}; got '{bad_records}'")
+    exports = stage_exports(spark, input_folder, infer_types, date_formats)
+    if bad_records == "fail":
+        exports.require_sound()
+    sources = exports.sources()
     warehouse = Warehouse(spark, database, f"{output_folder}/tables")
     csv_folder = f"{output_folder}/csv"
 
@@ -77,8 +93,29 @@ def run_etl(
 
     tables = transform(sources, store=publish)
     emptied = publish(_leftovers(spark, warehouse, tables))
-    export(in_reading_order({**tables, **emptied}))
-    return EtlOutput(tables, csv_folder, write_report(sources, tables, f"{output_folder}/report"))
+    _, quarantine, report = side_by_side(
+        spark,
+        lambda: export(in_reading_order({**tables, **emptied})),
+        lambda: write_parquet(exports.rejected(), f"{output_folder}/quarantine"),
+        lambda: compute_report(sources, tables),
+    )
+    report = write_report(report, f"{output_folder}/report")
+    return EtlOutput(tables, csv_folder, report, quarantine, exports)
+
+
+def read_results(spark: SparkSession, output_folder: str) -> dict[str, DataFrame]:
+    """The eight tables that a run stored. A `SourceError` names those missing or incomplete."""
+    paths = {name: f"{output_folder}/tables/{name}" for name in RESULT_TABLES}
+    missing = [name for name, path in paths.items() if not files.exists(spark, f"{path}/_SUCCESS")]
+    if missing:
+        raise SourceError(f"{output_folder} lacks the table(s) {', '.join(missing)}")
+    return concurrently(spark, lambda name: spark.read.parquet(paths[name]), paths)
+
+
+def reopen_tables(spark: SparkSession, output_folder: str) -> None:
+    """Make a run's eight tables queryable by name in this session. No data is read or written."""
+    for name, table in read_results(spark, output_folder).items():
+        table.createOrReplaceTempView(name)
 
 
 def _leftovers(spark: SparkSession, warehouse: Warehouse, built: Results) -> Results:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import ratio
 from ordermill.functions.times import UNKNOWN_MONTH, elapsed_days
-from ordermill.operators.cleaning import nan_to_null
-from ordermill.operators.joins import enrich
+from ordermill.operators.cleaning import nan_to_null, rename_columns
+from ordermill.operators.joins import join_totals
+from ordermill.operators.skew import has_hot_keys
 from ordermill.plans import star
 from ordermill.sources.schemas import CATEGORY, DELIVERED_AT, ENGLISH_CATEGORY, PURCHASED_AT
 
@@ -61,17 +62,26 @@ def totals(fact: DataFrame, keys: Sequence[str], days: Column | None = None) ->
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, freight included, by purchase month and whatever the order's status."""
-    return in_month_order(fact.groupBy("year_month").agg(F.sum("item_total").alias("revenue")))
+    summed = fact.groupBy("year_month").agg(F.sum("item_total").alias("item_total"))
+    return in_month_order(rename_columns(summed, ["year_month", "revenue"]))
+
+
+def monthly_contents(table: DataFrame) -> DataFrame:
+    """A check on a stored table: each month's rows, orders and, if it has totals, revenue."""
+    revenue = F.sum("item_total") if "item_total" in table.columns else F.lit(None)
+    return table.groupBy("year_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        revenue.cast("double").alias("revenue"),
+    )
 
 
 def category_revenue(fact: DataFrame) -> DataFrame:
     """Revenue by `product_category`; rows without a category are left out."""
     category = F.col(category_column(fact))
-    return (
-        fact.where(category.isNotNull())
-        .groupBy(category.alias("product_category"))
-        .agg(F.sum("item_total").alias("revenue"))
-    )
+    named = fact.where(category.isNotNull())
+    summed = named.groupBy(category).agg(F.sum("item_total").alias("item_total"))
+    return rename_columns(summed, ["product_category", "revenue"])
 
 
 def top_categories(fact: DataFrame, count: int = TOP_CATEGORIES) -> DataFrame:
@@ -88,29 +98,29 @@ def delivery_metrics(
 
 def delivery_means(summed: DataFrame) -> DataFrame:
     """The `delivery_metrics` that follow from `totals` by month, or by anything finer."""
-    mean = ratio(F.sum("delivery_days"), F.sum("delivered_rows")).alias("avg_delivery_days")
-    return in_month_order(summed.where("delivered_rows > 0").groupBy("year_month").agg(mean))
+    mean = ratio(F.sum("delivery_days"), F.sum("delivered_rows")).alias("delivery_days")
+    means = summed.where("delivered_rows > 0").groupBy("year_month").agg(mean)
+    return in_month_order(rename_columns(means, ["year_month", "avg_delivery_days"]))
 
 
 def reviews_monthly(reviews: DataFrame, headers: DataFrame) -> DataFrame:
     """Mean review score by the month in which the reviewed order was bought.
 
     A review counts once per header row of its order, and once under the unknown month if there is
-    none. Both tables are reduced to counts per order before they meet.
+    none. The reviews are reduced to sums per order before they meet the headers.
     """
-    scores = (
-        nan_to_null(reviews.select("order_id", "review_score"))
-        .groupBy("order_id")
-        .agg(F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_count"))
-    )
-    months = star.dated_headers(headers).groupBy("order_id", "year_month").count()
-    mean = ratio(F.expr("sum(score_sum * count)"), F.expr("sum(score_count * count)"))
-    return in_month_order(
-        enrich(scores, months, "order_id")
-        .fillna({"year_month": UNKNOWN_MONTH, "count": 1})
-        .groupBy("year_month")
-        .agg(mean.alias("avg_review_score"))
+    scores = join_totals(
+        nan_to_null(reviews.select("order_id", "review_score")),
+        ["order_id"],
+        [F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_count")],
+        star.header_copies(star.dated_headers(headers), ["year_month"], counted_in=headers),
+        "left",
+        splittable=has_hot_keys(headers, "order_id"),
     )
+    mean = ratio(F.expr("sum(score_sum * copies)"), F.expr("sum(score_count * copies)"))
+    months = scores.fillna({"year_month": UNKNOWN_MONTH, "copies": 1}).groupBy("year_month")
+    means = months.agg(mean.alias("review_score"))
+    return in_month_order(rename_columns(means, ["year_month", "avg_review_score"]))
 
 
 def in_month_order(monthly: DataFrame) -> DataFrame:

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import scratch
+from ordermill.incremental.changes import apply_changes
 from ordermill.operators.cleaning import amounts_as_doubles
 from ordermill.operators.joins import enrich_from_repeats
-from ordermill.operators.profile import null_count, profile_columns
+from ordermill.operators.profile import labelled, null_count, profile_columns, stack
 from ordermill.operators.skew import salted_columns
 from ordermill.plans import metrics, star
-from ordermill.plans.report import write_report
+from ordermill.plans.compare import compare_runs
+from ordermill.plans.etl import reopen_tables
+from ordermill.plans.published import sales_by_month_and_seller_state
+from ordermill.plans.report import compute_report, write_report
 from ordermill.plans.sales import SALES_SOURCES, sales, sales_by_category
 from ordermill.plans.transform import TRANSFORM_SOURCES, summarize, transform
+from ordermill.session import side_by_side
 from ordermill.sinks.csv import export_csv, read_export
-from ordermill.sinks.tables import scratch_warehouse
+from ordermill.sinks.tables import Warehouse, scratch_warehouse, unused_database
 from ordermill.sources.folder import read_sources, read_tables
-from ordermill.sources.schemas import DELIVERED_AT
+from ordermill.sources.schemas import DELIVERED_AT, Sources
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +72,17 @@ def reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.reviews_monthly(*read_tables(spark, data_dir, "order_reviews", "order_headers"))
 
 
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the four metric tables, with the published names of its columns."""
+
+    def listed(name: str, table: DataFrame) -> DataFrame:
+        names = ",".join(table.columns)
+        return labelled(table.toDF("label", "value"), result_name=name, column_names=names)
+
+    tables = (monthly_revenue, top_categories, delivery_metrics, reviews_monthly)
+    return stack(listed(query.__name__, query(spark, data_dir)) for query in tables)
+
+
 def transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight results in one call, and summarise each of them."""
     results = transform(read_sources(spark, data_dir, *TRANSFORM_SOURCES))
@@ -76,7 +92,8 @@ def transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality report on the sources and results, and return it as stored."""
     sources = read_sources(spark, data_dir)
-    return write_report(sources, transform(sources), scratch.new_folder(spark, "report"))
+    report = compute_report(sources, transform(sources))
+    return write_report(report, scratch.new_folder(spark, "report"))
 
 
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +114,25 @@ def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(replaced, null_count=null_count)
 
 
+def reopen_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the results, reopen them from their folder alone, and query all eight in SQL."""
+    output_folder = _publish(spark, read_sources(spark, data_dir, *TRANSFORM_SOURCES))
+    reopen_tables(spark, output_folder)
+    return sales_by_month_and_seller_state(spark)
+
+
+def etl_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything in the eight results that a rerun with the change log applied would alter."""
+    sources = read_sources(spark, data_dir, *TRANSFORM_SOURCES, "order_changes")
+    headers = scratch.materialize(apply_changes(sources["order_headers"], sources["order_changes"]))
+    before, after = side_by_side(
+        spark,
+        lambda: _publish(spark, sources),
+        lambda: _publish(spark, {**sources, "order_headers": headers}),
+    )
+    return compare_runs(spark, before, after)
+
+
 def join_with_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order change (`_x`) beside the exported header that it changes (`_y`)."""
     changes, headers = read_tables(spark, data_dir, "order_changes", "order_headers")
@@ -106,3 +142,10 @@ def join_with_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
         salted_columns(headers, "order_id", ["order_id", "customer_id", *compared]),
         "order_id",
     )
+
+
+def _publish(spark: SparkSession, sources: Sources) -> str:
+    """Publish the results in a database of their own, and return the new output folder."""
+    folder = scratch.new_folder(spark, "run")
+    transform(sources, store=Warehouse(spark, unused_database(), f"{folder}/tables").publish_all)
+    return folder

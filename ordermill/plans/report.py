@@ -8,9 +8,12 @@ from ordermill.functions.numbers import format_figure, total
 from ordermill.operators.cleaning import clean, drop_export_index
 from ordermill.operators.profile import profile_tables, stack
 from ordermill.plans.transform import Results
+from ordermill.session import small_table
 from ordermill.sinks.csv import read_export, write_csv
 from ordermill.sources.schemas import Sources
 
+SECTIONS = ("source", "result", "headline")
+
 
 def as_reported(sources: Sources) -> dict[str, DataFrame]:
     """The sources as they are profiled: times parsed, NaN missing, duplicates still there."""
@@ -60,10 +63,16 @@ def build_report(sources: Sources, results: Results) -> DataFrame:
     return stack(parts)
 
 
-def write_report(sources: Sources, results: Results, path: str) -> DataFrame:
+def compute_report(sources: Sources, results: Results) -> DataFrame:
+    """Evaluate `build_report` into a small table in reading order: a few lines for each table."""
+    report = build_report(sources, results)
+    lines = sorted(report.collect(), key=lambda line: (SECTIONS.index(line.section), *line[1:3]))
+    return small_table(report.sparkSession, lines, report.schema)
+
+
+def write_report(report: DataFrame, path: str) -> DataFrame:
     """Write the report as one small CSV file, replacing an earlier one, and return it as stored."""
-    report = build_report(sources, results).repartition(1)
-    write_csv(report.sortWithinPartitions(F.desc("section"), "table_name", "metric"), path)
+    write_csv(report.coalesce(1), path)
     return read_export(report.sparkSession, path, report.schema)
 
 

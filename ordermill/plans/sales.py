@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import ColumnOrName
 from ordermill.operators.dedup import first_rows
-from ordermill.operators.joins import enrich
-from ordermill.operators.skew import salt_hot_keys
+from ordermill.operators.joins import enrich, join_totals
+from ordermill.operators.skew import has_hot_keys, salt_hot_keys
 from ordermill.plans import star
 from ordermill.plans.metrics import category_column
 from ordermill.sources.schemas import CATEGORY, ENGLISH_CATEGORY, Sources
@@ -27,13 +27,15 @@ def sales(
     """Fact rows summed per `order_id` and the given columns, as `item_rows` and `item_total`.
 
     `item_columns` are among `product_id` and the two category names, and `order_columns` are
-    taken from the dated headers.
+    taken from the dated headers. A repeated header may give its order several such rows.
     """
+    headers = sources["order_headers"]
     return sum_items(
         sources["order_items"],
         product_listings(sources, item_columns),
-        header_copies(star.dated_headers(sources["order_headers"]), order_columns),
+        star.header_copies(star.dated_headers(headers), order_columns, counted_in=headers),
         item_columns,
+        splittable=has_hot_keys(headers, "order_id"),
     )
 
 
@@ -66,25 +68,21 @@ def product_listings(sources: Sources, item_columns: Sequence[str] = ()) -> Data
     return products if names else products.where("listings > 1")
 
 
-def header_copies(headers: DataFrame, order_columns: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """The number of header rows per `order_id` and `order_columns`."""
-    return headers.groupBy("order_id", *order_columns).agg(F.count("*").alias("copies"))
-
-
 def sum_items(
-    items: DataFrame, listings: DataFrame, copies: DataFrame, item_columns: Sequence[str] = ()
+    items: DataFrame,
+    listings: DataFrame,
+    copies: DataFrame,
+    item_columns: Sequence[str] = (),
+    splittable: bool = True,
 ) -> DataFrame:
-    """The `sales` of any items, given prepared `product_listings` and `header_copies`."""
-    per_order = (
-        enrich(star.priced_items(salt_hot_keys(items, "product_id")), listings, "product_id")
-        .groupBy("order_id", *item_columns)
-        .agg(
-            F.expr("sum(coalesce(listings, 1)) AS item_rows"),
-            F.expr("sum(coalesce(listings, 1) * item_total) AS item_total"),
-        )
-    )
+    """The `sales` of any items, given prepared `product_listings` and `star.header_copies`."""
+    listed = enrich(star.priced_items(salt_hot_keys(items, "product_id")), listings, "product_id")
+    totals = [
+        F.expr("sum(coalesce(listings, 1)) AS item_rows"),
+        F.expr("sum(coalesce(listings, 1) * item_total) AS item_total"),
+    ]
     return (
-        enrich(per_order, copies, "order_id", "inner")
+        join_totals(listed, ["order_id", *item_columns], totals, copies, "inner", splittable)
         .withColumns({name: F.expr(f"{name} * copies") for name in ("item_rows", "item_total")})
         .drop("copies")
     )

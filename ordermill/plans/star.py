@@ -5,21 +5,24 @@ a key that repeats there multiplies fact rows; `ordermill.quality` shows by how
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermill.functions.columns import quoted
+from ordermill.functions.columns import ColumnOrName, quoted
 from ordermill.functions.numbers import MONEY, add_amounts
 from ordermill.functions.times import year_month
 from ordermill.operators.cleaning import clean, coerce_timestamps, drop_export_index
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.joins import enrich, with_keys
-from ordermill.operators.skew import salt_hot_keys
+from ordermill.operators.profile import labelled
+from ordermill.operators.skew import has_hot_keys, salt_hot_keys
 from ordermill.sources.schemas import APPROVED_AT, CATEGORY, ENGLISH_CATEGORY, PURCHASED_AT, Sources
 
 FACT_SOURCES = ("order_items", "order_headers", "products", "category_translation", "customers")
+DIMENSION_SOURCES = ("customers", "sellers", "products", "category_translation")
 CUSTOMER_PLACE = ("customer_city", "customer_state")
 
 
@@ -40,6 +43,24 @@ def dim_products(
     return translate(clean(first_rows(products, "product_id", columns)), translation)
 
 
+def dimensions(sources: Sources) -> dict[str, DataFrame]:
+    """The three dimensions by name."""
+    return {
+        "dim_customers": dim_customers(sources["customers"]),
+        "dim_sellers": dim_sellers(sources["sellers"]),
+        "dim_products": dim_products(sources["products"], sources["category_translation"]),
+    }
+
+
+def dimension_rows(tables: Sources) -> DataFrame:
+    """All dimensions in one list, with ids under `key_value` and addresses in shared columns."""
+    shared = {f"{entity}_id": "key_value" for entity in ("customer", "seller", "product")}
+    for part in ("zip_prefix", "city", "state"):
+        shared |= {f"customer_{part}": part, f"seller_{part}": part}
+    named = [labelled(df.withColumnsRenamed(shared), result_name=n) for n, df in tables.items()]
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+
+
 def translate(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Add the English category name; it is null for a category that is not listed."""
     return enrich(products, clean(drop_export_index(translation)), CATEGORY)
@@ -60,6 +81,18 @@ def dated_headers(headers: DataFrame) -> DataFrame:
     return _with_purchase_month(clean(drop_export_index(headers)))
 
 
+def header_copies(
+    headers: DataFrame, columns: Sequence[ColumnOrName] = (), counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Each `order_id` with `columns`, and the number of header rows, `copies`, that it stands for.
+
+    Equal rows are merged, which takes a shuffle, unless the export `counted_in` has no hot id.
+    """
+    if counted_in is None or has_hot_keys(counted_in, "order_id"):
+        return headers.groupBy("order_id", *columns).agg(F.count("*").alias("copies"))
+    return headers.select("order_id", *columns, F.lit(1).cast("long").alias("copies"))
+
+
 def orders(headers: DataFrame, *columns: str) -> DataFrame:
     """One row per order: `columns` of the first header of each non-null id, all times parsed.
 
@@ -87,9 +120,9 @@ def product_categories(product_dimension: DataFrame) -> DataFrame:
     )
 
 
-def order_side(sources: Sources) -> DataFrame:
-    """`located_headers` straight from the sources, deduplicating only the columns it needs."""
-    headers = salt_hot_keys(sources["order_headers"], "customer_id")
+def order_side(sources: Sources, *salted: str) -> DataFrame:
+    """`located_headers` straight from the sources, `salted` for joins on those further keys."""
+    headers = salt_hot_keys(sources["order_headers"], "customer_id", *salted)
     return located_headers(headers, _customer_places(sources))
 
 
@@ -113,16 +146,16 @@ def assemble_fact(items: DataFrame, headers: DataFrame, categories: DataFrame) -
     return fact.selectExpr(*map(quoted, names))
 
 
-def fact_order_items(sources: Sources, dimensions: Sources | None = None) -> DataFrame:
+def fact_order_items(sources: Sources, stored: Sources | None = None) -> DataFrame:
     """One row per item, matching header and matching translation.
 
-    Stored `dimensions`, if there are any, spare deduplicating customers and products again.
+    The `stored` dimensions, if there are any, spare deduplicating customers and products again.
     """
-    if dimensions is None:
+    if stored is None:
         customers, categories = _customer_places(sources), product_side(sources)
     else:
-        customers = dimensions["dim_customers"]
-        categories = product_categories(dimensions["dim_products"])
+        customers = stored["dim_customers"]
+        categories = product_categories(stored["dim_products"])
     headers = salt_hot_keys(sources["order_headers"], "customer_id", "order_id")
     return assemble_fact(sources["order_items"], located_headers(headers, customers), categories)
 

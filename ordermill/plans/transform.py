@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import total
 from ordermill.operators.profile import labelled, profile_table, stack
 from ordermill.plans import metrics, star
-from ordermill.plans.sales import sales
 from ordermill.scratch import materialize
+from ordermill.session import concurrently
 from ordermill.sources.schemas import Sources, check_sources
 
 Results = Mapping[str, DataFrame]
@@ -33,26 +33,16 @@ def transform(sources: Sources, store: Store | None = None) -> dict[str, DataFra
     Without a purchase time there are no monthly tables, and without a delivery time there are no
     delivery metrics. A missing required column raises a `SourceError` before anything runs.
 
-    By default the dimensions and the fact stay lazy, and the metrics are summed without them. A
-    job that keeps all results passes `store`, which is handed one layer at a time and returns the
-    stored tables; the next layer then reads those, so that no join runs twice.
+    The dimensions and then the fact are stored, and what follows reads them, so that no join runs
+    twice. They go to the shared scratch folder unless a job passes `store`, which is handed one
+    layer at a time, the metrics too, and returns the stored tables.
     """
     check_sources(sources, TRANSFORM_SOURCES)
-    dimensions = {
-        "dim_customers": star.dim_customers(sources["customers"]),
-        "dim_sellers": star.dim_sellers(sources["sellers"]),
-        "dim_products": star.dim_products(sources["products"], sources["category_translation"]),
-    }
-    if store is None:
-        fact = star.fact_order_items(sources)
-        order_columns = [name for name in metrics.ORDER_COLUMNS if name in fact.columns]
-        summary = sales(sources, [metrics.category_column(fact)], order_columns)
-        return {**dimensions, "fact_order_items": fact, **_metric_tables(sources, summary)}
-
-    dimensions = store(dimensions)
-    facts = store({"fact_order_items": star.fact_order_items(sources, dimensions)})
-    measured = store(_metric_tables(sources, facts["fact_order_items"]))
-    return {**dimensions, **facts, **measured}
+    keep = store or _keep_in_scratch
+    dimensions = keep(star.dimensions(sources))
+    facts = keep({"fact_order_items": star.fact_order_items(sources, dimensions)})
+    measured = _metric_tables(sources, facts["fact_order_items"])
+    return {**dimensions, **facts, **(store(measured) if store else measured)}
 
 
 def in_reading_order(results: Results) -> dict[str, DataFrame]:
@@ -91,8 +81,13 @@ def figures(results: Results) -> DataFrame:
     return stack(labelled(listed(name, df), result_name=name) for name, df in results.items())
 
 
+def _keep_in_scratch(layer: Results) -> Results:
+    spark = next(iter(layer.values())).sparkSession
+    return concurrently(spark, lambda name: materialize(layer[name]), layer)
+
+
 def _metric_tables(sources: Sources, fact: DataFrame) -> dict[str, DataFrame]:
-    """One pass sums the fact, or its `sales`, by month and category; three metrics share that."""
+    """One pass sums the fact by month and category; three metrics share that."""
     months = ["year_month"] if "year_month" in fact.columns else []
     summed = materialize(metrics.totals(fact, [*months, metrics.category_column(fact)]))
     tables = {"top_categories": metrics.top_categories(summed)}

@@ -6,12 +6,13 @@ import pytest
 
 from ordermill.cli import main
 from ordermill.plans import metrics, queries
-from ordermill.plans.etl import run_etl
+from ordermill.plans.compare import compare_runs, compare_tables
+from ordermill.plans.etl import reopen_tables, run_etl
 from ordermill.plans.transform import METRIC_TABLES, RESULT_TABLES, transform
 from ordermill.sinks.tables import unused_database
 from ordermill.sources.folder import read_csv_sources
 from ordermill.sources.schemas import DELIVERED_AT, ENGLISH_CATEGORY, PURCHASED_AT, SourceError
-from tests.support import read_parts, rows
+from tests.support import assert_same_rows, read_parts, rows
 
 EXPORTS = {
     "customers": """index,customer_id,customer_city,customer_state
@@ -205,3 +206,75 @@ def test_a_result_that_can_no_longer_be_built_does_not_stay_stale(spark, exports
     assert "delivery_metrics" not in stored.tables
     assert spark.table(f"{database}.delivery_metrics").count() == 0
     assert read_parts(output / "csv" / "delivery_metrics") == []
+
+
+def test_bad_records_are_set_aside_or_stop_the_job(spark, exports, tmp_path):
+    bad = {
+        "order_items": ['8,o1,p1,"1,299.00",1.00,', "9,o1,p1,1.00,1.00,,"],
+        "order_reviews": ['6,o1,4.5,"two\nlines"'],
+    }
+    spoiled = {name: EXPORTS[name] + "\n  \n".join(records) for name, records in bad.items()}
+    folder, output, database = lay_out(tmp_path / "in", **spoiled), tmp_path / "out", "spoiled"
+    stored = run_etl(spark, folder, str(output), database)
+    assert_complete(spark, output, database)
+    assert_same_rows(
+        stored.quarantine,
+        [
+            ("order_items", "bad_number", bad["order_items"][0]),
+            ("order_items", "too_many_fields", bad["order_items"][1]),
+            ("order_reviews", "bad_number", bad["order_reviews"][0]),
+        ],
+    )
+    reviews = stored.exports.counts().where("source = 'order_reviews'").drop("source")
+    assert dict(rows(reviews)) == {"loaded": 6, "bad_number": 1, "too_many_fields": 0}
+
+    written = sorted(output.rglob("*"))
+    with pytest.raises(SourceError, match="'order_items'.*'order_reviews'"):
+        run_etl(spark, folder, str(output), database, bad_records="fail")
+    assert sorted(output.rglob("*")) == written
+    assert rows(run_etl(spark, exports, str(output), database, bad_records="fail").quarantine) == []
+
+
+def test_date_formats_move_an_order_and_the_stored_runs_show_it(spark, tmp_path):
+    orders = EXPORTS["orders"].replace("junk", " 01/04/2017 ")
+    folder = lay_out(tmp_path / "in", orders=orders)
+    before, after, answer = (str(tmp_path / name) for name in ("before", "after", "answer"))
+    run_etl(spark, folder, before, unused_database())
+    assert main(["etl", folder, after, "--database=day_first", "--date-format=DD/MM/YYYY"]) == 0
+    assert_same_rows(
+        compare_runs(spark, before, after),
+        [
+            ("fact_order_items", "o6", "changed", 1, 1, f"{PURCHASED_AT},year_month"),
+            ("monthly_revenue", "2017-04", "changed", 1, 1, "revenue"),
+            ("monthly_revenue", "NaT", "removed", 1, 0, None),
+        ],
+    )
+
+    april = "SELECT revenue FROM monthly_revenue WHERE year_month = '2017-04'"
+    reopen_tables(spark, before)
+    assert rows(spark.sql(april)) == [(44,)]
+    assert main(["sql", after, april, f"--output={answer}", "--format=csv"]) == 0
+    assert read_parts(tmp_path / "answer") == [["51.50"]]
+    (tmp_path / "after" / "tables" / "dim_sellers" / "_SUCCESS").unlink()
+    with pytest.raises(SourceError, match="dim_sellers"):
+        reopen_tables(spark, after)
+
+
+def test_tables_are_compared_as_multisets_with_a_tolerance_for_means(spark):
+    before = "VALUES ('swap', 1, 'a'), ('swap', 2, 'b'), (NULL, 1, NULL), ('twice', 1, 'a')"
+    after = """VALUES ('swap', 1, 'b'), ('swap', 2, 'a'), (NULL, 1, ''), ('twice', 1, 'a'),
+        ('twice', 1, 'a'), ('new', 1, 'a')"""
+    assert_same_rows(
+        compare_tables(spark.sql(before), spark.sql(after)),
+        [
+            ("swap", "changed", 2, 2, ""),
+            (None, "changed", 1, 1, "col3"),
+            ("twice", "changed", 1, 2, None),
+            ("new", "added", 0, 1, None),
+        ],
+    )
+    before, after = (
+        spark.createDataFrame(zip("abcd", means), "year_month string, avg_review_score double")
+        for means in ([1.0, 1.0, None, None], [1.0000009, 1.0000011, None, 0.0])
+    )
+    assert_same_rows(compare_tables(before, after).select("key_value"), [("b",), ("d",)])

@@ -1,21 +1,32 @@
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.catalog import QUERIES
 from ordermill.incremental import queries
 from ordermill.incremental.changes import consecutive_batches
 from ordermill.incremental.fact_store import FactStore
 from ordermill.incremental.order_table import OrderTable
 from ordermill.plain_sql import plain_sql
 from ordermill.plans import star
+from ordermill.plans.transform import RESULT_TABLES
 from ordermill.sources.folder import read_sources, read_tables
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, assert_same_rows, failing_commit, rows
+from tests.support import (
+    altered_copy,
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_over,
+    failing_commit,
+    rows,
+)
 
 
-def test_merging_in_reverse_with_a_stop_and_a_replay_gives_the_same_orders(spark, odd, tmp_path):
+def test_reverse_order_a_stop_compaction_and_a_replay_give_the_same_orders(spark, odd, tmp_path):
     headers, changes = read_tables(spark, odd, "order_headers", "order_changes")
     table = OrderTable(spark, str(tmp_path))
     table.initialize(headers)
@@ -28,6 +39,7 @@ def test_merging_in_reverse_with_a_stop_and_a_replay_gives_the_same_orders(spark
 
     table.initialize(headers.limit(0))
     for batch in (middle, oldest, middle):
+        table.compact()
         table.merge(batch)
     assert_matches_sql(table.read(), plain_sql(queries.orders_upsert), odd)
 
@@ -37,6 +49,31 @@ def test_the_history_of_a_busy_order_is_stitched_across_tasks(spark, spread_out,
     assert_matches_sql(history, plain_sql(queries.order_status_history), odd)
 
 
+def test_the_run_diff_lists_the_keys_whose_sql_results_differ(spark, odd, tmp_path):
+    upserted = duckdb_over(odd).sql(plain_sql(queries.orders_upsert)).fetchall()
+    changed = dict(duckdb_over(odd).sql("SELECT order_id, change_id FROM order_changes").fetchall())
+
+    def with_changes(name, table):
+        if name != "order_headers":
+            return table
+        new = [dict(zip(table.column_names, (0, *row))) for row in upserted if row[0] in changed]
+        old = [row for row in table.to_pylist() if row["order_id"] not in changed]
+        return pa.Table.from_pylist(old + new, table.schema)
+
+    def counted(folder, name):
+        found = duckdb_over(folder).sql(plain_sql(QUERIES[name])).fetchall()
+        return Counter(tuple(round(v, 6) if type(v) is float else v for v in row) for row in found)
+
+    expected, folders = [], (odd, altered_copy(odd, tmp_path, with_changes))
+    for name in RESULT_TABLES:
+        before, after = sides = [counted(folder, name) for folder in folders]
+        for key in {row[0] for row in (before - after) + (after - before)}:
+            sizes = [sum(n for row, n in side.items() if row[0] == key) for side in sides]
+            expected.append((name, key, *sizes))
+    found = QUERIES["etl_run_diff"](spark, odd)
+    assert_same_rows(found.drop("change_kind", "changed_columns"), expected)
+
+
 def header(order_id, bought):
     return (order_id, "c1", "created", bought, None, None, None, None)
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ordermill.operators.cleaning import drop_export_index
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.joins import enrich, enrich_from_repeats, lookup
-from ordermill.operators.skew import salt_hot_keys
+from ordermill.operators.skew import has_hot_keys, salt_hot_keys
 from ordermill.plans import metrics, queries
 from ordermill.plans.sales import sales
+from ordermill.plans.transform import transform
+from ordermill.quality.queries import dedup_audit
 from ordermill.session import changed_settings
 from ordermill.sources.folder import read_sources
 from ordermill.sources.schemas import PURCHASED_AT
@@ -103,10 +105,29 @@ def test_metrics_do_not_pair_up_null_ids(spark, empty):
 def test_monthly_revenue_reads_only_the_columns_it_needs(spark, typical):
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(queries.monthly_revenue(spark, typical))
-    scans = {tuple(re.findall(r"(\w+):", found)) for found in re.findall(r"struct<(.*)>", plan)}
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    scans = {tuple(re.findall(r"(\w+):", found)) for found in schemas}
     assert scans == {
         ("order_id", "product_id", "price", "freight_value"),
         ("order_id", PURCHASED_AT),
         ("index", "product_id", "product_category_name"),
         ("product_category_name",),
     }
+
+
+def test_monthly_revenue_shuffles_each_side_by_order_once(spark, spread_out, typical):
+    plan = physical_plan(queries.monthly_revenue(spark, typical))
+    assert len(re.findall(r"Exchange hashpartitioning\((?!.*product|year_month)", plan)) == 2
+
+
+def test_the_results_read_the_stored_fact_and_the_audit_reads_each_table_once(spark, typical):
+    for result in transform(read_sources(spark, typical)).values():
+        assert not any("order_items" in name for name in result.inputFiles())
+    assert physical_plan(dedup_audit(spark, typical)).count("FileScan") == 9
+
+
+def test_the_more_partitions_the_rarer_a_hot_key(spark, spread_out):
+    keys = spark.range(100_000).selectExpr("if(id % 200 = 0, 0, id) AS key")
+    assert not has_hot_keys(keys, "key")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert has_hot_keys(keys, "key")
