@@ -60,13 +60,7 @@ def basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
     rows, columns = spread(wide_left, "down", "across"), spread(wide_right, "across", "down")
     # Spark's size estimates overlook the explosion, so a broadcast must be ruled out.
     wide = _paired(rows, columns.hint("merge"), ["order_id", "down", "across"])
-    return narrow_basket_mates(left, right).union(wide)
-
-
-def narrow_basket_mates(left: DataFrame, right: DataFrame, limit: int = TILE_SIZE) -> DataFrame:
-    """The `basket_mates` in baskets of at most `limit` products."""
-    narrow = F.col("basket_size").between(2, limit)
-    return _paired(_packed(left.where(narrow)), _packed(right.where(narrow)), ["order_id"])
+    return _narrow_basket_mates(left, right).union(wide)
 
 
 def products_bought_together(items: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -105,24 +99,63 @@ def products_bought_together(items: DataFrame, min_baskets: int = 2) -> DataFram
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """The number of different basket mates of each product that has any.
 
-    That is everyone in its largest basket, plus the mates from other baskets who are not in it.
+    Products that lie in the same wide baskets form a class and have the same mates there, so wide
+    baskets are counted between classes: everyone in a class's largest basket, plus the classes of
+    its other baskets that are not in that one. Mates from narrow baskets are added one by one,
+    unless their classes have met already.
     """
-    ranked = with_largest_basket(members)
-    mates = (
-        basket_mates(ranked.where("order_id != largest.order_id"), members)
-        .selectExpr("a.product_id AS owner", "a.largest.order_id", "b.product_id")
-        .distinct()
+    wide = salt_hot_keys(members.where(F.col("basket_size") > TILE_SIZE), "product_id")
+    classes = _classes(wide)
+    leaders = classes.where("product_id = leader").drop("leader")
+    ranked = with_largest_basket(enrich(wide, leaders, "product_id", "inner"))
+    homes = ranked.where("order_id = largest.order_id").withColumnRenamed("product_id", "leader")
+
+    def outside_the_largest(pairs: DataFrame) -> DataFrame:
+        inside = ranked.selectExpr("order_id", "product_id AS mate")
+        return enrich(pairs, inside, ["order_id", "mate"], "anti")
+
+    met = basket_mates(ranked.where("order_id != largest.order_id"), ranked).selectExpr(
+        "a.product_id AS leader", "a.largest.order_id", "b.product_id AS mate", "b.class_size"
     )
-    further = enrich(mates, members, ["order_id", "product_id"], "anti")
+    further = materialize(outside_the_largest(met.distinct()))
+    per_class = homes.selectExpr("leader", "basket_size - 1 AS mates")
+    per_class = per_class.union(further.select("leader", "class_size")).groupBy("leader").sum()
+
+    placed = enrich(classes, homes.selectExpr("leader", "order_id AS home"), "leader", "inner")
+    narrow = salt_hot_keys(members.where(F.col("basket_size") <= TILE_SIZE), "product_id")
+    narrow = enrich(narrow, placed, "product_id")
+    pairs = _narrow_basket_mates(narrow, narrow).selectExpr(
+        "a.product_id",
+        "b.product_id AS other",
+        "a.leader",
+        "a.home AS order_id",
+        "coalesce(b.leader, b.product_id) AS mate",
+    )
+    unmet = enrich(outside_the_largest(pairs.distinct()), further, ["leader", "mate"], "anti")
     return (
-        ranked.where("order_id = largest.order_id")
-        .selectExpr("product_id", "basket_size - 1 AS mates")
-        .union(further.selectExpr("owner", "1"))
+        enrich(classes, per_class.toDF("leader", "mates"), "leader", "inner")
+        .select("product_id", "mates")
+        .union(unmet.selectExpr("product_id", "1"))
         .groupBy("product_id")
         .agg(F.sum("mates").alias("neighbour_count"))
     )
 
 
+def _classes(members: DataFrame) -> DataFrame:
+    """Each product with the `leader` and the `class_size` of all that have just its baskets."""
+    digest = "struct(bit_xor(xxhash64(order_id)), bit_xor(xxhash64(1, order_id))) AS baskets"
+    products = members.groupBy("product_id").agg(F.expr(digest))
+    classes = products.groupBy("baskets").agg(
+        F.min("product_id").alias("leader"), F.count("*").alias("class_size")
+    )
+    return materialize(enrich(products, classes, "baskets", "inner").drop("baskets"))
+
+
+def _narrow_basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
+    narrow = F.col("basket_size").between(2, TILE_SIZE)
+    return _paired(_packed(left.where(narrow)), _packed(right.where(narrow)), ["order_id"])
+
+
 def _packed(side: DataFrame) -> DataFrame:
     return side.selectExpr("struct(*) AS member", "order_id")
 

@@ -1,15 +1,18 @@
 """Communities of products bought together, by the Louvain method (Blondel et al., 2008).
 
-In each sweep, nodes move to the neighbouring community that raises modularity most. After a few
-sweeps every community becomes one node of a smaller graph, and the search goes on there. Weights
-are whole numbers and all chance comes from hashes, so every run gives the same split.
+In each sweep, nodes move to a neighbouring community if that raises modularity. After a few sweeps
+every community becomes one node, and the search goes on between those. Weights are whole numbers
+and all chance comes from hashes, so every run gives the same split.
+
+Links are never listed. The graph is kept as the number of `products` that each `node` has in each
+`basket`, and a node's pull towards a community is a sum over its baskets of its own products times
+the community's. That is the exact weight of their links, for baskets of any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.graph.baskets import basket_members, narrow_basket_mates
-from ordermill.operators.components import relabel_edges
+from ordermill.graph.baskets import basket_members
 from ordermill.operators.joins import enrich
 from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
@@ -22,67 +25,54 @@ MIN_MODULARITY_GAIN = 0.02
 # The share of nodes that may move in one sweep. If all could, neighbours would keep swapping.
 MOVING_PERCENT = 70
 
-# Baskets with more products than this are represented by a star instead of all their pairs.
-WIDE_BASKET = 128
+# How many communities a basket puts forward in one sweep. Each sweep draws them anew.
+PROPOSALS_PER_BASKET = 4
 
 
 def product_communities(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each linked product's community, named after its smallest product, beside its category."""
-    labels = louvain(purchase_links(basket_members(items)))
-    labels = labels.where("startswith(node, 'p')").selectExpr(
-        "substring(node, 2) AS product_id", "community"
-    )
+    labels = louvain(basket_members(items)).withColumnRenamed("node", "product_id")
     communities = labels.groupBy("community").agg(
         F.min("product_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    categorised = labels.join(star.entities(products, "product_id", CATEGORY), "product_id", "left")
+    listed = star.entities(products, "product_id", CATEGORY)
+    categorised = salt_hot_keys(labels, "community").join(listed, "product_id", "left")
     return enrich(categorised, communities, "community", "inner").drop("community")
 
 
-def purchase_links(members: DataFrame, wide_basket: int = WIDE_BASKET) -> DataFrame:
-    """Edges `a`, `b`, `weight` in both directions, between nodes `p<product>` and `o<order>`.
-
-    A wide basket becomes a node of its own, tied to each of its products with the weight of all
-    that product's links in it. Every product keeps its total weight, at linear cost.
-    """
-    pairs = narrow_basket_mates(members, members, wide_basket).selectExpr(
-        "'p' || a.product_id AS a", "'p' || b.product_id AS b", "1L AS weight"
+def louvain(members: DataFrame) -> DataFrame:
+    """A stored `community` for each product, or `node`, of `basket_members` that has a link."""
+    graph = members.where("basket_size > 1").selectExpr(
+        "product_id AS node", "order_id AS basket", "basket_size", "1L AS products"
     )
-    spokes = members.where(F.col("basket_size") > wide_basket).selectExpr(
-        "'p' || product_id AS a", "'o' || order_id AS b", "basket_size - 1 AS weight"
-    )
-    return _summed(pairs.union(spokes).union(spokes.select("b", "a", "weight")))
-
-
-def louvain(edges: DataFrame) -> DataFrame:
-    """A stored `community` for each `node` of weighted edges that are listed in both directions."""
-    graph, levels, modularity = materialize(edges), [], -1.0
+    levels, modularity = [], -1.0
     while True:
-        nodes = _single_communities(graph)
+        nodes = materialize(_single_communities(graph))
         previous, (total_weight, modularity) = modularity, _quality(nodes)
         if levels and modularity - previous < MIN_MODULARITY_GAIN:
             break
-        levels.append(_improve(graph, nodes, total_weight, level=len(levels)))
-        finer, graph = graph, materialize(_summed(relabel_edges(graph, levels[-1], "community")))
+        for sweep in range(SWEEPS_PER_LEVEL):
+            nodes = _sweep(graph, nodes, total_weight, seed=len(levels) * SWEEPS_PER_LEVEL + sweep)
+        levels.append(nodes)
+        merged = _placed(graph, nodes).groupBy("community", "basket", "basket_size")
+        finer, graph = graph, materialize(merged.sum("products").toDF(*graph.columns))
         release(finer)
 
     labels = levels[-1].select("node", "community")
     for level in reversed(levels[:-1]):
-        labels = enrich(level, labels.toDF("community", "final"), "community", "inner")
+        finals = labels.toDF("community", "final")
+        labels = enrich(salt_hot_keys(level, "community"), finals, "community", "inner")
         labels = labels.selectExpr("node", "final AS community")
     labels = materialize(labels)
-    release(graph, *levels)
+    release(graph, nodes, *levels)
     return labels
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-
-
 def _single_communities(graph: DataFrame) -> DataFrame:
     """Every node as a community of its own, with its `degree` and the weight `inside` it."""
-    nodes = graph.groupBy(F.col("a").alias("node")).agg(
-        F.expr("sum(weight) AS degree"), F.expr("sum(if(a = b, weight, 0)) AS inside")
+    nodes = graph.groupBy("node").agg(
+        F.expr("sum(products * (basket_size - 1)) AS degree"),
+        F.expr("sum(products * (products - 1)) AS inside"),
     )
     return nodes.withColumn("community", F.col("node"))
 
@@ -95,34 +85,44 @@ def _quality(nodes: DataFrame) -> tuple[int, float]:
     return (total, inside / total - int(squares) / total**2) if total else (1, 0.0)
 
 
-def _improve(graph: DataFrame, nodes: DataFrame, total_weight: int, level: int) -> DataFrame:
-    """Sweep over one level's nodes; returns each `node` with its `degree` and `community`."""
-    outward = salt_hot_keys(graph.where("a != b").withColumnRenamed("a", "node"), "node")
-    stored_links = materialize(enrich(outward, nodes.select("node", "degree"), "node", "inner"))
-    links = salt_hot_keys(stored_links, "b")
-    for sweep in range(SWEEPS_PER_LEVEL):
-        seed = level * SWEEPS_PER_LEVEL + sweep
-        earlier, nodes = nodes, materialize(_sweep(links, nodes, total_weight, seed))
-        release(earlier)
-    release(stored_links)
-    return nodes
+def _placed(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    return enrich(salt_hot_keys(graph, "node"), nodes, "node", "inner")
 
 
-def _sweep(links: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Let the chosen nodes weigh their own community against those of their neighbours."""
+def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Let the chosen nodes weigh their own community against the most promising other one."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = enrich(nodes, volumes, "community", "inner")
-    movers = links.where(f"pmod(xxhash64({seed}, node), 100) < {MOVING_PERCENT}")
     option = ["node", "degree", "community", "volume"]
-    options = (
-        enrich(movers, placed.selectExpr("node AS b", "community", "volume"), "b", "inner")
-        .selectExpr(*option, "weight", "false AS is_home")
-        .union(placed.selectExpr(*option, "0L", "true"))
-        .groupBy(*option)
-        .agg(F.sum("weight").alias("pull"), F.bool_or("is_home").alias("is_home"))
+    homes = enrich(salt_hot_keys(nodes, "community"), volumes, "community", "inner").select(option)
+    placed = materialize(_placed(graph, homes))
+    shares = placed.groupBy("basket", "community", "volume").agg(F.sum("products").alias("share"))
+
+    # A basket draws communities with a chance that follows their share of it.
+    draw = f"log((pmod(xxhash64({seed}, basket, community), 999983) + 1) / 999984D) / share"
+    as_drawn = Window.partitionBy("basket").orderBy(F.expr(draw).desc(), "community")
+    turn = F.row_number().over(as_drawn)
+    proposals = shares.withColumn("turn", turn).where(F.col("turn") <= PROPOSALS_PER_BASKET)
+    movers = placed.where(f"pmod(xxhash64({seed}, node), 100) < {MOVING_PERCENT}")
+    movers = movers.withColumnRenamed("community", "home").drop("volume")
+    offers = enrich(salt_hot_keys(movers, "basket", counted_in=graph), proposals, "basket", "inner")
+    offers = offers.where("community != home").withColumn("is_home", F.lit(False))
+    favourites = _best(offers, total_weight, seed)
+
+    options = favourites.union(homes.withColumn("is_home", F.lit(True)))
+    weighed = salt_hot_keys(_placed(graph, options), "basket", counted_in=graph)
+    weighed = enrich(weighed, shares.drop("volume"), ["basket", "community"], "inner")
+    moved = materialize(_best(weighed, total_weight, seed).select("node", "degree", "community"))
+    release(placed, nodes)
+    return moved
+
+
+def _best(options: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Each node's option with the highest gain in modularity, given its share of some baskets."""
+    option = "community, volume, is_home"
+    pulls = options.groupBy("node", "degree", *option.split(", ")).agg(
+        F.expr("sum(products * (share - if(is_home, products, 0))) AS pull")
     )
     gain = f"pull - degree * ((volume - if(is_home, degree, 0)) / {total_weight})"
     preference = f"struct({gain}, is_home, xxhash64(community, {seed}), community)"
-    return options.groupBy("node", "degree").agg(
-        F.expr(f"max_by(community, {preference}) AS community")
-    )
+    best = F.expr(f"max_by(struct({option}), {preference}) AS best")
+    return pulls.groupBy("node", "degree").agg(best).select("node", "degree", "best.*")

@@ -6,7 +6,6 @@ from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.graph import baskets, communities, pagerank, queries
 from ordermill.session import changed_settings
@@ -94,6 +93,17 @@ def test_one_enormous_basket_is_never_paired(spark):
     assert_same_rows(counts.count(), [(size - 1, size - 2), (size, 2), (2, 1)])
 
 
+def test_enormous_baskets_that_overlap_are_never_paired_either(spark):
+    def basket(name, start, stop):
+        return spark.range(start, stop).selectExpr(f"{name} AS order_id", "string(id) product_id")
+
+    # Small baskets pair each product with the one a hundred thousand further on.
+    pairs = basket("string(id % 100000)", 0, 200_000)
+    items = basket("'a'", 0, 100_000).union(basket("'b'", 50_000, 150_000)).union(pairs)
+    counts = baskets.neighbour_counts(baskets.basket_members(items)).groupBy("neighbour_count")
+    assert_same_rows(counts.count(), [(100_000, 100_000), (150_000, 50_000), (1, 50_000)])
+
+
 def test_communities_beat_the_catalogues_categories(spark, folder):
     found = rows(queries.product_communities(spark, folder))
     weights, listed = link_weights(item_pairs(folder)), categories(folder)
@@ -109,13 +119,20 @@ def test_planted_communities_are_found_under_any_partitioning(spark):
     orders = [groups[0], groups[0], groups[1], groups[1], groups[2], ["a0", "b0"], ["b1", "c0"]]
     items = [(str(number), product) for number, basket in enumerate(orders) for product in basket]
     members = baskets.basket_members(spark.createDataFrame(items, ["order_id", "product_id"]))
-    links = communities.purchase_links(members, wide_basket=8)
-    labels = communities.louvain(links)
-    products = labels.where(F.col("node").startswith("p"))
-    found = grouped((community, node[1:]) for node, community in rows(products))
+    labels = communities.louvain(members)
+    found = grouped((community, node) for node, community in rows(labels))
     assert sorted(map(sorted, found.values())) == groups
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(communities.louvain(links), rows(labels))
+        assert_same_rows(communities.louvain(members), rows(labels))
+
+
+def test_wide_baskets_are_split_by_their_true_weights(spark, wholesale_items):
+    items = spark.createDataFrame(wholesale_items, "order_id string, product_id string")
+    found = dict(rows(communities.louvain(baskets.basket_members(items))))
+    by_hand = {f"p{n}": sum(n >= start for start in (200, 500, 800, 900)) for n in range(930)}
+    weights = link_weights(wholesale_items)
+    assert found.keys() == {a for a, _ in weights}
+    assert modularity(weights, found) >= modularity(weights, by_hand) - 0.02
 
 
 def test_itemsets_are_all_the_frequent_sets(spark, folder):
