@@ -39,9 +39,6 @@ INPUTS = {
 # Hashing gives the models a fixed size, whatever values turn up as states.
 HASHED_SLOTS = 4096
 
-# Delivery times above this quantile are trained on as if they equalled it.
-TARGET_CAP_QUANTILE = 0.99
-
 
 def order_features(sources: Sources) -> DataFrame:
     """One row per order with its purchase time, the models' `INPUTS` and its two outcomes.
@@ -75,17 +72,14 @@ def order_features(sources: Sources) -> DataFrame:
 def fit_delivery_days(orders: DataFrame, model_path: str) -> None:
     """Fit and store a linear model of `actual_days`.
 
-    The target is capped, so that a few parcels lost for months do not bend the fit.
+    The Huber loss keeps a few parcels that were lost for months from bending the fit.
     """
-    known = orders.where("actual_days IS NOT NULL")
-    # Whole days take few values, which keeps their exact percentile cheap at any size.
-    whole_days = F.ceil("actual_days")
-    cap = known.agg(F.percentile(whole_days, TARGET_CAP_QUANTILE)).first()[0]
-    if cap is None:
+    known = orders.where("actual_days IS NOT NULL").withColumn("label", F.col("actual_days"))
+    if known.isEmpty():
         stages = [constant_stage("prediction", 0)]
     else:
-        stages = [_hasher(), LinearRegression(solver="l-bfgs", regParam=0.01, maxIter=20)]
-    fit_and_store(stages, known.withColumn("label", F.least("actual_days", F.lit(cap))), model_path)
+        stages = [_hasher(), LinearRegression(loss="huber", regParam=0.001, maxIter=50)]
+    fit_and_store(stages, known, model_path)
 
 
 def predict_delivery_days(orders: DataFrame, model_path: str) -> DataFrame:

@@ -2,31 +2,35 @@
 
 Every product has a ranked list of companions, and there is one more list of all products by
 popularity. A product's score for a customer is its best score in the lists of the customer's own
-purchases and in the popular list. So the best `count` new products always lie within the first
-`count + purchases` entries of each list, and reading just those gives the exact answer without
-scoring every customer against every product.
+purchases and in the popular list. Lists are read in blocks of growing length, and a customer stops
+reading one as soon as it cannot beat their best new products any more (Fagin's threshold
+algorithm). That gives the exact answer without scoring every customer against every product.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.graph.baskets import products_bought_together
 from ordermill.ml.common import DEFAULT_CUTOFF, before
 from ordermill.operators.joins import enrich, lookup, with_keys
 from ordermill.operators.ordered import OrderedRows
 from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, release
 from ordermill.sources.schemas import PURCHASED_AT
 
-# Two products are companions if they lie within this many steps in a customer's purchases.
+# Products bought at different times are companions within this many steps of a customer's history.
 CONTEXT_STEPS = 3
 
-# A longer history, such as a reseller's, is dealt out into sequences of about this length.
-SEQUENCE_LENGTH = 1_000
+# The first block of a list has this many entries, and each block ends this many times further on.
+FIRST_BLOCK = 16
+BLOCK_GROWTH = 4
 
 # Imaginary further companions, which make the evidence of rarely bought products count less.
 SHRINKAGE = 10
 
+SCORED = ("customer_id", "product_id", "score")
+
 
 def purchases_before(
     items: DataFrame, headers: DataFrame, cutoff: str = DEFAULT_CUTOFF
@@ -44,55 +48,77 @@ def purchases_before(
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """For every customer, the `count` best products that only others have bought, ranked from 1."""
     purchases = materialize(purchases)
-    sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("history"))
-    salted = salt_hot_keys(purchases, "customer_id")
-    histories = materialize(enrich(salted, sizes, "customer_id", "inner"))
-    # A list is cut into blocks of doubling length, so that the join fetches only its head.
-    requests = (
-        histories.selectExpr("customer_id", "history", "product_id AS list")
-        .union(sizes.selectExpr("customer_id", "history", "NULL"))
-        .withColumn("block", F.expr(f"explode(sequence(1, length(bin(history + {count}))))"))
-    )
-    lists = _ranked_lists(histories).withColumn("block", F.expr("length(bin(place))"))
-    candidates = (
-        enrich(salt_hot_keys(requests, "list"), materialize(lists), ["list", "block"], "inner")
-        .where(f"place <= history + {count}")
-        .selectExpr("customer_id", "product_id", "score", "false AS owned")
-        .union(purchases.selectExpr("customer_id", "product_id", "NULL", "true"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    rank = F.row_number().over(best_first).alias("recommendation_rank")
-    ranked = candidates.where("NOT owned").select("customer_id", rank, "product_id")
-    return ranked.where(F.col("recommendation_rank") <= count)
+    lists = materialize(_ranked_lists(purchases))
+    owned = purchases.select("customer_id", "product_id")
+    requests = owned.union(owned.selectExpr("customer_id", "NULL").distinct())
+    requests = materialize(requests.toDF("customer_id", "list"))
+    best, block = owned.limit(0).withColumn("score", F.lit(0.0)), 0
+    while True:
+        entries = lists.where(F.col("block") == block)
+        fetched = enrich(salt_hot_keys(requests, "list"), entries, "list", "inner")
+        offers = fetched.select(*SCORED).union(best.select(*SCORED))
+        earlier, best = best, materialize(_best_new(offers, owned, count))
+        block += 1
+        served, requests = requests, materialize(_still_open(requests, lists, block, best, count))
+        release(earlier, served)
+        if requests.isEmpty():
+            return best.select("customer_id", "recommendation_rank", "product_id")
+
+
+def companion_counts(purchases: DataFrame) -> DataFrame:
+    """How often each `product_id` was bought with or near the product `list`.
 
+    Products bought at one time count if that happened twice or more, however large the baskets.
+    """
+    baskets = purchases.withColumn("order_id", F.concat_ws("/", "bought_at", "customer_id"))
+    together = products_bought_together(baskets).select("product_a", "product_b", "baskets_both")
 
-def companion_counts(histories: DataFrame) -> DataFrame:
-    """How often each `product_id` was bought near the product `list`, in either direction."""
-    sequence = F.expr(f"pmod(xxhash64(product_id), ceil(history / {SEQUENCE_LENGTH}))")
-    upcoming = (
-        Window.partitionBy("customer_id", sequence)
-        .orderBy("bought_at", "product_id")
-        .rowsBetween(1, CONTEXT_STEPS)
+    histories = OrderedRows.of(purchases, ["bought_at", "product_id"], ["customer_id"])
+    placed = materialize(histories.running_sums(place=F.lit(1)).rows())
+    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT_STEPS))
+    near = (
+        placed.withColumn("place", ahead)
+        .alias("a")
+        .join(placed.alias("b"), ["customer_id", "place"])
+        .where("a.bought_at < b.bought_at")
+        .selectExpr("a.product_id AS a", "b.product_id AS b", "1L AS count")
     )
     return (
-        histories.select("product_id", F.collect_list("product_id").over(upcoming).alias("next"))
-        .selectExpr("product_id AS a", "explode(next) AS b")
-        .selectExpr("stack(2, a, b, b, a) AS (list, product_id)")
+        near.union(together)
+        .selectExpr("stack(2, a, b, b, a) AS (list, product_id)", "count")
         .groupBy("list", "product_id")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
 
 
-def _ranked_lists(histories: DataFrame) -> DataFrame:
-    """Each list's products with their `place` and `score`. The popular list is the null one.
+def _best_new(offers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    scored = offers.groupBy(*owned.columns).agg(F.max("score").alias("score"))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    new = scored.join(owned, owned.columns, "anti")
+    ranked = new.withColumn("recommendation_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("recommendation_rank") <= count)
+
+
+def _still_open(
+    requests: DataFrame, lists: DataFrame, block: int, best: DataFrame, count: int
+) -> DataFrame:
+    """The requests whose list has a further `block` that may hold one of the customer's best."""
+    heads = lists.where(F.col("block") == block).groupBy("list").agg(F.max("score").alias("head"))
+    bars = best.where(F.col("recommendation_rank") == count).select("customer_id", "score")
+    continued = enrich(salt_hot_keys(requests, "list", "customer_id"), heads, "list", "inner")
+    compared = enrich(continued, bars, "customer_id")
+    return compared.where("score IS NULL OR head >= score").select(*requests.columns)
+
+
+def _ranked_lists(purchases: DataFrame) -> DataFrame:
+    """Each list's products with their `block` and `score`. The popular list is the null one.
 
     Popularity adds less than one count, so it only orders companions that were seen equally often.
     """
-    buyers = histories.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    counts = salt_hot_keys(materialize(companion_counts(purchases)), "product_id")
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     entries = (
-        enrich(companion_counts(histories), buyers, "product_id", "inner")
+        enrich(counts, buyers, "product_id", "inner")
         .union(buyers.selectExpr("NULL", "product_id", "buyers AS count", "buyers"))
         .withColumn("evidence", F.expr("count + buyers / (buyers + 100)"))
     )
@@ -101,5 +127,6 @@ def _ranked_lists(histories: DataFrame) -> DataFrame:
         .running_sums(place=F.lit(1), seen="count")
         .rows()
         .withColumn("score", F.col("evidence") / (F.col("seen_total") + SHRINKAGE))
-        .select("list", "product_id", "place", "score")
+        .withColumn("block", F.expr(f"ceil(log({BLOCK_GROWTH}, ceil(place / {FIRST_BLOCK})))"))
+        .select("list", "product_id", "block", "score")
     )

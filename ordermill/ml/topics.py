@@ -1,156 +1,116 @@
 """Discover what reviews are about.
 
-A review is short and has one subject, so each is modelled as one topic's words mixed with the
-background words of all reviews (Zhai, Velivelli and Yu, KDD 2004). The background soaks up filler
-without a stop-word list, in any language. The model is fitted by expectation-maximisation: every
-iteration is one pass over all messages, in which each task sums its own expected word counts.
-"""
+A review is short and has one subject, so reviews are modelled as a mixture of word distributions.
+Each message holds its chance of every topic. An iteration sums these chances by term, and each
+message then weighs what all *other* messages say about its terms, which is collapsed variational
+inference of order zero (Asuncion et al., UAI 2009). A filler word is spread like the topics
+themselves and so weighs nothing, without a stop-word list and in any language.
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+The model is a table with a row for every term, so the vocabulary may have any size.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import terms
 from ordermill.operators.cleaning import position_column
-from ordermill.scratch import materialize
+from ordermill.operators.joins import enrich
+from ordermill.operators.skew import salt_hot_keys
+from ordermill.scratch import materialize, release
 
-BACKGROUND_SHARE = 0.6
 LABEL_TERMS = 6
 
-# Only the most widespread terms can mark a topic, which bounds the model. The rest are background.
-MAX_VOCABULARY = 50_000
-MIN_TERM_MESSAGES = 3
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """Each term's chance in the `background` and in each of the `topics`, and the topics' sizes."""
-
-    vocabulary: list[str]
-    background: np.ndarray
-    topics: np.ndarray
-    sizes: np.ndarray
-
-    def log_lift(self) -> np.ndarray:
-        """How much more likely each term is in a review of each topic than in the background."""
-        return np.log(BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * self.topics / self.background)
-
-    def labels(self) -> list[str]:
-        """Each topic's most telling terms."""
-        best_first = np.argsort(-self.topics * self.log_lift(), axis=0, kind="stable")
-        return [" ".join(self.vocabulary[n] for n in top) for top in best_first[:LABEL_TERMS].T]
-
-    def reader(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A self-contained function for tasks, applied to a batch of term lists.
-
-        It returns each message's chance of each topic, and the message and vocabulary number of
-        every known term.
-        """
-        known_terms, lift, prior = pa.array(self.vocabulary), self.log_lift(), np.log(self.sizes)
-
-        def read(messages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            numbers = pc.index_in(messages.flatten(), known_terms)
-            message = pc.list_parent_indices(messages).filter(numbers.is_valid()).to_numpy()
-            term = numbers.drop_null().to_numpy()
-            evidence = [np.bincount(message, topic[term], len(messages)) for topic in lift.T]
-            scores = np.column_stack(evidence) + prior
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return odds / odds.sum(axis=1, keepdims=True), message, term
+# Imaginary further messages with each term, spread like the topics, so that rare terms say little.
+PRIOR_MESSAGES = 2
 
-        return read
 
-
-def review_topics(reviews: DataFrame, count: int = 8, iterations: int = 15) -> DataFrame:
+def review_topics(reviews: DataFrame, count: int = 8, iterations: int = 12) -> DataFrame:
     """Tag each review that has a message with the likeliest of `count` subjects.
 
     `topic` counts from 1 by falling size, `topic_probability` says how sure the tag is, and
-    `topic_terms` describe the subject. All three are null for a message without a telling word.
+    `topic_terms` describe the subject. All three are null for a message without a word.
     """
+    described = ["source_index", "review_id", "review_score"]
     messages = materialize(
         reviews.where("review_message IS NOT NULL").select(
             F.col(position_column(reviews)).alias("source_index"),
-            "review_id",
-            "review_score",
+            *described[1:],
             F.array_distinct(terms("review_message")).alias("terms"),
         )
     )
-    model = fit_topics(messages, count, iterations)
-    if model is None:
-        blank = ["int(NULL) topic", "double(NULL) topic_probability", "string(NULL) topic_terms"]
-        return messages.drop("terms").selectExpr("*", *blank)
-    return tag_messages(messages, model).drop("terms")
-
-
-def fit_topics(messages: DataFrame, count: int, iterations: int) -> TopicModel | None:
-    """Fit the model to the different `terms` of each message; None if no term recurs."""
-    frequent = (
-        messages.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("messages"))
-        .where(F.col("messages") >= MIN_TERM_MESSAGES)
-        .orderBy(F.desc("messages"), "term")
-        .take(MAX_VOCABULARY)
-    )
-    if not frequent:
-        return None
-    background = _shares(np.array([[row.messages] for row in frequent]))
-    start = _shares(background * np.random.default_rng(0).lognormal(0, 0.5, (len(frequent), count)))
-    model = TopicModel([row.term for row in frequent], background, start, np.ones(count))
+    mixture = _Mixture(messages, count)
     for _ in range(iterations):
-        model = _refit(model, _expected_counts(messages, model))
-    by_size = np.argsort(-model.sizes, kind="stable")
-    return replace(model, topics=model.topics[:, by_size], sizes=model.sizes[by_size])
-
-
-def tag_messages(messages: DataFrame, model: TopicModel) -> DataFrame:
-    """Add `topic`, `topic_probability` and `topic_terms` to rows that have `terms`."""
-    read, labels = model.reader(), model.labels()
-
-    @F.arrow_udf("topic int, topic_probability double, topic_terms string")
-    def tag(term_lists: pa.Array) -> pa.Array:
-        chances, message, _ = read(term_lists)
-        best = chances.argmax(axis=1)
-        return pa.StructArray.from_arrays(
-            [pa.array(best + 1, pa.int32()), chances.max(axis=1), pa.array(labels).take(best)],
-            ["topic", "topic_probability", "topic_terms"],
-            mask=pa.array(np.bincount(message, minlength=len(best)) == 0),
+        mixture.refine()
+    return messages.select(*described).join(mixture.tags(), "source_index", "left")
+
+
+class _Mixture:
+    """Every message's `terms` with its chance `p<n>` of each topic, and the topics' totals."""
+
+    def __init__(self, messages: DataFrame, count: int):
+        self.chances = [f"p{topic}" for topic in range(count)]
+        self.worded = messages.where("size(terms) > 0").select("source_index", "terms")
+        self.all_terms = self.worded.select(F.explode("terms").alias("term"))
+        noise = [f"pmod(xxhash64('{p}', source_index), 1000) / 200D AS {p}" for p in self.chances]
+        self._adopt(self.worded.selectExpr("*", *noise))
+
+    def refine(self) -> None:
+        """Recompute every message's chances from those of all others."""
+        postings = salt_hot_keys(self._postings(), "term", counted_in=self.all_terms)
+        evidence = [
+            F.expr(f"sum(ln(greatest(all_{p} - {p}, 0) / {share!r}D + {PRIOR_MESSAGES}))")
+            + F.log(F.lit(size + 1.0))
+            for p, size, share in zip(self.chances, self.sizes, self.shares)
+        ]
+        weighed = enrich(postings, self._term_totals(), "term", "inner").groupBy("source_index")
+        logs = weighed.agg(*[value.alias(p) for p, value in zip(self.chances, evidence)])
+        earlier = self.state
+        self._adopt(self.worded.join(logs, "source_index"))
+        release(earlier)
+
+    def tags(self) -> DataFrame:
+        """Each message's `topic`, `topic_probability` and `topic_terms`."""
+        by_size = sorted(range(len(self.chances)), key=lambda topic: -self.sizes[topic])
+        chances, labels = F.array(*[self.chances[topic] for topic in by_size]), self._labels()
+        topic = F.array_position(chances, F.array_max(chances)).cast("int")
+        return self.state.select(
+            "source_index",
+            topic.alias("topic"),
+            F.array_max(chances).alias("topic_probability"),
+            F.element_at(F.lit([labels[number] for number in by_size]), topic).alias("topic_terms"),
         )
 
-    return messages.withColumn("_tag", tag("terms")).select(*messages.columns, "_tag.*")
-
-
-def _expected_counts(messages: DataFrame, model: TopicModel) -> np.ndarray:
-    """Per topic, the expected messages with each term, and in a last row all expected messages."""
-    read, (size, count) = model.reader(), model.topics.shape
-    names = [f"topic_{number}" for number in range(count)]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((count, size + 1))
-        for batch in batches:
-            chances, message, term = read(batch["terms"])
-            sums[:, :size] += [np.bincount(term, topic[message], size) for topic in chances.T]
-            sums[:, size] += chances.sum(axis=0)
-        yield pa.record_batch([np.arange(size + 1), *sums], ["term", *names])
-
-    schema = ", ".join(["term long", *[f"{name} double" for name in names]])
-    partial = messages.select("terms").mapInArrow(sum_partition, schema)
-    return np.array(sorted(partial.groupBy("term").sum(*names).collect()))[:, 1:]
-
-
-def _refit(model: TopicModel, expected: np.ndarray) -> TopicModel:
-    """Give each topic the part of its expected counts that the background does not explain."""
-    counts = expected[:-1] + model.background
-    topics = _shares(counts)
-    for _ in range(10):
-        topical = (1 - BACKGROUND_SHARE) * topics
-        topics = _shares(counts * topical / (topical + BACKGROUND_SHARE * model.background))
-    return replace(model, topics=topics, sizes=expected[-1] + 1)
-
-
-def _shares(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=0)
+    def _adopt(self, logs: DataFrame) -> None:
+        """Turn log odds into chances, store them, and total each topic's messages and terms."""
+        kept, chances = self.worded.columns, self.chances
+        peak = f"array_max(array({', '.join(chances)}))"
+        odds = logs.selectExpr(*kept, *[f"exp({p} - {peak}) AS {p}" for p in chances])
+        normalised = [f"{p} / ({' + '.join(chances)}) AS {p}" for p in chances]
+        self.state = materialize(odds.selectExpr(*kept, *normalised))
+        sums = [f"struct(sum({p}), sum({p} * size(terms)))" for p in chances]
+        totals = self.state.selectExpr(*sums).first()
+        self.sizes = [messages or 0.0 for messages, _ in totals]
+        words = [(own or 0.0) + 1 for _, own in totals]
+        self.shares = [own / sum(words) for own in words]
+
+    def _postings(self) -> DataFrame:
+        return self.state.select("source_index", F.explode("terms").alias("term"), *self.chances)
+
+    def _term_totals(self) -> DataFrame:
+        sums = [F.sum(p).alias(f"all_{p}") for p in self.chances]
+        return self._postings().groupBy("term").agg(F.count("*").alias("messages"), *sums)
+
+    def _labels(self) -> list[str]:
+        """Each topic's most telling terms: frequent in it, and more so than elsewhere."""
+        scores = [
+            f"all_{p} * ln((all_{p} / {share!r}D + 1) / (messages + 1))"
+            for p, share in zip(self.chances, self.shares)
+        ]
+        scored = self._term_totals().selectExpr("term", f"posexplode(array({', '.join(scores)}))")
+        place = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("col"), "term"))
+        best = scored.select("pos", place.alias("place"), "term").where(f"place <= {LABEL_TERMS}")
+        leading = sorted(best.collect())
+        return [
+            " ".join(term for number, _, term in leading if number == topic)
+            for topic in range(len(self.chances))
+        ]

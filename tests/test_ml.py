@@ -3,8 +3,9 @@
 import random
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -119,6 +120,14 @@ def test_topics_separate_planted_subjects(spark):
     assert len(tagged) == 401 and len(fitting) >= 360
 
 
+def test_every_review_gets_a_topic_however_large_the_vocabulary(spark):
+    word = "'term' || translate(string(id % 60000), '0123456789', 'abcdefghij')"
+    reviews = spark.range(100_000).selectExpr(
+        "id AS index", "'r' AS review_id", "5L AS review_score", f"{word} AS review_message"
+    )
+    assert topics.review_topics(reviews, iterations=1).dropna().count() == 100_000
+
+
 def test_suggested_categories_beat_the_most_common_one(spark, typical):
     found = rows(queries.product_category_imputation(spark, typical))
     listed = Counter(category for _, category, _ in found if category is not None)
@@ -223,6 +232,46 @@ def test_a_customer_who_owns_nearly_everything_gets_all_that_is_left(spark):
         assert len({*products} - {f"p{n}" for n in numbers}) == len(products)
 
 
+def plain_recommendations(histories):
+    counts, together = Counter(), Counter()
+    for history in histories.values():
+        for place, (day, a) in enumerate(history):
+            for later, b in history[place + 1 : place + 4]:
+                counts.update([(a, b), (b, a)] * (later > day))
+        for basket in by_customer(history).values():
+            together.update(permutations(basket, 2))
+    buyers = Counter(product for history in histories.values() for _, product in history)
+    counts.update({pair: count for pair, count in together.items() if count >= 2})
+    counts.update({(None, product): count for product, count in buyers.items()})
+    lists = by_customer((a, (b, count)) for (a, b), count in counts.items())
+    for customer, history in histories.items():
+        owned, scores = {product for _, product in history}, Counter()
+        for entries in (lists[name] for name in [*owned, None]):
+            total = sum(count for _, count in entries) + 10
+            for product, count in entries:
+                score = (count + buyers[product] / (buyers[product] + 100)) / total
+                scores[product] = max(scores[product], score)
+        best = sorted(scores.keys() - owned, key=lambda product: (-scores[product], product))
+        yield from ((customer, rank + 1, product) for rank, product in enumerate(best[:10]))
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_recommendations_match_a_full_scoring_even_for_a_long_history(spark):
+    rng = random.Random(9)
+    bought = {"reseller": rng.sample(range(30, 5_030), 5_000)}
+    bought |= {f"c{n}": rng.sample(range(120), rng.randint(1, 70)) for n in range(40)}
+    histories = {
+        customer: sorted((rng.randrange(len(own) // 6 + 1), f"p{n}") for n in own)
+        for customer, own in bought.items()
+    }
+    start = datetime(2020, 1, 1)
+    purchases = spark.createDataFrame(
+        [(c, p, start + timedelta(day)) for c in histories for day, p in histories[c]],
+        "customer_id string, product_id string, bought_at timestamp_ntz",
+    )
+    assert_same_rows(recommendations.recommend(purchases), plain_recommendations(histories))
+
+
 def test_segments_are_tight_and_repeatable(spark, typical):
     found = sorted(rows(queries.customer_segments(spark, typical)))
     points = np.log1p(np.maximum([row[1:4] for row in found], 0))
