@@ -10,7 +10,7 @@ from ordermill.llm.html_tokens import COMMENT_WORDS, HEADINGS, Element, tokenize
 
 # Blocks that make up running text; the first other block around them is their container.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-# How many different articles must share a text inside them before it counts as the template's.
+# How many different articles must share a title or a paragraph before it counts as the template's.
 MIN_WITNESSES = 4
 MARKED_AS_CONTENT_BONUS = 4
 MOSTLY_LINKS = 0.7
@@ -19,7 +19,11 @@ MOSTLY_LINKS = 0.7
 def article_texts(pages: Sequence[str]) -> list[str]:
     """The article of each of some pages of one site. Equal pages count as one."""
     distinct = sorted(set(pages))
-    layouts = [_Layout(page) for page in apply_template([tokenize(page) for page in distinct])]
+    parsed = apply_template([tokenize(page) for page in distinct])
+    tokens = [token for page in parsed for token in page.tokens]
+    siblings = Counter((t.element.parent, t.element.role) for t in tokens if t.is_end)
+    repeating_roles = {role for (_, role), count in siblings.items() if count > 1}
+    layouts = [_Layout(page, repeating_roles) for page in parsed]
     weights = defaultdict(list)
     for layout in layouts:
         for place, (weight, _) in layout.candidates.items():
@@ -28,11 +32,18 @@ def article_texts(pages: Sequence[str]) -> list[str]:
 
     articles = [(layout.page, layout.article(typical)) for layout in layouts]
     witnesses = sum(_is_mostly_own(page, positions) for page, positions in articles)
+    written_roles = {
+        page.tokens[at].element.role
+        for page, positions in articles
+        for at in positions
+        if not page.printed_by[at]
+    }
 
     def text(page: ParsedPage, positions: list[int]) -> str:
         def is_template(position: int) -> bool:
-            printer = page.printed_by[position]
-            return printer is not None and min(printer.pages, witnesses) >= MIN_WITNESSES
+            printer, element = page.printed_by[position], page.tokens[position].element
+            needed = MIN_WITNESSES if element.role in written_roles or element.tag == "h1" else 2
+            return printer is not None and min(printer.pages, witnesses) >= needed
 
         return "\n\n".join(page.tokens[at].text for at in positions if not is_template(at))
 
@@ -43,8 +54,9 @@ def article_texts(pages: Sequence[str]) -> list[str]:
 class _Layout:
     """A page's texts outside its furniture, and for each slot its fullest container of prose."""
 
-    def __init__(self, page: ParsedPage):
+    def __init__(self, page: ParsedPage, repeating_roles: set[int]):
         self.page = page
+        self.repeating_roles = repeating_roles
         self.elements = [t.element for at, t in enumerate(page.tokens) if at == t.element.start]
         self.content_root: dict[Element | None, Element | None] = {None: None}
         for element in self.elements:
@@ -57,11 +69,13 @@ class _Layout:
             at for at, t in enumerate(page.tokens) if t.text and t.element not in excluded
         ]
         sums = Counter({(None, e): 0 for e in self.elements if e.tag in ("article", "main")})
+        titled = {e.parent for e in self.elements if e.tag == "h1" and e.parent.parent}
         for position in self.texts:
             token, printer = page.tokens[position], page.printed_by[position]
-            container = next(e for e in _lineage(token.element) if e.tag not in PROSE_TAGS)
-            weight = (len(token.text) - token.linked) / (printer.pages**2 if printer else 1)
-            bonus = MARKED_AS_CONTENT_BONUS if self.content_root[container] else 1
+            container = self._container(position)
+            weight = (len(token.text) - token.linked) / (printer.pages**3 if printer else 1)
+            is_marked = self.content_root[container] or container in titled
+            bonus = MARKED_AS_CONTENT_BONUS if is_marked else 1
             sums[page.slots[position], container] += weight * bonus
         self.candidates = {
             (slot, container.role): (weight, container)
@@ -77,14 +91,20 @@ class _Layout:
         like = [e for e in self.elements if e.parent is body.parent and e.role == body.role]
         if len(like) > 1 and body.tag != "article" and (body.names or body.tag == "section"):
             body = body.parent
-        root = self.content_root[body]
-        region = root if root and root.tag == "article" else body
+        region = self.content_root[body] or body
         inside = [at for at in self.texts if region.start <= at < region.stop]
         chosen = [at for at in [*self._lead(region, inside), *inside] if not self._is_menu(at)]
         while len(chosen) > 1 and self._is_record(chosen[-1], like):
             chosen.pop()
         return chosen
 
+    def _container(self, position: int) -> Element:
+        """The first block around a text that is no paragraph, nor one of some divs used as such."""
+        own = self.page.tokens[position].element
+        is_bare_div = own.tag == "div" and own.stop - own.start == 3 and own.depth > 1
+        start = own.parent if is_bare_div and own.role in self.repeating_roles else own
+        return next(element for element in _lineage(start) if element.tag not in PROSE_TAGS)
+
     def _furniture(self) -> set[Element]:
         """The blocks that are marked as furniture, with all inside them but an article's title."""
         tokens = self.page.tokens
@@ -129,10 +149,7 @@ class _Layout:
         owner, _ = self.page.slots[position]
         if owner is None or not owner.repeats or owner.tags[0] not in ("article", "div"):
             return False
-        container = next(
-            e for e in _lineage(self.page.tokens[position].element) if e.tag not in PROSE_TAGS
-        )
-        return container not in bodies and {"h1", "h2", "h3"}.isdisjoint(owner.tags)
+        return self._container(position) not in bodies and {"h1", "h2", "h3"}.isdisjoint(owner.tags)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

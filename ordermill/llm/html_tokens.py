@@ -14,8 +14,11 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# Kinds of element, as the HTML standard defines them.
-UNPARSED = "iframe noembed noframes noscript script style template textarea title"
+# Kinds of element in the HTML standard. Those whose content is no running text are skipped whole.
+UNPARSED = (
+    "audio canvas iframe noembed noframes noscript script select style svg template textarea title "
+    "video"
+)
 INLINE = frozenset(
     "a abbr area b base bdi bdo big body button cite code col data del dfn em embed font head html "
     "i img input ins kbd label link mark meta nobr picture q rp rt ruby s samp small source span "
@@ -34,7 +37,7 @@ ENDED_BY_START_OF = {
 END_OF_UNPARSED = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in UNPARSED.split()}
 
 # Tags, and words in classes, ids and roles, by which a page says that something is no article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "

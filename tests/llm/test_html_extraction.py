@@ -13,6 +13,7 @@ from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_same_rows, rows
 
 LEGAL = "By reading on you accept our terms and our cookies. " * 30
+PARAGRAPHS = {"body": "<p>{}</p>", "divs": "<div>{}</div>", "sections": "<section><p>{}</section>"}
 LAYOUTS = {
     "unmarked blocks": """<div><a href=/>Home</a> <a href=/n>News</a></div><div><p>{legal}</div>
         <div><h1>{title}</h1>{body}<p>Please subscribe.</p></div><div>{advert}</div>
@@ -23,6 +24,12 @@ LAYOUTS = {
         {body}{comments}</div><div class=y>{legal}</div>""",
     "title apart": """<form><div class=k><h1>{title}</h1><div class=m>{body}</div></div>
         <div class=n>{comments}</div><input name=q><button>Go</button></form>""",
+    "divs as paragraphs": """<div class=a><div class=b><h1>{title}</h1>{divs}</div>
+        <div class=d>{comments}</div><div class=e>{legal}</div></div>""",
+    "sections": """<div class=a>{advert}</div><div class=b><h1>{title}</h1>{sections}</div>
+        <div class=e>{legal}</div>""",
+    "main": """<p>{legal}<main><h1>{title}<svg><g>icon</g></svg></h1>{sections}
+        <div><h4>What readers say</h4>{comments}</div></main>""",
     "semantic": """<body class=has-sidebar><header><h1>Site</h1></header><nav>{advert}</nav><main>
         <article><header><h1>{title}</h1><p>by {advert}</p></header><div class=ad-box>{advert}</div>
         {body}<footer>{advert}</footer></article><div id=comments>{comments}</div></main>
@@ -40,9 +47,9 @@ def site(layout, count, seed=14):
             f"<div class=c><div>{prose(rng, 2)}</div><p>{prose(rng, 40)}</p></div>"
             for _ in range(rng.randint(0, 6))
         )
-        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        bodies = {name: "".join(map(form.format, paragraphs)) for name, form in PARAGRAPHS.items()}
         page = LAYOUTS[layout].format(
-            title=title, body=body, comments=comments, advert=prose(rng, 12), legal=LEGAL
+            title=title, comments=comments, advert=prose(rng, 12), legal=LEGAL, **bodies
         )
         pages[page] = "\n\n".join([title, *paragraphs])
     return pages
