@@ -46,7 +46,7 @@ class JaccardJoin:
     key: str = "doc_id"
     text: str = "text"
     shingles_per_tile: int = 1 << 17
-    shingles_per_task: int = 1 << 20
+    shingles_per_task: int = 1 << 21
     links_per_task: int = LINKS_PER_TASK
 
     def __post_init__(self):
@@ -118,7 +118,9 @@ class JaccardJoin:
         tied = ties(keyed, classes, self.shingle_words, self.percent, self.shingles_per_task)
         tied = materialize(tied)
         labels = smallest_reachable(tied, self.links_per_task)
-        blocks = materialize(labels.join(tied, labels.node == tied.a, "semi").toDF("key", "block"))
+        blocks = labels.join(tied, labels.node == tied.a, "semi").toDF("key", "block")
+        lonely = blocks.groupBy("block").agg(F.min("key").alias("key"), F.count("*").alias("sets"))
+        blocks = materialize(blocks.join(lonely.where("sets = 1"), "key", "anti"))
         sets = self._shingled(keyed.join(broadcast_if_few(blocks), "key"), with_sets=True)
         # Bands are a little wider than partners can differ, so rounding cannot put them two apart.
         band = F.floor(F.log("size") / math.log(100.5 / self.percent)).alias("band")

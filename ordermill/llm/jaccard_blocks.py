@@ -5,8 +5,8 @@ similarity t, so the first shingle that they share has at least that many from t
 sets. Sets are tied together by each shingle that passes this test. Boilerplate comes last and ties
 nothing, and a set with enough shingles of its own belongs to no block at all.
 
-Shingles that occur in the same sets are treated as one `group`. They are counted under a shortened
-hash; a collision can only tie more sets together, never fewer.
+Shingles that occur in the same sets are treated as one `group`. Both a shingle and its `owner`, the
+set, travel as shortened hashes; a collision can only tie more sets together, never fewer.
 """
 
 import math
@@ -22,6 +22,7 @@ from ordermill.llm.batches import binaries, by_bytes, flat_bytes, scramble
 from ordermill.llm.frames import one_task_each
 from ordermill.llm.shingles import digests, shingle_sets
 
+OWNER_SHIFT = 64 - 40
 MAX_HOT_SHINGLES = 1_000_000
 # A shingle is hot if it would fill this share of a counting task, as judged by this many sightings.
 HOT_SHARE = 1 / 8
@@ -36,13 +37,13 @@ def ties(
     total = classes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
     buckets = max(math.ceil(total / shingles_per_task), 1)
     postings = _postings(texts, length, buckets, _hot_shingles(texts, length, shingles_per_task))
-    schema = "digest long, frequency long, group long, shingles long"
+    schema = "owner long, frequency long, group long, shingles long"
     shared = one_task_each(postings, "bucket", buckets).applyInArrow(_shared_groups, schema)
-    shared = shared.repartition("digest").groupBy("digest", "frequency", "group").sum("shingles")
-    from_the_end = Window.partitionBy("digest").orderBy(F.desc("frequency"), F.desc("group"))
+    shared = shared.repartition("owner").groupBy("owner", "frequency", "group").sum("shingles")
+    from_the_end = Window.partitionBy("owner").orderBy(F.desc("frequency"), F.desc("group"))
     return (
         shared.withColumn("from_here", F.sum("sum(shingles)").over(from_the_end))
-        .join(classes, "digest")
+        .join(classes.withColumn("owner", F.shiftrightunsigned("digest", OWNER_SHIFT)), "owner")
         .where(f"100 * from_here >= {percent} * size * copies")
         .selectExpr("representative AS a", "group AS b")
     )
@@ -67,7 +68,7 @@ def _hot_shingles(texts: DataFrame, length: int, shingles_per_task: int) -> np.n
 
 
 def _postings(texts: DataFrame, length: int, buckets: int, hot: np.ndarray) -> DataFrame:
-    """Every shingle with the digest of its set, packed by bucket. Hot ones are spread by row."""
+    """Every shingle with its owner, packed by bucket. Hot ones are spread by row."""
     shipped = texts.sparkSession.sparkContext.broadcast(hot)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +76,7 @@ def _postings(texts: DataFrame, length: int, buckets: int, hot: np.ndarray) -> D
         for batch in by_bytes(batches):
             shingles, offsets = shingle_sets(batch["text"], length)
             rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
+            owners = digests(shingles, offsets)[:, 0].view(np.uint64) >> np.uint64(OWNER_SHIFT)
             is_hot = hot[np.searchsorted(hot, shingles)] == shingles
             salts = scramble(batch["key"].to_numpy())[rows] * is_hot
             parcels = ((shingles ^ salts) >> np.uint64(32)).view(np.int64) % buckets * 2 + is_hot
@@ -85,11 +87,11 @@ def _postings(texts: DataFrame, length: int, buckets: int, hot: np.ndarray) -> D
                 "bucket": labels // 2,
                 "hot": labels % 2 == 1,
                 "shingles": binaries(shingles[order].astype(np.uint32), bounds),
-                "digests": binaries(digests(shingles, offsets)[rows[order], 0], bounds),
+                "owners": binaries(owners[rows[order]], bounds),
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(pack, "bucket long, hot boolean, shingles binary, digests binary")
+    return texts.mapInArrow(pack, "bucket long, hot boolean, shingles binary, owners binary")
 
 
 def _shared_groups(bucket: pa.Table) -> pa.Table:
@@ -97,7 +99,7 @@ def _shared_groups(bucket: pa.Table) -> pa.Table:
 
     def unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         shingles, _ = flat_bytes(parcels["shingles"].combine_chunks())
-        owners, _ = flat_bytes(parcels["digests"].combine_chunks())
+        owners, _ = flat_bytes(parcels["owners"].combine_chunks())
         return shingles.view(np.uint32), owners.view(np.int64)
 
     shingles, owners = unpack(bucket.filter(pc.invert(bucket["hot"])))
@@ -105,12 +107,12 @@ def _shared_groups(bucket: pa.Table) -> pa.Table:
     owners, bounds = owners[order], _run_bounds(shingles[order])
     starts, frequencies = bounds[:-1], np.diff(bounds)
     is_shared = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-    groups = np.add.reduceat(owners, starts)[is_shared]
+    groups = np.add.reduceat(scramble(owners), starts)[is_shared].view(np.int64)
     owners, frequencies = owners[np.repeat(is_shared, frequencies)], frequencies[is_shared]
 
     hot, hot_owners = unpack(bucket.filter(bucket["hot"]))
     columns = {
-        "digest": np.append(owners, hot_owners),
+        "owner": np.append(owners, hot_owners),
         "frequency": np.append(frequencies.repeat(frequencies), np.full(len(hot), HOT_FREQUENCY)),
         "group": np.append(groups.repeat(frequencies), hot),
     }
