@@ -23,6 +23,7 @@ from ordermill.scratch import materialize
 SHARD_ROWS = 9_000
 QUERY_BLOCK_ROWS = 8_000
 DEFAULT_SETTINGS = GraphSettings()
+RESULT = ("query_id", "rank", "key", "score")
 
 
 def build_index(
@@ -83,14 +84,45 @@ def search_index(
     smaller key. Queries that `build_index` would leave out get no rows, and a query meets only
     vectors of its own length. A key that repeats on either side counts once, with its best score.
     """
-    wanted, width = count + skip_own_key, max(settings.search_beam, count + 1)
+    asked, width = _usable(queries, key, vector), max(settings.search_beam, count + 1)
+    found = _search(index, asked, count, width, skip_own_key, block_rows)
+    return found.withColumnRenamed("key", key)
+
+
+def measure_recall(
+    index: DataFrame,
+    queries: DataFrame,
+    count: int = 20,
+    settings: GraphSettings = DEFAULT_SETTINGS,
+    key: str = "vec_id",
+    vector: str = "embedding",
+) -> float | None:
+    """The share of the true neighbours that `search_index` finds; None if there are none.
+
+    The true ones come from scoring every node, so pass few queries for a large index.
+    """
+    found = search_index(index, queries, count, settings, key, vector).toDF(*RESULT)
+    true = _search(index, _usable(queries, key, vector), count, None, True, QUERY_BLOCK_ROWS)
+    compared = true.select("query_id", "key").join(found, ["query_id", "key"], "left")
+    return compared.agg(F.avg(F.isnotnull("rank").cast("int"))).first()[0]
+
+
+def _search(
+    index: DataFrame,
+    asked: DataFrame,
+    count: int,
+    width: int | None,
+    skip_own_key: bool,
+    block_rows: int,
+) -> DataFrame:
+    """Send every block of queries to every shard. Without a beam `width`, all nodes are scored."""
+    wanted = count + skip_own_key
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
         schema = pa.schema({"query_id": pa.int64(), "key": pa.int64(), "score": pa.float64()})
         found = _nearest(nodes.sort_by("node"), block, wanted, width) if nodes and block else []
         return pa.Table.from_batches([pa.record_batch(part, schema) for part in found], schema)
 
-    asked = _usable(queries, key, vector)
     blocks = max(math.ceil(asked.count() / block_rows), 1)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     asked = asked.withColumn("block", F.pmod(F.hash("key", "vector"), F.lit(blocks)))
@@ -113,13 +145,13 @@ def search_index(
         .where(F.col("rank") <= 2 * count)
         .groupBy("query_id", "key")
         .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "key", "score")
+        .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= count)
-        .withColumnRenamed("key", key)
+        .select(*RESULT)
     )
 
 
-def _nearest(nodes: pa.Table, block: pa.Table, wanted: int, width: int) -> Iterator[list]:
+def _nearest(nodes: pa.Table, block: pa.Table, wanted: int, width: int | None) -> Iterator[list]:
     """Search one graph for a block of queries; yields columns of queries, keys and scores."""
     vectors, queries = _matrix(nodes["vector"]), _matrix(block["vector"])
     points, filler = proximity_graph.as_points(vectors), len(vectors)
@@ -130,7 +162,11 @@ def _nearest(nodes: pa.Table, block: pa.Table, wanted: int, width: int) -> Itera
     directions = proximity_graph.directions_of(queries)
 
     for start in range(0, len(queries), BATCH):
-        visited = proximity_graph.search(points, graph, entries, directions[start:][:BATCH], width)
+        some = slice(start, start + BATCH)
+        if width is None:
+            visited = np.argsort(-queries[some] @ vectors.T)[:, :wanted]
+        else:
+            visited = proximity_graph.search(points, graph, entries, directions[some], width)
         rows, steps = np.nonzero(visited != filler)
         found = visited[rows, steps]
         scores = (vectors[found] * queries[start + rows]).sum(axis=1)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ordermill.llm import proximity_graph
-from ordermill.llm.neighbours import build_index, search_index
+from ordermill.llm.neighbours import build_index, measure_recall, search_index
 from ordermill.llm.proximity_graph import GraphSettings
 from ordermill.llm.queries import nearest_neighbours, read_table
 from tests.llm.corpora import with_clashing_columns
@@ -62,6 +62,17 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_key(spark):
     assert_same_rows(found, exhaustive(vectors, vectors, 5))
 
 
+def test_recall_is_measured_against_the_true_neighbours(spark):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(400, 24)).tolist()))
+    poor = GraphSettings(degree=4, build_beam=4, search_beam=4)
+    embeddings = table(spark, list(vectors.items()))
+    index, queries = build_index(embeddings, poor), embeddings.where("vec_id < 50")
+    true = {(query, key) for query, _, key, _ in exhaustive(vectors, range(50), 5)}
+    found = {(query, key) for query, _, key, _ in rows(search_index(index, queries, 5, poor))}
+    assert 0 < len(true & found) < len(true)
+    assert measure_recall(index, queries, 5, poor) == pytest.approx(len(true & found) / len(true))
+
+
 def test_empty_tables_give_nothing(spark):
     nothing, one = table(spark, []), table(spark, [(1, [1.0])])
     assert rows(search_index(build_index(nothing), one)) == []
