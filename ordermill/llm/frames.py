@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column, quoted
@@ -9,9 +9,14 @@ from ordermill.functions.columns import column, quoted
 MAX_BROADCAST_ROWS = 500_000
 
 
+def readable(text: str) -> Column:
+    """A text column with nulls empty, and with U+FFFD for bytes that are no valid UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column(text), F.lit("")))
+
+
 def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Narrow `docs` to `key` and a `text` that is never null, so no other column can clash."""
-    return docs.select(column(key).alias("key"), F.coalesce(column(text), F.lit("")).alias("text"))
+    """Narrow `docs` to `key` and a `readable` `text`, so no other column can clash."""
+    return docs.select(column(key).alias("key"), readable(text).alias("text"))
 
 
 def key_field(keyed: DataFrame, name: str = "key") -> str:

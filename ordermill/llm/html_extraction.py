@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column
-from ordermill.llm.frames import broadcast_if_few, key_field
+from ordermill.llm.frames import broadcast_if_few, key_field, readable
 from ordermill.llm.html_articles import article_texts
 from ordermill.scratch import materialize
 
@@ -39,7 +39,7 @@ def extract_articles(
     rows = pages.select(
         column(key).alias("key"),
         column(url).cast("string").alias("url"),
-        F.coalesce(column(html), F.lit("")).alias("html"),
+        readable(html).alias("html"),
     )
     name = F.regexp_extract(F.lower(F.trim("url")), HOST, 1)
     rows = rows.withColumn("host", F.when(name != "", F.xxhash64(name)).otherwise(0))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column
 from ordermill.llm.batches import Words, binaries, by_bytes, flat_bytes, offsets_of
-from ordermill.llm.frames import key_field, one_task_each
+from ordermill.llm.frames import key_field, one_task_each, readable
 from ordermill.llm.log_bilinear import END, LogBilinear
 from ordermill.scratch import materialize, release
 
@@ -64,7 +64,7 @@ def score_texts(
     texts = docs.select(
         column(key).alias("key"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.coalesce(column(text), F.lit("")).alias("text"),
+        readable(text).alias("text"),
     )
     counts = materialize(_count_words(texts.where("NOT held_out").select("text")))
     vocabulary = _Vocabulary.of(counts, own_tokens, broadcast_words)

@@ -5,6 +5,7 @@ never holds the encoding of a long text. Equal pieces have equal lengths, and a
 of them once for as long as it has room to remember them.
 """
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -31,7 +32,7 @@ BOUNDARIES = (
     re.compile(r"(?<=[^\s▁])(?= )"),  # It keeps it as the start of the word.
     re.compile(r"(?<=[^\s▁]) (?=\S)"),  # It puts one before every text anyway.
 )
-AWKWARD_TEXTS = ("It's a  test,\n\nof 12 cuts .\t", " é é ́ ΟΔΟΣ 語 ▁ ", "x ' s\r\n y")
+AWKWARD_TEXTS = ("It's a  test,\n\nof 12 cuts .\t", " é e\u0301 \u0301 ΟΔΟΣ 語 ▁ ", "x ' s\r\n y")
 # A space after anything but white space, in the spellings that vocabularies use for both.
 SPANS_A_SPACE = re.compile(r"[^\s▁ĠĊĉč](?<!Âł)[ ▁Ġ]")
 
@@ -67,6 +68,8 @@ class TokenCounter:
 
     def __init__(self, suffix: str, content: bytes):
         if suffix == ".json":
+            # A task has one core, and the library would start a thread for each of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_buffer(content)
             tokenizer.no_truncation()
             tokenizer.no_padding()

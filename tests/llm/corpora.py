@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "one",
     "ONE",
     " Two  words\n",
-    "no break spaces\x1chere",
-    "ÉCOLE école İ K 語語語 😀 é",
-    "\x00 ﻿ ▁ <s> </s> <|endoftext|> \\",
+    "no\u00a0break\u2003spaces\x1chere",
+    "ÉCOLE école İ \u212a 語語語 😀 e\u0301",
+    "\x00 \ufeff ▁ <s> </s> <|endoftext|> \\",
     "a a a a a a a a",
 ]
 

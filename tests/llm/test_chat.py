@@ -44,7 +44,7 @@ def hostile_turns():
         )
         for _ in range(300)
     ]
-    long_chat = [(50, n, ("user", "assistant")[n % 3 > 0], f"﻿😀{n}") for n in range(3_000)]
+    long_chat = [(50, n, ("user", "assistant")[n % 3 > 0], f"\ufeff😀{n}") for n in range(3_000)]
     return [*turns, *turns[:20], *long_chat, (51, 0, "assistant", "</s> é" * 200_000)]
 
 

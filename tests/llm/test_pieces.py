@@ -66,7 +66,7 @@ def test_a_draw_depends_on_the_seed_and_the_key_alone(spark, model):
 def test_odd_ids_and_empty_input(spark, model):
     lists = [None, [], [1, None, -5, 10**6, 2], [3 + 0xFF]]
     encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, piece_ids array<int>")
-    assert_same_rows(decode_pieces(encoded, model), enumerate(["", "", "", "�"]))
+    assert_same_rows(decode_pieces(encoded, model), enumerate(["", "", "", "\ufffd"]))
     assert rows(encode_pieces(documents(spark, []), model)) == []
     assert rows(encode_pieces(documents(spark, [(1, None)]), model)) == [(1, [], 0, True)]
 

@@ -24,7 +24,7 @@ def plain_counter(path):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_cut_texts_count_as_whole_ones(spark, name):
     rng, path = random.Random(2), tokenizer_file(name)
-    parts = [*ODD_TEXTS[1:], *" \n\t'.1", "  ", "'s", "́", "\x85", "Σ"]
+    parts = [*ODD_TEXTS[1:], *" \n\t'.1", "  ", "'s", "\u0301", "\x85", "Σ"]
     mixed = ["".join(rng.choices(parts, k=8)) for _ in range(1_000)]
     texts = [*ODD_TEXTS, *mixed, prose(rng, 250_000), "x" * 20_000]
     records = [*enumerate(texts), (3, "one"), (None, "no id")]
@@ -48,5 +48,12 @@ def test_the_query_flags_long_documents(spark, typical):
     assert_same_rows(token_counts(spark, typical), expected)
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # The broken text is made up for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    path = tokenizer_file("word_bpe_49k.json")
+    assert rows(count_tokens(broken, path)) == [(1, 5, plain_counter(path)("a\ufffdb"))]
+
+
 def test_an_empty_table_gives_nothing(spark):
     assert rows(count_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"))) == []
