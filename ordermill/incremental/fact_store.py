@@ -92,7 +92,11 @@ class FactStore:
         )
         if kept_months is not None:
             months = months.unionByName(kept_months)
-        return self._months.commit(version, months)
+        published = self._months.replace(version, months)
+        snapshots = self._months.read(self._months.versions())
+        in_use = {number for (number,) in snapshots.select("fact_version").distinct().collect()}
+        self._fact.expire(sorted(set(self._fact.versions(before=version)) - in_use))
+        return published
 
 
 def _fact_rows(sources: Sources, upserts: DataFrame) -> DataFrame:

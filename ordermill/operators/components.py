@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "final")
-        labels = enrich(merge, later, "component").selectExpr(
+        labels = enrich(salt_hot_keys(merge, "component"), later, "component").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     labels = materialize(labels)

@@ -63,12 +63,7 @@ def read_fields(
 ) -> DataFrame:
     """The fields of each record as text, then its position, its original text and its fault."""
     header, records = read_records(spark, path)
-    given = next(csv.reader([header]), [])
-    repeats = Counter(map(str.lower, given))
-    names = [
-        name if name == EXPORT_INDEX or repeats[name.lower()] == 1 and name else f"{name}_{number}"
-        for number, name in enumerate(given)
-    ]
+    names = _column_names(header)
     parsed = parse_records(records, RECORD, names, null_tokens)
     return parsed.selectExpr(*map(quoted, names), *records.columns, FAULT)
 
@@ -161,3 +156,13 @@ def parse_records(
     fault = f"if(size(_fields) > {len(fields)}, '{TOO_MANY_FIELDS}', NULL) AS {FAULT}"
     with_fields = records.where(record != "").withColumn("_fields", split)
     return with_fields.selectExpr(*map(quoted, records.columns), *values, fault)
+
+
+def _column_names(header: str) -> list[str]:
+    """The names in a header. Empty ones, and those that Spark would confuse, get their position."""
+    names = next(csv.reader([header]), [])
+    repeats = Counter(map(str.lower, [*names, ""]))
+    return [
+        name if repeats[name.lower()] == 1 or name == EXPORT_INDEX else f"{name}_{position}"
+        for position, name in enumerate(names)
+    ]
