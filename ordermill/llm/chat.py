@@ -59,7 +59,8 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         """Undo `escape`."""
         first = self._first_characters(r"(?=\\+{})")
-        return F.regexp_replace(text, rf"({first})\\", "$1")
+        restored = F.regexp_replace(text, rf"({first})\\", "$1")
+        return F.when(text.contains("\\"), restored).otherwise(text)
 
     def opening(self, role: Column) -> Column:
         """What stands before a message of `role`."""
@@ -72,11 +73,24 @@ class ChatTemplate:
         known = [F.when(role == name, markers[1]) for name, markers in self.roles.items()]
         return F.coalesce(*known, F.lit(self.other_end))
 
+    def message_pattern(self) -> str:
+        """A regular expression for one message, with groups for a spelt-out role and the body."""
+        before, after = map(re.escape, self.name_markers)
+        openings = "|".join(re.escape(opening) for opening, _ in self.roles.values())
+        ends = "|".join(map(re.escape, [self.other_end, *(end for _, end in self.roles.values())]))
+        body = f"(?:[^{self._initials()}]++|(?!{ends}).)*+"
+        return f"(?s)(?:{openings}|{before}(.*?){after})({body})(?:{ends})"
+
+    def _initials(self) -> str:
+        return re.escape("".join(sorted({control[0] for control in self.controls()})))
+
     def _first_characters(self, before_rest: str) -> str:
-        return "|".join(
-            re.escape(control[0]) + before_rest.format(re.escape(control[1:]))
+        """Match the first character of a control string. Ordinary characters fail in one step."""
+        rests = "|".join(
+            f"(?<={re.escape(control[0])})" + before_rest.format(re.escape(control[1:]))
             for control in self.controls()
         )
+        return f"[{self._initials()}](?:{rests})"
 
 
 DEFAULT_TEMPLATE = ChatTemplate()
@@ -123,10 +137,7 @@ def format_conversations(
 
 def parse_turns(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
     """Read a rendered conversation back into its turns, an array of `role` and `text`."""
-    before, after = map(re.escape, template.name_markers)
-    openings = "|".join(re.escape(opening) for opening, _ in template.roles.values())
-    ends = [closing for _, closing in template.roles.values()] + [template.other_end]
-    pattern = f"(?s)(?:{openings}|{before}(.*?){after})(.*?)(?:{'|'.join(map(re.escape, ends))})"
+    pattern = template.message_pattern()
 
     def turns_of(message: Column) -> Column:
         known = [F.when(message.startswith(pair[0]), name) for name, pair in template.roles.items()]
