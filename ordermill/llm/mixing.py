@@ -8,6 +8,7 @@ order until the target is met, so it misses the target by half a document at mos
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-# The seeded order is cut into 65,536 ranges, and only the one in which a source stops is sorted.
-RANGE_SHIFT = 63 - 16
+# The seeded order, of 63 bits, is cut into 256 ranges, and the one in which a source stops is cut
+# again. Only what is then left is sorted.
+RANGE_SHIFTS = (63, 55, 47, 0)
 MAX_BROADCAST_BYTES = 16 << 20
 BYTES_PER_SOURCE = 96
 
@@ -50,12 +52,13 @@ class Mix:
     """How often to take each document. Made by `plan_mix`.
 
     `sources` has each `source` with its `source_size`, `weight` and `target`, its `whole_epochs`,
-    and the `last_draw` that is taken once more.
+    and the `last_draw` that is taken once more. With `few_sources` it is small enough to broadcast.
     """
 
     docs: DataFrame
     sizes: DataFrame
     sources: DataFrame
+    few_sources: bool
     source: str
     draw: Column
 
@@ -73,9 +76,7 @@ class Mix:
         return self._with_copies(rows).select("row", repeats).select("row.*")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        name_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
-        size = self.sources.agg(F.sum(name_bytes + BYTES_PER_SOURCE)).first()[0] or 0
-        if size <= MAX_BROADCAST_BYTES:
+        if self.few_sources:
             joined = enrich(rows, F.broadcast(self.sources), "source", "inner")
         else:
             salted = salt_hot_keys(rows, "source", counted_in=self.sizes)
@@ -113,7 +114,9 @@ def plan_mix(
     sizes = materialize(sizes)
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _water_fill(materialize(weigh(totals)), budget_share, max_epochs)
-    return Mix(docs, sizes, materialize(_with_last_draws(targets, sizes)), source, draw)
+    name_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
+    few = (targets.agg(F.sum(name_bytes + BYTES_PER_SOURCE)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return Mix(docs, sizes, materialize(_with_last_draws(targets, sizes, few)), few, source, draw)
 
 
 def _water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
@@ -135,26 +138,24 @@ def _water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> D
         full_before = full
 
 
-def _with_last_draws(targets: DataFrame, sizes: DataFrame) -> DataFrame:
+def _with_last_draws(targets: DataFrame, sizes: DataFrame, few_sources: bool) -> DataFrame:
     """Split each target into whole epochs and the draw up to which documents make up the rest."""
     targets = targets.withColumn(
         "whole_epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
     )
-    rests = targets.selectExpr("source", "target - whole_epochs * source_size AS rest")
-
-    def with_words_before(rows: DataFrame, order: str) -> DataFrame:
-        so_far = F.sum("size").over(Window.partitionBy("source").orderBy(order))
-        return rows.withColumn("before", so_far - F.col("size"))
-
-    ranged = sizes.withColumn("range", F.shiftright("draw", RANGE_SHIFT))
-    ranges = ranged.groupBy("source", "range").agg(F.sum("size").alias("size"))
-    stops = (
-        enrich(with_words_before(ranges, "range"), rests.where("rest > 0"), "source", "inner")
-        .where("before < rest AND rest <= before + size")
-        .selectExpr("source", "range", "rest - before AS rest")
-    )
-    inside = enrich(ranged, stops, ["source", "range"], "inner")
-    draws = inside.groupBy("source", "rest", "draw").agg(F.sum("size").alias("size"))
-    last = "coalesce(max(draw) FILTER (WHERE before + size / 2 < rest), min(draw) - 1) AS last_draw"
-    last_draws = with_words_before(draws, "draw").groupBy("source").agg(F.expr(last))
+    stops = targets.selectExpr("source", "0L AS range", "target - whole_epochs * source_size rest")
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("range"))
+    for wider, finer in pairwise(RANGE_SHIFTS):
+        ranged = sizes.withColumn("range", F.shiftright("draw", wider))
+        stops = F.broadcast(stops) if few_sources else stops
+        ranges = (
+            enrich(ranged, stops, ["source", "range"], "inner")
+            .groupBy("source", "rest", F.shiftright("draw", finer).alias("range"))
+            .agg(F.sum("size").alias("size"))
+            .withColumn("rest", F.col("rest") - (so_far - F.col("size")))
+            .where("0 < rest AND rest <= size")
+        )
+        stops = ranges.drop("size")
+    # The last range is a single draw, which is taken if more than half of it is needed.
+    last_draws = ranges.selectExpr("source", "if(rest > size / 2, range, range - 1) AS last_draw")
     return enrich(targets, last_draws, "source")
