@@ -8,7 +8,6 @@ inside. Composing these steps within each split, and then over the splits, settl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill import files
 from ordermill.operators.cleaning import FILE_POSITION
 from ordermill.scratch import materialize
 
@@ -17,10 +16,7 @@ RECORD = "_record"
 # Any number of whole fields, and then a quoted field that is still open.
 ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]++|"")*+\z'
 WITHOUT_LINE_END = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-IS_FILLED = f"trim({WITHOUT_LINE_END}) != ''"
-
-# The summary of a split is a file name and a few numbers.
-MAX_BROADCAST_SPLITS = 50_000
+IS_FILLED = r"btrim(value, ' \r') != ''"
 
 IN_SPLIT = "PARTITION BY file, split ORDER BY row"
 IN_FILE = "PARTITION BY file ORDER BY split"
@@ -47,12 +43,12 @@ def read_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
 
     # If no line leaves a quote open and each file has the header once, the lines are the records.
     names, opens = scan.inputFiles(), _ends_inside_quotes(F.col("value"))
-    notable = lines.where(opens | (text == header)).select("file", opens).take(len(names) + 1)
+    is_header = F.col("value").isin(header, f"{header}\r")
+    notable = lines.where(opens | is_header).select("file", opens).take(len(names) + 1)
     if len(notable) == len(names) == len({file for file, is_open in notable if not is_open}):
-        return header, lines.where(IS_FILLED).where(text != header).select(position, text)
+        return header, lines.where(IS_FILLED).where(~is_header).select(position, text)
 
-    splits = len(names) + sum(files.sizes(spark, path)) / files.split_bytes(spark)
-    records = _reassemble(lines, splits <= MAX_BROADCAST_SPLITS).where(IS_FILLED)
+    records = _reassemble(lines)
     if '"' in header:
         (header,) = records.where("is_header").select(text).first()
     complaint = F.concat(F.lit("A part file has a different header: "), "file")
@@ -64,7 +60,7 @@ def _ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & text.rlike(ENDS_INSIDE_QUOTES)
 
 
-def _reassemble(lines: DataFrame, few_splits: bool) -> DataFrame:
+def _reassemble(lines: DataFrame) -> DataFrame:
     """Join the lines of each record under the position of its first line, its `head`."""
     value = F.col("value")
     steps = {
@@ -103,7 +99,7 @@ def _reassemble(lines: DataFrame, few_splits: bool) -> DataFrame:
             f"min({_place('first_filled')}) OVER ({whole}) AS header",
         )
     )
-    placed = traced.join(F.broadcast(splits) if few_splits else splits, ["file", "split"])
+    placed = traced.join(materialize(splits), ["file", "split"])
     placed = placed.withColumn("head", F.expr(f"coalesce({own_head}, carried_head)"))
     is_part = F.expr(
         f"(head != {_place('row')} OR if(starts_inside, stays, opens)) AND NOT head <=> unclosed"
@@ -114,7 +110,8 @@ def _reassemble(lines: DataFrame, few_splits: bool) -> DataFrame:
         .groupBy("file", "head.split", "head.row", "is_header")
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, row, value))).value, '\n')"))
     )
-    alone = placed.where(~is_part).withColumn("is_header", F.expr(f"header = {_place('row')}"))
+    alone = placed.where(~is_part & F.expr(IS_FILLED))
+    alone = alone.withColumn("is_header", F.expr(f"header = {_place('row')}"))
     return alone.select("file", "split", "row", "is_header", "value").union(joined)
 
 
