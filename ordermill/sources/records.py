@@ -49,8 +49,8 @@ def read_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
         return header, lines.where(IS_FILLED).where(~is_header).select(position, text)
 
     records = _reassemble(lines)
-    if '"' in header:
-        (header,) = records.where("is_header").select(text).first()
+    if '"' in header or not header:
+        (header,) = records.where("is_header").select(text).first() or [""]
     complaint = F.concat(F.lit("A part file has a different header: "), "file")
     is_data = F.when(~F.col("is_header"), True).when(text != header, F.raise_error(complaint))
     return header, records.where(is_data).select(position, text)
@@ -111,7 +111,8 @@ def _reassemble(lines: DataFrame) -> DataFrame:
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, row, value))).value, '\n')"))
     )
     alone = placed.where(~is_part & F.expr(IS_FILLED))
-    alone = alone.withColumn("is_header", F.expr(f"header = {_place('row')}"))
+    # Spark may apply later filters first, so the flag must be right for the other lines too.
+    alone = alone.withColumn("is_header", ~is_part & F.expr(f"header = {_place('row')}"))
     return alone.select("file", "split", "row", "is_header", "value").union(joined)
 
 
