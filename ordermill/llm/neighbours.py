@@ -138,11 +138,9 @@ def _search(
     found = left.cogroup(right).applyInArrow(search, "query_id long, key long, score double")
     found = found.where("query_id != key") if skip_own_key else found
 
-    # The first cut runs before the shuffle, and leaves room for the repeats that the second drops.
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
     return (
-        found.withColumn("rank", F.dense_rank().over(nearest_first))
-        .where(F.col("rank") <= 2 * count)
+        found.repartition("query_id")
         .groupBy("query_id", "key")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(nearest_first))
