@@ -178,13 +178,7 @@ def _fold(runs: DataFrame, template: ChatTemplate, *further_keys: str) -> DataFr
     grouped = runs.groupBy("key", *further_keys)
     glued = grouped.agg(F.sort_array(F.collect_list("run")).alias("runs"))
     glued = glued.withColumn("glue", F.transform("runs", glue))
-    ends = F.aggregate(
-        F.zip_with("glue", "runs.length", lambda marker, length: F.length(marker) + length),
-        F.expr("CAST(array() AS array<bigint>)"),
-        lambda ends, size: F.array_append(
-            ends, size + F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0))
-        ),
-    )
+    sizes = F.zip_with("glue", "runs.length", lambda marker, length: F.length(marker) + length)
     spans = F.zip_with("runs", "ends", lambda run, end: _shifted(run.spans, end - run.length))
     merged = _run(
         F.col("runs")[0].place,
@@ -194,7 +188,17 @@ def _fold(runs: DataFrame, template: ChatTemplate, *further_keys: str) -> DataFr
         F.element_at("ends", -1),
         F.flatten(spans),
     )
-    return glued.withColumn("ends", ends).select("key", merged.alias("run"))
+    return glued.withColumn("ends", _running_sums(sizes)).select("key", merged.alias("run"))
+
+
+def _running_sums(values: Column) -> Column:
+    """The prefix sums of an array, in steps of doubling reach. Appending would be quadratic."""
+
+    def widen(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, widen)
 
 
 def _run(*values: Column) -> Column:

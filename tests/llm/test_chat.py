@@ -71,6 +71,15 @@ def test_the_length_of_runs_changes_nothing(spark, hostile_turns):
     assert_same_rows(format_conversations(turns, turns_per_run=2), usual)
 
 
+def test_long_conversations_whose_turns_are_numbered_sparsely_or_not_at_all(spark):
+    turns = [
+        (key, number * 1_000 if key else None, ("user", "assistant")[number % 2], f"é{number}")
+        for key, count in enumerate([4_096, 4_097, 30_000])
+        for number in range(count)
+    ]
+    assert_same_rows(audit_chats(table(spark, turns)).drop("formatted_chars"), plain_digests(turns))
+
+
 def test_another_template_reads_back_too(spark):
     roles = {"user": ("<|user|>", "<|end|>"), "assistant": ("<|assistant|>", "<|end|>")}
     template = ChatTemplate(roles=roles)
