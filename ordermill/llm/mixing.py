@@ -92,19 +92,21 @@ def plan_mix(
     seed: int = 0,
     key: str = "doc_id",
     source: str = "source",
+    text: str = "text",
     size: Column | None = None,
 ) -> Mix:
     """Plan a mix of `budget_share` times the corpus. `size` is by default the words of `text`.
 
     A null size or text counts 0, and a null source is a source. If the caps add up to less than
     the budget, every source with a weight stops at its cap. A source without words is not taken.
-    Rows with the same key, or with none, are taken equally often within a source. The mix depends
-    on the rows and the seed alone, and other columns pass through whatever their names.
+    A row is drawn by its key and its text, so keys may be null or repeat; only rows of a source
+    that agree in both are taken together, as one document. The mix depends on the rows and the
+    seed alone, and other columns pass through whatever their names.
     """
     if budget_share < 0 or max_epochs < 0:
         raise ValueError("Neither the budget nor the number of epochs can be negative")
-    size = F.regexp_count("text", F.lit(WORD)) if size is None else size
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(key)), 1)
+    size = F.regexp_count(column(text), F.lit(WORD)) if size is None else size
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(key), column(text)), 1)
     sizes = docs.select(
         column(key).alias("key"),
         column(source).alias("source"),

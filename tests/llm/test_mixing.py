@@ -52,6 +52,11 @@ def test_odd_rows_and_the_same_mix_without_a_broadcast(spark, spread_out, monkey
     assert_same_rows(again.decisions(), decisions)
 
 
+def test_rows_that_share_a_key_or_have_none_are_drawn_one_by_one(spark):
+    docs = corpus(spark, [((None, 7)[number % 2], "a", f"w{number}") for number in range(400)])
+    assert plan_mix(docs, named_weights({"a": 1}), budget_share=0.3).documents().count() == 120
+
+
 def test_each_source_misses_its_target_by_half_a_document_at_most(spark, typical):
     result = source_mix(spark, typical)
     mixed = result.join(read_table(spark, typical, "documents"), "doc_id").toPandas()
