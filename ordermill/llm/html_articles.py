@@ -1,12 +1,13 @@
 """Choose, among the slots of a site's template, those that hold each page's article."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
+from dataclasses import dataclass
 from statistics import fmean
 
+from ordermill.llm.html_furniture import box_opened_by, furniture
 from ordermill.llm.html_template import ParsedPage, apply_template
-from ordermill.llm.html_tokens import COMMENT_WORDS, HEADINGS, Element, tokenize
+from ordermill.llm.html_tokens import HEADINGS, Element, tokenize
 
 # Blocks that make up running text; the first other block around them is their container.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -30,25 +31,45 @@ def article_texts(pages: Sequence[str]) -> list[str]:
             weights[place].append(weight)
     typical = {place: fmean(seen) * len(seen) / len(layouts) for place, seen in weights.items()}
 
-    articles = [(layout.page, layout.article(typical)) for layout in layouts]
-    witnesses = sum(_is_mostly_own(page, positions) for page, positions in articles)
-    written_roles = {
-        page.tokens[at].element.role
-        for page, positions in articles
-        for at in positions
-        if not page.printed_by[at]
-    }
-
-    def text(page: ParsedPage, positions: list[int]) -> str:
-        def is_template(position: int) -> bool:
-            printer, element = page.printed_by[position], page.tokens[position].element
-            needed = MIN_WITNESSES if element.role in written_roles or element.tag == "h1" else 2
-            return printer is not None and min(printer.pages, witnesses) >= needed
+    articles = [layout.article(typical) for layout in layouts]
+    witnesses = sum(article.is_mostly_own() for article in articles)
+    written = set().union(*(article.written_roles() for article in articles))
+    texts = {page: article.text(written, witnesses) for page, article in zip(distinct, articles)}
+    return [texts[page] for page in pages]
 
-        return "\n\n".join(page.tokens[at].text for at in positions if not is_template(at))
 
-    texts = {page: text(*article) for page, article in zip(distinct, articles)}
-    return [texts[page] for page in pages]
+@dataclass(frozen=True)
+class _Article:
+    """The `positions` of an article's texts, and its `core`: the blocks of its title and body."""
+
+    page: ParsedPage
+    positions: list[int]
+    core: list[Element]
+
+    def is_mostly_own(self) -> bool:
+        """Whether most of the text is this page's alone, and so witnesses to the template."""
+        tokens, printed = self.page.tokens, self.page.printed_by
+        return sum(len(tokens[at].text) * (-1 if printed[at] else 1) for at in self.positions) > 0
+
+    def written_roles(self) -> set[int]:
+        """The roles of the blocks whose text does not come from the template."""
+        own = (at for at in self.positions if not self.page.printed_by[at])
+        return {self.page.tokens[at].element.role for at in own}
+
+    def text(self, written_roles: set[int], witnesses: int) -> str:
+        """The texts but for those that the template prints, and the side boxes that they open."""
+        tokens, kept, resume = self.page.tokens, [], 0
+        around_core = {element for part in self.core for element in part.lineage()}
+        for at in self.positions:
+            printer, element = self.page.printed_by[at], tokens[at].element
+            needed = MIN_WITNESSES if element.role in written_roles or element.tag == "h1" else 2
+            if printer and min(printer.pages, witnesses) >= needed:
+                box = box_opened_by(tokens, at)
+                if box and box not in around_core:
+                    resume = max(resume, box.stop)
+            elif at >= resume:
+                kept.append(tokens[at].text)
+        return "\n\n".join(kept)
 
 
 class _Layout:
@@ -57,14 +78,14 @@ class _Layout:
     def __init__(self, page: ParsedPage, repeating_roles: set[int]):
         self.page = page
         self.repeating_roles = repeating_roles
-        self.elements = [t.element for at, t in enumerate(page.tokens) if at == t.element.start]
+        self.elements = page.elements()
         self.content_root: dict[Element | None, Element | None] = {None: None}
         for element in self.elements:
             around = self.content_root[element.parent]
             is_root = element.tag == "article" or (element.tag == "main" and not around)
             self.content_root[element] = element if is_root else around
 
-        excluded = self._furniture()
+        excluded = furniture(page, self.content_root)
         self.texts = [
             at for at, t in enumerate(page.tokens) if t.text and t.element not in excluded
         ]
@@ -74,70 +95,50 @@ class _Layout:
             token, printer = page.tokens[position], page.printed_by[position]
             container = self._container(position)
             weight = (len(token.text) - token.linked) / (printer.pages**3 if printer else 1)
-            is_marked = self.content_root[container] or container in titled
-            bonus = MARKED_AS_CONTENT_BONUS if is_marked else 1
-            sums[page.slots[position], container] += weight * bonus
+            marks = bool(self.content_root[container]) + (container in titled)
+            sums[page.slots[position], container] += weight * MARKED_AS_CONTENT_BONUS**marks
         self.candidates = {
             (slot, container.role): (weight, container)
             for (slot, container), weight in reversed(sums.most_common())
             if container not in excluded
         }
 
-    def article(self, typical: dict[tuple, float]) -> list[int]:
-        """The positions of the texts in and around the slot that is fullest across the site."""
+    def article(self, typical: dict[tuple, float]) -> _Article:
+        """The texts in and around the slot that is fullest across the site."""
         if not self.candidates:
-            return []
+            return _Article(self.page, [], [])
         _, body = self.candidates[max(self.candidates, key=typical.get)]
         like = [e for e in self.elements if e.parent is body.parent and e.role == body.role]
-        if len(like) > 1 and body.tag != "article" and (body.names or body.tag == "section"):
+        are_parts = body.tag == "section" or all(e.labels & body.labels for e in like)
+        if len(like) > 1 and body.tag != "article" and are_parts:
             body = body.parent
         region = self.content_root[body] or body
         inside = [at for at in self.texts if region.start <= at < region.stop]
         chosen = [at for at in [*self._lead(region, inside), *inside] if not self._is_menu(at)]
         while len(chosen) > 1 and self._is_record(chosen[-1], like):
             chosen.pop()
-        return chosen
+        return _Article(self.page, chosen, like + [e for e in self.elements if e.tag == "h1"])
 
     def _container(self, position: int) -> Element:
         """The first block around a text that is no paragraph, nor one of some divs used as such."""
         own = self.page.tokens[position].element
         is_bare_div = own.tag == "div" and own.stop - own.start == 3 and own.depth > 1
         start = own.parent if is_bare_div and own.role in self.repeating_roles else own
-        return next(element for element in _lineage(start) if element.tag not in PROSE_TAGS)
-
-    def _furniture(self) -> set[Element]:
-        """The blocks that are marked as furniture, with all inside them but an article's title."""
-        tokens = self.page.tokens
-        prose = [0, *accumulate(len(token.text) - token.linked for token in tokens)]
-        marks = [0, *accumulate(t.element.tag in ("article", "h1", "main") for t in tokens)]
-        paragraphs = [0, *accumulate(token.element.tag == "p" for token in tokens)]
-
-        def wraps_the_article(element: Element) -> bool:
-            own, marked, written = (s[element.stop] - s[element.start] for s in sums)
-            return marked and written and 2 * own > prose[-1] and not COMMENT_WORDS & element.names
-
-        sums, excluded, titled = (prose, marks, paragraphs), set(), set()
-        for element in self.elements:
-            is_header = element.tag == "header" or "header" in element.names
-            if element.parent in excluded:
-                excluded.add(element)
-            elif element.is_furniture and is_header and self.content_root[element]:
-                titled.add(element)
-            elif element.is_furniture and not wraps_the_article(element):
-                excluded.add(element)
-            elif element.parent in titled:
-                titled.add(element)
-        return excluded | {element for element in titled if element.tag not in HEADINGS}
+        return next(element for element in start.lineage() if element.tag not in PROSE_TAGS)
 
     def _lead(self, region: Element, inside: list[int]) -> list[int]:
         """A title before the region, with what follows it if one block holds them all."""
-        tokens = self.page.tokens
-        titles = [at for at in self.texts if at < region.stop and tokens[at].element.tag == "h1"]
-        if not titles or not inside or titles[-1] >= region.start:
+        tags = {at: self.page.tokens[at].element.tag for at in self.texts}
+        before = [at for at in self.texts if at < region.start]
+        if not before or not inside or any(tags[at] == "h1" for at in inside):
             return []
-        shared = next(e for e in _lineage(region) if e.start < titles[-1])
-        stop = region.start if shared.parent and shared is region.parent else titles[-1] + 1
-        return [at for at in self.texts if titles[-1] <= at < stop]
+        near = [at for at in before if region.depth > 1 and at > region.parent.start]
+        titles = [at for at in before if tags[at] == "h1"][-1:]
+        if titles and titles[0] in near:
+            return near[near.index(titles[0]) :]
+        if near and tags[near[-1]] in HEADINGS and tags[inside[0]] not in HEADINGS:
+            return near[-1:]
+        return titles
 
     def _is_menu(self, position: int) -> bool:
         token = self.page.tokens[position]
@@ -147,17 +148,8 @@ class _Layout:
     def _is_record(self, position: int, bodies: list[Element]) -> bool:
         """Whether a text fills a repeating part of the template that has fields, as comments do."""
         owner, _ = self.page.slots[position]
-        if owner is None or not owner.repeats or owner.tags[0] not in ("article", "div"):
+        if owner is None or not owner.repeats or not {"h1", "h2", "h3"}.isdisjoint(owner.tags):
             return False
-        return self._container(position) not in bodies and {"h1", "h2", "h3"}.isdisjoint(owner.tags)
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-def _is_mostly_own(page: ParsedPage, positions: list[int]) -> bool:
-    signs = (len(page.tokens[at].text) * (-1 if page.printed_by[at] else 1) for at in positions)
-    return sum(signs) > 0
+        if owner.tags[0] == "li":
+            return {"div", "p"} <= set(owner.tags)
+        return owner.tags[0] in ("article", "div") and self._container(position) not in bodies

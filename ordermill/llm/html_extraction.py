@@ -29,9 +29,9 @@ def extract_articles(
     """Each page's `key`, `url` and `text`: its article's blocks, with an empty line between them.
 
     Character references are decoded, and white space within a block becomes one space. What the
-    template prints is left out, as are the other slots and whatever the markup itself calls a
-    menu, an advert, a form, a comment or the like. A page without a host, or alone on its host,
-    has no template, and its markup decides alone.
+    template prints is left out, with any box beside the body that such a text opens. So are the
+    other slots, and whatever the markup or a caption calls a menu, an advert, a form, a comment or
+    the like. A page without a host, or alone on its host, has no template and only those hints.
 
     A null or empty page gives an empty text, and a long one is read whole. Every row, repeated or
     without a key, gives one row; other columns are ignored.

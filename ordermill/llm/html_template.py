@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from ordermill.llm.html_tokens import Token
+from ordermill.llm.html_tokens import Element, Token
 
 MIN_TOKENS = 3
 MIN_SHARE_OF_PAGES = 0.25
@@ -35,6 +35,10 @@ class ParsedPage:
     printed_by: list[EquivalenceClass | None]
     slots: list[tuple[EquivalenceClass | None, int]]
 
+    def elements(self) -> list[Element]:
+        """The blocks in the order in which they start."""
+        return [token.element for at, token in enumerate(self.tokens) if at == token.element.start]
+
 
 def apply_template(pages: Sequence[list[Token]]) -> list[ParsedPage]:
     """Deduce the template of different pages, and divide each into template and slots."""
@@ -53,7 +57,7 @@ def apply_template(pages: Sequence[list[Token]]) -> list[ParsedPage]:
 
 def _assign_roles(pages: Sequence[list[Token]]) -> None:
     """Tell elements apart by their path, and by rank among a fixed number of like siblings."""
-    levels, roles = defaultdict(list), {}
+    levels, roles, usual = defaultdict(list), {}, _usual_labels(pages)
     for page in pages:
         for token in page[:-1]:
             if token.is_end:
@@ -61,7 +65,7 @@ def _assign_roles(pages: Sequence[list[Token]]) -> None:
     for depth in sorted(levels):
         families = defaultdict(lambda: defaultdict(list))
         for element in levels[depth]:
-            path = element.parent.role, element.tag, element.names
+            path = element.parent.role, element.tag, element.labels & usual
             families[path][element.parent].append(element)
         for path, family in families.items():
             sizes = {len(siblings) for siblings in family.values()}
@@ -71,6 +75,18 @@ def _assign_roles(pages: Sequence[list[Token]]) -> None:
                     element.role = roles.setdefault((path, rank * is_fixed), len(roles) + 1)
 
 
+def _usual_labels(pages: Sequence[list[Token]]) -> set[str]:
+    """The labels that belong to the layout, unlike those of one page, such as `post-4711`."""
+    own_labels = (set().union(*(token.element.labels for token in page)) for page in pages)
+    counts = Counter(label for labels in own_labels for label in labels)
+    return {
+        label
+        for label, count in counts.items()
+        if count >= min(2, len(pages))
+        and (count >= MIN_SHARE_OF_PAGES * len(pages) or not any(map(str.isdigit, label)))
+    }
+
+
 def _frequent_groups(pages: Sequence[list[Token]]) -> list[dict[tuple, list[tuple[int, int]]]]:
     """Groups of tokens with one occurrence vector, each token with its places; outer ones first."""
     places = defaultdict(list)

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 MARKUP = re.compile(
@@ -51,9 +52,13 @@ DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block. Its tokens lie from `start` to `stop`; `role` is its place in the site's layout."""
+    """A block. Its tokens lie from `start` to `stop`; `role` is its place in the site's layout.
+
+    `labels` are its classes, id and ARIA role as written, and `names` the words in them.
+    """
 
     tag: str
+    labels: frozenset[str]
     names: frozenset[str]
     parent: "Element | None"
     depth: int
@@ -62,6 +67,13 @@ class Element:
     stop: int = 0
     role: int = 0
 
+    def lineage(self) -> Iterator["Element"]:
+        """This block and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True, eq=False)
 class Token:
@@ -98,7 +110,7 @@ class _Reader:
     """The open blocks, and the text since the last token."""
 
     def __init__(self):
-        self.open = Element("", frozenset(), None, 0, 0, False)
+        self.open = Element("", frozenset(), frozenset(), None, 0, 0, False)
         self.open_tags = Counter([""])
         self.tokens = [Token(self.open)]
         self.parts: list[str] = []
@@ -113,7 +125,8 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             return self.read_text(" ")
-        names, is_hidden = _describe(attributes)
+        labels, is_hidden = _describe(attributes)
+        names = frozenset(map(str.lower, NAME_PART.findall(" ".join(labels))))
         is_furniture = is_hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
         if tag in INLINE:
             self.in_link = self.in_link or (tag == "a" and "href" in attributes.lower())
@@ -125,7 +138,7 @@ class _Reader:
             self._close()
         if tag != "hr" and not (is_furniture and attributes.endswith("/")):
             depth, start = self.open.depth + 1, len(self.tokens)
-            self.open = Element(tag, names, self.open, depth, start, is_furniture)
+            self.open = Element(tag, labels, names, self.open, depth, start, is_furniture)
             self.open_tags[tag] += 1
             self.tokens.append(Token(self.open))
         return None
@@ -156,11 +169,10 @@ class _Reader:
 
 
 def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
+    """The labels of an element, and whether it is hidden."""
     if not attributes:
         return frozenset(), False
     values = {name.lower(): "".join(forms) for name, *forms in ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    telling = " ".join(label for label in labels if not label.startswith(DESCRIPTIVE))
     is_hidden = "hidden" in values or bool(INVISIBLE_STYLE.search(values.get("style", "")))
-    return frozenset(map(str.lower, NAME_PART.findall(telling))), is_hidden
+    return frozenset(label for label in labels if not label.startswith(DESCRIPTIVE)), is_hidden

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from itertools import starmap
 
 import pytest
 
@@ -14,6 +15,11 @@ from tests.support import assert_same_rows, rows
 
 LEGAL = "By reading on you accept our terms and our cookies. " * 30
 PARAGRAPHS = {"body": "<p>{}</p>", "divs": "<div>{}</div>", "sections": "<section><p>{}</section>"}
+COMMENTS = {
+    "comments": "<div class=c><div>{}</div><p>{}</p></div>",
+    "comment_items": "<li><div>{}</div><p>{}</p></li>",
+    "comment_lines": "<p>{}: {}</p>",
+}
 LAYOUTS = {
     "unmarked blocks": """<div><a href=/>Home</a> <a href=/n>News</a></div><div><p>{legal}</div>
         <div><h1>{title}</h1>{body}<p>Please subscribe.</p></div><div>{advert}</div>
@@ -34,6 +40,18 @@ LAYOUTS = {
         <article><header><h1>{title}</h1><p>by {advert}</p></header><div class=ad-box>{advert}</div>
         {body}<footer>{advert}</footer></article><div id=comments>{comments}</div></main>
         <aside><p>{legal}</aside><script>document.write("<p>{advert}</p>")</script>""",
+    "site name as h1": """<div class=top><h1>Site</h1></div><div class=post><h2>{title}</h2>
+        <div class=entry>{body}</div></div><div class=z>{comments}</div><div><p>{legal}</div>""",
+    "title in a header": """<header><h1><a href=/>Site</a></h1></header><div class=post>
+        <div class=entry-header><h1>{title}</h1><p>by {advert}</div><div>{body}</div></div>""",
+    "listed comments": """<article><h1>{title}</h1>{body}<h3>Comments</h3><ol>{comment_items}</ol>
+        </article><div>{legal}</div>""",
+    "listed without a caption": """<div class=a><h1>{title}</h1>{body}<ol>{comment_items}</ol>
+        </div><div>{legal}</div>""",
+    "boxes in another language": """<article><h1>{title}</h1><div class=z><span>Anzeige</span>
+        <p>{advert}</div>{body}<div class=k><h3>Leserbriefe</h3>{comment_lines}</div></article>""",
+    "ids of single pages": """<div class=a0><a href=/>Home</a></div><div id={own_id}>
+        <h1>{title}</h1>{body}</div><div class=a2>{comment_lines}</div><div>{advert}</div>""",
 }
 
 
@@ -43,13 +61,11 @@ def site(layout, count, seed=14):
     for _ in range(count):
         title = prose(rng, 5)
         paragraphs = [prose(rng, rng.randint(10, 80)) for _ in range(rng.randint(1, 6))]
-        comments = "".join(
-            f"<div class=c><div>{prose(rng, 2)}</div><p>{prose(rng, 40)}</p></div>"
-            for _ in range(rng.randint(0, 6))
-        )
-        bodies = {name: "".join(map(form.format, paragraphs)) for name, form in PARAGRAPHS.items()}
+        remarks = [(prose(rng, 2), prose(rng, 40)) for _ in range(rng.randint(0, 6))]
+        parts = {name: "".join(map(form.format, paragraphs)) for name, form in PARAGRAPHS.items()}
+        parts |= {name: "".join(starmap(form.format, remarks)) for name, form in COMMENTS.items()}
         page = LAYOUTS[layout].format(
-            title=title, comments=comments, advert=prose(rng, 12), legal=LEGAL, **bodies
+            title=title, own_id=title.replace(" ", "-"), advert=prose(rng, 12), legal=LEGAL, **parts
         )
         pages[page] = "\n\n".join([title, *paragraphs])
     return pages
@@ -76,10 +92,13 @@ def test_copies_and_versions_of_one_page_are_no_template():
         ("<article><p>a</p><ul><li>b<li>c</ul><table><td>d</table></article>", "a\n\nb\n\nc\n\nd"),
         ("<article><p>same<p>same<p hidden>no</p></div></article>", "same\n\nsame"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end</footer>", ""),
+        ("<article><p>a</p><div><h3>2 Comments</h3><p>b<p>c</div></article>", "a"),
+        ("<article><p>a<h2>Comments</h2><p>b</article>", "a\n\nComments\n\nb"),
+        ("<article><p>our story</p><div>Sponsored<p>x</div><p>goes on", "our story\n\ngoes on"),
         ("just text", "just text"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_single_pages(page, article):
     assert article_texts([page]) == [article]
