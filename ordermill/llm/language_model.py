@@ -24,6 +24,8 @@ from ordermill.functions.columns import column
 from ordermill.llm.batches import Words, binaries, by_bytes, flat_bytes, offsets_of
 from ordermill.llm.frames import key_field, one_task_each, readable
 from ordermill.llm.log_bilinear import END, LogBilinear
+from ordermill.operators.joins import enrich
+from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import materialize, release
 
 ENDINGS = 255
@@ -71,7 +73,9 @@ def score_texts(
     encoded = _encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id())
     encoded = materialize(encoded)
 
-    unlisted = encoded.select("row", F.explode("unlisted").alias("word")).join(counts, "word")
+    # A word that is too long for the broadcast, such as a link in a footer, may still be hot.
+    words = salt_hot_keys(encoded.select("row", F.explode("unlisted").alias("word")), "word")
+    unlisted = enrich(words, counts, "word", "inner")
     unlisted = unlisted.groupBy("row").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")
     )

@@ -38,6 +38,12 @@ def test_counts_are_exact_and_scores_do_not_depend_on_the_layout(spark):
     assert_same_rows(score_texts(docs.repartition(3), held_out, **small), joined)
 
 
+def test_a_hot_word_that_is_too_long_to_broadcast_is_counted_exactly(spark, spread_out):
+    records = [(key, f"w{key % 7} {'=' * 60} {'x' * (41 + key % 150)}") for key in range(300)]
+    scored = score_texts(documents(spark, records), F.col("doc_id") < 20).drop("score")
+    assert_same_rows(scored, plain_base(records, lambda key: key < 20))
+
+
 def test_the_model_learns_word_order_and_its_probabilities_add_up_to_one():
     rng, size = np.random.default_rng(6), 60
     tokens = (np.cumsum(rng.integers(1, 3, 300_000)) % size).astype(np.uint16)
@@ -55,7 +61,7 @@ def test_the_model_beats_the_unigram_base_on_held_out_documents(spark, typical):
     assert (held_out.score > held_out.base_score).mean() > 0.9
 
 
-def test_nothing_to_learn_from(spark):
+def test_nothing_to_learn_from(spark, spread_out):
     assert rows(score_texts(documents(spark, []), F.lit(False))) == []
     (row,) = rows(score_texts(documents(spark, [(1, "a b")]), F.lit(True)))
     assert row[:-1] == (1, True, 3, 0, 0, 0.0) and row[-1] < 0
