@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, in a sharded graph index.
 
-Vectors are dealt by key into shards of bounded size, so copies and dense clusters spread evenly.
+Distinct rows are dealt by key into shards of bounded size, so copies and clusters spread evenly.
 A task builds one shard's graph (`proximity_graph`). Queries go in blocks to every shard, where a
 beam search proposes candidates that are then scored exactly; the best of all shards are kept.
 """
@@ -59,7 +59,7 @@ def build_index(
 
     rows = _usable(vectors, key, vector)
     shards = max(math.ceil(rows.count() / shard_rows), 1)
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("key", "vector"), F.lit(shards)))
+    dealt = rows.distinct().withColumn("shard", F.pmod(F.xxhash64("key", "vector"), F.lit(shards)))
     schema = (
         "shard int, dimensions int, node int, vector array<double>, keys array<long>, "
         "edges array<int>, is_entry boolean"
@@ -125,7 +125,7 @@ def _search(
 
     blocks = max(math.ceil(asked.count() / block_rows), 1)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    asked = asked.withColumn("block", F.pmod(F.hash("key", "vector"), F.lit(blocks)))
+    asked = asked.distinct().withColumn("block", F.pmod(F.hash("key", "vector"), F.lit(blocks)))
     sides = [
         index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
         asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
