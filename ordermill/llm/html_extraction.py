@@ -45,7 +45,7 @@ def extract_articles(
     rows = rows.withColumn("host", F.when(name != "", F.xxhash64(name)).otherwise(0))
     cohorts = F.ceil(F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES) / cohort_bytes)
     large = materialize(rows.groupBy("host").agg(cohorts.alias("cohorts")).where("cohorts > 1"))
-    cohort = F.expr("pmod(xxhash64(key, url), coalesce(cohorts, 1)) AS cohort")
+    cohort = F.expr("pmod(xxhash64(key, url, html), coalesce(cohorts, 1)) AS cohort")
     dealt = rows.join(broadcast_if_few(large), "host", "left").select(*rows.columns, cohort)
 
     def extract(group: pa.Table) -> pa.Table:
