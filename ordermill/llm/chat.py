@@ -107,7 +107,8 @@ def format_conversations(
     A span has a `start` from 0 and a `length`, in code points, and covers one escaped text of the
     trained role. A null role or text is empty. Turns without a number come last, ties go by role
     and then by text, and repeated rows all stay. Rows without a key are one conversation, and
-    other columns are ignored. A rendered conversation is one string, so it must fit one row.
+    other columns are ignored. A rendered conversation is one string, so it must fit one row;
+    `format_in_parts` renders those that do not.
     """
     role, body = F.coalesce("role", F.lit("")), template.escape(F.coalesce("text", F.lit("")))
     rows = turns.select(
@@ -135,6 +136,28 @@ def format_conversations(
     )
 
 
+def format_in_parts(
+    turns: DataFrame,
+    turns_per_part: int = TURNS_PER_RUN,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    key: str = "conv_id",
+) -> DataFrame:
+    """Like `format_conversations`, but with a text for each `part` of `turns_per_part` numbers.
+
+    Every part is a complete chat with its own `loss_spans`, and the parts of a conversation never
+    meet in one task, so it may have any length. Turns without a number make the null part.
+    """
+    if turns_per_part < 1:
+        raise ValueError("A part has at least one turn")
+    place = f"pmod(bigint(turn), {turns_per_part})"
+    part = F.expr(f"(bigint(turn) - {place}) DIV {turns_per_part} AS part")
+    owner = F.struct(column(key).alias("conversation"), part).alias("owner")
+    renumbered = turns.select(owner, F.expr(f"{place} AS turn"), "role", "text")
+    return format_conversations(renumbered, template, "owner").select(
+        F.col("owner.conversation").alias(key), "owner.part", "text", "loss_spans"
+    )
+
+
 def parse_turns(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
     """Read a rendered conversation back into its turns, an array of `role` and `text`."""
     pattern = template.message_pattern()

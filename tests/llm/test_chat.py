@@ -7,7 +7,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations, parse_turns
+from ordermill.llm.chat import (
+    DEFAULT_TEMPLATE,
+    ChatTemplate,
+    format_conversations,
+    format_in_parts,
+    loss_texts,
+    parse_turns,
+)
 from ordermill.llm.queries import audit_chats, formatted_chats
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, rows
@@ -80,6 +87,22 @@ def test_long_conversations_whose_turns_are_numbered_sparsely_or_not_at_all(spar
     assert_same_rows(audit_chats(table(spark, turns)).drop("formatted_chars"), plain_digests(turns))
 
 
+def test_parts_hold_every_turn_and_every_answer_once(spark, hostile_turns):
+    expected = defaultdict(list)
+    for key, turn, role, text in hostile_turns:
+        expected[key, turn and turn // 5].append((turn or 0, role or "", text or ""))
+    text = F.col("text")
+    parts = format_in_parts(table(spark, hostile_turns), 5).select(
+        "conv_id", "part", parse_turns(text), loss_texts(text, F.col("loss_spans"))
+    )
+    for key, part, turns, answers in parts.collect():
+        own = [turn[1:] for turn in sorted(expected.pop((key, part)))]
+        assert turns == own
+        assert answers == [said for role, said in own if role == "assistant"]
+    assert not expected
+    assert rows(format_in_parts(table(spark, []))) == []
+
+
 def test_another_template_reads_back_too(spark):
     roles = {"user": ("<|user|>", "<|end|>"), "assistant": ("<|assistant|>", "<|end|>")}
     template = ChatTemplate(roles=roles)
