@@ -6,10 +6,11 @@ the article is read from the slots that remain (`html_articles`). The pages are
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column
+from ordermill.llm.floods import each_copy, find_floods
 from ordermill.llm.frames import broadcast_if_few, key_field, readable
 from ordermill.llm.html_articles import article_texts
 from ordermill.scratch import materialize
@@ -34,16 +35,34 @@ def extract_articles(
     the like. A page without a host, or alone on its host, has no template and only those hints.
 
     A null or empty page gives an empty text, and a long one is read whole. Every row, repeated or
-    without a key, gives one row; other columns are ignored.
+    without a key, gives one row; other columns are ignored. A row whose repeats would overfill a
+    cohort is extracted once.
     """
     rows = pages.select(
         column(key).alias("key"),
         column(url).cast("string").alias("url"),
         readable(html).alias("html"),
     )
+    floods = find_floods(rows, _page_bytes(), cohort_bytes)
+    if floods is None:
+        return _extract_in_cohorts(rows, cohort_bytes).toDF(key, url, "text")
+
+    once = floods.merged.union(floods.others.withColumn("copies", F.lit(1)))
+    counted = once.select(F.struct("key", "copies").alias("key"), "url", "html")
+    stored = materialize(_extract_in_cohorts(counted, cohort_bytes).select("key.*", "url", "text"))
+    repeated = each_copy(stored.where("copies > 1")).drop("copy")
+    return stored.where("copies = 1").drop("copies").union(repeated).toDF(key, url, "text")
+
+
+def _page_bytes() -> Column:
+    return F.octet_length("html") + PAGE_OVERHEAD_BYTES
+
+
+def _extract_in_cohorts(rows: DataFrame, cohort_bytes: int) -> DataFrame:
+    """From `key`, `url` and `html` to `key`, `url` and `text`."""
     name = F.regexp_extract(F.lower(F.trim("url")), HOST, 1)
     rows = rows.withColumn("host", F.when(name != "", F.xxhash64(name)).otherwise(0))
-    cohorts = F.ceil(F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES) / cohort_bytes)
+    cohorts = F.ceil(F.sum(_page_bytes()) / cohort_bytes)
     large = materialize(rows.groupBy("host").agg(cohorts.alias("cohorts")).where("cohorts > 1"))
     cohort = F.expr("pmod(xxhash64(key, url, html), coalesce(cohorts, 1)) AS cohort")
     dealt = rows.join(broadcast_if_few(large), "host", "left").select(*rows.columns, cohort)
@@ -55,4 +74,4 @@ def extract_articles(
         return group.select(["key", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = f"{key_field(rows)}, url string, text string"
-    return dealt.groupBy("host", "cohort").applyInArrow(extract, schema).toDF(key, url, "text")
+    return dealt.groupBy("host", "cohort").applyInArrow(extract, schema)

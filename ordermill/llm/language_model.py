@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column
 from ordermill.llm.batches import Words, binaries, by_bytes, flat_bytes, offsets_of
+from ordermill.llm.floods import each_copy, find_floods
 from ordermill.llm.frames import key_field, one_task_each, readable
 from ordermill.llm.log_bilinear import END, LogBilinear
 from ordermill.operators.joins import enrich
@@ -36,6 +37,8 @@ MIN_COUNT_FOR_OWN_TOKEN = 8
 BROADCAST_WORDS = 250_000
 LONGEST_BROADCAST_WORD = 40
 SHARD_TOKENS = 2_000_000
+# Equal rows are spread over shards once they would fill this share of one.
+FLOOD_SHARE = 1 / 4
 WAVES = 3
 WORD_BATCH_BYTES = 6 << 20
 
@@ -84,7 +87,7 @@ def score_texts(
 
     shards = WAVES * math.ceil(vocabulary.total / (WAVES * shard_tokens))
     model = LogBilinear.untrained(vocabulary.token_counts, seed)
-    model = _train(encoded.where("NOT held_out"), model, shards, seed)
+    model = _train(_draws(encoded.where("NOT held_out"), seed, shard_tokens), model, shards)
     scored = _score(encoded.drop("unlisted"), model, vocabulary.token_logs())
     scored = scored.join(unlisted, "row", "left").fillna(0, ["more_known", "more_logs"])
     log_outcomes = math.log10(vocabulary.total + vocabulary.distinct + 1)
@@ -214,8 +217,17 @@ def _token_ids(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint16), np.diff(offsets) // 2
 
 
-def _train(encoded: DataFrame, model: LogBilinear, shards: int, seed: int) -> LogBilinear:
+def _draws(encoded: DataFrame, seed: int, shard_tokens: int) -> DataFrame:
+    """Each text's `tokens` and the `draw` that picks its shard. A flood's copies draw apart."""
     draws = encoded.select("tokens", F.xxhash64(F.lit(seed), "key", "tokens").alias("draw"))
+    floods = find_floods(draws, F.octet_length("tokens") / 2, FLOOD_SHARE * shard_tokens)
+    if floods is None:
+        return draws
+    copies = each_copy(floods.merged)
+    return floods.others.union(copies.select("tokens", F.xxhash64("draw", "copy")))
+
+
+def _train(draws: DataFrame, model: LogBilinear, shards: int) -> LogBilinear:
     for wave in range(WAVES if shards else 0):
         mine = draws.where(f"pmod(draw, {WAVES}) = {wave}")
         mine = mine.withColumn("shard", F.expr(f"pmod(draw, {shards}) DIV {WAVES}"))
