@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from statistics import fmean
 
 from ordermill.llm.html_furniture import box_opened_by, furniture
-from ordermill.llm.html_template import ParsedPage, apply_template
-from ordermill.llm.html_tokens import HEADINGS, Element, tokenize
+from ordermill.llm.html_layouts import PROSE_TAGS, families, fingerprint
+from ordermill.llm.html_template import ParsedPage, apply_template, usual_labels
+from ordermill.llm.html_tokens import HEADINGS, Element, Token, tokenize
 
-# Blocks that make up running text; the first other block around them is their container.
-PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # How many different articles must share a title or a paragraph before it counts as the template's.
 MIN_WITNESSES = 4
 MARKED_AS_CONTENT_BONUS = 4
@@ -18,9 +17,26 @@ MOSTLY_LINKS = 0.7
 
 
 def article_texts(pages: Sequence[str]) -> list[str]:
-    """The article of each of some pages of one site. Equal pages count as one."""
+    """The article of each of some pages of one site. Equal pages count as one.
+
+    A page is read among those of its own layout. If they hold too few different articles, it is
+    read among ever less similar ones, and at last among all.
+    """
     distinct = sorted(set(pages))
-    parsed = apply_template([tokenize(page) for page in distinct])
+    tokenized, texts = [tokenize(page) for page in distinct], {}
+    usual = usual_labels(tokenized)
+    for family in families([fingerprint(page, usual) for page in tokenized]):
+        needed = MIN_WITNESSES if len(family) < len(distinct) else 0
+        if len(family) >= needed and any(distinct[at] not in texts for at in family):
+            found, witnesses = _read_together([tokenized[at] for at in family])
+            if witnesses >= needed:
+                texts = {distinct[at]: text for at, text in zip(family, found)} | texts
+    return [texts[page] for page in pages]
+
+
+def _read_together(pages: Sequence[list[Token]]) -> tuple[list[str], int]:
+    """The articles of pages under one template, and how many of them witness to it."""
+    parsed = apply_template(pages)
     tokens = [token for page in parsed for token in page.tokens]
     siblings = Counter((t.element.parent, t.element.role) for t in tokens if t.is_end)
     repeating_roles = {role for (_, role), count in siblings.items() if count > 1}
@@ -32,10 +48,10 @@ def article_texts(pages: Sequence[str]) -> list[str]:
     typical = {place: fmean(seen) * len(seen) / len(layouts) for place, seen in weights.items()}
 
     articles = [layout.article(typical) for layout in layouts]
-    witnesses = sum(article.is_mostly_own() for article in articles)
+    own = [article for article in articles if article.is_mostly_own()]
+    witnesses = Counter(printer for article in own for printer in set(article.page.printed_by))
     written = set().union(*(article.written_roles() for article in articles))
-    texts = {page: article.text(written, witnesses) for page, article in zip(distinct, articles)}
-    return [texts[page] for page in pages]
+    return [article.text(written, witnesses) for article in articles], len(own)
 
 
 @dataclass(frozen=True)
@@ -56,14 +72,14 @@ class _Article:
         own = (at for at in self.positions if not self.page.printed_by[at])
         return {self.page.tokens[at].element.role for at in own}
 
-    def text(self, written_roles: set[int], witnesses: int) -> str:
+    def text(self, written_roles: set[int], witnesses: Counter) -> str:
         """The texts but for those that the template prints, and the side boxes that they open."""
         tokens, kept, resume = self.page.tokens, [], 0
         around_core = {element for part in self.core for element in part.lineage()}
         for at in self.positions:
             printer, element = self.page.printed_by[at], tokens[at].element
             needed = MIN_WITNESSES if element.role in written_roles or element.tag == "h1" else 2
-            if printer and min(printer.pages, witnesses) >= needed:
+            if printer and witnesses[printer] >= needed:
                 box = box_opened_by(tokens, at)
                 if box and box not in around_core:
                     resume = max(resume, box.stop)

@@ -1,10 +1,14 @@
 """Extract the article of every web page by deducing the templates of its site.
 
-The pages of a host are dealt by hash into cohorts of a few megabytes, so a host of any size spreads
-over many tasks. Every page of a cohort takes part in deducing its template (`html_template`), and
-the article is read from the slots that remain (`html_articles`). The pages are shuffled once.
+The different pages of a host are sorted by layout (`html_layouts`) and cut into cohorts, so a host
+of any size spreads over many tasks, and the pages of a layout meet however small its share. Every
+page of a cohort takes part in deducing its templates (`html_template`), and the article is read
+from the slots that remain (`html_articles`). The pages are shuffled once, and once more if the
+table of their cohorts is too long to broadcast.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +17,18 @@ from ordermill.functions.columns import column
 from ordermill.llm.floods import each_copy, find_floods
 from ordermill.llm.frames import broadcast_if_few, key_field, readable
 from ordermill.llm.html_articles import article_texts
-from ordermill.scratch import materialize
+from ordermill.llm.html_layouts import fingerprint
+from ordermill.llm.html_tokens import tokenize
+from ordermill.operators.joins import enrich
+from ordermill.operators.ordered import OrderedRows
+from ordermill.operators.skew import salt_hot_keys
+from ordermill.scratch import materialize, release
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 COHORT_BYTES = 4 << 20
 PAGE_OVERHEAD_BYTES = 32 << 10
+# A cohort with any page of a layout has this many of them, or all that the host has.
+LAYOUT_PAGES = 8
 
 
 def extract_articles(
@@ -62,16 +73,72 @@ def _extract_in_cohorts(rows: DataFrame, cohort_bytes: int) -> DataFrame:
     """From `key`, `url` and `html` to `key`, `url` and `text`."""
     name = F.regexp_extract(F.lower(F.trim("url")), HOST, 1)
     rows = rows.withColumn("host", F.when(name != "", F.xxhash64(name)).otherwise(0))
-    cohorts = F.ceil(F.sum(_page_bytes()) / cohort_bytes)
-    large = materialize(rows.groupBy("host").agg(cohorts.alias("cohorts")).where("cohorts > 1"))
-    cohort = F.expr("pmod(xxhash64(key, url, html), coalesce(cohorts, 1)) AS cohort")
-    dealt = rows.join(broadcast_if_few(large), "host", "left").select(*rows.columns, cohort)
+    rows = rows.withColumns({"page": F.xxhash64("host", "html"), "row": F.xxhash64("key", "url")})
+    pages = materialize(_distinct_pages(rows))
+    cohorts = broadcast_if_few(materialize(_cohorts(pages, cohort_bytes).where("cohort > 0")))
+    copied = materialize(
+        pages.where(f"copies > 1 AND copies * bytes > {cohort_bytes}").select("host", "page", "row")
+    )
+    release(pages)
+
+    def dealt(some: DataFrame) -> DataFrame:
+        return some.join(cohorts, "page", "left").fillna(0, ["cohort"])
+
+    if copied.isEmpty():
+        return _extract(dealt(rows)).drop("page")
+
+    # One row stands for a page whose copies, under other keys or addresses, would fill a cohort.
+    chosen = broadcast_if_few(copied.selectExpr("page", "row AS chosen"))
+    marked = rows.join(chosen, "page", "left")
+    once = dealt(marked.where("chosen IS NULL OR row = chosen"))
+    around = once.join(broadcast_if_few(dealt(copied)), ["host", "cohort"], "semi")
+    texts = _extract(around).join(chosen, "page", "semi").select("page", "text").distinct()
+    copies = salt_hot_keys(marked.where("row != chosen").select("key", "url", "page"), "page")
+    copies = enrich(copies, materialize(texts), "page", "inner")
+    return _extract(once).unionByName(copies).drop("page")
+
+
+def _distinct_pages(rows: DataFrame) -> DataFrame:
+    """Each `page` of a `host` with its `layout`, its `bytes`, its `copies` and one `row`."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = [fingerprint(tokenize(page.as_py())) for page in batch["html"]]
+            yield batch.drop_columns("html").append_column("layout", pa.array(layouts, pa.binary()))
+
+    sized = rows.select("host", "page", "row", _page_bytes().cast("long").alias("bytes"), "html")
+    schema = "host long, page long, row long, bytes long, layout binary"
+    described = sized.mapInArrow(describe, schema).groupBy("host", "page")
+    least = (F.min(name).alias(name) for name in ("layout", "bytes", "row"))
+    return described.agg(*least, F.count("*").alias("copies"))
+
+
+def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
+    """The `cohort` of each `page`: a host's pages are sorted by layout and cut into equal runs."""
+    pages = pages.select("host", "layout", "page", F.col("bytes").alias("weight"))
+    sizes = pages.groupBy("host", "layout").agg(F.sum("weight").alias("size"))
+    spans = OrderedRows.of(sizes, ["layout"], ["host"]).running_sums(stop="size").rows()
+    kind = F.xxhash64("host", "layout").alias("kind")
+    ranked = OrderedRows.of(pages.select(kind, "page"), ["page"], ["kind"])
+    ranked = salt_hot_keys(ranked.running_sums(place=F.lit(1)).rows(), "kind")
+    placed = enrich(ranked, spans.select(kind, "size", "stop", "stop_total"), "kind", "inner")
+
+    # The first pages of a layout share one place, as do the last, so that no cut parts them.
+    place = f"""if(place_total < {2 * LAYOUT_PAGES}, (place_total + 1) / 2,
+        least(greatest(place, {LAYOUT_PAGES}), place_total - {LAYOUT_PAGES - 1}))"""
+    share = f"(stop - size + size * ({place} - 0.5D) / place_total) / stop_total"
+    count = f"ceil(stop_total / {cohort_bytes})"
+    return placed.selectExpr("page", f"floor({share} * {count}) AS cohort")
+
 
+def _extract(dealt: DataFrame) -> DataFrame:
     def extract(group: pa.Table) -> pa.Table:
         sources = group["html"].to_pylist()
         sites = [sources] if group["host"][0].as_py() else [[source] for source in sources]
         texts = [text for site in sites for text in article_texts(site)]
-        return group.select(["key", "url"]).append_column("text", pa.array(texts, pa.string()))
+        kept = group.select(["key", "url", "page"])
+        return kept.append_column("text", pa.array(texts, pa.string()))
 
-    schema = f"{key_field(rows)}, url string, text string"
+    dealt = dealt.select("key", "url", "page", "html", "host", "cohort")
+    schema = f"{key_field(dealt)}, url string, page long, text string"
     return dealt.groupBy("host", "cohort").applyInArrow(extract, schema)

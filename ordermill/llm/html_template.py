@@ -14,7 +14,9 @@ from itertools import pairwise
 from ordermill.llm.html_tokens import Element, Token
 
 MIN_TOKENS = 3
-MIN_SHARE_OF_PAGES = 0.25
+# A group in this many pages is frequent among any number of pages. Among few, a share suffices.
+ENOUGH_PAGES = 4
+ENOUGH_SHARE = 0.25
 LAYOUT_TAGS = frozenset({"div", "table", "td", "tr", "ul"})
 
 
@@ -57,7 +59,7 @@ def apply_template(pages: Sequence[list[Token]]) -> list[ParsedPage]:
 
 def _assign_roles(pages: Sequence[list[Token]]) -> None:
     """Tell elements apart by their path, and by rank among a fixed number of like siblings."""
-    levels, roles, usual = defaultdict(list), {}, _usual_labels(pages)
+    levels, roles, usual = defaultdict(list), {}, usual_labels(pages)
     for page in pages:
         for token in page[:-1]:
             if token.is_end:
@@ -75,7 +77,7 @@ def _assign_roles(pages: Sequence[list[Token]]) -> None:
                     element.role = roles.setdefault((path, rank * is_fixed), len(roles) + 1)
 
 
-def _usual_labels(pages: Sequence[list[Token]]) -> set[str]:
+def usual_labels(pages: Sequence[list[Token]]) -> set[str]:
     """The labels that belong to the layout, unlike those of one page, such as `post-4711`."""
     own_labels = (set().union(*(token.element.labels for token in page)) for page in pages)
     counts = Counter(label for labels in own_labels for label in labels)
@@ -83,7 +85,7 @@ def _usual_labels(pages: Sequence[list[Token]]) -> set[str]:
         label
         for label, count in counts.items()
         if count >= min(2, len(pages))
-        and (count >= MIN_SHARE_OF_PAGES * len(pages) or not any(map(str.isdigit, label)))
+        and (count >= ENOUGH_SHARE * len(pages) or not any(map(str.isdigit, label)))
     }
 
 
@@ -93,7 +95,7 @@ def _frequent_groups(pages: Sequence[list[Token]]) -> list[dict[tuple, list[tupl
     for number, page in enumerate(pages):
         for position, token in enumerate(page):
             places[token.element.role, token.is_end, token.text].append((number, position))
-    groups, needed = defaultdict(dict), max(2, MIN_SHARE_OF_PAGES * len(pages))
+    groups, needed = defaultdict(dict), max(2, min(ENOUGH_PAGES, ENOUGH_SHARE * len(pages)))
     for key, found in places.items():
         if len(found) >= needed and len(vector := Counter(page for page, _ in found)) >= needed:
             groups[tuple(vector.items())][key] = found

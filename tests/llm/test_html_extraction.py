@@ -119,6 +119,40 @@ def test_hosts_are_split_into_cohorts_and_odd_rows_stay(spark):
     assert rows(extract_articles(table.limit(0))) == []
 
 
+def assert_extracts(spark, hosts):
+    """Each host is a list of pages with their articles."""
+    cases = [(f"//{n}.example/", *page) for n, pages in enumerate(hosts) for page in pages]
+    records = [(key, url, page) for key, (url, page, _) in enumerate(cases)]
+    table = spark.createDataFrame(records, "page_id long, url string, html string")
+    expected = [(key, url, article) for key, (url, _, article) in enumerate(cases)]
+    assert_same_rows(extract_articles(table), expected)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_rare_layout_has_a_template_of_its_own(layout):
+    pages = site("unmarked blocks", 90, seed=3) | site(layout, 10)
+    assert article_texts(list(pages)) == list(pages.values())
+
+
+def test_layouts_of_any_share_of_a_large_host_get_their_template(spark):
+    pages = site("unmarked blocks", 1_800) | site("site name as h1", 200, 1) | site("tables", 6, 2)
+    assert_extracts(spark, [pages.items()])
+
+
+def test_a_page_under_many_keys_does_not_part_the_others(spark):
+    pages = list(site("site name as h1", 12).items())
+    assert_extracts(spark, [pages + pages[:1] * 3_000])
+
+
+def test_versions_of_an_article_with_markup_of_its_own_keep_their_text():
+    pages = site("unmarked blocks", 60)
+    page, article = pages.popitem()
+    page = page.replace("</h1>", "</h1><table><tr><td>A figure</table>")
+    article = article.replace("\n\n", "\n\nA figure\n\n", 1)
+    pages |= {f"{page}<!-- {number} -->": article for number in range(9)}
+    assert article_texts(list(pages)) == list(pages.values())
+
+
 def test_the_query_returns_each_article_element(spark, typical):
     def plain(page):
         blocks = re.search("(?s)<article>(.*)</article>", page)[1].split("<p>")
