@@ -29,6 +29,9 @@ COHORT_BYTES = 4 << 20
 PAGE_OVERHEAD_BYTES = 32 << 10
 # A cohort with any page of a layout has this many of them, or all that the host has.
 LAYOUT_PAGES = 8
+# However large its pages, a host is cut into runs of at least this many different ones. Keeping
+# layouts together then moves fewer than `LAYOUT_PAGES` across either end of a run.
+RUN_PAGES = 24
 
 
 def extract_articles(
@@ -115,7 +118,8 @@ def _distinct_pages(rows: DataFrame) -> DataFrame:
 
 def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
     """The `cohort` of each `page`: a host's pages are sorted by layout and cut into equal runs."""
-    pages = pages.select("host", "layout", "page", F.col("bytes").alias("weight"))
+    weight = F.least("bytes", F.lit(max(cohort_bytes // RUN_PAGES, 1))).alias("weight")
+    pages = pages.select("host", "layout", "page", weight)
     sizes = pages.groupBy("host", "layout").agg(F.sum("weight").alias("size"))
     spans = OrderedRows.of(sizes, ["layout"], ["host"]).running_sums(stop="size").rows()
     kind = F.xxhash64("host", "layout").alias("kind")
@@ -127,7 +131,7 @@ def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
     place = f"""if(place_total < {2 * LAYOUT_PAGES}, (place_total + 1) / 2,
         least(greatest(place, {LAYOUT_PAGES}), place_total - {LAYOUT_PAGES - 1}))"""
     share = f"(stop - size + size * ({place} - 0.5D) / place_total) / stop_total"
-    count = f"ceil(stop_total / {cohort_bytes})"
+    count = f"greatest(stop_total DIV {max(cohort_bytes, RUN_PAGES)}, 1)"
     return placed.selectExpr("page", f"floor({share} * {count}) AS cohort")
 
 

@@ -139,6 +139,15 @@ def test_layouts_of_any_share_of_a_large_host_get_their_template(spark):
     assert_extracts(spark, [pages.items()])
 
 
+def test_the_size_of_pages_does_not_cost_them_their_template(spark):
+    def padded(page, size):
+        return f"<script>{'x' * size}</script>{page[0]}", page[1]
+
+    pages = list(site("site name as h1", 12).items())
+    all_large = [padded(page, 2 << 20) for page in pages]
+    assert_extracts(spark, [all_large, [padded(pages[0], 40 << 20), *pages[1:]]])
+
+
 def test_a_page_under_many_keys_does_not_part_the_others(spark):
     pages = list(site("site name as h1", 12).items())
     assert_extracts(spark, [pages + pages[:1] * 3_000])
