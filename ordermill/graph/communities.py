@@ -1,8 +1,9 @@
 """Communities of products bought together, by the Louvain method (Blondel et al., 2008).
 
-In each sweep, nodes move to a neighbouring community if that raises modularity. After a few sweeps
-every community becomes one node, and the search goes on between those. Weights are whole numbers
-and all chance comes from hashes, so every run gives the same split.
+In each sweep, nodes move to a neighbouring community if that raises modularity. A few sweeps over
+drawn proposals thin out the communities, and then all that are left are weighed until no move
+gains. Every community then becomes one node, and the search goes on between those. Weights are
+whole numbers and all chance comes from hashes, so every run gives the same split.
 
 Links are never listed. The graph is kept as the number of `products` that each `node` has in each
 `basket`, and a node's pull towards a community is a sum over its baskets of its own products times
@@ -25,7 +26,7 @@ MIN_MODULARITY_GAIN = 0.02
 # The share of nodes that may move in one sweep. If all could, neighbours would keep swapping.
 MOVING_PERCENT = 70
 
-# How many communities a basket puts forward in one sweep. Each sweep draws them anew.
+# How many communities a basket puts forward in an opening sweep. Each one draws them anew.
 PROPOSALS_PER_BASKET = 4
 
 
@@ -53,6 +54,7 @@ def louvain(members: DataFrame) -> DataFrame:
             break
         for sweep in range(SWEEPS_PER_LEVEL):
             nodes = _sweep(graph, nodes, total_weight, seed=len(levels) * SWEEPS_PER_LEVEL + sweep)
+        nodes = _settle(graph, nodes, total_weight)
         levels.append(nodes)
         merged = _placed(graph, nodes).groupBy("community", "basket", "basket_size")
         finer, graph = graph, materialize(merged.sum("products").toDF(*graph.columns))
@@ -89,11 +91,70 @@ def _placed(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return enrich(salt_hot_keys(graph, "node"), nodes, "node", "inner")
 
 
-def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Let the chosen nodes weigh their own community against the most promising other one."""
+def _homes(nodes: DataFrame) -> DataFrame:
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     option = ["node", "degree", "community", "volume"]
-    homes = enrich(salt_hot_keys(nodes, "community"), volumes, "community", "inner").select(option)
+    return enrich(salt_hot_keys(nodes, "community"), volumes, "community", "inner").select(option)
+
+
+def _settle(graph: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
+    """Move nodes until none gains from joining any community in its baskets.
+
+    Moves made at once can spoil each other. Such a sweep is undone and tried with fewer movers, at
+    last with the keenest alone, whose gain is certain. So modularity only rises, and this ends.
+    """
+    wishes, quality, keenest = _wishes(graph, nodes, total_weight)
+    percent, seed = MOVING_PERCENT, 0
+    while keenest is not None:
+        seed += 1
+        is_drawn = F.expr(f"pmod(xxhash64({seed}, node), 100) < {percent}")
+        chosen = F.when(is_drawn | (F.col("node") == keenest), F.col("community"))
+        moved = wishes.select("node", "degree", F.coalesce(chosen, "home").alias("community"))
+        trial, reached, next_keenest = _wishes(graph, moved, total_weight)
+        if reached > quality:
+            release(wishes)
+            wishes, quality, keenest, percent = trial, reached, next_keenest, MOVING_PERCENT
+        else:
+            release(trial)
+            percent //= 2
+    settled = materialize(wishes.select("node", "degree", "community"))
+    release(nodes, wishes)
+    return settled
+
+
+def _wishes(
+    graph: DataFrame, nodes: DataFrame, total_weight: int
+) -> tuple[DataFrame, int, str | None]:
+    """Each node's `home` and the best `community` of all in its baskets, stored.
+
+    With them come a whole number that rises with modularity, and the node that gains most, if any.
+    """
+    placed = _placed(graph, _homes(nodes))
+    shares = placed.groupBy("basket", "community", "volume").agg(F.sum("products").alias("share"))
+    movers = placed.withColumnRenamed("community", "home").drop("volume")
+    offers = enrich(salt_hot_keys(movers, "basket", counted_in=graph), shares, "basket", "inner")
+    pulls = offers.groupBy("node", "degree", "home", "community", "volume").agg(
+        F.expr("sum(products * (share - if(community = home, products, 0))) AS pull")
+    )
+    worth = f"""cast(pull AS decimal(19,0)) * {total_weight}
+        - cast(degree AS decimal(19,0)) * (volume - if(community = home, degree, 0))"""
+    weighed = pulls.withColumn("worth", F.expr(worth)).groupBy("node", "degree", "home")
+    wishes = materialize(
+        weighed.agg(
+            F.expr("max_by(community, struct(worth, community = home, community)) AS community"),
+            F.expr("max(worth) AS best"),
+            F.expr("max(if(community = home, worth, NULL)) AS staying"),
+        )
+    )
+    quality, keenest = wishes.selectExpr(
+        "sum(staying)", "max_by(node, struct(best - staying, node)) FILTER (WHERE best > staying)"
+    ).first()
+    return wishes, int(quality or 0), keenest
+
+
+def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Let the chosen nodes weigh their own community against the most promising other one."""
+    homes = _homes(nodes)
     placed = materialize(_placed(graph, homes))
     shares = placed.groupBy("basket", "community", "volume").agg(F.sum("products").alias("share"))
 

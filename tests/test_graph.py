@@ -135,6 +135,21 @@ def test_wide_baskets_are_split_by_their_true_weights(spark, wholesale_items):
     assert modularity(weights, found) >= modularity(weights, by_hand) - 0.02
 
 
+def test_a_level_ends_only_when_no_product_gains_by_moving(spark, wholesale_items, monkeypatch):
+    # No gain is then enough for a second level, so the labels are those of the first.
+    monkeypatch.setattr(communities, "MIN_MODULARITY_GAIN", np.inf)
+    items = spark.createDataFrame(wholesale_items, "order_id string, product_id string")
+    found = dict(rows(communities.louvain(baskets.basket_members(items))))
+    pulls, volumes = defaultdict(Counter), Counter()
+    for (a, b), weight in link_weights(wholesale_items).items():
+        pulls[a][found[b]] += weight
+        volumes[found[a]] += weight
+    for product, pull in pulls.items():
+        home, degree, total = found[product], pull.total(), volumes.total()
+        staying = pull[home] * total - degree * (volumes[home] - degree)
+        assert all(pull[other] * total - degree * volumes[other] <= staying for other in pull)
+
+
 def test_itemsets_are_all_the_frequent_sets(spark, folder):
     listed = categories(folder)
     sets = list(grouped((order, listed.get(p)) for order, p in item_pairs(folder)).values())
