@@ -116,11 +116,11 @@ def _search(
     block_rows: int,
 ) -> DataFrame:
     """Send every block of queries to every shard. Without a beam `width`, all nodes are scored."""
-    wanted = count + skip_own_key
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
         schema = pa.schema({"query_id": pa.int64(), "key": pa.int64(), "score": pa.float64()})
-        found = _nearest(nodes.sort_by("node"), block, wanted, width) if nodes and block else []
+        nodes = nodes.sort_by("node")
+        found = _nearest(nodes, block, count, width, skip_own_key) if nodes and block else []
         return pa.Table.from_batches([pa.record_batch(part, schema) for part in found], schema)
 
     blocks = max(math.ceil(asked.count() / block_rows), 1)
@@ -136,7 +136,6 @@ def _search(
         for side in sides
     )
     found = left.cogroup(right).applyInArrow(search, "query_id long, key long, score double")
-    found = found.where("query_id != key") if skip_own_key else found
 
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
     return (
@@ -149,8 +148,14 @@ def _search(
     )
 
 
-def _nearest(nodes: pa.Table, block: pa.Table, wanted: int, width: int | None) -> Iterator[list]:
-    """Search one graph for a block of queries; yields columns of queries, keys and scores."""
+def _nearest(
+    nodes: pa.Table, block: pa.Table, count: int, width: int | None, skip_own_key: bool
+) -> Iterator[list]:
+    """Search one graph for a block of queries; yields columns of queries, keys and scores.
+
+    The vectors of a few keys can fill a beam. A query that meets fewer different keys than the beam
+    is wide, because some repeat, scores every node instead.
+    """
     vectors, queries = _matrix(nodes["vector"]), _matrix(block["vector"])
     points, filler = proximity_graph.as_points(vectors), len(vectors)
     graph = np.pad(_matrix(nodes["edges"]), ((0, 1), (0, 0)), constant_values=filler)
@@ -158,22 +163,39 @@ def _nearest(nodes: pa.Table, block: pa.Table, wanted: int, width: int | None) -
     members = nodes["keys"].combine_chunks()
     keys, sizes = members.flatten().to_numpy(), members.value_lengths().to_numpy()
     directions = proximity_graph.directions_of(queries)
+    query_keys = block["key"].to_numpy()
+
+    def ranked(asking: np.ndarray, found: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+        """Each query's different keys with their best scores, nearest first."""
+        copies = np.minimum(sizes[found], count + skip_own_key)
+        met = keys[expand_ranges(offsets_of(sizes)[found], copies)]
+        asking, scores = asking.repeat(copies), scores.repeat(copies)
+        order = np.lexsort((-scores, met, asking))
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = (np.diff(asking[order]) != 0) | (np.diff(met[order]) != 0)
+        best = order[is_first]
+        best = best[np.lexsort((met[best], -scores[best], asking[best]))]
+        return [asking[best], met[best], scores[best]]
+
+    def first(asking: np.ndarray, met: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+        kept = np.flatnonzero((met != query_keys[asking]) | (not skip_own_key))
+        kept = kept[np.arange(len(kept)) - np.searchsorted(asking[kept], asking[kept]) < count]
+        return [query_keys[asking[kept]], met[kept], scores[kept]]
 
     for start in range(0, len(queries), BATCH):
-        some = slice(start, start + BATCH)
-        if width is None:
-            visited = np.argsort(-queries[some] @ vectors.T)[:, :wanted]
-        else:
-            visited = proximity_graph.search(points, graph, entries, directions[some], width)
-        rows, steps = np.nonzero(visited != filler)
-        found = visited[rows, steps]
-        scores = (vectors[found] * queries[start + rows]).sum(axis=1)
-        copies = np.minimum(sizes[found], wanted)
-        found_keys = keys[expand_ranges(offsets_of(sizes)[found], copies)]
-        rows, scores = rows.repeat(copies), scores.repeat(copies)
-        order = np.lexsort((found_keys, -scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
-        yield [block["key"].to_numpy()[start + rows[best]], found_keys[best], scores[best]]
+        unserved = np.arange(start, min(start + BATCH, len(queries)))
+        if width is not None:
+            visited = proximity_graph.search(points, graph, entries, directions[unserved], width)
+            rows, steps = np.nonzero(visited != filler)
+            found = visited[rows, steps]
+            met = ranked(start + rows, found, (vectors[found] * queries[start + rows]).sum(axis=1))
+            different = np.bincount(met[0] - start, minlength=len(unserved))
+            unserved = unserved[different < np.minimum((visited != filler).sum(axis=1), width)]
+            is_served = ~np.isin(met[0], unserved)
+            yield first(*(values[is_served] for values in met))
+        for row in unserved:
+            scores = (vectors * queries[row]).sum(axis=1)
+            yield first(*ranked(np.full(filler, row), np.arange(filler), scores))
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:

@@ -77,3 +77,18 @@ def test_empty_tables_give_nothing(spark):
     nothing, one = table(spark, []), table(spark, [(1, [1.0])])
     assert rows(search_index(build_index(nothing), one)) == []
     assert rows(search_index(build_index(one), nothing)) == []
+
+
+@pytest.mark.parametrize("spread", [1, 0.01])
+def test_a_key_with_many_vectors_takes_one_place(spark, spread):
+    vectors = np.random.default_rng(8).normal(size=(300, 8))
+    vectors[:100] = vectors[100] + spread * vectors[:100]
+    keys = np.array([0] * 100 + list(range(1, 201)))
+    records = list(zip(keys.tolist(), vectors.tolist()))
+    expected = []
+    for query, vector in (records[0], records[100]):
+        scores = vectors @ vector
+        best = sorted((-scores[keys == key].max(), key) for key in range(201) if key != query)
+        expected += [(query, n + 1, key, -float(score)) for n, (score, key) in enumerate(best[:20])]
+    asked = table(spark, [records[0], records[100]])
+    assert_same_rows(search_index(build_index(table(spark, records)), asked), expected)
