@@ -1,7 +1,7 @@
 """Score every text with a log-bilinear language model that the corpus itself trains.
 
-1. All training words are counted. The commonest get a token each. Any other word stands for the
-   token of its ending, and within that token it has its add-one share of the counts.
+1. All training words are counted. All frequent ones get a token each. Any other word stands for
+   the token of its ending, and within that token it has its add-one share of the counts.
 2. The texts are stored as token ids. The counts of frequent words come from a bounded broadcast,
    and those of all others from a join, so the vocabulary may have any size.
 3. Every training text belongs to one shard of bounded size. In each of a few waves, tasks learn
@@ -24,15 +24,12 @@ from ordermill.functions.columns import column
 from ordermill.llm.batches import Words, binaries, by_bytes, flat_bytes, offsets_of
 from ordermill.llm.floods import each_copy, find_floods
 from ordermill.llm.frames import key_field, one_task_each, readable
-from ordermill.llm.log_bilinear import END, LogBilinear
+from ordermill.llm.log_bilinear import DIMENSIONS, END, LogBilinear
 from ordermill.operators.joins import enrich
 from ordermill.operators.skew import salt_hot_keys
 from ordermill.scratch import materialize, release
 
 ENDINGS = 255
-OWN_TOKENS = 3_840
-# Token ids are stored in 16 bits.
-MAX_OWN_TOKENS = 65_000
 MIN_COUNT_FOR_OWN_TOKEN = 8
 BROADCAST_WORDS = 250_000
 LONGEST_BROADCAST_WORD = 40
@@ -49,7 +46,7 @@ def score_texts(
     key: str = "doc_id",
     text: str = "text",
     seed: int = 0,
-    own_tokens: int = OWN_TOKENS,
+    own_tokens: int | None = None,
     broadcast_words: int = BROADCAST_WORDS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
@@ -60,12 +57,15 @@ def score_texts(
     and two log10 probabilities of the text: the add-one unigram `base_score`, and the model's
     `score`. The same rows and seed give the same scores, however they are partitioned.
 
+    Every broadcast word that was seen often enough has a vector, unless `own_tokens` limits them.
+
     A null text is empty and has only its end token. A null in `held_out` is false. Every row,
     repeated or without a key, counts in training and gives one row; other columns are ignored.
     Without training rows the base score is 0 and the model is uniform.
     """
-    if not 0 <= own_tokens <= min(broadcast_words, MAX_OWN_TOKENS):
-        raise ValueError(f"own_tokens is at most broadcast_words, and at most {MAX_OWN_TOKENS}")
+    own_tokens = broadcast_words if own_tokens is None else own_tokens
+    if not 0 <= own_tokens <= broadcast_words:
+        raise ValueError("own_tokens is at most broadcast_words")
     texts = docs.select(
         column(key).alias("key"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -192,7 +192,7 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
             ranks = pc.index_in(words.distinct, listed).fill_null(len(listed)).to_numpy()
             is_listed, is_shared = ranks < len(listed), ranks >= own_tokens
             ids = np.where(is_shared, _endings(words.distinct), 1 + ENDINGS + ranks)
-            tokens = np.insert(ids.astype(np.uint16)[words.ids], np.cumsum(words.per_row), END)
+            tokens = np.insert(ids.astype(np.uint32)[words.ids], np.cumsum(words.per_row), END)
             n_listed = words.sum_per_row(is_listed).astype(np.int64)
             unlisted = words.distinct.take(words.ids[~is_listed[words.ids]])
             unlisted_offsets = offsets_of(words.per_row - n_listed).astype(np.int32)
@@ -214,13 +214,13 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
 def _token_ids(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(tokens)
-    return data.view(np.uint16), np.diff(offsets) // 2
+    return data.view(np.uint32), np.diff(offsets) // 4
 
 
 def _draws(encoded: DataFrame, seed: int, shard_tokens: int) -> DataFrame:
     """Each text's `tokens` and the `draw` that picks its shard. A flood's copies draw apart."""
     draws = encoded.select("tokens", F.xxhash64(F.lit(seed), "key", "tokens").alias("draw"))
-    floods = find_floods(draws, F.octet_length("tokens") / 2, FLOOD_SHARE * shard_tokens)
+    floods = find_floods(draws, F.octet_length("tokens") / 4, FLOOD_SHARE * shard_tokens)
     if floods is None:
         return draws
     copies = each_copy(floods.merged)
@@ -236,16 +236,26 @@ def _train(draws: DataFrame, model: LogBilinear, shards: int) -> LogBilinear:
 
 
 def _learn_side_by_side(texts: DataFrame, model: LogBilinear, shards: int) -> LogBilinear:
+    """Average the shards' models. Each sends its changes to the rows of parameters that it met."""
+    names = [f"change_{dimension}" for dimension in range(DIMENSIONS)]
+
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         seed = abs(shard["draw"][0].as_py())
         values = model.learn(*_token_ids(shard["tokens"].combine_chunks()), seed)
-        return pa.table({"slot": np.arange(len(values), dtype=np.int32), "value": values})
-
-    learnt = one_task_each(texts, "shard", shards).applyInArrow(learn, "slot int, value float")
-    means = learnt.groupBy("slot").agg(F.avg("value").cast("float").alias("value")).toArrow()
-    values = means.sort_by("slot")["value"].to_numpy()
-    return replace(model, parameters=values) if len(values) else model
+        changes = (values - model.parameters).reshape(-1, DIMENSIONS)
+        # Every shard sends the first row, so that its count is the number of models.
+        slots = np.union1d(0, np.flatnonzero(changes.any(axis=1))).astype(np.int32)
+        return pa.table([slots, *changes[slots].T.copy()], ["slot", *names])
+
+    schema = ", ".join(["slot int", *(f"{name} float" for name in names)])
+    learnt = one_task_each(texts, "shard", shards).applyInArrow(learn, schema)
+    totals = (F.sum(name).cast("float").alias(name) for name in names)
+    sums = learnt.groupBy("slot").agg(F.count("*").alias("models"), *totals).toArrow()
+    values, models = model.parameters.reshape(-1, DIMENSIONS).copy(), pc.max(sums["models"]).as_py()
+    for dimension, name in enumerate(names if models else []):
+        values[sums["slot"].to_numpy(), dimension] += sums[name].to_numpy() / models
+    return replace(model, parameters=values.ravel())
 
 
 def _score(encoded: DataFrame, model: LogBilinear, token_logs: np.ndarray) -> DataFrame:

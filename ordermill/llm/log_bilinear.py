@@ -17,7 +17,9 @@ from ordermill.llm.batches import expand_ranges, offsets_of
 END = 0
 CONTEXT = 3
 DIMENSIONS = 12
-CLASSES = 48
+# Classes grow with the root of the vocabulary, which keeps both softmaxes small.
+MIN_CLASSES = 48
+CLASSES_PER_ROOT = 0.5
 NOISE_SAMPLES = 2
 NOISE_TABLE = 1 << 14
 STEP_TOKENS = 1024
@@ -44,7 +46,8 @@ class LogBilinear:
     def untrained(cls, counts: np.ndarray, seed: int) -> "LogBilinear":
         """The model that predicts the unigram distribution. Frequent tokens get small classes."""
         mass = offsets_of(np.ceil(np.sqrt(counts)))
-        starts = np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], CLASSES + 1)))
+        classes = max(MIN_CLASSES, int(CLASSES_PER_ROOT * len(counts) ** 0.5))
+        starts = np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], classes + 1)))
         size = (2 * len(counts) + len(starts) - 1 + CONTEXT * DIMENSIONS) * DIMENSIONS
         model = cls(counts / counts.sum(), starts, np.zeros(size, np.float32))
         inputs, _, mixing = model._matrices()
@@ -133,7 +136,7 @@ class LogBilinear:
         for first, stop in pairwise([*self.class_starts, len(shares)]):
             cumulative = np.cumsum(shares[first:stop])
             tables.append(first + np.searchsorted(cumulative, quantiles * cumulative[-1]))
-        return np.array(tables, np.uint16)
+        return np.array(tables, np.uint32)
 
 
 def _padded(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.language_model import score_texts
+from ordermill.llm.language_model import ENDINGS, score_texts
 from ordermill.llm.log_bilinear import LogBilinear
 from ordermill.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words
@@ -61,6 +61,20 @@ def test_the_model_beats_the_unigram_base_on_held_out_documents(spark, typical):
     assert (held_out.score > held_out.base_score).mean() > 0.9
 
 
+def test_every_frequent_word_has_a_vector_of_its_own(spark, monkeypatch):
+    size, untrained, tokens = 70_000, LogBilinear.untrained, []
+
+    def counting(counts, seed):
+        tokens.append(len(counts))
+        return untrained(counts, seed)
+
+    monkeypatch.setattr(LogBilinear, "untrained", counting)
+    text = " ".join(f"w{number}" for number in range(size))
+    scored = score_texts(documents(spark, [(key, text) for key in range(8)]), F.lit(False))
+    assert all(-math.inf < row.score < 0 for row in scored.collect())
+    assert tokens == [1 + ENDINGS + size]
+
+
 def test_nothing_to_learn_from(spark, spread_out):
     assert rows(score_texts(documents(spark, []), F.lit(False))) == []
     (row,) = rows(score_texts(documents(spark, [(1, "a b")]), F.lit(True)))
