@@ -10,7 +10,7 @@ algorithm). That gives the exact answer without scoring every customer against e
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.graph.baskets import products_bought_together
+from ordermill.graph.baskets import basket_mates
 from ordermill.ml.common import DEFAULT_CUTOFF, before
 from ordermill.operators.joins import enrich, lookup, with_keys
 from ordermill.operators.ordered import OrderedRows
@@ -19,7 +19,7 @@ from ordermill.plans import star
 from ordermill.scratch import materialize, release
 from ordermill.sources.schemas import PURCHASED_AT
 
-# Products bought at different times are companions within this many steps of a customer's history.
+# Products are companions if bought at most this many of a customer's purchase times apart.
 CONTEXT_STEPS = 3
 
 # The first block of a list has this many entries, and each block ends this many times further on.
@@ -68,26 +68,30 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 def companion_counts(purchases: DataFrame) -> DataFrame:
     """How often each `product_id` was bought with or near the product `list`.
 
-    Products bought at one time count if that happened twice or more, however large the baskets.
+    Every pair counts, even if seen once. The pairs of wide baskets are listed in tiles.
     """
-    baskets = purchases.withColumn("order_id", F.concat_ws("/", "bought_at", "customer_id"))
-    together = products_bought_together(baskets).select("product_a", "product_b", "baskets_both")
-
-    histories = OrderedRows.of(purchases, ["bought_at", "product_id"], ["customer_id"])
-    placed = materialize(histories.running_sums(place=F.lit(1)).rows())
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT_STEPS))
-    near = (
-        placed.withColumn("place", ahead)
-        .alias("a")
-        .join(placed.alias("b"), ["customer_id", "place"])
-        .where("a.bought_at < b.bought_at")
-        .selectExpr("a.product_id AS a", "b.product_id AS b", "1L AS count")
+    visit = ["customer_id", "bought_at"]
+    visits = OrderedRows.of(purchases.select(visit).distinct(), ["bought_at"], ["customer_id"])
+    visits = visits.running_sums(place=F.lit(1)).rows()
+    placed = enrich(salt_hot_keys(purchases, "customer_id"), visits, visit, "inner")
+
+    # Each visit's basket is extended by what was bought up to some `steps` later.
+    steps = F.expr(f"explode(sequence(0, least({CONTEXT_STEPS}, place - 1)))")
+    extended = materialize(
+        placed.withColumn("steps", steps).selectExpr(
+            "concat_ws('/', place - steps, customer_id) AS order_id", "product_id", "steps"
+        )
     )
+    sizes = extended.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+    members = materialize(enrich(salt_hot_keys(extended, "order_id"), sizes, "order_id", "inner"))
+    release(extended)
     return (
-        near.union(together)
-        .selectExpr("stack(2, a, b, b, a) AS (list, product_id)", "count")
+        basket_mates(members.where("steps = 0"), members)
+        .where("b.steps > 0 OR a.product_id < b.product_id")
+        .selectExpr("a.product_id AS a", "b.product_id AS b")
+        .selectExpr("stack(2, a, b, b, a) AS (list, product_id)")
         .groupBy("list", "product_id")
-        .agg(F.sum("count").alias("count"))
+        .count()
     )
 
 

@@ -232,16 +232,26 @@ def test_a_customer_who_owns_nearly_everything_gets_all_that_is_left(spark):
         assert len({*products} - {f"p{n}" for n in numbers}) == len(products)
 
 
+def test_all_products_of_near_purchases_are_companions_whatever_their_ids(spark):
+    days = {"abcde": 1, "fghij": 2, "k": 3, "l": 4, "m": 5}
+    bought = {product: day for basket, day in days.items() for product in basket}
+    purchases = spark.createDataFrame(
+        [("c", product, datetime(2024, 1, day)) for product, day in bought.items()],
+        "customer_id string, product_id string, bought_at timestamp_ntz",
+    )
+    near = [(a, b, 1) for a, b in permutations(bought, 2) if abs(bought[a] - bought[b]) <= 3]
+    assert_same_rows(recommendations.companion_counts(purchases), near)
+
+
 def plain_recommendations(histories):
-    counts, together = Counter(), Counter()
+    counts = Counter()
     for history in histories.values():
-        for place, (day, a) in enumerate(history):
-            for later, b in history[place + 1 : place + 4]:
-                counts.update([(a, b), (b, a)] * (later > day))
-        for basket in by_customer(history).values():
-            together.update(permutations(basket, 2))
+        visits = list(by_customer(history).values())
+        for place, basket in enumerate(visits):
+            counts.update(permutations(basket, 2))
+            for later in visits[place + 1 : place + 4]:
+                counts.update(pair for a in basket for b in later for pair in [(a, b), (b, a)])
     buyers = Counter(product for history in histories.values() for _, product in history)
-    counts.update({pair: count for pair, count in together.items() if count >= 2})
     counts.update({(None, product): count for product, count in buyers.items()})
     lists = by_customer((a, (b, count)) for (a, b), count in counts.items())
     for customer, history in histories.items():
