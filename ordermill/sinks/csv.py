@@ -10,8 +10,8 @@ from ordermill.session import concurrently
 from ordermill.sources.csv import DIALECT
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of part files with headers, replacing an earlier one.
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write a folder of part files, by default each with a header, replacing an earlier one.
 
     White space is kept, nulls are empty fields, and times read `YYYY-MM-DD HH:MM:SS` plus any
     fraction. Sorted rows stay sorted when the parts are read in the order of their names.
@@ -19,7 +19,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     times = [field.name for field in df.schema if isinstance(field.dataType, TimestampNTZType)]
     if times:
         df = df.withColumns({name: column(name).cast("string") for name in times})
-    df.write.options(**DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")
+    df.write.options(**DIALECT).csv(path, mode="overwrite", header=header, emptyValue="")
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
