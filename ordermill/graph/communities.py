@@ -1,33 +1,37 @@
 """Communities of products bought together, by the Louvain method (Blondel et al., 2008).
 
-In each sweep, nodes move to a neighbouring community if that raises modularity. A few sweeps over
-drawn proposals thin out the communities, and then all that are left are weighed until no move
+In each sweep, nodes move to a neighbouring community if that raises modularity, until no move
 gains. Every community then becomes one node, and the search goes on between those. Weights are
 whole numbers and all chance comes from hashes, so every run gives the same split.
 
-Links are never listed. The graph is kept as the number of `products` that each `node` has in each
-`basket`, and a node's pull towards a community is a sum over its baskets of its own products times
-the community's. That is the exact weight of their links, for baskets of any size.
+Joins label each block of the network with the communities of the nodes that it meets. Most sweeps
+move few nodes, and those moves are broadcast instead, so such a sweep is a scan without a shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.graph.baskets import basket_members
+from ordermill.graph.blocks import BLOCK_SCHEMA, each_row, packed, unpacked
+from ordermill.graph.moves import WISH_COLUMNS, LabelledBlock, Moves, chosen
+from ordermill.graph.network import Network, number_products
 from ordermill.operators.joins import enrich
 from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize, release
 from ordermill.sources.schemas import CATEGORY
 
-SWEEPS_PER_LEVEL = 4
 MIN_MODULARITY_GAIN = 0.02
 
-# The share of nodes that may move in one sweep. If all could, neighbours would keep swapping.
-MOVING_PERCENT = 70
-
-# How many communities a basket puts forward in an opening sweep. Each one draws them anew.
-PROPOSALS_PER_BASKET = 4
+# Moves are broadcast until this share of the nodes has moved, within the two bounds.
+BROADCAST_SHARE = 1 / 4
+MIN_BROADCAST_MOVES, MAX_BROADCAST_MOVES = 5_000, 500_000
 
 
 def product_communities(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,147 +47,173 @@ def product_communities(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def louvain(members: DataFrame) -> DataFrame:
     """A stored `community` for each product, or `node`, of `basket_members` that has a link."""
-    graph = members.where("basket_size > 1").selectExpr(
-        "product_id AS node", "order_id AS basket", "basket_size", "1L AS products"
-    )
-    levels, modularity = [], -1.0
-    while True:
-        nodes = materialize(_single_communities(graph))
-        previous, (total_weight, modularity) = modularity, _quality(nodes)
-        if levels and modularity - previous < MIN_MODULARITY_GAIN:
-            break
-        for sweep in range(SWEEPS_PER_LEVEL):
-            nodes = _sweep(graph, nodes, total_weight, seed=len(levels) * SWEEPS_PER_LEVEL + sweep)
-        nodes = _settle(graph, nodes, total_weight)
-        levels.append(nodes)
-        merged = _placed(graph, nodes).groupBy("community", "basket", "basket_size")
-        finer, graph = graph, materialize(merged.sum("products").toDF(*graph.columns))
-        release(finer)
+    products, numbered = number_products(members)
+    network, nodes, levels = Network.of_baskets(numbered), products, []
+    total_weight = products.agg(F.sum("degree")).first()[0] or 1
+    while network is not None:
+        singles = materialize(nodes.selectExpr("node", "degree", "node AS community"))
+        room = max(MIN_BROADCAST_MOVES, int(BROADCAST_SHARE * singles.count()))
+        room = min(room, MAX_BROADCAST_MOVES)
+        split, quality = _settle(_Split(network, total_weight, room, _labelled(network, singles)))
+        levels.append(split.communities())
+        nodes = levels[-1].groupBy("community").sum("degree").toDF("node", "degree")
+        network = split.merged() if quality / total_weight**2 >= MIN_MODULARITY_GAIN else None
+        release(split.labelled, split.network.blocks)
 
     labels = levels[-1].select("node", "community")
     for level in reversed(levels[:-1]):
-        finals = labels.toDF("community", "final")
-        labels = enrich(salt_hot_keys(level, "community"), finals, "community", "inner")
-        labels = labels.selectExpr("node", "final AS community")
-    labels = materialize(labels)
-    release(graph, nodes, *levels)
+        labels = _followed(level, labels)
+    finals, names = materialize(labels), products.select("node", "product_id")
+    named = _followed(finals, names).join(names, "node")
+    labels = materialize(named.selectExpr("product_id AS node", "community"))
+    release(products, numbered, finals, *levels)
     return labels
 
 
-def _single_communities(graph: DataFrame) -> DataFrame:
-    """Every node as a community of its own, with its `degree` and the weight `inside` it."""
-    nodes = graph.groupBy("node").agg(
-        F.expr("sum(products * (basket_size - 1)) AS degree"),
-        F.expr("sum(products * (products - 1)) AS inside"),
-    )
-    return nodes.withColumn("community", F.col("node"))
+@dataclass(frozen=True)
+class _Survey:
+    """What one `sweep` found. `quality` rises with modularity, and the `keenest` node gains most.
 
+    The `wishes` are absent if they are too many to broadcast.
+    """
 
-def _quality(nodes: DataFrame) -> tuple[int, float]:
-    """The total weight and the modularity of `_single_communities`, from exact sums."""
-    total, inside, squares = nodes.selectExpr(
-        "sum(degree)", "sum(inside)", "sum(cast(degree AS decimal(19,0)) * degree)"
-    ).first()
-    return (total, inside / total - int(squares) / total**2) if total else (1, 0.0)
+    sweep: int
+    quality: int
+    keenest: int | None
+    is_settled: bool
+    wishes: pd.DataFrame | None
+
+
+@dataclass(frozen=True)
+class _Split:
+    """The communities of a network: its `labelled` blocks, and at most `room` later `moves`."""
+
+    network: Network
+    total_weight: int
+    room: int
+    labelled: DataFrame
+    moves: Moves = field(default_factory=Moves)
+
+    def survey(self, sweep: int) -> _Survey:
+        """Weigh the moves of all nodes. Each block answers with one row."""
+        total_weight, quota = self.total_weight, self.room // self.network.count
+
+        def report(block: LabelledBlock) -> pa.RecordBatch:
+            wishes, quality, is_whole = block.weigh(total_weight, sweep)
+            keenest = wishes[wishes.gain == wishes.gain.max()].nlargest(1, "node")
+            listed = wishes[list(WISH_COLUMNS)].to_numpy().tobytes()
+            columns = {
+                "quality": [str(quality)],
+                "gain": keenest.gain.tolist() or [0.0],
+                "keenest": pa.array(keenest.node.tolist() or [None], pa.int64()),
+                "is_settled": [is_whole and wishes.empty],
+                "wishes": pa.array([listed if len(wishes) <= quota else None], pa.binary()),
+            }
+            return pa.record_batch(columns)
+
+        schema = "quality string, gain double, keenest long, is_settled boolean, wishes binary"
+        reports, wishes = self._scan(report, schema, lambda rows: rows.collect()), None
+        if all(row.wishes is not None for row in reports):
+            values = np.frombuffer(b"".join(row.wishes for row in reports), np.int64)
+            wishes = pd.DataFrame(values.reshape(-1, len(WISH_COLUMNS)), columns=WISH_COLUMNS)
+        gains = [(row.gain, row.keenest) for row in reports if row.gain]
+        quality, keenest = sum(int(row.quality) for row in reports), max(gains or [(0, None)])[1]
+        return _Survey(sweep, quality, keenest, all(row.is_settled for row in reports), wishes)
+
+    def moved(self, survey: _Survey, percent: int) -> "_Split":
+        """The split after `percent` of the nodes, and the keenest, have had their wish."""
+        total_weight, sweep, keenest = self.total_weight, survey.sweep, survey.keenest
+        if survey.wishes is not None:
+            moves = self.moves.granting(chosen(survey.wishes, sweep, percent, keenest))
+            if len(moves.communities) <= self.room:
+                return replace(self, moves=moves)
+        nodes = self.communities(
+            lambda block: chosen(block.weigh(total_weight, sweep)[0], sweep, percent, keenest)
+        )
+        return replace(self, labelled=_labelled(self.network, nodes), moves=Moves())
 
+    def communities(
+        self, granted: Callable[[LabelledBlock], pd.DataFrame] | None = None
+    ) -> DataFrame:
+        """Each `node` with its `degree` and its `community` after any `granted` wishes, stored."""
 
-def _placed(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    return enrich(salt_hot_keys(graph, "node"), nodes, "node", "inner")
+        def own_nodes(labelled: LabelledBlock) -> pa.RecordBatch:
+            block, community = labelled.block, labelled.community.copy()
+            if granted:
+                wishes = granted(labelled)
+                community[np.searchsorted(block.nodes, wishes.node)] = wishes.community
+            columns = {"node": block.nodes, "degree": block.degree, "community": community}
+            return pa.record_batch(columns).filter(block.degree > 0)
 
+        return self._scan(own_nodes, "node long, degree long, community long", materialize)
 
-def _homes(nodes: DataFrame) -> DataFrame:
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    option = ["node", "degree", "community", "volume"]
-    return enrich(salt_hot_keys(nodes, "community"), volumes, "community", "inner").select(option)
+    def merged(self) -> Network:
+        """The network in which every community is one node."""
+        schema = "node long, mate long, weight long"
+        return self._scan(LabelledBlock.merged_links, schema, Network.of_links)
+
+    def _scan(self, work: Callable[[LabelledBlock], pa.RecordBatch], schema: str, action: Callable):
+        """Run an `action` on the rows that `work` makes of all blocks."""
+        moves = self.labelled.sparkSession.sparkContext.broadcast(vars(self.moves))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in each_row(batches):
+                yield work(Moves(**moves.value).applied_to(row))
 
+        try:
+            return action(self.labelled.mapInArrow(scan, schema))
+        finally:
+            moves.destroy()
 
-def _settle(graph: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
-    """Move nodes until none gains from joining any community in its baskets.
+
+def _settle(split: _Split) -> tuple[_Split, int]:
+    """Move nodes until none gains from joining any neighbouring community; also give the quality.
 
     Moves made at once can spoil each other. Such a sweep is undone and tried with fewer movers, at
     last with the keenest alone, whose gain is certain. So modularity only rises, and this ends.
     """
-    wishes, quality, keenest = _wishes(graph, nodes, total_weight)
-    percent, seed = MOVING_PERCENT, 0
-    while keenest is not None:
-        seed += 1
-        is_drawn = F.expr(f"pmod(xxhash64({seed}, node), 100) < {percent}")
-        chosen = F.when(is_drawn | (F.col("node") == keenest), F.col("community"))
-        moved = wishes.select("node", "degree", F.coalesce(chosen, "home").alias("community"))
-        trial, reached, next_keenest = _wishes(graph, moved, total_weight)
-        if reached > quality:
-            release(wishes)
-            wishes, quality, keenest, percent = trial, reached, next_keenest, MOVING_PERCENT
+    survey, percent, sweep = split.survey(0), 100, 0
+    while not survey.is_settled:
+        sweep += 1
+        trial = split.moved(survey, percent)
+        outcome = trial.survey(sweep)
+        if outcome.quality > survey.quality or survey.keenest is None:
+            split, trial, survey = trial, split, outcome
+            percent = min(2 * percent + 1, 100)
         else:
-            release(trial)
             percent //= 2
-    settled = materialize(wishes.select("node", "degree", "community"))
-    release(nodes, wishes)
-    return settled
+        if trial.labelled is not split.labelled:
+            release(trial.labelled)
+    return split, survey.quality
 
 
-def _wishes(
-    graph: DataFrame, nodes: DataFrame, total_weight: int
-) -> tuple[DataFrame, int, str | None]:
-    """Each node's `home` and the best `community` of all in its baskets, stored.
+def _labelled(network: Network, nodes: DataFrame) -> DataFrame:
+    """Store the blocks with the `community` and `volume` of all they meet; this frees `nodes`."""
 
-    With them come a whole number that rises with modularity, and the node that gains most, if any.
-    """
-    placed = _placed(graph, _homes(nodes))
-    shares = placed.groupBy("basket", "community", "volume").agg(F.sum("products").alias("share"))
-    movers = placed.withColumnRenamed("community", "home").drop("volume")
-    offers = enrich(salt_hot_keys(movers, "basket", counted_in=graph), shares, "basket", "inner")
-    pulls = offers.groupBy("node", "degree", "home", "community", "volume").agg(
-        F.expr("sum(products * (share - if(community = home, products, 0))) AS pull")
-    )
-    worth = f"""cast(pull AS decimal(19,0)) * {total_weight}
-        - cast(degree AS decimal(19,0)) * (volume - if(community = home, degree, 0))"""
-    weighed = pulls.withColumn("worth", F.expr(worth)).groupBy("node", "degree", "home")
-    wishes = materialize(
-        weighed.agg(
-            F.expr("max_by(community, struct(worth, community = home, community)) AS community"),
-            F.expr("max(worth) AS best"),
-            F.expr("max(if(community = home, worth, NULL)) AS staying"),
-        )
-    )
-    quality, keenest = wishes.selectExpr(
-        "sum(staying)", "max_by(node, struct(best - staying, node)) FILTER (WHERE best > staying)"
-    ).first()
-    return wishes, int(quality or 0), keenest
-
-
-def _sweep(graph: DataFrame, nodes: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Let the chosen nodes weigh their own community against the most promising other one."""
-    homes = _homes(nodes)
-    placed = materialize(_placed(graph, homes))
-    shares = placed.groupBy("basket", "community", "volume").agg(F.sum("products").alias("share"))
-
-    # A basket draws communities with a chance that follows their share of it.
-    draw = f"log((pmod(xxhash64({seed}, basket, community), 999983) + 1) / 999984D) / share"
-    as_drawn = Window.partitionBy("basket").orderBy(F.expr(draw).desc(), "community")
-    turn = F.row_number().over(as_drawn)
-    proposals = shares.withColumn("turn", turn).where(F.col("turn") <= PROPOSALS_PER_BASKET)
-    movers = placed.where(f"pmod(xxhash64({seed}, node), 100) < {MOVING_PERCENT}")
-    movers = movers.withColumnRenamed("community", "home").drop("volume")
-    offers = enrich(salt_hot_keys(movers, "basket", counted_in=graph), proposals, "basket", "inner")
-    offers = offers.where("community != home").withColumn("is_home", F.lit(False))
-    favourites = _best(offers, total_weight, seed)
-
-    options = favourites.union(homes.withColumn("is_home", F.lit(True)))
-    weighed = salt_hot_keys(_placed(graph, options), "basket", counted_in=graph)
-    weighed = enrich(weighed, shares.drop("volume"), ["basket", "community"], "inner")
-    moved = materialize(_best(weighed, total_weight, seed).select("node", "degree", "community"))
-    release(placed, nodes)
-    return moved
-
-
-def _best(options: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Each node's option with the highest gain in modularity, given its share of some baskets."""
-    option = "community, volume, is_home"
-    pulls = options.groupBy("node", "degree", *option.split(", ")).agg(
-        F.expr("sum(products * (share - if(is_home, products, 0))) AS pull")
-    )
-    gain = f"pull - degree * ((volume - if(is_home, degree, 0)) / {total_weight})"
-    preference = f"struct({gain}, is_home, xxhash64(community, {seed}), community)"
-    best = F.expr(f"max_by(struct({option}), {preference}) AS best")
-    return pulls.groupBy("node", "degree").agg(best).select("node", "degree", "best.*")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            met = unpacked(row["nodes"], np.int64)
+            yield pa.record_batch({"block": pa.repeat(row["block"][0], len(met)), "node": met})
+
+    def label(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("node")
+        for name in ("community", "volume"):
+            block = block.append_column(name, packed(answers[name].to_numpy(), np.int64))
+        return block
+
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    homes = enrich(salt_hot_keys(nodes, "community"), volumes, "community", "inner").drop("degree")
+    asked = network.blocks.select("block", "nodes").mapInArrow(ask, "block int, node long")
+    # Spark's size estimates overlook the unpacking, but it never broadcasts a left outer side.
+    answers = asked.join(homes, "node", "left")
+    schema = f"{BLOCK_SCHEMA}, community binary, volume binary"
+    labelled = materialize(network.meet(answers).applyInArrow(label, schema))
+    release(nodes)
+    return labelled
+
+
+def _followed(nodes: DataFrame, successors: DataFrame) -> DataFrame:
+    """Replace each node's `community` by the value beside it in a table of two columns."""
+    finals = successors.toDF("community", "final")
+    followed = enrich(salt_hot_keys(nodes, "community"), finals, "community", "inner")
+    return followed.selectExpr("node", "final AS community")

@@ -11,7 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sinks.versioned import VersionedTable
 
@@ -94,6 +94,15 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of an action shuffle, as the local executor counts them."""
+    source = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor")
+    counter = source.head().metricRegistry().counter("shuffleBytesWritten")
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before
+
+
 @contextmanager
 def failing_commit(table: str) -> Iterator[None]:
     """Stop a job just before it writes to the versioned table whose folder has this name."""

@@ -7,9 +7,9 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from ordermill.graph import baskets, communities, pagerank, queries
+from ordermill.graph import baskets, communities, network, pagerank, queries
 from ordermill.session import changed_settings
-from tests.support import assert_same_rows, duckdb_over, rows
+from tests.support import assert_same_rows, duckdb_over, rows, shuffled_bytes
 
 
 @pytest.fixture(params=["odd", "typical"])
@@ -150,6 +150,24 @@ def test_a_level_ends_only_when_no_product_gains_by_moving(spark, wholesale_item
         assert all(pull[other] * total - degree * volumes[other] <= staying for other in pull)
 
 
+def test_sweeps_with_few_moves_do_not_shuffle_the_network(spark, wholesale_items):
+    items = spark.createDataFrame(wholesale_items, "order_id string, product_id string")
+    members = baskets.basket_members(items)
+    assert shuffled_bytes(spark, lambda: communities.louvain(members)) < 200 * len(wholesale_items)
+
+
+def test_communities_do_not_depend_on_blocks_or_on_how_moves_travel(
+    spark, wholesale_items, monkeypatch
+):
+    monkeypatch.setattr(communities, "MIN_MODULARITY_GAIN", np.inf)
+    items = spark.createDataFrame(wholesale_items, "order_id string, product_id string")
+    members = baskets.basket_members(items)
+    expected = rows(communities.louvain(members))
+    monkeypatch.setattr(network, "MIN_BLOCK_LINKS", 700)
+    monkeypatch.setattr(communities, "MAX_BROADCAST_MOVES", 150)
+    assert_same_rows(communities.louvain(members), expected)
+
+
 def test_itemsets_are_all_the_frequent_sets(spark, folder):
     listed = categories(folder)
     sets = list(grouped((order, listed.get(p)) for order, p in item_pairs(folder)).values())
