@@ -9,8 +9,11 @@ from ordermill.functions.columns import column
 from ordermill.session import concurrently
 from ordermill.sources.csv import DIALECT
 
+# A gzip file is read by one task, so each holds at most this many records.
+RECORDS_PER_GZIP_FILE = 250_000
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+
+def write_csv(df: DataFrame, path: str, header: bool = True, gzip: bool = False) -> None:
     """Write a folder of part files, by default each with a header, replacing an earlier one.
 
     White space is kept, nulls are empty fields, and times read `YYYY-MM-DD HH:MM:SS` plus any
@@ -19,12 +22,17 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     times = [field.name for field in df.schema if isinstance(field.dataType, TimestampNTZType)]
     if times:
         df = df.withColumns({name: column(name).cast("string") for name in times})
-    df.write.options(**DIALECT).csv(path, mode="overwrite", header=header, emptyValue="")
+    writer = df.write.options(**DIALECT)
+    if gzip:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=RECORDS_PER_GZIP_FILE)
+    writer.csv(path, mode="overwrite", header=header, emptyValue="")
 
 
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def export_csv(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, gzip: bool = False
+) -> None:
     """Write every table to `<folder>/<name>`, creating the folder if it is absent."""
-    concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
+    concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/{name}", gzip=gzip), tables)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
