@@ -5,15 +5,19 @@ popularity. A product's score for a customer is its best score in the lists of t
 purchases and in the popular list. Lists are read in blocks of growing length, and a customer stops
 reading one as soon as it cannot beat their best new products any more (Fagin's threshold
 algorithm). That gives the exact answer without scoring every customer against every product.
+
+Products go by number, and lists travel as arrays that are unpacked only beside their customer.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.graph.baskets import basket_mates
 from ordermill.ml.common import DEFAULT_CUTOFF, before
 from ordermill.operators.joins import enrich, lookup, with_keys
-from ordermill.operators.ordered import OrderedRows
+from ordermill.operators.ordered import OrderedRows, with_rank
 from ordermill.operators.skew import salt_hot_keys
 from ordermill.plans import star
 from ordermill.scratch import materialize, release
@@ -29,7 +33,11 @@ BLOCK_GROWTH = 4
 # Imaginary further companions, which make the evidence of rarely bought products count less.
 SHRINKAGE = 10
 
-SCORED = ("customer_id", "product_id", "score")
+# The offers to a customer with more purchases than this are spread over tasks.
+LONG_HISTORY = 1_000
+
+# The score that marks a product as the customer's own, whatever else is offered for it.
+OWNED = "double('inf')"
 
 
 def purchases_before(
@@ -47,22 +55,36 @@ def purchases_before(
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """For every customer, the `count` best products that only others have bought, ranked from 1."""
-    purchases = materialize(purchases)
+    named = materialize(purchases)
+    products = with_rank(named.select("product_id").distinct(), "number", ["product_id"])
+    products = materialize(products)
+    numbered = enrich(salt_hot_keys(named, "product_id"), products, "product_id", "inner")
+    purchases = materialize(numbered.selectExpr("customer_id", "number product_id", "bought_at"))
+    release(named)
     lists = materialize(_ranked_lists(purchases))
-    owned = purchases.select("customer_id", "product_id")
-    requests = owned.union(owned.selectExpr("customer_id", "NULL").distinct())
-    requests = materialize(requests.toDF("customer_id", "list"))
-    best, block = owned.limit(0).withColumn("score", F.lit(0.0)), 0
+    owned = materialize(_owned(purchases))
+    requests = owned.selectExpr("customer_id", "is_long", "product_id AS list")
+    kept, finished, block = _as_offers(owned, OWNED), [], 0
     while True:
-        entries = lists.where(F.col("block") == block)
-        fetched = enrich(salt_hot_keys(requests, "list"), entries, "list", "inner")
-        offers = fetched.select(*SCORED).union(best.select(*SCORED))
-        earlier, best = best, materialize(_best_new(offers, owned, count))
+        runs = lists.where(F.col("block") == block).select("list", "entries")
+        fetched = enrich(salt_hot_keys(requests, "list"), runs, "list", "inner")
+        best = materialize(_best_new(fetched.drop("list").unionByName(kept), count))
+        finished.append(best.where("NOT is_open"))
+        unsure = best.where("is_open")
+        if unsure.isEmpty():
+            break
         block += 1
-        served, requests = requests, materialize(_still_open(requests, lists, block, best, count))
-        release(earlier, served)
-        if requests.isEmpty():
-            return best.select("customer_id", "recommendation_rank", "product_id")
+        served, requests = requests, materialize(_still_open(requests, lists, block, unsure, count))
+        readers = requests.select("customer_id").distinct()
+        still_owned = enrich(salt_hot_keys(owned, "customer_id"), readers, "customer_id", "semi")
+        earlier, owned = owned, materialize(still_owned)
+        kept = _as_offers(owned, OWNED).union(_as_offers(unsure, "score"))
+        release(served, earlier)
+    release(purchases, lists, requests, owned)
+
+    ranks = reduce(DataFrame.union, finished).withColumnRenamed("product_id", "number")
+    ranks = salt_hot_keys(ranks.select("customer_id", "recommendation_rank", "number"), "number")
+    return enrich(ranks, products, "number", "inner").drop("number")
 
 
 def companion_counts(purchases: DataFrame) -> DataFrame:
@@ -95,28 +117,64 @@ def companion_counts(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _best_new(offers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    scored = offers.groupBy(*owned.columns).agg(F.max("score").alias("score"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    new = scored.join(owned, owned.columns, "anti")
-    ranked = new.withColumn("recommendation_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("recommendation_rank") <= count)
+def _owned(purchases: DataFrame) -> DataFrame:
+    """Each customer's products and a null for the popular list, and whether that list `is_long`."""
+    is_long = (F.count("*") > LONG_HISTORY).alias("is_long")
+    customers = materialize(purchases.groupBy("customer_id").agg(is_long))
+    owned = salt_hot_keys(purchases, "customer_id").drop("bought_at")
+    marked = enrich(owned, customers.where("is_long"), "customer_id").fillna({"is_long": False})
+    return marked.unionByName(customers, allowMissingColumns=True)
+
+
+def _as_offers(rows: DataFrame, score: str) -> DataFrame:
+    entries = f"array(struct(product_id, {score} AS score)) AS entries"
+    return with_keys(rows, "product_id").selectExpr("customer_id", "is_long", entries)
+
+
+def _best_new(offers: DataFrame, count: int) -> DataFrame:
+    """Each customer's best new products among the offered `entries`, with their rank.
+
+    The null product stands for all that is still unread. If it ranks, the customer `is_open`.
+    """
+    customer = Window.partitionBy("customer_id")
+    best_first = customer.orderBy(F.desc("score"), "product_id")
+
+    def ranked(offers: DataFrame) -> DataFrame:
+        return (
+            offers.selectExpr("customer_id", "is_long", "inline(entries)")
+            .groupBy("customer_id", "is_long", "product_id")
+            .agg(F.max("score").alias("score"))
+            .where(f"score < {OWNED}")
+            .withColumn("place", F.row_number().over(best_first))
+            .where(F.col("place") <= count + 1)
+        )
+
+    short = offers.where("NOT is_long").repartition("customer_id")
+    marks = {
+        "recommendation_rank": F.count("product_id").over(best_first).cast("int"),
+        "is_open": F.max(F.expr(f"product_id IS NULL AND place <= {count}")).over(customer),
+    }
+    first, second = (ranked(part).withColumns(marks) for part in (short, offers.where("is_long")))
+    is_kept = f"if(product_id IS NULL, is_open, recommendation_rank <= {count})"
+    return first.union(second).where(is_kept).drop("place")
 
 
 def _still_open(
-    requests: DataFrame, lists: DataFrame, block: int, best: DataFrame, count: int
+    requests: DataFrame, lists: DataFrame, block: int, unsure: DataFrame, count: int
 ) -> DataFrame:
     """The requests whose list has a further `block` that may hold one of the customer's best."""
-    heads = lists.where(F.col("block") == block).groupBy("list").agg(F.max("score").alias("head"))
-    bars = best.where(F.col("recommendation_rank") == count).select("customer_id", "score")
-    continued = enrich(salt_hot_keys(requests, "list", "customer_id"), heads, "list", "inner")
-    compared = enrich(continued, bars, "customer_id")
+    heads = lists.where(F.col("block") == block).groupBy("list").agg(F.max("head").alias("head"))
+    bar = F.expr(f"max(score) FILTER (WHERE recommendation_rank = {count}) AS score")
+    bars = unsure.groupBy("customer_id").agg(bar)
+    asked = enrich(salt_hot_keys(requests, "list", "customer_id"), bars, "customer_id", "inner")
+    compared = enrich(asked, heads, "list", "inner")
     return compared.where("score IS NULL OR head >= score").select(*requests.columns)
 
 
 def _ranked_lists(purchases: DataFrame) -> DataFrame:
-    """Each list's products with their `block` and `score`. The popular list is the null one.
+    """Each list as short runs of `entries`, with their `block`. The popular list is the null one.
 
+    A run's best score is its `head`. A block also offers the next one's head, as the null product.
     Popularity adds less than one count, so it only orders companions that were seen equally often.
     """
     counts = salt_hot_keys(materialize(companion_counts(purchases)), "product_id")
@@ -126,11 +184,17 @@ def _ranked_lists(purchases: DataFrame) -> DataFrame:
         .union(buyers.selectExpr("NULL", "product_id", "buyers AS count", "buyers"))
         .withColumn("evidence", F.expr("count + buyers / (buyers + 100)"))
     )
+    block = f"ceil(log({BLOCK_GROWTH}, ceil({{}} / {FIRST_BLOCK})))"
+    is_next_head = f"place > 1 AND {block.format('place')} > {block.format('(place - 1)')}"
     return (
-        OrderedRows.of(entries, [F.desc("evidence"), "product_id"], ["list"])
+        OrderedRows.of(entries.drop("buyers"), [F.desc("evidence"), "product_id"], ["list"])
         .running_sums(place=F.lit(1), seen="count")
         .rows()
         .withColumn("score", F.col("evidence") / (F.col("seen_total") + SHRINKAGE))
-        .withColumn("block", F.expr(f"ceil(log({BLOCK_GROWTH}, ceil(place / {FIRST_BLOCK})))"))
-        .select("list", "product_id", "block", "score")
+        .withColumn("at", F.expr(f"explode(sequence(place - int({is_next_head}), place))"))
+        .withColumn("product_id", F.expr("if(at = place, product_id, NULL)"))
+        .withColumn("block", F.expr(block.format("at")))
+        .groupBy("list", "block", F.ceil(F.col("at") / FIRST_BLOCK))
+        .agg(F.collect_list(F.struct("product_id", "score")).alias("entries"))
+        .selectExpr("list", "block", "entries", "array_max(entries.score) AS head")
     )
