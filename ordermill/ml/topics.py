@@ -6,7 +6,8 @@ message then weighs what all *other* messages say about its terms, which is coll
 inference of order zero (Asuncion et al., UAI 2009). A filler word is spread like the topics
 themselves and so weighs nothing, without a stop-word list and in any language.
 
-The model is a table with a row for every term, so the vocabulary may have any size.
+The model is a table with a row for every term, so the vocabulary may have any size. The rows of
+the commonest terms are broadcast, so only the rare words of a message are shuffled to meet theirs.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,10 @@ LABEL_TERMS = 6
 # Imaginary further messages with each term, spread like the topics, so that rare terms say little.
 PRIOR_MESSAGES = 2
 
+# The most that the broadcast rows may take, and what one takes besides its term and its totals.
+BROADCAST_BYTES = 32 << 20
+ROW_OVERHEAD_BYTES = 64
+
 
 def review_topics(reviews: DataFrame, count: int = 8, iterations: int = 12) -> DataFrame:
     """Tag each review that has a message with the likeliest of `count` subjects.
@@ -44,29 +49,47 @@ def review_topics(reviews: DataFrame, count: int = 8, iterations: int = 12) -> D
     return messages.select(*described).join(mixture.tags(), "source_index", "left")
 
 
+def _rare_up_to(vocabulary: DataFrame, count: int) -> int:
+    """The highest number of messages whose terms no longer fit the broadcast; 0 if all fit."""
+    size = F.sum(2 * F.octet_length("term") + 8 * count + ROW_OVERHEAD_BYTES)
+    # There are at most 512 levels, however many terms there are.
+    levels = vocabulary.groupBy(F.floor(8 * F.log2("messages"))).agg(F.max("messages"), size)
+    room = BROADCAST_BYTES
+    for _, messages, size in sorted(levels.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return messages
+    return 0
+
+
 class _Mixture:
-    """Every message's `terms` with its chance `p<n>` of each topic, and the topics' totals."""
+    """Every message's numbered `terms` and chance `p<n>` of each topic, and the topics' totals."""
 
     def __init__(self, messages: DataFrame, count: int):
         self.chances = [f"p{topic}" for topic in range(count)]
-        self.worded = messages.where("size(terms) > 0").select("source_index", "terms")
-        self.all_terms = self.worded.select(F.explode("terms").alias("term"))
+        postings = messages.select("source_index", F.explode("terms").alias("term"))
+        words = postings.groupBy("term").agg(F.count("*").alias("messages"))
+        self.vocabulary = materialize(words.withColumn("number", F.monotonically_increasing_id()))
+        self.rare_up_to = _rare_up_to(self.vocabulary, count)
+        numbered = self._looked_up(postings, self.vocabulary).groupBy("source_index")
+        self.worded = materialize(numbered.agg(F.collect_list("number").alias("terms")))
         noise = [f"pmod(xxhash64('{p}', source_index), 1000) / 200D AS {p}" for p in self.chances]
         self._adopt(self.worded.selectExpr("*", *noise))
 
     def refine(self) -> None:
         """Recompute every message's chances from those of all others."""
-        postings = salt_hot_keys(self._postings(), "term", counted_in=self.all_terms)
+        totals = materialize(self._term_totals())
+        weighed = self._looked_up(self._postings(), totals)
         evidence = [
             F.expr(f"sum(ln(greatest(all_{p} - {p}, 0) / {share!r}D + {PRIOR_MESSAGES}))")
             + F.log(F.lit(size + 1.0))
             for p, size, share in zip(self.chances, self.sizes, self.shares)
         ]
-        weighed = enrich(postings, self._term_totals(), "term", "inner").groupBy("source_index")
-        logs = weighed.agg(*[value.alias(p) for p, value in zip(self.chances, evidence)])
+        sums = [value.alias(p) for p, value in zip(self.chances, evidence)]
+        logs = weighed.groupBy("source_index").agg(*sums)
         earlier = self.state
         self._adopt(self.worded.join(logs, "source_index"))
-        release(earlier)
+        release(earlier, totals)
 
     def tags(self) -> DataFrame:
         """Each message's `topic`, `topic_probability` and `topic_terms`."""
@@ -93,6 +116,16 @@ class _Mixture:
         words = [(own or 0.0) + 1 for _, own in totals]
         self.shares = [own / sum(words) for own in words]
 
+    def _looked_up(self, postings: DataFrame, by_term: DataFrame) -> DataFrame:
+        """Give each posting its term's row of a table that has the term's number of `messages`."""
+        is_common = F.col("messages") > self.rare_up_to
+        common = F.broadcast(by_term.where(is_common))
+        found = postings.join(common, "term")
+        if not self.rare_up_to:
+            return found
+        rare = salt_hot_keys(postings.join(common, "term", "anti"), "term")
+        return found.unionByName(enrich(rare, by_term.where(~is_common), "term"))
+
     def _postings(self) -> DataFrame:
         return self.state.select("source_index", F.explode("terms").alias("term"), *self.chances)
 
@@ -106,7 +139,9 @@ class _Mixture:
             f"all_{p} * ln((all_{p} / {share!r}D + 1) / (messages + 1))"
             for p, share in zip(self.chances, self.shares)
         ]
-        scored = self._term_totals().selectExpr("term", f"posexplode(array({', '.join(scores)}))")
+        named = self._term_totals().withColumnRenamed("term", "number")
+        named = named.join(self.vocabulary.select("number", "term"), "number")
+        scored = named.selectExpr("term", f"posexplode(array({', '.join(scores)}))")
         place = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("col"), "term"))
         best = scored.select("pos", place.alias("place"), "term").where(f"place <= {LABEL_TERMS}")
         leading = sorted(best.collect())
