@@ -12,6 +12,9 @@ from ordermill.session import concurrently
 # Means depend on the order of adding, so they may differ by this much and still be equal.
 TOLERANCES = {"avg_delivery_days": 1e-6, "avg_review_score": 1e-6}
 
+# Keys are hashed into this many slots. One bit for each says whether any of its rows differ.
+SLOTS = 1 << 25
+
 
 def compare_runs(spark: SparkSession, before_folder: str, after_folder: str) -> DataFrame:
     """`compare_tables` for each of the eight results in two output folders, which are only read."""
@@ -43,6 +46,7 @@ def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
             is_close = F.col(cell) - lowest <= TOLERANCES[name]
             both = both.withColumn(cell, F.when(is_close, lowest).otherwise(F.col(cell)))
 
+    both = _in_differing_slots(both, cells)
     sides = [F.expr(f"count_if(side = '{side}') AS rows_{side}") for side in ("before", "after")]
     differing = materialize(both.groupBy(*cells).agg(*sides).where("rows_before != rows_after"))
     values = F.posexplode(F.array(*[F.col(cell).cast("string") for cell in cells]))
@@ -62,3 +66,22 @@ def compare_tables(before: DataFrame, after: DataFrame) -> DataFrame:
         "rows_after",
         F.when(F.expr("rows_before = rows_after"), changed).alias("changed_columns"),
     )
+
+
+def _in_differing_slots(both: DataFrame, cells: list[str]) -> DataFrame:
+    """All rows of the keys that differ between the sides, and of the few that share their slots.
+
+    Only a 128-bit checksum is shuffled for each slot: the sum of its rows' hashes after, minus that
+    before. The slots in which it is not zero are broadcast as a bitmap of bounded size.
+    """
+    # Spark's hash skips nulls, also inside nested values, so their places are hashed as well.
+    nested = [cell for cell, kind in both.dtypes if "<" in kind]
+    hashed = [*cells, *(f"isnull({cell})" for cell in cells), *(f"string({c})" for c in nested)]
+    hashes = [f"xxhash64({seed}, {', '.join(hashed)})" for seed in (1, 2)]
+    sums = [f"sum(cast({h} AS decimal(19,0)) * if(side = 'after', 1, -1)) != 0" for h in hashes]
+    slotted = both.withColumn("slot", F.pmod(F.xxhash64(cells[0]), F.lit(SLOTS)))
+    word, bit = F.expr("slot DIV 64"), F.expr("shiftleft(1L, int(slot % 64))")
+    slots = slotted.groupBy("slot").agg(F.expr(" OR ".join(sums)).alias("differs")).where("differs")
+    bitmap = materialize(slots.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    marked = slotted.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return marked.where(bit.bitwiseAND(F.col("bits")) != 0).select(*both.columns)
