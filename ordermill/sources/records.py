@@ -5,6 +5,12 @@ whether it ends inside one in either case: `opens` if it starts outside, and `st
 inside. Composing these steps within each split, and then over the splits, settles every line.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +24,6 @@ ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?+,)*+"(?:[^"]
 WITHOUT_LINE_END = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
 IS_FILLED = r"btrim(value, ' \r') != ''"
 
-IN_SPLIT = "PARTITION BY file, split ORDER BY row"
 IN_FILE = "PARTITION BY file ORDER BY split"
 SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
@@ -67,24 +72,10 @@ def _reassemble(lines: DataFrame) -> DataFrame:
         "opens": _ends_inside_quotes(value),
         "stays": ~value.contains('"') | _ends_inside_quotes(F.concat(F.lit('"'), value)),
     }
-    traced = _compose(lines.withColumns(steps), IN_SPLIT).selectExpr(
-        "*",
-        f"if(lag(opens, 1, false) OVER ({IN_SPLIT}), NULL, row) AS start_if_outside",
-        f"if(lag(stays, 1, true) OVER ({IN_SPLIT}), NULL, row) AS start_if_inside",
-    )
     # The lines are stored because another scan might be split in other places.
-    traced = materialize(
-        traced.selectExpr(
-            *lines.columns,
-            *steps,
-            f"max(start_if_outside) OVER ({IN_SPLIT} {SO_FAR}) AS head_if_outside",
-            f"max(start_if_inside) OVER ({IN_SPLIT} {SO_FAR}) AS head_if_inside",
-            f"min(if({IS_FILLED}, row, NULL)) OVER ({IN_SPLIT} {SO_FAR}) AS first_filled",
-            f"lead(row) OVER ({IN_SPLIT}) IS NULL AS is_last",
-        )
-    )
+    traced = materialize(_trace(lines.withColumns({**steps, "is_filled": F.expr(IS_FILLED)})))
 
-    own_head = _place("if(starts_inside, head_if_inside, head_if_outside)")
+    own_head = _place("(row - if(starts_inside, back_if_inside, back_if_outside))")
     earlier = f"{IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     whole = f"{IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     splits = (
@@ -116,6 +107,56 @@ def _reassemble(lines: DataFrame) -> DataFrame:
     return alone.select("file", "split", "row", "is_header", "value").union(joined)
 
 
+def _trace(lines: DataFrame) -> DataFrame:
+    """Compose the steps within each split while it is scanned, so that no line is shuffled.
+
+    Each line also says how many rows back its record began, if the split starts outside quotes and
+    if it starts inside. It has the split's `first_filled` row so far, and whether it `is_last`.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch | None]]:
+        for batch in filter(len, batches):
+            file, split = batch["file"], batch["split"]
+            is_cut = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(split[1:], split[:-1]))
+            for start, stop in pairwise([0, *(1 + np.flatnonzero(is_cut)).tolist(), len(batch)]):
+                yield (file[start], split[start]), batch.slice(start, stop - start)
+        yield (), None
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_new = True
+        for (split, run), (next_split, _) in pairwise(runs(batches)):
+            if is_new:
+                states, heads, first_filled = np.array([[False], [True]]), np.full((2, 1), -1), []
+            is_new = split != next_split
+            row, opens, stays, is_filled = (
+                np.asarray(run[name]) for name in ("row", "opens", "stays", "is_filled")
+            )
+            flips = np.cumsum(opens & ~stays)
+            setter = np.maximum.accumulate(np.where(opens == stays, np.arange(len(row)), -1))
+            ends_inside = (np.where(setter < 0, states, (opens + flips)[setter]) + flips) % 2 == 1
+            starts_inside = np.hstack([states, ends_inside[:, :-1]])
+            head = np.maximum.accumulate(np.where(starts_inside, heads, row), axis=1)
+            states, heads = ends_inside[:, -1:], head[:, -1:]
+            first_filled = first_filled or row[is_filled][:1].tolist()
+            filled = np.full(len(row), first_filled or row[-1] + 1)
+            columns = {
+                **{name: run[name] for name in ("file", "split", "row", "value")},
+                "opens": ends_inside[0],
+                "stays": ends_inside[1],
+                "back_if_outside": pa.array(row - head[0], mask=head[0] < 0),
+                "back_if_inside": pa.array(row - head[1], mask=head[1] < 0),
+                "first_filled": pa.array(filled, mask=row < filled),
+                "is_last": (row == row[-1]) & is_new,
+            }
+            yield pa.record_batch(columns)
+
+    schema = """file string, split long, row long, value binary, opens boolean, stays boolean,
+        back_if_outside long, back_if_inside long, first_filled long, is_last boolean"""
+    # Lines pass as bytes, as they need not be valid UTF-8.
+    traced = lines.withColumn("value", F.col("value").cast("binary")).mapInArrow(trace, schema)
+    return traced.withColumn("value", F.col("value").cast("string"))
+
+
 def _compose(steps: DataFrame, order: str) -> DataFrame:
     """Make `opens` and `stays` describe all steps up to and including each one.
 
