@@ -45,6 +45,28 @@ def transform(sources: Sources, store: Store | None = None) -> dict[str, DataFra
     return {**dimensions, **facts, **(store(measured) if store else measured)}
 
 
+class SharedStore:
+    """A `store` for several transformations of the same, unchanging files.
+
+    A result whose plan equals that of an earlier one is read from that one's scratch table.
+    """
+
+    def __init__(self):
+        self._stored: list[tuple[DataFrame, DataFrame]] = []
+
+    def __call__(self, layer: Results) -> Results:
+        spark = next(iter(layer.values())).sparkSession
+        return concurrently(spark, lambda name: self._keep(layer[name]), layer)
+
+    def _keep(self, result: DataFrame) -> DataFrame:
+        for plan, table in self._stored:
+            if plan.schema == result.schema and plan.sameSemantics(result):
+                return table
+        table = materialize(result)
+        self._stored.append((result, table))
+        return table
+
+
 def in_reading_order(results: Results) -> dict[str, DataFrame]:
     """Sort the metric tables as people read them; a stored table does not remember its order."""
 

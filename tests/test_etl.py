@@ -8,7 +8,7 @@ from ordermill.cli import main
 from ordermill.plans import metrics, queries
 from ordermill.plans.compare import compare_runs, compare_tables
 from ordermill.plans.etl import reopen_tables, run_etl
-from ordermill.plans.transform import METRIC_TABLES, RESULT_TABLES, transform
+from ordermill.plans.transform import METRIC_TABLES, RESULT_TABLES, SharedStore, transform
 from ordermill.sinks.tables import unused_database
 from ordermill.sources.folder import read_csv_sources
 from ordermill.sources.schemas import DELIVERED_AT, ENGLISH_CATEGORY, PURCHASED_AT, SourceError
@@ -278,3 +278,14 @@ def test_tables_are_compared_as_multisets_with_a_tolerance_for_means(spark):
         for means in ([1.0, 1.0, None, None], [1.0000009, 1.0000011, None, 0.0])
     )
     assert_same_rows(compare_tables(before, after).select("key_value"), [("b",), ("d",)])
+
+
+def test_a_shared_store_builds_only_the_results_that_a_missing_column_changes(sources):
+    store = SharedStore()
+    first = transform(sources, store)
+    items = sources["order_items"].drop("freight_value")
+    second = transform({**sources, "order_items": items}, store)
+    shared = {name for name in first if first[name].inputFiles() == second[name].inputFiles()}
+    assert shared >= {"dim_customers", "dim_sellers", "dim_products"}
+    assert_same_rows(first["top_categories"], METRICS["top_categories"])
+    assert_same_rows(second["top_categories"], [("books", 107), ("games", 50)])
