@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import files
 
+# Ids and other dense text take about half the room of Spark's default, which has no entropy coding.
+PARQUET_CODEC = "zstd"
+
 _made_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _own_folders: set[str] = set()
 
@@ -42,7 +45,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `df` once into the shared folder, and return a scan of it in the session `spark`."""
     spark = spark or df.sparkSession
     path = new_folder(spark, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=PARQUET_CODEC)
     stored = spark.read.schema(df.schema).parquet(path)
     _made_here[stored] = path
     return stored
