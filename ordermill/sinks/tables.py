@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import files
 from ordermill.functions.columns import quoted
-from ordermill.scratch import new_folder
+from ordermill.scratch import PARQUET_CODEC, new_folder
 from ordermill.session import concurrently
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Store `df` at `path` and return a scan of what was stored."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(path, mode="overwrite", compression=PARQUET_CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -31,7 +31,8 @@ class Warehouse:
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table `name`, whatever its columns were, and return it as SQL sees it."""
-        df.write.saveAsTable(self._full_name(name), "parquet", "overwrite", path=self.path(name))
+        writer = df.write.option("compression", PARQUET_CODEC)
+        writer.saveAsTable(self._full_name(name), "parquet", "overwrite", path=self.path(name))
         return self.table(name)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
