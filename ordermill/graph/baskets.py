@@ -119,7 +119,8 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     )
     further = materialize(outside_the_largest(met.distinct()))
     per_class = homes.selectExpr("leader", "basket_size - 1 AS mates")
-    per_class = per_class.union(further.select("leader", "class_size")).groupBy("leader").sum()
+    per_class = per_class.union(further.select("leader", "class_size"))
+    per_class = per_class.groupBy("leader").sum("mates")
 
     placed = enrich(classes, homes.selectExpr("leader", "order_id AS home"), "leader", "inner")
     narrow = salt_hot_keys(members.where(F.col("basket_size") <= TILE_SIZE), "product_id")

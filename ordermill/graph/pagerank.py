@@ -1,19 +1,21 @@
 """Weighted PageRank on the network of products bought together.
 
-Two products are linked with the weight of the baskets they share, but the links are never listed.
-Score flows from products into baskets and back out, which is the same sum at a cost linear in the
-item rows, whatever the size of a basket.
+Two products are linked with the weight of the baskets they share. The links of wide baskets are
+never listed: score flows from products into the basket and back out, which is the same sum. Each
+block of the network adds up what it sends to every node, and shuffles that as one array per block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.graph.baskets import basket_members, neighbour_counts
-from ordermill.operators.joins import enrich
-from ordermill.operators.skew import salt_hot_keys
+from ordermill.graph.blocks import Block, packed, sum_at, unpacked
+from ordermill.graph.network import Network, number_products
 from ordermill.scratch import materialize, release
 
 STEPS_PER_CHECK = 3
@@ -26,77 +28,94 @@ def product_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
     """
     if not 0 < damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be at least 1e-9")
-    members = basket_members(items).where("basket_size > 1")
-    products = materialize(
-        members.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.expr("sum(basket_size - 1) AS strength"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    stored_routes = _routes(members, products)
-    routes = salt_hot_keys(stored_routes, "node", "basket")
-    size, all_strength = products.selectExpr("count(*)", "sum(strength)").first()
+    members = basket_members(items)
+    products, numbered = number_products(members)
+    release(members)
+    network = Network.of_baskets(numbered)
+    size, all_strength = products.selectExpr("count(*)", "sum(degree)").first()
     restart = (1 - damping) / (size or 1)
     # In a well-mixed network, scores are nearly proportional to strength.
-    guess = restart + F.col("strength") * (damping / (all_strength or 1))
+    guess = restart + F.col("degree") * (damping / (all_strength or 1))
     state = products.select("node", guess.alias("score"), guess.alias("previous"))
     boosts = _chebyshev_weights(damping)
     while True:
-        stored = state
-        for boost in islice(boosts, STEPS_PER_CHECK):
-            state = _step(state, routes, damping, restart, boost)
-        state = materialize(state)
+        stored, next_boosts = state, list(islice(boosts, STEPS_PER_CHECK))
+        state = materialize(_steps(state, network, damping, restart, next_boosts))
         release(stored)
         if _error_bound(state, damping, restart) <= tolerance:
             break
-    release(stored_routes)
-    scores = products.join(state, "node").selectExpr("product_id", "plain AS score")
-    return neighbour_counts(members).join(scores, "product_id")
+    release(network.blocks)
+    counts = neighbour_counts(numbered).withColumnRenamed("product_id", "node")
+    ranked = products.join(counts, "node").join(state, "node")
+    return ranked.selectExpr("product_id", "neighbour_count", "plain AS score")
 
 
-def _routes(members: DataFrame, products: DataFrame) -> DataFrame:
-    """The stored hops between each product's `node` and its baskets, all as numbers.
+def _steps(
+    state: DataFrame, network: Network, damping: float, restart: float, boosts: Sequence[float]
+) -> DataFrame:
+    """For each boost, one power iteration, giving `plain`, and its extrapolation, the next `score`.
 
-    Every product also has a private basket, with a negative number. It takes back the score that
-    real baskets return to their own sender, and it carries the product's state through the step,
-    so that a step reads that state only once and steps can be chained in one plan.
+    A block's parcel to itself carries its scores, so that steps can be chained in one plan.
     """
-    baskets = materialize(
-        members.select("order_id").distinct().withColumn("basket", F.monotonically_increasing_id())
-    )
-    salted = salt_hot_keys(members, "product_id", "order_id")
-    shared = enrich(enrich(salted, products, "product_id", "inner"), baskets, "order_id", "inner")
-    routes = materialize(
-        shared.selectExpr("node", "basket", "strength", "1L AS returns").union(
-            products.selectExpr("node", "-1 - node", "strength", "-baskets")
-        )
-    )
-    release(baskets)
-    return routes
-
-
-def _step(
-    state: DataFrame, routes: DataFrame, damping: float, restart: float, boost: float
-) -> DataFrame:
-    """One power iteration, giving `plain`, and its extrapolation, the next `score`."""
-    baskets = (
-        enrich(routes, state.select("node", "score", "previous"), "node", "inner")
-        .groupBy("basket")
-        .agg(
-            F.expr("sum(score / strength) AS flow"),
-            F.expr("sum(score) FILTER (WHERE basket < 0) AS score"),
-            F.expr("sum(previous) FILTER (WHERE basket < 0) AS previous"),
-        )
-    )
-    plain = restart + damping * F.expr("sum(returns * flow)")
-    return (
-        enrich(routes, baskets, "basket", "inner")
-        .groupBy("node", "strength")
-        .agg(
-            plain.alias("plain"),
-            (boost * plain + (1 - boost) * F.sum("previous")).alias("score"),
-            F.sum("score").alias("previous"),
-        )
-    )
+    count = network.count
+    parcel = "block int, receivers binary, flows binary, score binary, previous binary"
+
+    def send(block: Block, score: np.ndarray, previous: np.ndarray) -> pa.Table:
+        own, size = np.flatnonzero(block.degree), len(block.nodes)
+        per_weight = sum_at(own, score / block.degree[own], size)
+        given = per_weight[block.member]
+        pooled = sum_at(block.basket, given, len(block.baskets))
+        flows = sum_at(block.mate, block.weight * per_weight[block.source], size)
+        flows += sum_at(block.member, pooled[block.basket] - given, size)
+        owners = (block.nodes % count).astype(np.int32)
+        order = np.argsort(owners, kind="stable")
+        parcels = []
+        for places in np.split(order, 1 + np.flatnonzero(np.diff(owners[order]))):
+            carried = len(own) if block.degree[places[0]] else 0
+            columns = {
+                "block": owners[places[:1]],
+                "receivers": packed(block.nodes[places] // count, np.uint32),
+                "flows": packed(flows[places], float),
+                "score": packed(score[:carried], float),
+                "previous": packed(previous[:carried], float),
+            }
+            parcels.append(pa.record_batch(columns))
+        return pa.Table.from_batches(parcels)
+
+    def receive(block: Block, parcels: pa.Table, boost: float) -> dict[str, np.ndarray]:
+        own = np.flatnonzero(block.degree)
+        flows = unpacked(parcels["flows"], float)
+        inflow = np.bincount(unpacked(parcels["receivers"], np.uint32), flows)
+        plain = restart + damping * inflow[block.nodes[own] // count]
+        return {
+            "node": block.nodes[own],
+            "strength": block.degree[own],
+            "plain": plain,
+            "score": boost * plain + (1 - boost) * unpacked(parcels["previous"], float),
+            "previous": unpacked(parcels["score"], float),
+        }
+
+    def begin(row: pa.Table, scores: pa.Table) -> pa.Table:
+        scores = scores.sort_by("node")
+        return send(Block.of_row(row), scores["score"].to_numpy(), scores["previous"].to_numpy())
+
+    def relaying(boost: float):
+        def relay(row: pa.Table, parcels: pa.Table) -> pa.Table:
+            block = Block.of_row(row)
+            scores = receive(block, parcels, boost)
+            return send(block, scores["score"], scores["previous"])
+
+        return relay
+
+    def finish(row: pa.Table, parcels: pa.Table) -> pa.Table:
+        return pa.table(receive(Block.of_row(row), parcels, boosts[-1]))
+
+    dealt = state.selectExpr("node", "score", "previous", f"int(node % {count}) AS block")
+    sent = network.meet(dealt).applyInArrow(begin, parcel)
+    for boost in boosts[:-1]:
+        sent = network.meet(sent).applyInArrow(relaying(boost), parcel)
+    schema = "node long, strength long, plain double, score double, previous double"
+    return network.meet(sent).applyInArrow(finish, schema)
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
