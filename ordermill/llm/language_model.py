@@ -11,6 +11,7 @@
 
 import math
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -37,6 +38,8 @@ SHARD_TOKENS = 2_000_000
 # Equal rows are spread over shards once they would fill this share of one.
 FLOOD_SHARE = 1 / 4
 WAVES = 3
+# Shards send their changes in parcels, each for this many rows of parameters.
+PARCEL_ROWS = 1 << 12
 WORD_BATCH_BYTES = 6 << 20
 
 
@@ -236,26 +239,44 @@ def _train(draws: DataFrame, model: LogBilinear, shards: int) -> LogBilinear:
 
 
 def _learn_side_by_side(texts: DataFrame, model: LogBilinear, shards: int) -> LogBilinear:
-    """Average the shards' models. Each sends its changes to the rows of parameters that it met."""
-    names = [f"change_{dimension}" for dimension in range(DIMENSIONS)]
+    """Average the shards' models. Each sends its changes to the rows of parameters that it met.
+
+    A parcel has one bit for each of its rows, and the changes of those whose bit is set.
+    """
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         seed = abs(shard["draw"][0].as_py())
         values = model.learn(*_token_ids(shard["tokens"].combine_chunks()), seed)
         changes = (values - model.parameters).reshape(-1, DIMENSIONS)
-        # Every shard sends the first row, so that its count is the number of models.
-        slots = np.union1d(0, np.flatnonzero(changes.any(axis=1))).astype(np.int32)
-        return pa.table([slots, *changes[slots].T.copy()], ["slot", *names])
-
-    schema = ", ".join(["slot int", *(f"{name} float" for name in names)])
+        is_met, starts = changes.any(axis=1), np.arange(0, len(changes), PARCEL_ROWS)
+        bits, sizes = np.packbits(is_met), DIMENSIONS * np.add.reduceat(is_met, starts, dtype=int)
+        columns = {
+            "start": starts,
+            "met": binaries(bits, np.append(starts // 8, len(bits))),
+            "changes": binaries(changes[is_met].ravel(), offsets_of(sizes)),
+        }
+        return pa.table(columns)
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, models = defaultdict(lambda: np.zeros((PARCEL_ROWS, DIMENSIONS))), Counter()
+        for batch in batches:
+            for start, met, changes in zip(batch["start"].tolist(), batch["met"], batch["changes"]):
+                rows = np.flatnonzero(np.unpackbits(np.frombuffer(met.as_buffer(), np.uint8)))
+                changes = np.frombuffer(changes.as_py(), np.float32)
+                sums[start][rows] += changes.reshape(-1, DIMENSIONS)
+                models[start] += 1
+        for start, total in sums.items():
+            mean = total.astype(np.float32) / models[start]
+            yield pa.record_batch({"start": [start], "mean": [mean.tobytes()]})
+
+    schema = "start long, met binary, changes binary"
     learnt = one_task_each(texts, "shard", shards).applyInArrow(learn, schema)
-    totals = (F.sum(name).cast("float").alias(name) for name in names)
-    sums = learnt.groupBy("slot").agg(F.count("*").alias("models"), *totals).toArrow()
-    values, models = model.parameters.reshape(-1, DIMENSIONS).copy(), pc.max(sums["models"]).as_py()
-    for dimension, name in enumerate(names if models else []):
-        values[sums["slot"].to_numpy(), dimension] += sums[name].to_numpy() / models
-    return replace(model, parameters=values.ravel())
+    means = learnt.repartition("start").mapInArrow(average, "start long, mean binary").toArrow()
+    if not len(means):
+        return model
+    change = flat_bytes(means.sort_by("start")["mean"].combine_chunks())[0].view(np.float32)
+    return replace(model, parameters=model.parameters + change[: len(model.parameters)])
 
 
 def _score(encoded: DataFrame, model: LogBilinear, token_logs: np.ndarray) -> DataFrame:

@@ -23,7 +23,9 @@ CLASSES_PER_ROOT = 0.5
 NOISE_SAMPLES = 2
 NOISE_TABLE = 1 << 14
 STEP_TOKENS = 1024
-SCORING_TOKENS = 1 << 15
+SCORING_TOKENS = 1 << 16
+# A softmax is worked out in pieces of this many scores, which stay in the processor's cache.
+SCORES_AT_ONCE = 1 << 15
 LEARNING_RATE = 0.1
 # A vector that one step meets more often than this moves by its mean gradient times this.
 MOST_UPDATES_PER_STEP = 24
@@ -94,24 +96,24 @@ class LogBilinear:
         """The natural logarithm of each token's normalised probability after those before it."""
         inputs, outputs, mixing = self._matrices()
         classes, class_shares = self._classes()
-        biases = np.log(np.concatenate([self.shares, class_shares])).astype(np.float32)
+        shares = np.concatenate([self.shares, class_shares]).astype(np.float32)
+        # In single precision, the rounding of matrix products would show how texts were batched.
+        outputs, mixing = outputs.astype(float), mixing.astype(float)
 
         def log_softmax(predicted: np.ndarray, first: int, stop: int, chosen: np.ndarray):
-            scores = outputs[first:stop] @ predicted.T
-            scores += biases[first:stop, None]
-            scores -= scores.max(axis=0)
-            own = scores[chosen, np.arange(len(chosen))]
-            return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+            vectors, priors = outputs[first:stop], shares[first:stop]
+            own = np.einsum("bd,bd->b", predicted, vectors.take(chosen, axis=0))
+            return own + np.log(priors[chosen]) - _log_normalisers(predicted, vectors, priors)
 
         stream, places = _padded(tokens, lengths)
         result = np.empty(len(tokens))
         for start in range(0, len(places), SCORING_TOKENS):
             contexts, targets = _windows(stream, places[start : start + SCORING_TOKENS])
-            order = np.argsort(targets, kind="stable")
+            order = np.argsort(classes[targets].astype(np.uint16), kind="stable")
             contexts, targets = contexts[order], targets[order].astype(np.int64)
             predicted = inputs.take(contexts, axis=0).reshape(len(targets), -1) @ mixing
             logs = log_softmax(predicted, len(inputs), len(outputs), classes[targets])
-            bounds = pairwise(np.searchsorted(targets, self.class_starts))
+            bounds = pairwise(offsets_of(np.bincount(classes[targets])))
             for (first, stop), (low, high) in zip(pairwise(self.class_starts), bounds):
                 chosen = targets[low:high] - first
                 logs[low:high] += log_softmax(predicted[low:high], first, stop, chosen)
@@ -139,6 +141,23 @@ class LogBilinear:
         return np.array(tables, np.uint32)
 
 
+def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """For each prediction, the logarithm of the sum of `priors` times exp(its inner products).
+
+    Scores are shifted by their maximum only for the rare predictions whose sum leaves the range.
+    """
+    sums, step = np.empty(len(predicted)), max(1, SCORES_AT_ONCE // len(vectors))
+    with np.errstate(over="ignore", divide="ignore"):
+        for start in range(0, len(predicted), step):
+            scores = (predicted[start : start + step] @ vectors.T).astype(np.float32)
+            sums[start : start + step] = np.einsum("bk,k->b", np.exp(scores, out=scores), priors)
+        logs = np.log(sums)
+    for row in np.flatnonzero(np.abs(logs) > 60):
+        scores = vectors @ predicted[row]
+        logs[row] = scores.max() + np.log(np.exp(scores - scores.max()) @ priors)
+    return logs
+
+
 def _padded(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts with a context of end tokens before each, and the places of their own tokens."""
     starts = offsets_of(lengths + CONTEXT)

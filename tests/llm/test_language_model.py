@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.language_model import ENDINGS, score_texts
-from ordermill.llm.log_bilinear import LogBilinear
+from ordermill.llm.language_model import ENDINGS, _learn_side_by_side, score_texts
+from ordermill.llm.log_bilinear import DIMENSIONS, LogBilinear
 from ordermill.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, shuffled_bytes
 
 
 def plain_base(records, is_held_out):
@@ -75,6 +75,30 @@ def test_every_frequent_word_has_a_vector_of_its_own(spark, monkeypatch):
     assert tokens == [1 + ENDINGS + size]
 
 
+def test_shards_are_averaged_for_little_more_than_the_bytes_of_their_changes(spark):
+    size, models = 20_000, []
+    model = LogBilinear.untrained(np.ones(size), seed=0)
+    shards = [np.random.default_rng(n).permutation(size).astype(np.uint32) for n in range(2)]
+    texts = spark.createDataFrame(
+        [(tokens.tobytes(), n, n) for n, tokens in enumerate(shards)], ["tokens", "draw", "shard"]
+    )
+    moved = shuffled_bytes(spark, lambda: models.append(_learn_side_by_side(texts, model, 2)))
+    learnt = np.array([model.learn(tokens, np.array([size]), n) for n, tokens in enumerate(shards)])
+    np.testing.assert_allclose(models[0].parameters, learnt.mean(axis=0), atol=1e-6)
+    met = (learnt != model.parameters).reshape(-1, DIMENSIONS).any(axis=1).sum()
+    assert moved < 1.2 * 4 * DIMENSIONS * met
+
+
+def test_probabilities_add_up_to_one_even_where_scores_would_overflow():
+    size = 60
+    model = LogBilinear.untrained(np.arange(1.0, 1 + size), seed=0)
+    huge = np.random.default_rng(1).normal(0, 2, model.parameters.shape).astype(np.float32)
+    continuations = np.array([[7, 8, 10, last] for last in range(size)], np.uint16)
+    model = replace(model, parameters=huge)
+    logs = model.log_probabilities(continuations.ravel(), np.full(size, 4))
+    assert np.isfinite(logs).all() and np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_nothing_to_learn_from(spark, spread_out):
     assert rows(score_texts(documents(spark, []), F.lit(False))) == []
     (row,) = rows(score_texts(documents(spark, [(1, "a b")]), F.lit(True)))
