@@ -7,6 +7,8 @@
 3. Every training text belongs to one shard of bounded size. In each of a few waves, tasks learn
    from one shard each, starting at the same model, and their models are averaged.
 4. Tasks score the stored ids with the final model.
+
+Each step or wave ends in a stored table or a model, so the disk holds only the shuffles of one.
 """
 
 import math
@@ -28,7 +30,7 @@ from ordermill.llm.frames import key_field, one_task_each, readable
 from ordermill.llm.log_bilinear import DIMENSIONS, END, LogBilinear
 from ordermill.operators.joins import enrich
 from ordermill.operators.skew import salt_hot_keys
-from ordermill.scratch import materialize, release
+from ordermill.scratch import materialize, release, short_lived_shuffles
 
 ENDINGS = 255
 MIN_COUNT_FOR_OWN_TOKEN = 8
@@ -74,23 +76,25 @@ def score_texts(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         readable(text).alias("text"),
     )
-    counts = materialize(_count_words(texts.where("NOT held_out").select("text")))
-    vocabulary = _Vocabulary.of(counts, own_tokens, broadcast_words)
-    encoded = _encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id())
-    encoded = materialize(encoded)
-
-    # A word that is too long for the broadcast, such as a link in a footer, may still be hot.
-    words = salt_hot_keys(encoded.select("row", F.explode("unlisted").alias("word")), "word")
-    unlisted = enrich(words, counts, "word", "inner")
-    unlisted = unlisted.groupBy("row").agg(
-        F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")
-    )
-    unlisted = materialize(unlisted)
-    release(counts)
+    with short_lived_shuffles(docs.sparkSession):
+        counts = materialize(_count_words(texts.where("NOT held_out").select("text")))
+        vocabulary = _Vocabulary.of(counts, own_tokens, broadcast_words)
+        encoded = _encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id())
+        encoded = materialize(encoded)
+
+        # A word that is too long for the broadcast, such as a link in a footer, may still be hot.
+        words = salt_hot_keys(encoded.select("row", F.explode("unlisted").alias("word")), "word")
+        unlisted = enrich(words, counts, "word", "inner")
+        unlisted = unlisted.groupBy("row").agg(
+            F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")
+        )
+        unlisted = materialize(unlisted)
+        release(counts)
+
+        shards = WAVES * math.ceil(vocabulary.total / (WAVES * shard_tokens))
+        model = LogBilinear.untrained(vocabulary.token_counts, seed)
+        model = _train(_draws(encoded.where("NOT held_out"), seed, shard_tokens), model, shards)
 
-    shards = WAVES * math.ceil(vocabulary.total / (WAVES * shard_tokens))
-    model = LogBilinear.untrained(vocabulary.token_counts, seed)
-    model = _train(_draws(encoded.where("NOT held_out"), seed, shard_tokens), model, shards)
     scored = _score(encoded.drop("unlisted"), model, vocabulary.token_logs())
     scored = scored.join(unlisted, "row", "left").fillna(0, ["more_known", "more_logs"])
     log_outcomes = math.log10(vocabulary.total + vocabulary.distinct + 1)

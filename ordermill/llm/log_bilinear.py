@@ -65,7 +65,7 @@ class LogBilinear:
         classes, class_shares = self._classes()
         shares = np.concatenate([self.shares, class_shares])
         damping = np.minimum(1, MOST_UPDATES_PER_STEP / (STEP_TOKENS * CONTEXT * shares))
-        damping = damping.astype(np.float32)
+        rates = LEARNING_RATE * damping.astype(np.float32)
         noise = self._noise_tables(random)
         is_real = np.tile(np.arange(1 + NOISE_SAMPLES) == 0, 2).astype(np.float32)
 
@@ -74,21 +74,20 @@ class LogBilinear:
         for start in range(0, len(places), STEP_TOKENS):
             rate = np.float32(1 - start / len(places))
             contexts, targets = _windows(stream, places[start : start + STEP_TOKENS])
-            own = classes[targets]
+            own = classes.take(targets)
             draws = random.integers(NOISE_TABLE, size=(2, len(targets), NOISE_SAMPLES))
-            candidates = np.column_stack(
-                [targets, noise[own[:, None], draws[0]], len(inputs) + own, noise[-1][draws[1]]]
-            )
+            rivals = [noise.take(NOISE_TABLE * own + drawn) for drawn in draws[0].T]
+            rival_classes = noise[-1].take(draws[1].T)
+            candidates = np.column_stack([targets, *rivals, len(inputs) + own, *rival_classes])
             seen = inputs.take(contexts, axis=0).reshape(len(targets), -1)
             predicted, vectors = seen @ mixing, outputs.take(candidates, axis=0)
             scores = np.einsum("bd,bkd->bk", predicted, vectors).clip(-20, 20)
             errors = rate * (is_real - 1 / (1 + NOISE_SAMPLES * np.exp(-scores)))
 
             pull = np.einsum("bk,bkd->bd", errors, vectors).clip(-1, 1)
-            steps = LEARNING_RATE * damping[candidates] * errors
-            _add_rows(outputs, candidates, np.einsum("bk,bd->bkd", steps, predicted.clip(-2, 2)))
-            back = (pull @ mixing.T).reshape(*contexts.shape, -1)
-            _add_rows(inputs, contexts, LEARNING_RATE * damping[contexts][..., None] * back)
+            towards = predicted.clip(-2, 2).repeat(len(is_real), axis=0)
+            _add_rows(outputs, candidates, rates.take(candidates) * errors, towards)
+            _add_rows(inputs, contexts, rates.take(contexts), pull @ mixing.T)
             mixing += LEARNING_RATE * MIXING_RATE * (seen.T @ pull)
         return model.parameters
 
@@ -98,11 +97,11 @@ class LogBilinear:
         classes, class_shares = self._classes()
         shares = np.concatenate([self.shares, class_shares]).astype(np.float32)
         # In single precision, the rounding of matrix products would show how texts were batched.
-        outputs, mixing = outputs.astype(float), mixing.astype(float)
+        mixing = mixing.astype(float)
 
         def log_softmax(predicted: np.ndarray, first: int, stop: int, chosen: np.ndarray):
             vectors, priors = outputs[first:stop], shares[first:stop]
-            own = np.einsum("bd,bd->b", predicted, vectors.take(chosen, axis=0))
+            own = np.einsum("bd,bd->b", predicted, vectors.take(chosen, axis=0).astype(float))
             return own + np.log(priors[chosen]) - _log_normalisers(predicted, vectors, priors)
 
         stream, places = _padded(tokens, lengths)
@@ -111,7 +110,7 @@ class LogBilinear:
             contexts, targets = _windows(stream, places[start : start + SCORING_TOKENS])
             order = np.argsort(classes[targets].astype(np.uint16), kind="stable")
             contexts, targets = contexts[order], targets[order].astype(np.int64)
-            predicted = inputs.take(contexts, axis=0).reshape(len(targets), -1) @ mixing
+            predicted = _predictions(contexts, inputs, mixing)
             logs = log_softmax(predicted, len(inputs), len(outputs), classes[targets])
             bounds = pairwise(offsets_of(np.bincount(classes[targets])))
             for (first, stop), (low, high) in zip(pairwise(self.class_starts), bounds):
@@ -141,16 +140,26 @@ class LogBilinear:
         return np.array(tables, np.uint32)
 
 
+def _predictions(contexts: np.ndarray, inputs: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+    """The vector that each context predicts, worked out in pieces that stay in the cache."""
+    predicted, step = np.empty((len(contexts), DIMENSIONS)), SCORES_AT_ONCE // len(mixing)
+    for start in range(0, len(contexts), step):
+        seen = inputs.take(contexts[start : start + step], axis=0).reshape(-1, len(mixing))
+        np.matmul(seen, mixing, out=predicted[start : start + step])
+    return predicted
+
+
 def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray) -> np.ndarray:
     """For each prediction, the logarithm of the sum of `priors` times exp(its inner products).
 
     Scores are shifted by their maximum only for the rare predictions whose sum leaves the range.
     """
     sums, step = np.empty(len(predicted)), max(1, SCORES_AT_ONCE // len(vectors))
+    columns = np.ascontiguousarray(vectors.T, float)
     with np.errstate(over="ignore", divide="ignore"):
         for start in range(0, len(predicted), step):
-            scores = (predicted[start : start + step] @ vectors.T).astype(np.float32)
-            sums[start : start + step] = np.einsum("bk,k->b", np.exp(scores, out=scores), priors)
+            scores = (predicted[start : start + step] @ columns).astype(np.float32)
+            sums[start : start + step] = np.vecdot(np.exp(scores, out=scores), priors)
         logs = np.log(sums)
     for row in np.flatnonzero(np.abs(logs) > 60):
         scores = vectors @ predicted[row]
@@ -168,11 +177,18 @@ def _padded(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _windows(stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return stream[places[:, None] - np.arange(1, CONTEXT + 1)], stream[places]
+    before = [stream.take(places - distance) for distance in range(1, CONTEXT + 1)]
+    return np.column_stack(before), stream.take(places)
 
 
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """Add to rows that may repeat. Pairs of numbers go as one complex number, which is faster."""
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray, towards: np.ndarray) -> None:
+    """Add `steps` times the vectors `towards` to rows that may repeat.
+
+    Pairs of numbers go as one complex number, which is faster.
+    """
+    changes = steps.repeat(DIMENSIONS)
+    changes *= towards.ravel()
     pairs = DIMENSIONS // 2
-    cells = rows.reshape(-1, 1).astype(np.int64) * pairs + np.arange(pairs)
-    np.add.at(matrix.ravel().view(np.complex64), cells.ravel(), changes.ravel().view(np.complex64))
+    cells, firsts = matrix.ravel().view(np.complex64), rows.ravel().astype(np.int64) * pairs
+    for pair in range(pairs):
+        np.add.at(cells[pair:], firsts, changes.view(np.complex64)[pair::pairs])

@@ -7,15 +7,17 @@ the table's true size, so later joins broadcast it only when it really is small.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import files
+from ordermill.session import changed_settings
 
 # Ids and other dense text take about half the room of Spark's default, which has no entropy coding.
 PARQUET_CODEC = "zstd"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _own_folders: set[str] = set()
@@ -77,6 +79,16 @@ def remove_own(spark: SparkSession, *folders: str) -> None:
         _own_folders.remove(folder)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, have Spark free each action's shuffle files when it ends.
+
+    Otherwise they stay until a garbage collection happens to find them, so the disk must hold all
+    steps of a job at once. Build a DataFrame that is read more than once after the block, or Spark
+    has to redo its shuffles.
+    """
+    return changed_settings(spark, {SHUFFLE_CLEANUP: "true"})
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block; lost parts are recomputed."""

@@ -9,11 +9,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.language_model import ENDINGS, _learn_side_by_side, score_texts
-from ordermill.llm.log_bilinear import DIMENSIONS, LogBilinear
+from ordermill.llm import language_model
+from ordermill.llm.language_model import ENDINGS, WAVES, _learn_side_by_side, score_texts
+from ordermill.llm.log_bilinear import DIMENSIONS, LogBilinear, _add_rows
 from ordermill.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words
-from tests.support import assert_same_rows, rows, shuffled_bytes
+from tests.support import (
+    assert_same_rows,
+    lingering_shuffle_files,
+    rows,
+    shuffle_files,
+    shuffled_bytes,
+)
 
 
 def plain_base(records, is_held_out):
@@ -89,6 +96,34 @@ def test_shards_are_averaged_for_little_more_than_the_bytes_of_their_changes(spa
     assert moved < 1.2 * 4 * DIMENSIONS * met
 
 
+def test_finished_steps_leave_no_shuffle_files_on_disk(spark, spread_out, monkeypatch):
+    rng, older, left = random.Random(7), shuffle_files(spark), []
+
+    def watching(texts, model, shards):
+        left.append(len(lingering_shuffle_files(spark, older)))
+        return _learn_side_by_side(texts, model, shards)
+
+    monkeypatch.setattr(language_model, "_learn_side_by_side", watching)
+    docs = documents(spark, [(key, prose(rng, 59)) for key in range(200)])
+    settings = spark.conf.getAll
+    scored = score_texts(docs, F.lit(False), broadcast_words=100, shard_tokens=2_000)
+    left.append(len(lingering_shuffle_files(spark, older)))
+    assert left == [0] * (WAVES + 1)
+    assert spark.conf.getAll == settings
+    # The result keeps its own shuffles, since it may be read again.
+    assert len(rows(scored)) == 200 and lingering_shuffle_files(spark, older)
+
+
+def test_a_row_that_is_met_several_times_takes_every_step():
+    rng, met = np.random.default_rng(8), np.array([[4, 0], [4, 4], [2, 0]], np.uint32)
+    steps, towards = rng.random(met.shape, np.float32), rng.random((6, DIMENSIONS), np.float32)
+    matrix, expected = np.ones((2, 5, DIMENSIONS), np.float32)
+    _add_rows(matrix, met, steps, towards)
+    for row, step, vector in zip(met.ravel(), steps.ravel(), towards):
+        expected[row] += step * vector
+    np.testing.assert_array_equal(matrix, expected)
+
+
 def test_probabilities_add_up_to_one_even_where_scores_would_overflow():
     size = 60
     model = LogBilinear.untrained(np.arange(1.0, 1 + size), seed=0)

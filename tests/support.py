@@ -3,6 +3,7 @@
 import csv
 import math
 import os
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -103,6 +104,21 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return counter.getCount() - before
 
 
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle files on the local executor's disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    found = (name for top in folders.localDirsString() for *_, own in os.walk(top) for name in own)
+    return {name for name in found if name.startswith("shuffle_")}
+
+
+def lingering_shuffle_files(spark: SparkSession, older: set[str]) -> set[str]:
+    """The shuffle files besides `older` that stay. Spark deletes in the background, so we wait."""
+    deadline = time.monotonic() + 5
+    while (left := shuffle_files(spark) - older) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    return left
+
+
 @contextmanager
 def failing_commit(table: str) -> Iterator[None]:
     """Stop a job just before it writes to the versioned table whose folder has this name."""
