@@ -43,6 +43,8 @@ WAVES = 3
 # Shards send their changes in parcels, each for this many rows of parameters.
 PARCEL_ROWS = 1 << 12
 WORD_BATCH_BYTES = 6 << 20
+# Every lookup hashes all broadcast words afresh, so one serves this much text.
+LOOKUP_BYTES = 16 << 20
 
 
 def score_texts(
@@ -182,6 +184,24 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
+def _ranked_words(
+    batches: Iterator[pa.RecordBatch], listed: pa.Array
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Batches with their words, each word's row, and its index in `listed` or just beyond it."""
+    for group in by_bytes(batches, limit=LOOKUP_BYTES):
+        split = []
+        for batch in by_bytes([group]):
+            lists = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"]))
+            is_word = pc.not_equal(lists.flatten(), "")
+            rows = pc.list_parent_indices(lists).filter(is_word).to_numpy()
+            split.append((batch, lists.flatten().filter(is_word), rows))
+        all_words = pa.chunked_array([words for _, words, _ in split])
+        ranks = pc.index_in(all_words, listed).fill_null(len(listed)).to_numpy()
+        for batch, words, rows in split:
+            yield batch, words, rows, ranks[: len(words)].astype(np.int64)
+            ranks = ranks[len(words) :]
+
+
 def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """Each text's `tokens`, its sums over the broadcast words, and the words that are `unlisted`.
 
@@ -194,22 +214,24 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, counts = shipped.value
         log_counts = np.log10(np.append(counts, 0) + 1)
-        for batch in by_bytes(batches, limit=WORD_BATCH_BYTES):
-            words = Words.of(pc.ascii_lower(batch["text"]))
-            ranks = pc.index_in(words.distinct, listed).fill_null(len(listed)).to_numpy()
-            is_listed, is_shared = ranks < len(listed), ranks >= own_tokens
-            ids = np.where(is_shared, _endings(words.distinct), 1 + ENDINGS + ranks)
-            tokens = np.insert(ids.astype(np.uint32)[words.ids], np.cumsum(words.per_row), END)
-            n_listed = words.sum_per_row(is_listed).astype(np.int64)
-            unlisted = words.distinct.take(words.ids[~is_listed[words.ids]])
-            unlisted_offsets = offsets_of(words.per_row - n_listed).astype(np.int32)
+        listed_ids = np.append(1 + ENDINGS + np.arange(own_tokens), _endings(listed[own_tokens:]))
+        listed_ids = np.append(listed_ids, END).astype(np.uint32)
+        for batch, words, rows, ranks in _ranked_words(batches, listed):
+            is_listed, ids, logs = ranks < len(listed), listed_ids[ranks], log_counts[ranks]
+            unlisted = words.filter(~is_listed)
+            ids[~is_listed] = _endings(unlisted)
+            n_words = np.bincount(rows, minlength=len(batch))
+            n_unlisted = np.bincount(rows[~is_listed], minlength=len(batch))
+            tokens = np.insert(ids, np.cumsum(n_words), END)
+            shared_logs = np.bincount(rows, logs * (ranks >= own_tokens), len(batch))
+            unlisted_offsets = offsets_of(n_unlisted).astype(np.int32)
             columns = {
                 "key": batch["key"],
                 "held_out": batch["held_out"],
-                "n_known": n_listed + (end_count > 0),
-                "logs": words.sum_per_row(log_counts[ranks]) + math.log10(end_count + 1),
-                "shared_logs": words.sum_per_row(log_counts[ranks] * is_shared),
-                "tokens": binaries(tokens, offsets_of(words.per_row + 1)),
+                "n_known": n_words - n_unlisted + (end_count > 0),
+                "logs": np.bincount(rows, logs, len(batch)) + math.log10(end_count + 1),
+                "shared_logs": shared_logs.astype(float),
+                "tokens": binaries(tokens, offsets_of(n_words + 1)),
                 "unlisted": pa.ListArray.from_arrays(unlisted_offsets, unlisted),
             }
             yield pa.record_batch(columns)

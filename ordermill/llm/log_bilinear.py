@@ -7,10 +7,12 @@ costs two small softmaxes. Both steps learn by noise-contrastive estimation agai
 distribution (Mnih and Teh, 2012), which is also their fixed bias.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from ordermill.llm.batches import expand_ranges, offsets_of
 
@@ -23,9 +25,14 @@ CLASSES_PER_ROOT = 0.5
 NOISE_SAMPLES = 2
 NOISE_TABLE = 1 << 14
 STEP_TOKENS = 1024
-SCORING_TOKENS = 1 << 16
+# Examples are drawn for this many steps together, while the noise tables are in the cache.
+STEPS_AT_ONCE = 32
+SCORING_TOKENS = 1 << 19
 # A softmax is worked out in pieces of this many scores, which stay in the processor's cache.
-SCORES_AT_ONCE = 1 << 15
+SCORES_AT_ONCE = 1 << 17
+# Tokens are scored in tiles of this many. In single precision, wider or uneven matrix products
+# round some columns differently from others, so a score would show how texts were batched.
+TILE = 16
 LEARNING_RATE = 0.1
 # A vector that one step meets more often than this moves by its mean gradient times this.
 MOST_UPDATES_PER_STEP = 24
@@ -62,31 +69,20 @@ class LogBilinear:
         random = np.random.default_rng(seed)
         model = LogBilinear(self.shares, self.class_starts, self.parameters.copy())
         inputs, outputs, mixing = model._matrices()
-        classes, class_shares = self._classes()
-        shares = np.concatenate([self.shares, class_shares])
+        shares = np.concatenate([self.shares, self._classes()[1]])
         damping = np.minimum(1, MOST_UPDATES_PER_STEP / (STEP_TOKENS * CONTEXT * shares))
         rates = LEARNING_RATE * damping.astype(np.float32)
-        noise = self._noise_tables(random)
-        is_real = np.tile(np.arange(1 + NOISE_SAMPLES) == 0, 2).astype(np.float32)
+        is_real = np.tile(np.arange(1 + NOISE_SAMPLES) == 0, (STEP_TOKENS, 2)).astype(np.float32)
 
-        stream, places = _padded(tokens, lengths)
-        random.shuffle(places)
-        for start in range(0, len(places), STEP_TOKENS):
-            rate = np.float32(1 - start / len(places))
-            contexts, targets = _windows(stream, places[start : start + STEP_TOKENS])
-            own = classes.take(targets)
-            draws = random.integers(NOISE_TABLE, size=(2, len(targets), NOISE_SAMPLES))
-            rivals = [noise.take(NOISE_TABLE * own + drawn) for drawn in draws[0].T]
-            rival_classes = noise[-1].take(draws[1].T)
-            candidates = np.column_stack([targets, *rivals, len(inputs) + own, *rival_classes])
-            seen = inputs.take(contexts, axis=0).reshape(len(targets), -1)
+        for step, (contexts, candidates) in enumerate(self._examples(tokens, lengths, random)):
+            rate = np.float32(1 - step * STEP_TOKENS / len(tokens))
+            seen = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
             predicted, vectors = seen @ mixing, outputs.take(candidates, axis=0)
             scores = np.einsum("bd,bkd->bk", predicted, vectors).clip(-20, 20)
-            errors = rate * (is_real - 1 / (1 + NOISE_SAMPLES * np.exp(-scores)))
+            errors = rate * (is_real[: len(scores)] - 1 / (1 + NOISE_SAMPLES * np.exp(-scores)))
 
             pull = np.einsum("bk,bkd->bd", errors, vectors).clip(-1, 1)
-            towards = predicted.clip(-2, 2).repeat(len(is_real), axis=0)
-            _add_rows(outputs, candidates, rates.take(candidates) * errors, towards)
+            _add_rows(outputs, candidates, rates.take(candidates) * errors, predicted.clip(-2, 2))
             _add_rows(inputs, contexts, rates.take(contexts), pull @ mixing.T)
             mixing += LEARNING_RATE * MIXING_RATE * (seen.T @ pull)
         return model.parameters
@@ -96,27 +92,23 @@ class LogBilinear:
         inputs, outputs, mixing = self._matrices()
         classes, class_shares = self._classes()
         shares = np.concatenate([self.shares, class_shares]).astype(np.float32)
-        # In single precision, the rounding of matrix products would show how texts were batched.
-        mixing = mixing.astype(float)
 
         def log_softmax(predicted: np.ndarray, first: int, stop: int, chosen: np.ndarray):
-            vectors, priors = outputs[first:stop], shares[first:stop]
-            own = np.einsum("bd,bd->b", predicted, vectors.take(chosen, axis=0).astype(float))
-            return own + np.log(priors[chosen]) - _log_normalisers(predicted, vectors, priors)
+            return _log_softmax(predicted, outputs[first:stop], shares[first:stop], chosen)
 
         stream, places = _padded(tokens, lengths)
         result = np.empty(len(tokens))
         for start in range(0, len(places), SCORING_TOKENS):
-            contexts, targets = _windows(stream, places[start : start + SCORING_TOKENS])
-            order = np.argsort(classes[targets].astype(np.uint16), kind="stable")
-            contexts, targets = contexts[order], targets[order].astype(np.int64)
-            predicted = _predictions(contexts, inputs, mixing)
-            logs = log_softmax(predicted, len(inputs), len(outputs), classes[targets])
-            bounds = pairwise(offsets_of(np.bincount(classes[targets])))
+            tiles, per_class = _tiles(classes.take(tokens[start : start + SCORING_TOKENS]))
+            windows = _windows(stream, places.take(start + tiles))
+            predicted = _predictions(windows[..., 1:], inputs, mixing)
+            own = np.arange(len(per_class)).repeat(TILE * per_class).reshape(tiles.shape)
+            logs = log_softmax(predicted, len(inputs), len(outputs), own)
+            bounds = pairwise(offsets_of(per_class))
             for (first, stop), (low, high) in zip(pairwise(self.class_starts), bounds):
-                chosen = targets[low:high] - first
+                chosen = windows[low:high, :, 0] - first
                 logs[low:high] += log_softmax(predicted[low:high], first, stop, chosen)
-            result[start + order] = logs
+            result[start + tiles] = logs
         return result
 
     def _matrices(self) -> list[np.ndarray]:
@@ -133,38 +125,80 @@ class LogBilinear:
         """Output rows in proportion to their probability: within each class, then of classes."""
         shares = np.concatenate([self.shares, self._classes()[1]])
         quantiles = (np.arange(NOISE_TABLE) + random.random()) / NOISE_TABLE
-        tables = []
+        entries = []
         for first, stop in pairwise([*self.class_starts, len(shares)]):
             cumulative = np.cumsum(shares[first:stop])
-            tables.append(first + np.searchsorted(cumulative, quantiles * cumulative[-1]))
-        return np.array(tables, np.uint32)
+            ends = np.searchsorted(quantiles * cumulative[-1], cumulative, side="right")
+            entries.append(np.diff(ends, prepend=0))
+        rows = np.arange(len(shares), dtype=np.uint32)
+        return rows.repeat(np.concatenate(entries)).reshape(-1, NOISE_TABLE)
+
+    def _examples(
+        self, tokens: np.ndarray, lengths: np.ndarray, random: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each step's contexts and output rows: the token, its rivals, its class and its rivals."""
+        classes, noise = self._classes()[0], self._noise_tables(random)
+        stream, places = _padded(tokens, lengths)
+        random.shuffle(places)
+        whole = len(places) - len(places) % STEP_TOKENS
+        cuts = [*range(0, whole, STEPS_AT_ONCE * STEP_TOKENS), whole, len(places)]
+        for start, stop in pairwise(np.unique(cuts)):
+            windows = _windows(stream, places[start:stop])
+            windows = windows.reshape(-1, min(STEP_TOKENS, stop - start), 1 + CONTEXT)
+            steps, size, _ = windows.shape
+            own = classes.take(windows[..., 0])
+            draws = random.integers(NOISE_TABLE, size=(steps, 2, size, NOISE_SAMPLES))
+            for_tokens, for_classes = draws.transpose(1, 3, 0, 2)
+            rivals = [noise.take(NOISE_TABLE * own + drawn) for drawn in for_tokens]
+            rival_classes = noise[-1].take(for_classes)
+            candidates = [windows[..., 0], *rivals, len(classes) + own, *rival_classes]
+            yield from zip(windows[..., 1:].astype(np.int64), np.stack(candidates, axis=-1))
+
+
+def _tiles(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in tiles of one class each, by class, and the number of each class's tiles.
+
+    A class fills its last tile by repeating its last position.
+    """
+    order, sizes = np.argsort(classes.astype(np.uint16), kind="stable"), np.bincount(classes)
+    copies = np.ones(len(order), np.int64)
+    np.add.at(copies, np.cumsum(sizes) - 1, -sizes % TILE)
+    return order.repeat(copies).reshape(-1, TILE), -(-sizes // TILE)
 
 
 def _predictions(contexts: np.ndarray, inputs: np.ndarray, mixing: np.ndarray) -> np.ndarray:
-    """The vector that each context predicts, worked out in pieces that stay in the cache."""
-    predicted, step = np.empty((len(contexts), DIMENSIONS)), SCORES_AT_ONCE // len(mixing)
+    """For each tile of contexts, the vectors that they predict, as the columns of a matrix."""
+    predicted = np.empty((len(contexts), DIMENSIONS, TILE), np.float32)
+    step = SCORES_AT_ONCE // (TILE * len(mixing))
     for start in range(0, len(contexts), step):
-        seen = inputs.take(contexts[start : start + step], axis=0).reshape(-1, len(mixing))
-        np.matmul(seen, mixing, out=predicted[start : start + step])
+        seen = inputs.take(contexts[start : start + step], axis=0).reshape(-1, TILE, len(mixing))
+        predicted[start : start + step] = mixing.T @ seen.mT
     return predicted
 
 
-def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """For each prediction, the logarithm of the sum of `priors` times exp(its inner products).
+def _log_softmax(
+    predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """The logarithm of each `chosen` vector's share in `priors` times exp(inner products).
 
     Scores are shifted by their maximum only for the rare predictions whose sum leaves the range.
     """
-    sums, step = np.empty(len(predicted)), max(1, SCORES_AT_ONCE // len(vectors))
-    columns = np.ascontiguousarray(vectors.T, float)
+    step = max(1, SCORES_AT_ONCE // (TILE * len(vectors)))
+    first_rows = np.arange(len(chosen)) % step * len(vectors)
+    cells = (first_rows[:, None] + chosen) * TILE + np.arange(TILE)
+    own, sums = np.empty((2, *chosen.shape), np.float32)
+    room = np.empty((step, len(vectors), TILE), predicted.dtype)
     with np.errstate(over="ignore", divide="ignore"):
-        for start in range(0, len(predicted), step):
-            scores = (predicted[start : start + step] @ columns).astype(np.float32)
-            sums[start : start + step] = np.vecdot(np.exp(scores, out=scores), priors)
-        logs = np.log(sums)
-    for row in np.flatnonzero(np.abs(logs) > 60):
-        scores = vectors @ predicted[row]
-        logs[row] = scores.max() + np.log(np.exp(scores - scores.max()) @ priors)
-    return logs
+        for start in range(0, len(chosen), step):
+            piece = slice(start, start + step)
+            scores = np.matmul(vectors, predicted[piece], out=room[: len(chosen) - start])
+            own[piece] = scores.take(cells[piece])
+            np.matmul(priors, np.exp(scores, out=scores), out=sums[piece])
+        logs = np.log(sums, dtype=float)
+    for tile, column in zip(*np.divmod(np.flatnonzero(np.abs(logs) > 60), TILE)):
+        scores = vectors @ predicted[tile, :, column].astype(float)
+        logs[tile, column] = scores.max() + np.log(np.exp(scores - scores.max()) @ priors)
+    return own - logs + np.log(priors).take(chosen)
 
 
 def _padded(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,19 +210,24 @@ def _padded(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return stream, places
 
 
-def _windows(stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    before = [stream.take(places - distance) for distance in range(1, CONTEXT + 1)]
-    return np.column_stack(before), stream.take(places)
+def _windows(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The token at each place, followed by those before it, nearest first."""
+    # Fetching a window as one item is faster than fetching its tokens.
+    items = sliding_window_view(stream, CONTEXT + 1).view(f"V{(CONTEXT + 1) * stream.itemsize}")
+    return items[:, 0][places - CONTEXT][..., None].view(stream.dtype)[..., ::-1]
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray, towards: np.ndarray) -> None:
     """Add `steps` times the vectors `towards` to rows that may repeat.
 
-    Pairs of numbers go as one complex number, which is faster.
+    With fewer vectors than rows, each serves an equal run of them. Pairs of numbers go as one
+    complex number, which is faster, and one pair at a time, so that the rows stay in the cache.
     """
-    changes = steps.repeat(DIMENSIONS)
-    changes *= towards.ravel()
     pairs = DIMENSIONS // 2
-    cells, firsts = matrix.ravel().view(np.complex64), rows.ravel().astype(np.int64) * pairs
-    for pair in range(pairs):
-        np.add.at(cells[pair:], firsts, changes.view(np.complex64)[pair::pairs])
+    cells, firsts = matrix.ravel().view(np.complex64), rows.ravel() * np.int64(pairs)
+    steps = steps.ravel().astype(np.complex64)
+    for pair, values in enumerate(towards.view(np.complex64).reshape(-1, pairs).T.copy()):
+        if len(values) < len(steps):
+            values = values.repeat(len(steps) // len(values))
+        values *= steps
+        np.add.at(cells[pair:], firsts, values)

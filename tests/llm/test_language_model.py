@@ -2,16 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import language_model
 from ordermill.llm.language_model import ENDINGS, WAVES, _learn_side_by_side, score_texts
-from ordermill.llm.log_bilinear import DIMENSIONS, LogBilinear, _add_rows
+from ordermill.llm.log_bilinear import CONTEXT, DIMENSIONS, END, NOISE_TABLE, LogBilinear, _add_rows
 from ordermill.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words
 from tests.support import (
@@ -32,6 +34,24 @@ def plain_base(records, is_held_out):
         yield key, is_held_out(key), len(own), sum(t in counts for t in own), counts.total(), score
 
 
+def random_model(size):
+    model = LogBilinear.untrained(1e6 / np.arange(1, 1 + size), seed=0)
+    values = np.random.default_rng(9).normal(0, 0.3, model.parameters.shape).astype(np.float32)
+    return replace(model, parameters=values)
+
+
+def plain_log_probabilities(model, text):
+    inputs, outputs, mixing = (matrix.astype(float) for matrix in model._matrices())
+    (classes, class_shares), context = model._classes(), [END] * CONTEXT
+    for token in text:
+        weights = np.exp(outputs @ (inputs[context].ravel() @ mixing))
+        weights *= np.concatenate([model.shares, class_shares])
+        (of_tokens, of_classes), own = np.split(weights, [len(inputs)]), classes[token]
+        in_class = of_tokens[token] / of_tokens[classes == own].sum()
+        yield math.log(in_class * of_classes[own] / of_classes.sum())
+        context = [token, *context[:-1]]
+
+
 def test_counts_are_exact_and_scores_do_not_depend_on_the_layout(spark):
     rng = random.Random(5)
     texts = [*ODD_TEXTS, *(prose(rng, 60) for _ in range(80)), "z" * 500, prose(rng, 40_000)]
@@ -134,6 +154,55 @@ def test_probabilities_add_up_to_one_even_where_scores_would_overflow():
     assert np.isfinite(logs).all() and np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_scoring_multiplies_in_single_precision_and_gives_the_full_softmax():
+    products = set()
+
+    class Watched(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *operands, **options):
+            result = getattr(ufunc, method)(*map(np.asarray, operands), **options)
+            if ufunc is np.matmul:
+                products.add(result.dtype.name)
+            return result
+
+    model, text = random_model(3_000), np.random.default_rng(10).integers(3_000, size=700)
+    watched = replace(model, parameters=model.parameters.view(Watched))
+    logs = watched.log_probabilities(text, np.array([len(text)]))
+    np.testing.assert_allclose(logs, list(plain_log_probabilities(model, text)), rtol=0, atol=1e-5)
+    assert products == {"float32"}
+
+
+def test_a_text_scores_exactly_the_same_alone_and_among_others():
+    model, lengths = random_model(3_000), np.array([1, 15, 0, 16, 17, 600_000, 333])
+    tokens = np.random.default_rng(11).integers(3_000, size=lengths.sum(), dtype=np.uint32)
+    texts = np.split(tokens, np.cumsum(lengths)[:-1])
+    alone = [model.log_probabilities(text, np.array([len(text)])) for text in texts]
+    np.testing.assert_array_equal(model.log_probabilities(tokens, lengths), np.concatenate(alone))
+
+
+def test_noise_tables_follow_the_counts_and_are_built_without_copies():
+    model = random_model(20_000)
+    tracemalloc.start()
+    try:
+        tables = model._noise_tables(np.random.default_rng(12))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    classes, class_shares = model._classes()
+    expected = NOISE_TABLE * np.concatenate([model.shares / class_shares[classes], class_shares])
+    assert np.abs(np.bincount(tables.ravel(), minlength=len(expected)) - expected).max() <= 1
+    assert peak < 1.5 * tables.nbytes
+
+
+def test_batches_that_share_a_lookup_each_get_their_own_ranks():
+    texts = [" b A x", "", "a\tb c " * 500_000, " ", "y b", "c " * 1_200_000, "A"]
+    batches, listed = [pa.record_batch({"text": texts})], ["a", "b", "c"]
+    found = list(language_model._ranked_words(batches, pa.array(listed)))
+    ranked = [ranks[at == n].tolist() for batch, _, at, ranks in found for n in range(len(batch))]
+    rank_of = {word: rank for rank, word in enumerate(listed)}
+    assert len(found) > 1
+    assert ranked == [[rank_of.get(word, 3) for word in words(lower(text))] for text in texts]
+
+
 def test_nothing_to_learn_from(spark, spread_out):
     assert rows(score_texts(documents(spark, []), F.lit(False))) == []
     (row,) = rows(score_texts(documents(spark, [(1, "a b")]), F.lit(True)))
